@@ -1,0 +1,135 @@
+"""The metrics of one run of a loader: a Start row, a row for each step, and a Final row."""
+
+from __future__ import annotations
+
+import time
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import NamedTuple, TextIO
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelfgraph import labels as L
+from shelfgraph.sinks.change_log import PART
+from shelfgraph.sinks.graph import Graph
+from shelfgraph.sources.tables import literal_table
+
+START = "Start"
+FINAL = "Final"
+
+# A long run writes its metrics whenever this many steps have gathered.
+MAX_PENDING_STEPS = 3_000
+
+
+class _TimedStep(NamedTuple):
+    phase: str
+    seconds: float
+    kind: str | None = None
+    part: str | None = None
+
+
+class LoadRun:
+    """A context in which timed steps write to a graph, and are noted in its metrics table.
+
+    The graph is not counted after each step. An element was added by the first step that wrote
+    it, so one aggregation over the keys settles the counts of all steps at once. A run that ends
+    in an error has no Final row.
+    """
+
+    def __init__(
+        self, graph: Graph, ingestion_rate: int | None = None, report: TextIO | None = None
+    ):
+        """A run without a rate limit notes the rate 0. ``report`` gets the rows, tab-separated."""
+        self.graph = graph
+        self.run_id = time.time_ns()
+        self.ingestion_rate = ingestion_rate
+        self._report = report
+        self._pending: list[_TimedStep] = []
+        self._seconds: Counter = Counter()
+        self._row_count = 0
+
+    def __enter__(self) -> LoadRun:
+        self._settle(START)
+        return self
+
+    def __exit__(self, error_type, error, traceback) -> None:
+        if error_type is None:
+            self._settle(FINAL)
+
+    @contextmanager
+    def timed(self, phase: str) -> Iterator[None]:
+        """Time a step that adds no elements, such as parsing."""
+        started = time.perf_counter()
+        yield
+        self._note(_TimedStep(phase, time.perf_counter() - started))
+
+    def upsert(self, phase: str, kind: str, rows: DataFrame, part: str) -> None:
+        """`Graph.upsert` as a timed step."""
+        started = time.perf_counter()
+        is_written = self.graph.upsert(kind, rows, part)
+        seconds = time.perf_counter() - started
+        self._note(_TimedStep(phase, seconds, kind, part if is_written else None))
+
+    def metrics(self) -> DataFrame:
+        """This run's rows of the metrics table."""
+        return self.graph.metrics().where(F.col("run_id") == self.run_id)
+
+    def _note(self, step: _TimedStep) -> None:
+        self._pending.append(step)
+        self._seconds[step.kind] += step.seconds
+        if len(self._pending) >= MAX_PENDING_STEPS:
+            self._settle()
+
+    def _settle(self, snapshot_phase: str | None = None) -> None:
+        """Write the rows of the pending steps, then one for the whole graph if it has a phase."""
+        added = self._count_by_first_part()
+        rows = []
+        for step in self._pending:
+            counts = Counter({step.kind: added[step.kind, step.part] if step.part else 0})
+            rows.append(self._row(step.phase, counts, Counter({step.kind: step.seconds})))
+        if snapshot_phase:
+            sizes: Counter = Counter()
+            for (kind, _), count in added.items():
+                sizes[kind] += count
+            rows.append(self._row(snapshot_phase, sizes, self._seconds))
+        self._pending = []
+        self._publish(rows)
+
+    def _count_by_first_part(self) -> Counter:
+        """Elements by kind and by the pending part that brought them; None for all older ones."""
+        parts = list(dict.fromkeys(step.part for step in self._pending if step.part))
+        part = F.col(PART)
+        place = F.array_position(F.lit(parts).cast("array<string>"), part)
+        first_place = F.min(F.when(part.isin(parts), place).otherwise(0)).alias("place")
+        vertices, edges = (
+            log.read().groupBy(*L.KEYS[kind]).agg(first_place).select(F.lit(kind), "place")
+            for kind, log in self.graph.logs.items()
+        )
+        counts = vertices.union(edges).toDF("kind", "place").groupBy("kind", "place").count()
+        names = [None, *parts]
+        return Counter({(kind, names[place]): count for kind, place, count in counts.collect()})
+
+    def _row(self, phase: str, counts: Counter, seconds: Counter) -> dict[str, object]:
+        return {
+            "phase": phase,
+            "ingestion_rate": self.ingestion_rate or 0,
+            "vertices_loaded": counts[L.VERTEX],
+            "vertex_seconds": float(seconds[L.VERTEX]),
+            "edges_loaded": counts[L.EDGE],
+            "edge_seconds": float(seconds[L.EDGE]),
+            "total_seconds": float(seconds[L.VERTEX] + seconds[L.EDGE] + seconds[None]),
+        }
+
+    def _publish(self, rows: list[dict[str, object]]) -> None:
+        log = self.graph.metrics_log
+        numbered = (
+            {"run_id": self.run_id, "row_no": row_no, **row}
+            for row_no, row in enumerate(rows, start=self._row_count)
+        )
+        log.write(f"{self.run_id}-{self._row_count}", literal_table(log.spark, numbered, log.schema))
+        self._row_count += len(rows)
+        if self._report is not None:
+            for row in rows:
+                print(*row.values(), sep="\t", file=self._report)
