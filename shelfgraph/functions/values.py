@@ -1,4 +1,8 @@
-"""Tests and conversions of single values. None of them fails on a bad value, even in ANSI mode."""
+"""Tests and conversions of single values. None of them fails on a bad value, even in ANSI mode.
+
+Arguments are column names. The expressions are SQL text because the loader builds them for every
+batch, and text costs one call into the JVM where each Column operator costs several.
+"""
 
 from __future__ import annotations
 
@@ -17,9 +21,9 @@ SECONDS_PER_DAY = 86_400
 EXACT_RATING = "decimal(28,16)"
 
 
-def is_blank(text: Column | str) -> Column:
+def is_blank(text: str) -> Column:
     """True for null, the empty string and nothing but spaces."""
-    return F.coalesce(F.trim(text) == "", F.lit(True))
+    return F.expr(f"coalesce(trim({text}) = '', true)")
 
 
 def is_finite(number: str) -> Column:
@@ -27,42 +31,40 @@ def is_finite(number: str) -> Column:
     return F.col(number).between(-sys.float_info.max, sys.float_info.max)
 
 
-def vertex_id(label: Column | str, key: Column | str) -> Column:
-    """The graph-wide id ``label:key``; null for a null key. A plain ``label`` is a constant."""
-    return F.concat(F.lit(label), F.lit(":"), key)
+def vertex_id(label: str, key: str) -> Column:
+    """The graph-wide id of the vertex with this label and key; null for a null key."""
+    return F.expr(f"concat('{label}:', {key})")
 
 
-def label_of(vertex: Column | str) -> Column:
+def label_of(vertex: str) -> Column:
     """The label part of a vertex id."""
     return F.substring_index(vertex, ":", 1)
 
 
 def key_of(label: str, vertex: str) -> Column:
     """The key part of a vertex id, or null if the id has another label. Keys may hold colons."""
-    prefix = f"{label}:"
-    return F.when(F.col(vertex).startswith(prefix), F.substr(vertex, F.lit(len(prefix) + 1)))
+    return F.expr(f"if(startswith({vertex}, '{label}:'), substr({vertex}, {len(label) + 2}), NULL)")
 
 
 def epoch_timestamp(seconds: str) -> Column:
     """Epoch seconds as a timestamp; null outside the years 1 to 9999."""
-    in_range = F.col(seconds).between(MIN_EPOCH_SECOND, MAX_EPOCH_SECOND)
-    return F.timestamp_seconds(F.when(in_range, F.col(seconds)))
+    in_range = f"{seconds} >= {MIN_EPOCH_SECOND} AND {seconds} <= {MAX_EPOCH_SECOND}"
+    return F.expr(f"timestamp_seconds(if({in_range}, {seconds}, NULL))")
 
 
 def utc_year(time: str) -> Column:
     """The year of a timestamp in UTC, whatever the session's time zone is."""
-    day = F.floor(F.unix_seconds(time) / SECONDS_PER_DAY).cast("int")
-    return F.year(F.date_from_unix_date(day))
+    return F.expr(f"year(date_from_unix_date(int(floor(unix_seconds({time}) / {SECONDS_PER_DAY}))))")
 
 
 def helpful_share(votes: str) -> Column:
     """Helpful votes divided by all votes; null if either is missing or nobody voted."""
-    return F.try_divide(F.get(votes, 0), F.get(votes, 1))
+    return F.expr(f"try_divide(get({votes}, 0), get({votes}, 1))")
 
 
 def stars(rating: str) -> Column:
     """A rating if it lies from 1 to 5, else null, so that aggregates pass over it."""
-    return F.when(F.col(rating).between(1, 5), F.col(rating))
+    return F.expr(f"if({rating} >= 1 AND {rating} <= 5, {rating}, NULL)")
 
 
 def or_zero(number: Column | str) -> Column:

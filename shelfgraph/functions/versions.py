@@ -26,26 +26,27 @@ VERSION_TYPE = (
 )
 
 
-def _version(**parts: Column | bool | None) -> Column:
-    fields = (F.lit(parts.get(f.name)).cast(f.dataType).alias(f.name) for f in VERSION_TYPE)
-    return F.struct(*fields).alias("version")
+def _version(**parts: str) -> Column:
+    """A version from the SQL text of its fields; the others are null."""
+    fields = ", ".join(parts.get(name, "NULL") for name in VERSION_TYPE.names)
+    return F.expr(f"CAST(struct({fields}) AS {VERSION_TYPE.simpleString()}) AS version")
 
 
-def record_version(event_time: Column | None = None) -> Column:
+def record_version(event_time: str = "NULL") -> Column:
     """The version of a parsed record: by the document's own time, if given, then record order."""
     return _version(
         event_time=event_time,
-        is_incoming=True,
-        record_time=F.unix_micros("record_time"),
-        file_name=F.col("file_name"),
-        partition_id=F.col("partition_id"),
-        record_offset=F.col("record_offset"),
+        is_incoming="true",
+        record_time="unix_micros(record_time)",
+        file_name="file_name",
+        partition_id="partition_id",
+        record_offset="record_offset",
     )
 
 
-def numbered_version(number: Column | None = None, event_time: Column | None = None) -> Column:
+def numbered_version(number: str = "NULL", event_time: str = "NULL") -> Column:
     """The version of an incoming row that has a sequence number. Key-only rows need none."""
-    return _version(event_time=event_time, is_incoming=True, record_offset=number)
+    return _version(event_time=event_time, is_incoming="true", record_offset=number)
 
 
 def stored_version(kind: str) -> Column:
@@ -55,11 +56,10 @@ def stored_version(kind: str) -> Column:
     time, so an old version that arrives late does not overwrite a newer stored one.
     """
     if kind == L.VERTEX:
-        is_question = F.col("vertex_id").startswith(f"{L.QUESTION}:")
-        posted = F.when(is_question, F.unix_micros("posted_at"))
-        return _version(event_time=posted, is_incoming=False)
-    reviewed = F.when(F.col("label") == L.REVIEWED, F.unix_micros("reviewed_at"))
-    return _version(event_time=reviewed, is_incoming=False, record_offset=F.col("edge_id"))
+        posted = f"if(startswith(vertex_id, '{L.QUESTION}:'), unix_micros(posted_at), NULL)"
+        return _version(event_time=posted, is_incoming="false")
+    reviewed = f"if(label = '{L.REVIEWED}', unix_micros(reviewed_at), NULL)"
+    return _version(event_time=reviewed, is_incoming="false", record_offset="edge_id")
 
 
 def last_non_null(name: str, order: Column | None = None) -> Column:

@@ -19,11 +19,11 @@ MAX_BUCKETS = 2**16
 
 def product_texts(products: DataFrame) -> DataFrame:
     """Each product's last document with a title: its texts, offset and ``known_department``."""
-    department = F.get(F.get("categories", 0), 1)
-    known = F.when(~is_blank(department), department).alias("known_department")
+    known = F.when(~is_blank("department"), F.col("department")).alias("known_department")
     fields = F.struct("title", "description", "brand", "record_offset", known)
     return (
         products.where(~is_blank("title"))
+        .withColumn("department", F.get(F.get("categories", 0), 1))
         .groupBy("asin")
         .agg(F.max_by(fields, record_version()).alias("last"))
         .select("asin", "last.*")

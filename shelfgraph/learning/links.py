@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,7 +59,7 @@ def _with_features(pairs: DataFrame, vertices: DataFrame, hubs: HotKeys) -> Data
         examples = salted_join(examples, facts, end, hot=hubs)
         fact, own = F.col(f"{end}_facts"), bought.cast("int")
         features += [
-            F.log(fact.viewed),
+            F.log1p(fact.viewed),
             F.log1p(fact.bought - own),
             fact.bought == own,
             (fact.both - own) / (fact.viewed + 1),
@@ -70,6 +70,14 @@ def _with_features(pairs: DataFrame, vertices: DataFrame, hubs: HotKeys) -> Data
     )
 
 
+def _fit_probability(training: DataFrame) -> Column:
+    """Fit ``label`` to ``features``, and return the model as a plain expression of the features."""
+    vectors = training.select(array_to_vector("features").alias("features"), "label")
+    model = LogisticRegression(regParam=1e-3, maxIter=20, tol=1e-4).fit(vectors)
+    terms = (F.col("features")[n] * float(weight) for n, weight in enumerate(model.coefficients))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+
+
 def score_viewed_pairs(vertices: DataFrame, edges: DataFrame, holdout_modulus: int) -> DataFrame:
     """Score held-out ``viewed_with`` pairs by logistic regression on their surroundings.
 
@@ -82,13 +90,8 @@ def score_viewed_pairs(vertices: DataFrame, edges: DataFrame, holdout_modulus: i
         _with_features(pairs, vertices, HotKeys.hubs(pairs, pair_count)),
         F.avg(F.when(~is_held_out, outcome)),
     )
-    examples = examples.withColumn("features", array_to_vector("features"))
-    held_out = examples.where(is_held_out)
     if bought_share is None or bought_share in (0, 1):
         score = F.lit(0.5 if bought_share is None else bought_share)
     else:
-        training = examples.where(~is_held_out).select("features", outcome.alias("label"))
-        model = LogisticRegression(regParam=1e-3, maxIter=20, tol=1e-4).fit(training)
-        held_out = model.transform(held_out)
-        score = vector_to_array("probability")[1]
-    return held_out.select("src", "dst", "is_bought", score.alias("score"))
+        score = _fit_probability(examples.where(~is_held_out).withColumn("label", outcome))
+    return examples.where(is_held_out).select("src", "dst", "is_bought", score.alias("score"))

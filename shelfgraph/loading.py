@@ -5,12 +5,12 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from functools import reduce
 from typing import NamedTuple, TextIO
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfgraph import labels as L
+from shelfgraph.frames import union_all
 from shelfgraph.functions.versions import numbered_version
 from shelfgraph.operators import documents, elements
 from shelfgraph.sinks.graph import Graph
@@ -40,10 +40,6 @@ class Step(NamedTuple):
     rows: DataFrame
 
 
-def _union(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
-
-
 def _steps_per_kind(
     products: DataFrame, reviews: DataFrame, options: LoadOptions
 ) -> Iterator[Step]:
@@ -53,9 +49,9 @@ def _steps_per_kind(
     vertices = [
         elements.item_vertices(products),
         elements.customer_vertices(reviews),
-        _union(stubs).distinct().select("*", numbered_version()),
+        union_all(stubs).distinct().select("*", numbered_version()),
     ]
-    yield Step("vertex loading", L.VERTEX, _union(vertices))
+    yield Step("vertex loading", L.VERTEX, union_all(vertices))
 
     edges = [elements.reviewed_edges(reviews)]
     plain_labels = [label for label in options.product_labels if label != L.HAS_SALES_RANK]
@@ -63,7 +59,7 @@ def _steps_per_kind(
         edges.append(elements.listed_edges(products, plain_labels).select("*", numbered_version()))
     if L.HAS_SALES_RANK in options.product_labels:
         edges.append(elements.sales_rank_edges(products))
-    yield Step("edge loading", L.EDGE, _union(edges))
+    yield Step("edge loading", L.EDGE, union_all(edges))
 
 
 def _steps_per_label(

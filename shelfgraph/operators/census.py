@@ -3,19 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfgraph import labels as L
 from shelfgraph.catalog import COLUMN_TYPES, ENDS
+from shelfgraph.frames import literal_table, union_all
 from shelfgraph.functions.values import or_zero
 from shelfgraph.operators.elements import graph_keys
 from shelfgraph.operators.upsert import kept_label
 from shelfgraph.sinks.change_log import PART
 from shelfgraph.sinks.graph import ADOPTED, Graph
-from shelfgraph.sources.tables import literal_table
 
 
 def element_counts(vertices: DataFrame, edges: DataFrame) -> DataFrame:
@@ -80,7 +79,7 @@ def compare_sizes(snapshots: Mapping[str, DataFrame]) -> DataFrame:
     """The size of each label in several results of `Graph.elements`, as a column for each."""
     tagged = (rows.withColumn("snapshot", F.lit(name)) for name, rows in snapshots.items())
     return (
-        reduce(lambda a, b: a.unionByName(b), tagged)
+        union_all(tagged)
         .groupBy("kind", "label")
         .agg(*(F.count_if(F.col("snapshot") == name).alias(name) for name in snapshots))
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Mapping
 from functools import reduce
 from typing import NamedTuple
@@ -10,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfgraph.frames import conform, union_all
 from shelfgraph.functions.json_text import last_entries, python_literal_to_json
 from shelfgraph.functions.values import is_blank
 from shelfgraph.sources.topics import METADATA, RECORD_KEY, REVIEWS
@@ -101,46 +103,42 @@ def parse(records: DataFrame, topic: str) -> DataFrame:
     never depends on which other records share its batch.
     """
     schema, key_fields = DOCUMENT_TYPES[topic]
-    if "file_name" not in records.columns:
-        records = records.withColumn("file_name", F.lit(None).cast(_TEXT))
-    payload, document = F.col("payload"), F.col("document")
-    lacks_key = reduce(Column.__or__, (is_blank(document[name]) for name in key_fields))
-    reason = (
-        F.when(payload.isNull() | ~payload.rlike(r"[^ \t\r\n]"), "empty")
-        .when(document.isNull() | document[_UNPARSED].isNotNull(), "malformed")
-        .when(lacks_key, "no_key")
-    )
-    return records.withColumn("document", once(_from_json(payload, schema))).select(
-        *records.columns,
-        F.lit(topic).alias("topic"),
-        reason.alias("reason"),
-        *(document[name].alias(name) for name in schema.names),
+    lacks_key = reduce(operator.or_, (is_blank(f"document.{name}") for name in key_fields))
+    is_empty = F.expr(r"payload IS NULL OR payload NOT RLIKE '[^ \t\r\n]'")
+    is_malformed = F.expr(f"document IS NULL OR document.{_UNPARSED} IS NOT NULL")
+    reason = F.when(is_empty, "empty").when(is_malformed, "malformed").when(lacks_key, "no_key")
+    origin = [] if "file_name" in records.columns else ["string(NULL) AS file_name"]
+    return (
+        records.selectExpr("*", f"'{topic}' AS topic", *origin)
+        .withColumn("document", once(_from_json("payload", schema)))
+        .withColumn("reason", reason)
+        .selectExpr("*", "document.*")
+        .drop("document", _UNPARSED)
     )
 
 
 def parse_all(records: Mapping[str, DataFrame]) -> DataFrame:
     """`parse` the records of each topic into one table that has the fields of both."""
-    parsed = [parse(rows, topic) for topic, rows in records.items()]
-    together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parsed)
+    together = union_all(parse(rows, topic) for topic, rows in records.items())
     fields = (field for schema, _ in DOCUMENT_TYPES.values() for field in schema)
-    absent = (field for field in fields if field.name not in together.columns)
-    return together.withColumns({f.name: F.lit(None).cast(f.dataType) for f in absent})
+    absent = [field for field in fields if field.name not in together.columns]
+    return conform(together, T.StructType([*together.schema, *absent])) if absent else together
 
 
 def valid(parsed: DataFrame, topic: str | None = None) -> DataFrame:
     """The valid documents among parsed records, optionally of one topic only."""
-    documents = parsed.where(F.col("reason").isNull())
+    documents = parsed.where("reason IS NULL")
     return documents if topic is None else documents.where(F.col("topic") == topic)
 
 
 def rejected(parsed: DataFrame) -> DataFrame:
     """The parsed records that cannot be loaded."""
-    return parsed.where(F.col("reason").isNotNull())
+    return parsed.where("reason IS NOT NULL")
 
 
 def slim(parsed: DataFrame) -> DataFrame:
     """Parsed records that keep their payload only if they are rejected; half as much to hold."""
-    return parsed.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
+    return parsed.withColumn("payload", F.expr("if(reason IS NULL, NULL, payload)"))
 
 
 def without_redeliveries(records: DataFrame) -> DataFrame:

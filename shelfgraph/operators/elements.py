@@ -11,7 +11,7 @@ from shelfgraph import labels as L
 from shelfgraph.functions.json_text import last_entries
 from shelfgraph.functions.values import epoch_timestamp, helpful_share, is_blank, vertex_id
 from shelfgraph.functions.versions import numbered_version, record_version
-from shelfgraph.sources.topics import METADATA
+from shelfgraph.sources.topics import REVIEWS
 
 # The list under ``related`` from which each item-to-item edge label comes.
 RELATED_LISTS = {
@@ -22,41 +22,35 @@ RELATED_LISTS = {
 }
 
 
-def listed_keys(label: str) -> Column:
-    """The keys at which a product's edges of one label end, blank and repeated ones included."""
+def _listed_keys(label: str) -> str:
+    """SQL for the keys at which a product's edges of one label end, blank and repeated ones too."""
     if label == L.BELONGS_IN_CATEGORY:
         # One null path would make the flattened list null.
-        return F.flatten(F.array_compact("categories"))
+        return "flatten(array_compact(categories))"
     if label == L.HAS_SALES_RANK:
-        return F.map_keys("salesRank")
-    return F.col("related")[RELATED_LISTS[label]]
+        return "map_keys(salesRank)"
+    return f"related.{RELATED_LISTS[label]}"
 
 
-def target_label(label: str) -> str:
-    """The label of the vertices at which a product's edges of one label end."""
-    return L.ITEM if label in RELATED_LISTS else L.CATEGORY
+def _key_list(edge_label: str | None, vertex_label: str, keys: str) -> str:
+    via = f"'{edge_label}'" if edge_label else "string(NULL)"
+    return f"struct({via} AS edge_label, '{vertex_label}' AS label, {keys} AS keys)"
 
 
-def _key_list(edge_label: str | None, vertex_label: str, keys: Column) -> Column:
-    return F.struct(
-        F.lit(edge_label).cast("string").alias("edge_label"),
-        F.lit(vertex_label).alias("label"),
-        keys.alias("keys"),
-    )
-
-
-def _product_lists(labels: Sequence[str]) -> list[Column]:
-    return [_key_list(label, target_label(label), listed_keys(label)) for label in labels]
+def _product_lists(labels: Sequence[str]) -> list[str]:
+    return [
+        _key_list(label, L.ITEM if label in RELATED_LISTS else L.CATEGORY, _listed_keys(label))
+        for label in labels
+    ]
 
 
-def _explode_lists(documents: DataFrame, lists: Sequence[Column]) -> DataFrame:
+def _explode_lists(documents: DataFrame, lists: Sequence[str]) -> DataFrame:
     """A row per non-blank key, with its ``vertex_id``, its ``label`` and the ``edge_label``."""
     return (
-        documents.select("*", F.inline(F.array(*lists)))
-        .withColumn("key", F.explode("keys"))
+        documents.selectExpr("*", f"inline(array({', '.join(lists)}))")
+        .selectExpr("*", "explode(keys) AS key")
         .where(~is_blank("key"))
-        .withColumn("vertex_id", vertex_id(F.col("label"), "key"))
-        .drop("keys", "key")
+        .selectExpr("*", "concat(label, ':', key) AS vertex_id")
     )
 
 
@@ -86,7 +80,7 @@ def customer_vertices(reviews: DataFrame) -> DataFrame:
         vertex_id(L.CUSTOMER, "reviewerID").alias("vertex_id"),
         F.lit(L.CUSTOMER).alias("label"),
         F.col("reviewerName").alias("customer_name"),
-        record_version(F.col("unixReviewTime")),
+        record_version("unixReviewTime"),
     )
 
 
@@ -98,17 +92,17 @@ def reviewed_item_stubs(reviews: DataFrame) -> DataFrame:
 
 def question_vertices(deliveries: DataFrame) -> DataFrame:
     """A Question for each delivery that has a key."""
-    posted_at = epoch_timestamp("unix_time")
-    return deliveries.where(~is_blank("question_key")).select(
+    dated = deliveries.withColumn("posted_at", epoch_timestamp("unix_time"))
+    return dated.where(~is_blank("question_key")).select(
         vertex_id(L.QUESTION, "question_key").alias("vertex_id"),
         F.lit(L.QUESTION).alias("label"),
         "question_type",
         "question",
         "answer_type",
         "answer",
-        posted_at.alias("posted_at"),
+        "posted_at",
         "time_text",
-        numbered_version(F.col("delivery_id"), F.unix_micros(posted_at)),
+        numbered_version("delivery_id", event_time="unix_micros(posted_at)"),
     )
 
 
@@ -133,6 +127,12 @@ def listed_edges(products: DataFrame, labels: Sequence[str]) -> DataFrame:
     )
 
 
+def listed_count(labels: Sequence[str]) -> Column:
+    """The number of rows that `listed_edges` makes of a document, without making them."""
+    lists = ", ".join(f"coalesce({_listed_keys(label)}, array())" for label in labels)
+    return F.expr(f"size(filter(concat({lists}), key -> trim(key) <> ''))")
+
+
 def sales_rank_edges(products: DataFrame) -> DataFrame:
     """An edge for each category in which a product is ranked. A rank beyond 32 bits is null."""
     return (
@@ -150,8 +150,7 @@ def sales_rank_edges(products: DataFrame) -> DataFrame:
 
 def reviewed_edges(reviews: DataFrame, *carried: str) -> DataFrame:
     """An edge from customer to product for each review, with any ``carried`` record columns."""
-    reviewed_at = epoch_timestamp("unixReviewTime")
-    return reviews.select(
+    return reviews.withColumn("reviewed_at", epoch_timestamp("unixReviewTime")).select(
         F.lit(L.REVIEWED).alias("label"),
         vertex_id(L.CUSTOMER, "reviewerID").alias("src"),
         vertex_id(L.ITEM, "asin").alias("dst"),
@@ -159,9 +158,9 @@ def reviewed_edges(reviews: DataFrame, *carried: str) -> DataFrame:
         helpful_share("helpful").alias("helpful"),
         "summary",
         F.col("reviewText").alias("review_text"),
-        reviewed_at.alias("reviewed_at"),
+        "reviewed_at",
         F.col("reviewTime").alias("time_text"),
-        record_version(F.unix_micros(reviewed_at)),
+        record_version("unix_micros(reviewed_at)"),
         *carried,
     )
 
@@ -173,15 +172,15 @@ def mentions(documents: DataFrame, labels: Sequence[str] = L.CORE_PRODUCT_LABELS
     about. ``vertex_id`` and ``label`` are the named vertex. ``edge_label`` is the label of the edge
     from the subject to it, or null in the row for the subject itself.
     """
-    is_product = F.col("topic") == METADATA
-    item, customer = vertex_id(L.ITEM, "asin"), vertex_id(L.CUSTOMER, "reviewerID")
+    is_review = f"topic = '{REVIEWS}'"
     lists = [
-        _key_list(None, L.ITEM, F.when(is_product, F.array("asin"))),
-        _key_list(None, L.CUSTOMER, F.when(~is_product, F.array("reviewerID"))),
-        _key_list(L.REVIEWED, L.ITEM, F.when(~is_product, F.array("asin"))),
+        _key_list(None, L.ITEM, f"if({is_review}, NULL, array(asin))"),
+        _key_list(None, L.CUSTOMER, f"if({is_review}, array(reviewerID), NULL)"),
+        _key_list(L.REVIEWED, L.ITEM, f"if({is_review}, array(asin), NULL)"),
         *_product_lists(labels),
     ]
-    subject = F.when(is_product, item).otherwise(customer)
+    item, customer = vertex_id(L.ITEM, "asin"), vertex_id(L.CUSTOMER, "reviewerID")
+    subject = F.when(F.expr(is_review), customer).otherwise(item)
     return _explode_lists(documents.withColumn("subject", subject), lists)
 
 

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from shelfgraph import labels as L
 from shelfgraph.catalog import ENDS, Catalog
+from shelfgraph.frames import literal_table
 from shelfgraph.operators import elements
 from shelfgraph.operators.edges import labelled
 from shelfgraph.operators.skew import salted_join
-from shelfgraph.sources.tables import literal_table
 
 # The labels that an ordinary load of both topics writes.
 LOADED_LABELS = {
@@ -29,7 +29,7 @@ class Screened(NamedTuple):
 
 
 def screen(rows: DataFrame, kind: str, catalog: Catalog) -> Screened:
-    """Judge each row by itself. The catalog becomes a filter, so nothing is joined or shuffled."""
+    """Test each row by itself. The catalog becomes a filter, so nothing is joined or shuffled."""
     rules = catalog.rules(kind, L.property_columns(rows.columns))
     is_violating = F.lit(False)
     violations = []

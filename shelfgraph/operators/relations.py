@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfgraph import labels as L
+from shelfgraph.frames import literal_table
 from shelfgraph.functions.values import is_finite, stars
 from shelfgraph.operators.edges import labelled, latest_reviews, links, pairs
 from shelfgraph.operators.ordered import top_rows
 from shelfgraph.operators.skew import HotKeys, salted_join
-from shelfgraph.sources.tables import literal_table
 from shelfgraph.workspace import materialize
 
 # Two mean ratings that are this close count as equal.

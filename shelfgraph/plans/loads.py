@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from shelfgraph import labels as L
 from shelfgraph.catalog import Catalog
+from shelfgraph.frames import union_all
 from shelfgraph.loading import LoadOptions, load_questions, load_records
 from shelfgraph.operators import census
 from shelfgraph.operators.ordered import OrderedGroups
 from shelfgraph.operators.skew import salted_join
+from shelfgraph.session import for_each_at_once
 from shelfgraph.sinks.graph import Graph
 from shelfgraph.sinks.load_run import LoadRun
 from shelfgraph.sinks.publish import publish_lines
@@ -45,10 +47,12 @@ def _segmented_topics(
     spark: SparkSession, data_dir: str, folder: str, segment_records: int
 ) -> dict[str, FileTopic]:
     """The recorded topics in segments, so that they can be read at a limited rate."""
-    return {
-        name: topic.in_segments(spark, f"{folder}/topics/{name}", segment_records)
-        for name, topic in recorded_topics(data_dir).items()
-    }
+    recorded = recorded_topics(data_dir)
+
+    def cut(name: str) -> tuple[str, FileTopic]:
+        return name, recorded[name].in_segments(spark, f"{folder}/topics/{name}", segment_records)
+
+    return dict(for_each_at_once(spark, cut, recorded))
 
 
 def stream_graph_load(
@@ -222,4 +226,4 @@ def dump_publish_to_topics(
             F.lit(feed).alias("topic"), "partition_id", "record_offset", "line_id", "payload"
         )
 
-    return publish(METADATA).unionByName(publish(REVIEWS))
+    return union_all(for_each_at_once(spark, publish, (METADATA, REVIEWS)))

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfgraph import labels as L
 from shelfgraph.catalog import Catalog
+from shelfgraph.frames import union_all
 from shelfgraph.operators import census, integrity, upsert
 from shelfgraph.plans.documents import valid_documents
+from shelfgraph.session import for_each_at_once
 from shelfgraph.sinks.tables import FOLDER, write_split_table, write_table
 from shelfgraph.sources.tables import read_edges, read_table, read_vertices, table_path
 from shelfgraph.workspace import materialize, output_folder
@@ -70,13 +72,14 @@ def enforce_catalog(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Write the elements that keep to the catalog, quarantine the others, and list the violations."""
     folder, catalog = output_folder(spark, output_dir), _catalog(spark, data_dir)
 
-    def enforce(kind: str, table: str) -> DataFrame:
+    def enforce(kind: str) -> DataFrame:
+        table = "graph_vertices" if kind == L.VERTEX else "graph_edges"
         conforming, violating = integrity.screen(read_table(spark, data_dir, table), kind, catalog)
         conforming.write.parquet(table_path(folder, table))
         quarantine = write_table(violating, table_path(folder, f"quarantined_{table}"))
         return integrity.list_violations(quarantine, kind)
 
-    return enforce(L.VERTEX, "graph_vertices").unionByName(enforce(L.EDGE, "graph_edges"))
+    return union_all(for_each_at_once(spark, enforce, L.KINDS))
 
 
 DANGLING_EDGES_SQL = """

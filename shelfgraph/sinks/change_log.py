@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfgraph import files
-from shelfgraph.sinks.tables import FOLDER, conform, folder_name
+from shelfgraph.frames import conform
+from shelfgraph.sinks.tables import FOLDER, folder_name
 
 PART = "part"
 

@@ -4,17 +4,18 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
-from functools import partial
+from functools import lru_cache, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfgraph import files
 from shelfgraph import labels as L
-from shelfgraph.catalog import PRODUCT_CATALOG, Catalog, CatalogViolation
+from shelfgraph.catalog import PRODUCT_CATALOG, Catalog, CatalogViolation, Rule
 from shelfgraph.functions.versions import VERSION_TYPE, numbered_version, stored_version
 from shelfgraph.operators import upsert
 from shelfgraph.operators.elements import graph_keys
+from shelfgraph.session import for_each_at_once
 from shelfgraph.sinks.change_log import ChangeLog
 from shelfgraph.sinks.tables import having
 from shelfgraph.sources.tables import SCHEMAS
@@ -35,6 +36,20 @@ _CATALOG_FILE = "catalog.json"
 _REFUSAL = "the catalog refuses this write"
 
 
+@lru_cache(maxsize=32)
+def _checked_label(catalog: Catalog, kind: str, properties: tuple[str, ...]) -> Column:
+    """A row's label, or an error if the row breaks the catalog; the check needs no pass of its own."""
+    required = dict.fromkeys(("label", *L.KEYS[kind]))
+    rules = [Rule("missing_value", name, F.col(name).isNull()) for name in required]
+    problem = F.coalesce(
+        *(
+            F.when(rule.is_broken, f"{_REFUSAL}: {rule.problem} in {rule.field_name}")
+            for rule in rules + catalog.rules(kind, properties)
+        )
+    )
+    return F.when(problem.isNull(), F.col("label")).otherwise(F.raise_error(problem))
+
+
 class Graph:
     """A graph in a folder, from `create` or `open`.
 
@@ -68,8 +83,7 @@ class Graph:
         taken = files.names_in(spark, path, _GENERATION)
         generation = int(taken[-1]) + 1 if taken else 1
         graph = cls(spark, f"{path}/{_GENERATION}{generation:06d}", catalog)
-        for log in graph.logs.values():
-            log.create()
+        for_each_at_once(spark, ChangeLog.create, graph.logs.values())
         files.write_text(spark, f"{graph.folder}/{_CATALOG_FILE}", catalog.to_json_lines())
         return graph
 
@@ -93,8 +107,12 @@ class Graph:
 
     def adopt(self, vertices: DataFrame, edges: DataFrame) -> None:
         """Start from a copy of plain graph tables. Their labels are taken as they are."""
-        for kind, rows in ((L.VERTEX, vertices), (L.EDGE, edges)):
-            self.logs[kind].write(ADOPTED, rows.select("*", stored_version(kind)))
+        tables = {L.VERTEX: vertices, L.EDGE: edges}
+
+        def copy(kind: str) -> None:
+            self.logs[kind].write(ADOPTED, tables[kind].select("*", stored_version(kind)))
+
+        for_each_at_once(self.spark, copy, tables)
 
     def upsert(self, kind: str, rows: DataFrame, part: str) -> bool:
         """Insert or update vertices or edges. Returns False if ``part`` was written before.
@@ -111,26 +129,14 @@ class Graph:
                 raise ValueError("rows with properties need a version")
             rows = rows.select("*", numbered_version())
         try:
-            return log.write(part, self._checked(kind, rows))
+            checked = _checked_label(self.catalog, kind, tuple(L.property_columns(rows.columns)))
+            return log.write(part, rows.withColumn("label", checked))
         except Exception as error:
             refusal = re.search(rf"{_REFUSAL}: \w+ in \w+", str(error))
             if refusal is None:
                 raise
             raise CatalogViolation(refusal.group()) from error
 
-    def _checked(self, kind: str, rows: DataFrame) -> DataFrame:
-        """The rows, with a check that fails the job which writes them; it needs no pass of its own."""
-        problems = [
-            F.when(F.col(name).isNull(), f"missing_value in {name}")
-            for name in dict.fromkeys(("label", *L.KEYS[kind]))
-        ] + [
-            F.when(rule.is_broken, f"{rule.problem} in {rule.field_name}")
-            for rule in self.catalog.rules(kind, L.property_columns(rows.columns))
-        ]
-        problem = F.coalesce(*problems)
-        refusal = F.raise_error(F.concat(F.lit(f"{_REFUSAL}: "), problem))
-        return rows.withColumn("label", F.when(problem.isNull(), F.col("label")).otherwise(refusal))
-
     def write_receipts(self, records: DataFrame, part: str) -> bool:
         """Note which parsed records are loaded, and quarantine the others with their payloads."""
         is_valid = F.col("reason").isNull()

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfgraph import labels as L
+from shelfgraph.frames import literal_table
 from shelfgraph.sinks.change_log import PART
 from shelfgraph.sinks.graph import Graph
-from shelfgraph.sources.tables import literal_table
 
 START = "Start"
 FINAL = "Final"

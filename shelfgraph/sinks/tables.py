@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # The partition column of a table that is split by the values of another column.
 FOLDER = "folder"
@@ -37,14 +36,3 @@ def having(table: DataFrame, column: str, values: Sequence[str]) -> DataFrame:
     """The rows of a split table with one of the ``values``. Only their folders are read."""
     folders = [folder_name(F.lit(value)) for value in values]
     return table.where(F.col(FOLDER).isin(folders) & F.col(column).isin(*values))
-
-
-def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
-    """The columns of ``schema``, in its order and with its types; null where ``rows`` lack one."""
-    present = set(rows.columns)
-    return rows.select(
-        *(
-            (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
-            for f in schema
-        )
-    )

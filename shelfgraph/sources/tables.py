@@ -2,12 +2,8 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterable, Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 RECORD_SCHEMA = "partition_id bigint, record_offset bigint, record_time timestamp, payload string"
 
@@ -69,12 +65,3 @@ def read_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_requests(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     """The read requests of one kind."""
     return read_table(spark, data_dir, "read_requests").where(F.col("kind") == kind)
-
-
-def literal_table(
-    spark: SparkSession, rows: Iterable[Mapping[str, object]], schema: T.StructType | str
-) -> DataFrame:
-    """A few rows as a constant of the plan. Unlike ``createDataFrame`` it starts no Python tasks."""
-    row_type = T.DataType.fromDDL(schema) if isinstance(schema, str) else schema
-    constant = F.from_json(F.lit(json.dumps(list(rows))), T.ArrayType(row_type))
-    return spark.range(0, 1, 1, 1).select(F.inline(constant))

@@ -7,13 +7,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfgraph.frames import literal_table
 from shelfgraph.loading import LoadOptions, upsert_documents
 from shelfgraph.operators import documents, ordered
 from shelfgraph.operators.ordered import OrderedGroups
 from shelfgraph.sinks.change_log import PART
 from shelfgraph.sinks.graph import Graph
 from shelfgraph.sinks.load_run import LoadRun
-from shelfgraph.sources.tables import literal_table
 from shelfgraph.sources.topics import Topic
 from shelfgraph.streaming.job import Batch, StreamJob
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfgraph import labels as L
-from shelfgraph.functions.values import EXACT_RATING, is_blank, or_zero, stars, vertex_id
+from shelfgraph.functions.values import EXACT_RATING, or_zero, stars, vertex_id
 from shelfgraph.functions.versions import VERSION_TYPE, record_version
 from shelfgraph.operators import documents, elements
 from shelfgraph.operators.categories import memberships
@@ -71,10 +71,7 @@ class RowCounts(Monitor):
             "vertex_rows bigint, edge_rows bigint",
         )
         is_valid, is_review = F.col("reason").isNull(), F.col("topic") == REVIEWS
-        listed = sum(
-            or_zero(F.array_size(F.filter(elements.listed_keys(label), lambda key: ~is_blank(key))))
-            for label in L.CORE_PRODUCT_LABELS
-        )
+        listed = elements.listed_count(L.CORE_PRODUCT_LABELS)
         records = parsed_stream(spark, topics).select(
             *RECORD_KEY,
             F.timestamp_seconds(window_second()).alias("window_start"),
@@ -242,7 +239,7 @@ class RatingTotals(Monitor):
 
 
 def _versioned(name: str) -> Column:
-    return F.struct(record_version(F.col("unixReviewTime")), name)
+    return F.struct(record_version("unixReviewTime"), name)
 
 
 class CategoryActivity(Monitor):

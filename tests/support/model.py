@@ -84,7 +84,7 @@ def _typed(value, shape):
     raise TypeError(value)
 
 
-def judge(payload: str | None, topic: str, python_forms: bool = False) -> tuple:
+def read_payload(payload: str | None, topic: str, python_forms: bool = False) -> tuple:
     """The reason to reject a payload, and its document if there is no such reason."""
     if not (payload or "").strip(" \t\r\n"):
         return "empty", None
@@ -104,7 +104,7 @@ def records(data: Dataset, *topics: str) -> list[Record]:
         for topic in topics or TOPIC_TABLES
         for row in data.rows(TOPIC_TABLES[topic])
     }
-    return [Record(*key, distinct[key], *judge(distinct[key], key[-1])) for key in sorted(distinct)]
+    return [Record(*key, distinct[key], *read_payload(distinct[key], key[-1])) for key in sorted(distinct)]
 
 
 def valid(data: Dataset, *topics: str) -> list[Record]:

@@ -58,7 +58,7 @@ def test_python_literals_are_recovered_as_strict_json(spark, data, tmp_path):
     recovered = [
         (record, doc)
         for record in model.records(data, "metadata")
-        if record.reason and (doc := model.judge(record.payload, "metadata", python_forms=True)[1])
+        if record.reason and (doc := model.read_payload(record.payload, "metadata", python_forms=True)[1])
     ]
     fields = ("asin", "title", "description", "price", "brand")
     expected = [(r.partition, r.offset, *map(doc.get, fields)) for r, doc in recovered]
@@ -67,7 +67,7 @@ def test_python_literals_are_recovered_as_strict_json(spark, data, tmp_path):
     parts = (tmp_path / "recovered_metadata").glob("part-*")
     lines = [line.decode() for part in parts for line in part.read_bytes().splitlines()]
     assert all(isinstance(json.loads(line), dict) for line in lines)
-    reloaded = [json.dumps(model.judge(line, "metadata")[1], sort_keys=True) for line in lines]
+    reloaded = [json.dumps(model.read_payload(line, "metadata")[1], sort_keys=True) for line in lines]
     assert sorted(reloaded) == sorted(json.dumps(doc, sort_keys=True) for _, doc in recovered)
 
 
