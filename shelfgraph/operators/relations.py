@@ -1,4 +1,4 @@
-"""What the item-to-item relations say: how they overlap, what to recommend, what is cheaper."""
+"""What the item-to-item relations say: how they overlap, and what is cheaper."""
 
 from __future__ import annotations
 
@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from shelfgraph import labels as L
 from shelfgraph.frames import literal_table
 from shelfgraph.functions.values import is_finite, stars
-from shelfgraph.operators.edges import labelled, latest_reviews, links, pairs
-from shelfgraph.operators.ordered import top_rows
+from shelfgraph.operators.edges import labelled, latest_reviews, links
 from shelfgraph.operators.skew import HotKeys, salted_join
 from shelfgraph.workspace import materialize
 
@@ -61,23 +60,6 @@ def overlap(edges: DataFrame, labels: tuple[str, ...] = L.RELATED_LABELS) -> Dat
     )
 
 
-def recommendations(edges: DataFrame, limit: int) -> DataFrame:
-    """For each customer, the unreviewed products that most of their liked products point to."""
-    reviews = latest_reviews(edges, "rating").withColumnRenamed("src", "customer_id")
-    likes = reviews.where(F.col("rating").between(4, 5)).select("customer_id", "dst")
-    lists = pairs(edges, L.ALSO_BOUGHT).toDF("dst", "item_id")
-    hot = HotKeys.of(labelled(edges, L.REVIEWED), "dst")
-    seen = labelled(edges, L.REVIEWED).select("src", "dst").toDF("customer_id", "item_id")
-    scores = (
-        salted_join(likes, lists, "dst", hot=hot)
-        .groupBy("customer_id", "item_id")
-        .agg(F.count("*").alias("score"))
-        .join(seen.distinct(), ["customer_id", "item_id"], "left_anti")
-    )
-    best = top_rows(scores, "customer_id", [F.desc("score"), "item_id"], limit)
-    return best.select("customer_id", "place", "item_id", "score")
-
-
 def cheaper_alternatives(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """For each product, the cheapest one that is viewed with it and rated at least as well."""
     ratings = (

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfgraph.operators import categories, relations, sketches
+from shelfgraph.operators import categories, recommendations, relations, sketches
 from shelfgraph.plans.documents import valid_documents
 from shelfgraph.plans.sql_fragments import LATEST_REVIEWS_SQL, MEMBERSHIPS_SQL, RELATED_LABELS_SQL
 from shelfgraph.sources.tables import read_edges, read_vertices
@@ -104,7 +104,7 @@ QUALIFY place <= 5
 
 def customer_recommendations(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
     """Products for each customer, found along also-bought edges from the products they liked."""
-    return relations.recommendations(read_edges(spark, data_dir), limit)
+    return recommendations.recommend(read_edges(spark, data_dir), limit)
 
 
 CHEAPER_ALTERNATIVES_SQL = f"""
