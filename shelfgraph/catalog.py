@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping
+import operator
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -35,11 +38,19 @@ class Entry(NamedTuple):
     end_label: str | None = None
 
 
+class Rule(NamedTuple):
+    """A problem that one field of an element can have, and the test for it."""
+
+    problem: str
+    field_name: str
+    is_broken: Column
+
+
+@dataclass(frozen=True)
 class Catalog:
     """A graph schema, as its entries in the order of their declaration."""
 
-    def __init__(self, entries: Iterable[Entry]):
-        self.entries = tuple(entries)
+    entries: tuple[Entry, ...]
 
     @classmethod
     def from_table(cls, table: DataFrame) -> Catalog:
@@ -47,13 +58,13 @@ class Catalog:
         rows = table.select("entry_id", *Entry._fields).orderBy("entry_id").take(MAX_ENTRIES + 1)
         if len(rows) > MAX_ENTRIES:
             raise ValueError(f"a catalog may have at most {MAX_ENTRIES} entries")
-        return cls(Entry(*row[1:]) for row in rows)
+        return cls(tuple(Entry(*row[1:]) for row in rows))
 
     @classmethod
     def from_json_lines(cls, text: str) -> Catalog:
         """The reverse of `to_json_lines`."""
         rows = map(json.loads, text.splitlines())
-        return cls(Entry(*(row[name] for name in Entry._fields)) for row in rows)
+        return cls(tuple(Entry(*(row[name] for name in Entry._fields)) for row in rows))
 
     def to_json_lines(self) -> str:
         """The catalog table as line-delimited JSON."""
@@ -62,10 +73,13 @@ class Catalog:
             for entry_id, entry in enumerate(self.entries, start=1)
         )
 
-    def labels(self, kind: str, with_field: str | None = None) -> list[str]:
-        """The declared labels of one kind, optionally only those that have a given field."""
-        entries = (e for e in self.entries if e.kind == kind and with_field in (None, e.field_name))
-        return list(dict.fromkeys(entry.label for entry in entries))
+    def by_label(self, kind: str) -> dict[str, list[Entry]]:
+        """The entries of each declared label of one kind."""
+        entries: dict[str, list[Entry]] = {}
+        for entry in self.entries:
+            if entry.kind == kind:
+                entries.setdefault(entry.label, []).append(entry)
+        return entries
 
     def table_schema(self, kind: str) -> T.StructType:
         """The columns of the table that holds all labels of one kind.
@@ -87,28 +101,42 @@ class Catalog:
                 required.setdefault(entry.end_label, []).append(entry.label)
         return required
 
-    def rules(self, kind: str, properties: Iterable[str]) -> list[Rule]:
-        """Every way in which a row with these property columns can break the catalog."""
-        label = F.col("label")
-        is_declared = label.isin(self.labels(kind))
-        rules = [Rule("undeclared_label", "label", ~is_declared)]
-        for name in properties:
-            is_foreign = is_declared & ~label.isin(self.labels(kind, with_field=name))
-            rules.append(Rule("undeclared_property", name, is_foreign & F.col(name).isNotNull()))
-        for end in ENDS if kind == L.EDGE else ():
-            is_wrong = F.lit(False)
-            for end_label, edge_labels in self.end_labels(end).items():
-                is_wrong |= label.isin(edge_labels) & ~F.col(end).startswith(f"{end_label}:")
-            rules.append(Rule("wrong_end", end, is_wrong))
-        return rules
-
-
-class Rule(NamedTuple):
-    """A problem that one field of an element can have, and the test for it."""
-
-    problem: str
-    field_name: str
-    is_broken: Column
+    def allows(self, kind: str, properties: Sequence[str]) -> Column:
+        """Whether a row with these property columns keeps to the catalog."""
+        verdict = F.lit(False)
+        for has_label, rules in self._rules(kind, properties):
+            is_broken = reduce(operator.or_, (rule.is_broken for rule in rules), F.lit(False))
+            verdict = F.when(has_label, ~is_broken).otherwise(verdict)
+        return verdict
+
+    def violations(self, kind: str, properties: Sequence[str]) -> Column:
+        """The (``problem``, ``field_name``) of each way in which such a row breaks the catalog."""
+        found = F.array(_violation(Rule("undeclared_label", "label", F.lit(True))))
+        for has_label, rules in self._rules(kind, properties):
+            found = F.when(has_label, F.array(*map(_violation, rules))).otherwise(found)
+        return F.array_distinct(F.array_compact(found))
+
+    def _rules(self, kind: str, properties: Sequence[str]) -> Iterator[tuple[Column, list[Rule]]]:
+        """A test for each set of labels that are declared alike, with the rules that they share."""
+        alike: dict[tuple, list[str]] = {}
+        for label, entries in self.by_label(kind).items():
+            declared = {entry.field_name for entry in entries}
+            foreign = tuple(name for name in properties if name not in declared)
+            prefixes = tuple(
+                (entry.field_name, f"{entry.end_label}:")
+                for entry in entries
+                if kind == L.EDGE and entry.field_name in ENDS and entry.end_label is not None
+            )
+            alike.setdefault((foreign, prefixes), []).append(label)
+        for (foreign, prefixes), labels in alike.items():
+            rules = [Rule("undeclared_property", name, F.isnotnull(name)) for name in foreign]
+            rules += [Rule("wrong_end", end, ~F.col(end).startswith(text)) for end, text in prefixes]
+            yield F.col("label").isin(labels), rules
+
+
+def _violation(rule: Rule) -> Column:
+    problem, field_name = F.lit(rule.problem), F.lit(rule.field_name)
+    return F.when(rule.is_broken, F.struct(problem.alias("problem"), field_name.alias("field_name")))
 
 
 def declare_vertex(label: str, properties: Mapping[str, str] | None = None) -> list[Entry]:
@@ -127,7 +155,7 @@ def declare_edge(
 
 # The schema of the product graph.
 PRODUCT_CATALOG = Catalog(
-    [
+    (
         *declare_vertex(
             L.ITEM,
             {
@@ -170,5 +198,5 @@ PRODUCT_CATALOG = Catalog(
         ),
         *declare_edge(L.BELONGS_IN_CATEGORY, L.ITEM, L.CATEGORY),
         *declare_edge(L.HAS_SALES_RANK, L.ITEM, L.CATEGORY, {"sales_rank": "Int"}),
-    ]
+    )
 )

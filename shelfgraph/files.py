@@ -7,6 +7,9 @@ from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+# Writer options for a folder that something else vouches for.
+NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -26,12 +29,16 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 
 def names_in(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
-    """The sorted names in ``folder`` that begin with ``prefix``, without that prefix."""
+    """The sorted names in ``folder`` that begin with ``prefix``, without it; no dot files."""
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    names = (status.getPath().getName() for status in file_system.listStatus(location))
-    return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
+    # The listing is fetched as one string, as each call into the JVM is slow.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+    names = (path.rpartition("/")[2] for path in listing.splitlines())
+    wanted = (name for name in names if name.startswith(prefix) and not name.startswith("."))
+    return sorted(name.removeprefix(prefix) for name in wanted)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

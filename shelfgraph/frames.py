@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,21 +16,37 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
-    """The columns of ``schema``, in its order and with its types; null where ``rows`` lack one."""
+def conform(rows: DataFrame, fields: Iterable[T.StructField]) -> DataFrame:
+    """The given columns, in their order and with their types; null where ``rows`` lack one."""
     present = {name: f"`{name}`" for name in rows.columns}
     return rows.selectExpr(
         *(
             f"CAST({present.get(f.name, 'NULL')} AS {f.dataType.simpleString()}) AS `{f.name}`"
-            for f in schema
+            for f in fields
         )
     )
 
 
+def fold_by(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """``groupBy(keys).agg(...)`` for aggregates of text or structs, which Spark has to sort for.
+
+    A sort is fast where the first bytes of the keys differ, and ids begin alike, so a hash leads.
+    """
+    return rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys).agg(*aggregates).drop("_hash")
+
+
+def _struct_type(schema: T.StructType | str) -> T.StructType:
+    return T.DataType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
+def empty_table(spark: SparkSession, schema: T.StructType | str) -> DataFrame:
+    """A table without rows, which Spark removes from any plan that it is part of."""
+    return conform(spark.range(0), _struct_type(schema)).limit(0)
+
+
 def literal_table(
     spark: SparkSession, rows: Iterable[Mapping[str, object]], schema: T.StructType | str
 ) -> DataFrame:
-    """A few rows as a constant of the plan. Unlike ``createDataFrame`` it starts no Python tasks."""
-    row_type = T.DataType.fromDDL(schema) if isinstance(schema, str) else schema
-    constant = F.from_json(F.lit(json.dumps(list(rows))), T.ArrayType(row_type))
+    """A few rows as a constant of the plan. Unlike ``createDataFrame`` it runs no Python task."""
+    constant = F.from_json(F.lit(json.dumps(list(rows))), T.ArrayType(_struct_type(schema)))
     return spark.range(0, 1, 1, 1).select(F.inline(constant))

@@ -5,17 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# What follows the opening quote of a string. The quantifiers are possessive, so that texts of any
-# length are matched in linear time and constant stack.
-_DOUBLE_QUOTED_REST = r'(?:[^"\\]++|\\.)*+"'
-_SINGLE_QUOTED_REST = r"(?:[^'\\]++|\\.)*+'"
-_STRING = f"\"{_DOUBLE_QUOTED_REST}|'{_SINGLE_QUOTED_REST}"
+# A string in either kind of quotes. The quantifiers are possessive, so that texts of any length
+# are matched in linear time and constant stack.
+_STRING = "|".join(rf"{quote}(?:[^{quote}\\]++|\\.)*+{quote}" for quote in "\"'")
 
-_STRING_TAG = "s"
+# Outside of strings JSON ignores this character, and no other value's text begins with it.
+STRING_TAG = " "
 
 
 def _replace_next(text: Column | str, skipped: str, target: str, replacement: str) -> Column:
-    """Replace each ``target`` that is reached from the start by stepping over ``skipped`` pieces."""
+    """Replace each ``target`` that is reached by stepping over ``skipped`` pieces only."""
     pattern = rf"(?s)\G((?:(?!{target})(?:{skipped}))*+){target}"
     return F.regexp_replace(text, pattern, f"$1{replacement}")
 
@@ -32,26 +31,31 @@ def python_literal_to_json(text: Column | str) -> Column:
     return _replace_next(text, r"[^\\]++|\\.", r"\\x(?=\p{XDigit}{2})", r"\\u00")
 
 
-def tag_strings(text: Column | str) -> Column:
-    """Put a tag letter at the start of every string, field names included.
+def tag_strings(name: str) -> Column:
+    """The named column's JSON text with `STRING_TAG` after every quote, however it is written.
 
-    Read as a map of strings, JSON loses the difference between ``12`` and ``"12"``. With the tag
-    it survives: see `json_type` and `untag`.
+    Read as a map of strings, JSON loses the difference between ``12`` and ``"12"``. Now that every
+    string begins with the tag, it survives: see `json_type` and `untag`.
     """
-    pattern = rf"(?s)\G([^'\"]*+)(?:(\")({_DOUBLE_QUOTED_REST})|(')({_SINGLE_QUOTED_REST}))"
-    return F.regexp_replace(text, pattern, f"$1$2$4{_STRING_TAG}$3$5")
+    text = F.col(name)
+    coded_quote = r"(?<!\\)(?:\\\\)*+\\u002[27]"
+    tagged = F.regexp_replace(text, coded_quote, f"$0{STRING_TAG}")
+    tagged = F.when(text.contains(r"\u002"), tagged).otherwise(text)
+    for quote in "\"'":
+        tagged = F.replace(tagged, F.lit(quote), F.lit(quote + STRING_TAG))
+    return tagged
 
 
-def untag(tagged: Column | str) -> Column:
+def untag(tagged: Column) -> Column:
     """A string of a tagged document as it was written."""
-    return F.substr(tagged, F.lit(len(_STRING_TAG) + 1))
+    return F.regexp_replace(tagged, rf"(\A|[\"']){STRING_TAG}", "$1")
 
 
 def json_type(value: Column) -> Column:
     """The JSON type of a tagged document's value that was read as a string."""
     return (
         F.when(value.isNull(), "null")
-        .when(value.startswith(_STRING_TAG), "string")
+        .when(value.startswith(STRING_TAG), "string")
         .when(value.startswith("{"), "object")
         .when(value.startswith("["), "array")
         .when(value.isin("true", "false"), "boolean")
@@ -60,9 +64,9 @@ def json_type(value: Column) -> Column:
     )
 
 
-def last_entries(parsed_map: Column | str) -> Column:
-    """The entries of a map from ``from_json``, which may repeat a key; the last of each is kept."""
-    entries = F.reverse(F.map_entries(parsed_map))
-    keys = F.reverse(F.map_keys(parsed_map))
+def last_entries(entries: Column) -> Column:
+    """Of the entries of a parsed JSON object, which may repeat a ``key``, the last for each."""
+    entries = F.reverse(entries)
+    keys = entries.key
     unrepeated = F.filter(entries, lambda entry, i: F.array_position(keys, entry.key) == i + 1)
     return F.when(F.size(F.array_distinct(keys)) < F.size(keys), unrepeated).otherwise(entries)

@@ -36,11 +36,6 @@ def vertex_id(label: str, key: str) -> Column:
     return F.expr(f"concat('{label}:', {key})")
 
 
-def label_of(vertex: str) -> Column:
-    """The label part of a vertex id."""
-    return F.substring_index(vertex, ":", 1)
-
-
 def key_of(label: str, vertex: str) -> Column:
     """The key part of a vertex id, or null if the id has another label. Keys may hold colons."""
     return F.expr(f"if(startswith({vertex}, '{label}:'), substr({vertex}, {len(label) + 2}), NULL)")

@@ -25,6 +25,9 @@ VERSION_TYPE = (
     .add("record_offset", T.LongType())
 )
 
+# The column that tells when a row reached the graph. It has no bearing on which version wins.
+WRITTEN_AT = "written_at"
+
 
 def _version(**parts: str) -> Column:
     """A version from the SQL text of its fields; the others are null."""
@@ -62,11 +65,10 @@ def stored_version(kind: str) -> Column:
     return _version(event_time=reviewed, is_incoming="false", record_offset="edge_id")
 
 
-def last_non_null(name: str, order: Column | None = None) -> Column:
-    """Aggregate: the non-null value with the greatest ``order``, by default the version.
+def last_non_null(name: str, order: str = "version") -> Column:
+    """Aggregate: the non-null value of a column with the greatest ``order``, which is SQL text.
 
     Rows whose order is null take no part. It is combined within each task before the shuffle, so
     an element with very many versions costs no more than any other.
     """
-    order = F.col("version") if order is None else order
-    return F.max_by(name, F.when(F.col(name).isNotNull(), order))
+    return F.expr(f"max_by(`{name}`, if(`{name}` IS NULL, NULL, {order})) AS `{name}`")

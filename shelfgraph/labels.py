@@ -8,7 +8,7 @@ KINDS = (VERTEX, EDGE)
 KEYS = {VERTEX: ("vertex_id",), EDGE: ("label", "src", "dst")}
 
 # Every other column of a graph table is a property.
-STRUCTURE_COLUMNS = ("vertex_id", "edge_id", "label", "src", "dst", "version")
+STRUCTURE_COLUMNS = ("vertex_id", "edge_id", "label", "src", "dst", "version", "written_at")
 
 ITEM = "Item"
 CATEGORY = "Category"

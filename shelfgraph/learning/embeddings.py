@@ -10,17 +10,19 @@ from shelfgraph.algorithms.adjacency import Adjacency
 from shelfgraph.operators.edges import both_ways, ends, labelled, undirected
 from shelfgraph.workspace import materialize, materialize_counted
 
-# One dimension for each bit of a node's hash.
-DIMENSIONS = 64
+# Each dimension starts from one bit of a node's hash, so there can be 64 at most.
+DIMENSIONS = 32
 
+# Until the end the axes are columns of their own, which Spark adds up in compiled code.
 _AXES = [f"x{axis}" for axis in range(DIMENSIONS)]
 
 
-def _unit_length(nodes: DataFrame) -> DataFrame:
-    squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
-    scaled = F.transform("vector", lambda x: (x / F.col("length")).cast("float"))
-    length = F.greatest(F.sqrt(squares), F.lit(1e-12))
-    return nodes.withColumn("length", length).withColumn("vector", scaled).drop("length")
+def _scaled_to(nodes: DataFrame, length: str) -> DataFrame:
+    """The nodes with vectors of a ``length`` that is given as SQL text."""
+    squares = " + ".join(f"{axis} * {axis}" for axis in _AXES)
+    with_scale = nodes.selectExpr("*", f"{length} / greatest(sqrt({squares}), 1e-12) AS scale")
+    others = (name for name in nodes.columns if name not in _AXES)
+    return with_scale.selectExpr(*others, *(f"float({axis} * scale) AS {axis}" for axis in _AXES))
 
 
 def item_embeddings(vertices: DataFrame, edges: DataFrame, steps: int = 3) -> DataFrame:
@@ -35,30 +37,19 @@ def item_embeddings(vertices: DataFrame, edges: DataFrame, steps: int = 3) -> Da
     An Item with a ``neighbor_count`` of 0 keeps its random vector and resembles nothing.
     """
     neighbours, pair_count = materialize_counted(undirected(edges))
-    degrees = ends(neighbours).groupBy("id").agg(F.count("*").alias("degree"))
-    items = labelled(vertices, L.ITEM).select(F.col("vertex_id").alias("id"))
-    signs = F.transform(
-        F.sequence(F.lit(0), F.lit(DIMENSIONS - 1)),
-        lambda axis: F.getbit(F.xxhash64("id"), axis) - 0.5,
-    )
-    nodes = degrees.join(items, "id", "full").fillna(0, "degree").withColumn("vector", signs)
-    nodes = materialize(_unit_length(nodes))
+    items = labelled(vertices, L.ITEM).selectExpr("vertex_id AS id", "0 AS degree", "1 AS items")
+    signs = (f"getbit(xxhash64(id), {bit}) - 0.5D AS {axis}" for bit, axis in enumerate(_AXES))
+    facts = F.sum("degree").alias("degree"), F.sum("items").alias("items")
+    mentions = items.union(ends(neighbours).selectExpr("id", "1", "0"))
+    nodes = materialize(mentions.groupBy("id").agg(*facts)).selectExpr("*", *signs)
 
-    # While they are summed, the axes are columns of their own, which Spark adds in compiled code.
-    weighted = [f"vector[{axis}] / sqrt(degree + 1) AS {name}" for axis, name in enumerate(_AXES)]
-    summed = F.expr(f"array({', '.join(f'sum({name})' for name in _AXES)})")
+    sums = [F.expr(f"sum({axis}) AS {axis}") for axis in _AXES]
     with Adjacency(both_ways(neighbours), 2 * pair_count) as graph:
         for _ in range(steps):
-            heard = graph.send(nodes).selectExpr("id", "NULL AS own_degree", *weighted)
-            own = nodes.selectExpr("id", "degree AS own_degree", *weighted)
-            smoothed = (
-                own.unionByName(heard)
-                .groupBy("id")
-                .agg(F.max("own_degree").alias("degree"), summed.alias("vector"))
-            )
-            nodes = materialize(_unit_length(smoothed))
-    return nodes.join(items, "id", "left_semi").select(
-        F.col("id").alias("item_id"),
-        F.col("degree").alias("neighbor_count"),
-        F.col("vector").alias("embedding"),
+            own = _scaled_to(nodes, "1 / sqrt(degree + 1)")
+            heard = graph.send(own.select("id", *_AXES))
+            together = own.unionByName(heard, allowMissingColumns=True)
+            nodes = materialize(together.groupBy("id").agg(*facts, *sums))
+    return _scaled_to(nodes.where("items > 0"), "1").selectExpr(
+        "id AS item_id", "degree AS neighbor_count", f"array({', '.join(_AXES)}) AS embedding"
     )

@@ -1,21 +1,22 @@
-"""Load parsed records into a graph. Streams, backfills and batch loads all come through here."""
+"""Load records into a graph. Streams, backfills and batch loads all come through here."""
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple, TextIO
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfgraph import labels as L
 from shelfgraph.frames import union_all
-from shelfgraph.functions.versions import numbered_version
 from shelfgraph.operators import documents, elements
+from shelfgraph.session import for_each_at_once
+from shelfgraph.sinks.change_log import Staged
 from shelfgraph.sinks.graph import Graph
-from shelfgraph.sinks.load_run import LoadRun
-from shelfgraph.sources.dumps import read_dump
+from shelfgraph.sinks.metrics import RunMetrics
+from shelfgraph.sources.dumps import read_dump_in_parallel
 from shelfgraph.sources.topics import METADATA, REVIEWS
 from shelfgraph.workspace import cached
 
@@ -35,7 +36,7 @@ class LoadOptions:
 class Step(NamedTuple):
     """One write of vertices or edges."""
 
-    phase: str
+    name: str
     kind: str
     rows: DataFrame
 
@@ -46,62 +47,87 @@ def _steps_per_kind(
     stubs = [elements.listed_vertices(products, options.product_labels)]
     if options.stub_reviewed_items:
         stubs.append(elements.reviewed_item_stubs(reviews))
-    vertices = [
-        elements.item_vertices(products),
-        elements.customer_vertices(reviews),
-        union_all(stubs).distinct().select("*", numbered_version()),
-    ]
-    yield Step("vertex loading", L.VERTEX, union_all(vertices))
+    described = elements.item_vertices(products), elements.customer_vertices(reviews)
+    yield Step("all", L.VERTEX, union_all([*described, union_all(stubs).distinct()]))
 
     edges = [elements.reviewed_edges(reviews)]
-    plain_labels = [label for label in options.product_labels if label != L.HAS_SALES_RANK]
-    if plain_labels:
-        edges.append(elements.listed_edges(products, plain_labels).select("*", numbered_version()))
+    if plain_labels := [label for label in options.product_labels if label != L.HAS_SALES_RANK]:
+        edges.append(elements.listed_edges(products, plain_labels))
     if L.HAS_SALES_RANK in options.product_labels:
         edges.append(elements.sales_rank_edges(products))
-    yield Step("edge loading", L.EDGE, union_all(edges))
+    yield Step("all", L.EDGE, union_all(edges))
 
 
 def _steps_per_label(
     products: DataFrame, reviews: DataFrame, options: LoadOptions
 ) -> Iterator[Step]:
-    def step(name: str, kind: str, rows: DataFrame) -> Step:
-        return Step(f"{name} {kind} loading", kind, rows)
-
-    yield step(L.ITEM, L.VERTEX, elements.item_vertices(products))
+    yield Step(L.ITEM, L.VERTEX, elements.item_vertices(products))
     for label in options.product_labels:
         name = L.CATEGORY if label == L.BELONGS_IN_CATEGORY else label
-        yield step(name, L.VERTEX, elements.listed_vertices(products, [label]).distinct())
+        yield Step(name, L.VERTEX, elements.listed_vertices(products, [label]).distinct())
         if label == L.HAS_SALES_RANK:
-            yield step(label, L.EDGE, elements.sales_rank_edges(products))
+            yield Step(label, L.EDGE, elements.sales_rank_edges(products))
         else:
-            yield step(label, L.EDGE, elements.listed_edges(products, [label]))
-    yield step(L.CUSTOMER, L.VERTEX, elements.customer_vertices(reviews))
+            yield Step(label, L.EDGE, elements.listed_edges(products, [label]))
+    yield Step(L.CUSTOMER, L.VERTEX, elements.customer_vertices(reviews))
     if options.stub_reviewed_items:
-        yield step(L.REVIEWED, L.VERTEX, elements.reviewed_item_stubs(reviews).distinct())
-    yield step(L.REVIEWED, L.EDGE, elements.reviewed_edges(reviews))
+        yield Step(L.REVIEWED, L.VERTEX, elements.reviewed_item_stubs(reviews).distinct())
+    yield Step(L.REVIEWED, L.EDGE, elements.reviewed_edges(reviews))
 
 
-def upsert_documents(run: LoadRun, parsed: DataFrame, part: str, options: LoadOptions) -> None:
-    """Upsert the elements of the valid documents, always a vertex before the edges that need it."""
-    steps = _steps_per_label if options.step_per_label else _steps_per_kind
-    products, reviews = documents.valid(parsed, METADATA), documents.valid(parsed, REVIEWS)
-    for step in steps(products, reviews, options):
-        run.upsert(step.phase, step.kind, step.rows, f"{part}-{step.phase.split()[0]}")
+@dataclass(frozen=True)
+class Loader:
+    """Loads batches into one graph, and notes its steps in ``metrics`` if these are given.
 
+    A batch is parsed once. Its writes become visible in a fixed order: a vertex before the edges
+    that need it, and the records' receipts only after all that they stand for.
+    """
 
-def _new_part(purpose: str) -> str:
-    return f"{purpose}-{uuid.uuid4().hex}"
+    graph: Graph
+    options: LoadOptions = LoadOptions()
+    metrics: RunMetrics | None = None
+
+    def load_records(self, records: Mapping[str, DataFrame]) -> None:
+        """Load the records of the named topics as one batch."""
+        with cached(documents.parse_for_loading(records)) as parsed:
+            self.load_parsed(parsed, f"batch-{uuid.uuid4().hex}")
+
+    def load_parsed(self, parsed: DataFrame, part: str) -> None:
+        """Load the cached rows of `documents.parse_for_loading`, unless ``part`` is loaded."""
+        if self.graph.receipt_log.has(part):
+            return
+        products, reviews = documents.valid(parsed, METADATA), documents.valid(parsed, REVIEWS)
+        steps = _steps_per_label if self.options.step_per_label else _steps_per_kind
+        self._load(parsed, list(steps(products, reviews, self.options)), part)
+
+    def load_dumps(self, folders: Mapping[str, str]) -> None:
+        """Load a folder of line-delimited files for each named topic as one batch."""
+        spark = self.graph.spark
+        self.load_records({t: read_dump_in_parallel(spark, path) for t, path in folders.items()})
+
+    def load_questions(self, deliveries: DataFrame) -> None:
+        """Upsert question deliveries, and quarantine those without a key."""
+        step = Step(L.QUESTION, L.VERTEX, elements.question_vertices(deliveries))
+        self._load(elements.keyless_questions(deliveries), [step], f"questions-{uuid.uuid4().hex}")
+
+    def _load(self, parsed: DataFrame, steps: Sequence[Step], part: str) -> None:
+        receipts = self.graph.stage_receipts(parsed)
+        if self.options.step_per_label:
+            writes = [self._stage(step) for step in steps]
+        else:
+            writes = for_each_at_once(self.graph.spark, self._stage, steps)
+        for step, write in zip(steps, writes):
+            write.commit(f"{part}-{step.name}")
+        receipts.commit(part)
 
+        if self.metrics:
+            self.metrics.note_parsing(receipts)
+            for step, write in zip(steps, writes):
+                self.metrics.note(f"{step.name} {step.kind} loading", step.kind, write)
+            self.metrics.end_batch()
 
-def load_records(
-    run: LoadRun, records: Mapping[str, DataFrame], options: LoadOptions = LoadOptions()
-) -> None:
-    """Load the records of the named topics as one batch. Each payload is parsed once."""
-    part = _new_part("batch")
-    with cached(documents.slim(documents.parse_all(records))) as parsed:
-        run.graph.write_receipts(parsed, part)
-        upsert_documents(run, parsed, part, options)
+    def _stage(self, step: Step) -> Staged:
+        return self.graph.stage(step.kind, step.rows)
 
 
 def backfill(
@@ -109,30 +135,11 @@ def backfill(
     graph_path: str,
     folders: Mapping[str, str],
     options: LoadOptions = LoadOptions(),
-    report: TextIO | None = None,
 ) -> Graph:
-    """Load a folder of line-delimited files for each named topic as one batch.
+    """Load a folder of dump files for each named topic into a graph, creating it if need be.
 
-    The graph is created if need be. A line's position depends on how Spark split the file, so bad
-    lines are quarantined by file name and text alone, and a second run adds nothing.
+    Bad lines are quarantined with their file's name. A second run changes nothing.
     """
-    part = _new_part("dump")
-    lines = {topic: read_dump(spark, folder) for topic, folder in folders.items()}
     graph = Graph.open_or_create(spark, graph_path)
-    with (
-        LoadRun(graph, report=report) as run,
-        cached(documents.slim(documents.parse_all(lines))) as parsed,
-    ):
-        with run.timed("parse"):
-            bad_lines = documents.rejected(parsed).drop("partition_id", "record_offset")
-            graph.write_receipts(bad_lines, part)
-        upsert_documents(run, parsed, part, options)
+    Loader(graph, options).load_dumps(folders)
     return graph
-
-
-def load_questions(run: LoadRun, deliveries: DataFrame) -> None:
-    """Upsert question deliveries, and quarantine those without a key."""
-    part = _new_part("questions")
-    run.graph.write_receipts(elements.keyless_questions(deliveries), part)
-    questions = elements.question_vertices(deliveries)
-    run.upsert(f"{L.QUESTION} vertex loading", L.VERTEX, questions, part)

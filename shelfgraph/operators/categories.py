@@ -63,7 +63,7 @@ def best_sellers(vertices: DataFrame, edges: DataFrame, limit: int) -> DataFrame
     ranks = (
         labelled(edges, L.HAS_SALES_RANK)
         .groupBy(F.col("dst").alias("category_id"), F.col("src").alias("item_id"))
-        .agg(last_non_null("sales_rank", F.col("edge_id")).alias("sales_rank"))
+        .agg(last_non_null("sales_rank", "edge_id"))
         .where(F.col("sales_rank") >= 1)
     )
     details = vertices.select(F.col("vertex_id").alias("item_id"), "title", "price")

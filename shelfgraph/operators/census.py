@@ -11,10 +11,10 @@ from shelfgraph import labels as L
 from shelfgraph.catalog import COLUMN_TYPES, ENDS
 from shelfgraph.frames import literal_table, union_all
 from shelfgraph.functions.values import or_zero
+from shelfgraph.functions.versions import WRITTEN_AT
 from shelfgraph.operators.elements import graph_keys
-from shelfgraph.operators.upsert import kept_label
-from shelfgraph.sinks.change_log import PART
-from shelfgraph.sinks.graph import ADOPTED, Graph
+from shelfgraph.operators.upsert import fold_versions
+from shelfgraph.sinks.graph import ADOPTED_AT, Graph
 
 
 def element_counts(vertices: DataFrame, edges: DataFrame) -> DataFrame:
@@ -42,19 +42,17 @@ def element_counts(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 
 def _incidences(edges: DataFrame) -> DataFrame:
     """A row for each end of each distinct edge."""
-    sides = (
-        F.struct(F.col(end).alias("vertex_id"), F.lit(end == "src").alias("is_out")) for end in ENDS
-    )
     distinct = edges.select(*L.KEYS[L.EDGE]).distinct()
-    return distinct.select(F.col("label").alias("edge_label"), F.inline(F.array(*sides)))
+    both_ends = "stack(2, src, true, dst, false) AS (vertex_id, is_out)"
+    return distinct.selectExpr("label AS edge_label", both_ends)
 
 
-def degrees(edges: DataFrame) -> DataFrame:
-    """Out-degree and in-degree of every edge end under each label. Parallel edges count once."""
+def degrees(edges: DataFrame, per_label: bool = True) -> DataFrame:
+    """Out-degree and in-degree of every edge end. Parallel edges count once."""
     is_out = F.col("is_out")
     return (
         _incidences(edges)
-        .groupBy("vertex_id", "edge_label")
+        .groupBy("vertex_id", *(["edge_label"] if per_label else []))
         .agg(F.count_if(is_out).alias("out_degree"), F.count_if(~is_out).alias("in_degree"))
     )
 
@@ -88,12 +86,13 @@ def compare_sizes(snapshots: Mapping[str, DataFrame]) -> DataFrame:
 def changes_since_adoption(graph: Graph) -> DataFrame:
     """For each label, how many elements loads have inserted, matched or left as they were adopted.
 
-    It tells them apart by the part that holds them, so ask before the graph is compacted.
+    It tells them apart by when their rows were written, so ask before the graph is compacted.
     """
-    is_adopted = F.col(PART) == ADOPTED
-    flags = F.bool_or(is_adopted).alias("is_stored"), F.bool_or(~is_adopted).alias("is_loaded")
-    vertices = graph.logs[L.VERTEX].read().groupBy("vertex_id").agg(kept_label(), *flags)
-    edges = graph.logs[L.EDGE].read().groupBy(*L.KEYS[L.EDGE]).agg(*flags)
+    flags = (
+        F.expr(f"bool_or({WRITTEN_AT} = {ADOPTED_AT}) AS is_stored"),
+        F.expr(f"bool_or({WRITTEN_AT} > {ADOPTED_AT}) AS is_loaded"),
+    )
+    vertices, edges = (fold_versions(graph.versions(kind), kind, *flags) for kind in L.KINDS)
     is_stored, is_loaded = F.col("is_stored"), F.col("is_loaded")
     return (
         graph_keys(vertices, edges, "is_stored", "is_loaded")
@@ -127,7 +126,7 @@ def describe(graph: Graph) -> DataFrame:
 
 
 def receipt_totals(graph: Graph) -> DataFrame:
-    """For each topic partition, how many distinct records were loaded or quarantined, up to where."""
+    """For each topic partition: the distinct records loaded and quarantined, and the last one."""
     return (
         graph.receipts()
         .groupBy("topic", "partition_id")

@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Mapping
-from functools import reduce
+from collections.abc import Collection, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfgraph.frames import conform, union_all
+from shelfgraph.frames import union_all
 from shelfgraph.functions.json_text import last_entries, python_literal_to_json
-from shelfgraph.functions.values import is_blank
 from shelfgraph.sources.topics import METADATA, RECORD_KEY, REVIEWS
 
 _TEXT = T.StringType()
@@ -60,6 +57,13 @@ class DocumentType(NamedTuple):
     schema: T.StructType
     key_fields: tuple[str, ...]
 
+    def fields(self, texts: Collection[str] | None) -> list[T.StructField]:
+        """The fields to read if, beside the keys, only the named text fields are needed."""
+        if texts is None:
+            return list(self.schema)
+        needed = {*self.key_fields, *texts}
+        return [field for field in self.schema if field.dataType != _TEXT or field.name in needed]
+
 
 DOCUMENT_TYPES = {
     METADATA: DocumentType(METADATA_SCHEMA, ("asin",)),
@@ -85,60 +89,55 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def _from_json(text: Column | str, schema: T.StructType) -> Column:
-    return F.from_json(text, T.StructType([*schema, T.StructField(_UNPARSED, _TEXT)]), JSON_OPTIONS)
-
-
-def is_readable(text: Column | str) -> Column:
-    """Whether a text begins with a whole JSON object, whatever its fields are."""
-    no_error = F.struct(F.lit(None).cast(_TEXT).alias(_UNPARSED))
-    return _from_json(text, T.StructType()).eqNullSafe(no_error)
-
-
-def parse(records: DataFrame, topic: str) -> DataFrame:
+def parse(records: DataFrame, topic: str, texts: Collection[str] | None = None) -> DataFrame:
     """Add the ``topic``, the document's fields and the ``reason`` to reject it, in batch or stream.
 
     The reason is null for a valid document, else ``empty``, ``malformed`` (unreadable, or a known
     field has the wrong type) or ``no_key``. The schema is fixed rather than inferred, so a row
     never depends on which other records share its batch.
+
+    With ``texts``, other text fields are skipped, which saves a third of the time. No reason
+    changes by that, because any JSON value passes as text.
+    """
+    document_type = DOCUMENT_TYPES[topic]
+    fields = document_type.fields(texts)
+    schema = T.StructType([*fields, T.StructField(_UNPARSED, _TEXT)])
+    has_keys = " AND ".join(f"trim(document.{name}) <> ''" for name in document_type.key_fields)
+    reason = rf"""
+        CASE WHEN document IS NOT NULL AND document.{_UNPARSED} IS NULL
+             THEN if({has_keys}, NULL, 'no_key')
+             WHEN payload RLIKE '[^ \t\r\n]' THEN 'malformed'
+             ELSE 'empty' END AS reason
     """
-    schema, key_fields = DOCUMENT_TYPES[topic]
-    lacks_key = reduce(operator.or_, (is_blank(f"document.{name}") for name in key_fields))
-    is_empty = F.expr(r"payload IS NULL OR payload NOT RLIKE '[^ \t\r\n]'")
-    is_malformed = F.expr(f"document IS NULL OR document.{_UNPARSED} IS NOT NULL")
-    reason = F.when(is_empty, "empty").when(is_malformed, "malformed").when(lacks_key, "no_key")
-    origin = [] if "file_name" in records.columns else ["string(NULL) AS file_name"]
-    return (
-        records.selectExpr("*", f"'{topic}' AS topic", *origin)
-        .withColumn("document", once(_from_json("payload", schema)))
-        .withColumn("reason", reason)
-        .selectExpr("*", "document.*")
-        .drop("document", _UNPARSED)
+    document = once(F.from_json("payload", schema, JSON_OPTIONS))
+    return records.withColumn("document", document).selectExpr(
+        *records.columns,
+        *([] if "file_name" in records.columns else ["string(NULL) AS file_name"]),
+        f"'{topic}' AS topic",
+        reason,
+        *(f"document.{field.name}" for field in fields),
     )
 
 
-def parse_all(records: Mapping[str, DataFrame]) -> DataFrame:
-    """`parse` the records of each topic into one table that has the fields of both."""
+def parse_for_loading(records: Mapping[str, DataFrame]) -> DataFrame:
+    """`parse` the records of the named topics into one table that has the fields of all topics.
+
+    Only rejected records keep their payload, so there is half as much to hold.
+    """
     together = union_all(parse(rows, topic) for topic, rows in records.items())
-    fields = (field for schema, _ in DOCUMENT_TYPES.values() for field in schema)
-    absent = [field for field in fields if field.name not in together.columns]
-    return conform(together, T.StructType([*together.schema, *absent])) if absent else together
+    absent = {
+        field.name: F.expr(f"CAST(NULL AS {field.dataType.simpleString()})")
+        for document_type in DOCUMENT_TYPES.values()
+        for field in document_type.schema
+        if field.name not in together.columns
+    }
+    return together.withColumns({"payload": F.expr("if(reason IS NULL, NULL, payload)"), **absent})
 
 
 def valid(parsed: DataFrame, topic: str | None = None) -> DataFrame:
     """The valid documents among parsed records, optionally of one topic only."""
     documents = parsed.where("reason IS NULL")
-    return documents if topic is None else documents.where(F.col("topic") == topic)
-
-
-def rejected(parsed: DataFrame) -> DataFrame:
-    """The parsed records that cannot be loaded."""
-    return parsed.where("reason IS NOT NULL")
-
-
-def slim(parsed: DataFrame) -> DataFrame:
-    """Parsed records that keep their payload only if they are rejected; half as much to hold."""
-    return parsed.withColumn("payload", F.expr("if(reason IS NULL, NULL, payload)"))
+    return documents if topic is None else documents.where(f"topic = '{topic}'")
 
 
 def without_redeliveries(records: DataFrame) -> DataFrame:
@@ -166,7 +165,7 @@ def product_json() -> Column:
 
 
 def _sales_ranks() -> Column:
-    return F.sort_array(last_entries("salesRank"))
+    return F.sort_array(last_entries(F.map_entries("salesRank")))
 
 
 def product_rows(products: DataFrame) -> DataFrame:

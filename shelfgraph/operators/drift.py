@@ -5,32 +5,33 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfgraph.functions.json_text import json_type, last_entries, tag_strings, untag
-from shelfgraph.operators.documents import (
-    DOCUMENT_TYPES,
-    JSON_OPTIONS,
-    RELATED_SCHEMA,
-    is_readable,
-    once,
-    without_redeliveries,
-)
+from shelfgraph.functions.json_text import STRING_TAG, json_type, last_entries, tag_strings, untag
+from shelfgraph.operators.documents import DOCUMENT_TYPES, JSON_OPTIONS, RELATED_SCHEMA, once
 from shelfgraph.sources.topics import METADATA, RECORD_KEY
 
 _NESTED = "related"
 
 
-def _fields_of(tagged_object: Column) -> Column:
-    return once(F.from_json(tagged_object, "map<string,string>", JSON_OPTIONS))
+def _fields_of(tagged_text: Column) -> Column:
+    """The (key, value) of each field, repeated ones too; null unless the text is readable."""
+    return once(F.map_entries(F.from_json(tagged_text, "map<string,string>", JSON_OPTIONS)))
 
 
-def _describe(entries: Column, prefix: str = "") -> Column:
+def _shape(fields: str) -> Column:
+    """The fields with their types in place of their values."""
     return F.transform(
-        entries,
-        lambda entry: F.struct(
-            F.concat(F.lit(prefix), untag(entry.key)).alias("field_name"),
-            json_type(entry.value).alias("json_type"),
-        ),
-    )
+        fields, lambda field: F.struct(field.key.alias("key"), json_type(field.value).alias("type"))
+    ).alias(fields)
+
+
+def _listed(shape: str, prefix: str = "") -> Column:
+    """The name and type of each field of a shape that counts; an empty list for no shape."""
+
+    def described(field: Column) -> Column:
+        name = F.concat(F.lit(prefix), untag(field.key))
+        return F.struct(name.alias("field_name"), field.type.alias("json_type"))
+
+    return F.coalesce(F.transform(last_entries(F.col(shape)), described), F.array())
 
 
 def _is_declared() -> Column:
@@ -46,27 +47,32 @@ def field_census(deliveries: DataFrame) -> DataFrame:
     """For each topic, field and JSON type: how many readable records have it, and since when.
 
     Fields are the top-level ones and those of a product's ``related`` object. A record is reduced
-    to the names and types of its fields before redeliveries are removed, so no payload is shuffled.
+    to its *shape*, the names and types of its fields, before anything is shuffled. Records are
+    counted by shape, and only these few shapes are taken apart into fields.
     """
-    top = last_entries("top")
-    nested = F.get(F.filter(top, lambda entry: untag(entry.key) == _NESTED), 0).value
-    has_nested = (F.col("topic") == METADATA) & nested.startswith("{")
-    nested_shape = F.coalesce(_describe(last_entries("nested"), f"{_NESTED}."), F.array())
+    is_nested = F.filter("top", lambda field: field.key == STRING_TAG + _NESTED)
+    nested = F.when(F.col("topic") == METADATA, F.try_element_at(is_nested, F.lit(-1)).value)
     shapes = (
-        deliveries.where(is_readable("payload"))
-        .withColumn("top", _fields_of(tag_strings("payload")))
-        .withColumn("nested", _fields_of(F.when(has_nested, nested)))
-        .withColumn("shape", F.array_union(_describe(top), nested_shape))
-        .select(*RECORD_KEY, "record_time", "shape")
+        deliveries.withColumn("top", _fields_of(tag_strings("payload")))
+        .where(F.col("top").isNotNull())
+        .withColumn("inner", once(nested))
+        .withColumn("inner", _fields_of(F.when(F.col("inner").startswith("{"), F.col("inner"))))
+        .select(*RECORD_KEY, "record_time", _shape("top"), _shape("inner"))
+        .distinct()
+        .groupBy("topic", "top", "inner")
+        .agg(
+            F.count("*").alias("records"),
+            F.min("record_time").alias("first_seen"),
+            F.max("record_time").alias("last_seen"),
+        )
     )
     return (
-        without_redeliveries(shapes)
-        .select("topic", "record_time", F.inline("shape"))
+        shapes.select("*", F.inline(F.array_union(_listed("top"), _listed("inner", f"{_NESTED}."))))
         .groupBy("topic", "field_name", "json_type")
         .agg(
-            F.count("*").alias("record_count"),
-            F.min("record_time").alias("first_seen"),
-            F.max("record_time").alias("last_seen"),
+            F.sum("records").alias("record_count"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
         )
         .withColumn("is_declared", _is_declared())
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfgraph import labels as L
+from shelfgraph.frames import fold_by
 
 
 def labelled(rows: DataFrame, *labels: str) -> DataFrame:
@@ -46,5 +47,5 @@ def latest_reviews(edges: DataFrame, *properties: str) -> DataFrame:
     Rows have ``src``, ``dst``, ``reviewed_at`` and the named properties; no others are shuffled.
     """
     latest = F.max(F.struct("reviewed_at", "edge_id", *properties)).alias("latest")
-    reviews = labelled(edges, L.REVIEWED).groupBy("src", "dst").agg(latest)
+    reviews = fold_by(labelled(edges, L.REVIEWED), ["src", "dst"], latest)
     return reviews.select("src", "dst", "latest.*").drop("edge_id")

@@ -136,7 +136,7 @@ def listed_count(labels: Sequence[str]) -> Column:
 def sales_rank_edges(products: DataFrame) -> DataFrame:
     """An edge for each category in which a product is ranked. A rank beyond 32 bits is null."""
     return (
-        products.select("*", F.inline(last_entries("salesRank")))
+        products.select("*", F.inline(last_entries(F.map_entries("salesRank"))))
         .where(~is_blank("key"))
         .select(
             F.lit(L.HAS_SALES_RANK).alias("label"),
@@ -165,59 +165,36 @@ def reviewed_edges(reviews: DataFrame, *carried: str) -> DataFrame:
     )
 
 
-def mentions(documents: DataFrame, labels: Sequence[str] = L.CORE_PRODUCT_LABELS) -> DataFrame:
-    """Every vertex that documents of both topics name, in a single pass over them.
+def named_vertices(products: DataFrame, labels: Sequence[str] = L.CORE_PRODUCT_LABELS) -> DataFrame:
+    """Every vertex that product documents name, their own included, in a single pass over them.
 
-    A row has the document's columns and ``subject``, the id of the product or customer that it is
-    about. ``vertex_id`` and ``label`` are the named vertex. ``edge_label`` is the label of the edge
-    from the subject to it, or null in the row for the subject itself.
+    A row has the document's columns, the named vertex's ``vertex_id`` and ``label``, and the
+    ``edge_label`` under which the product lists it; that is null in the product's own row.
     """
-    is_review = f"topic = '{REVIEWS}'"
-    lists = [
-        _key_list(None, L.ITEM, f"if({is_review}, NULL, array(asin))"),
-        _key_list(None, L.CUSTOMER, f"if({is_review}, array(reviewerID), NULL)"),
-        _key_list(L.REVIEWED, L.ITEM, f"if({is_review}, array(asin), NULL)"),
-        *_product_lists(labels),
-    ]
-    item, customer = vertex_id(L.ITEM, "asin"), vertex_id(L.CUSTOMER, "reviewerID")
-    subject = F.when(F.expr(is_review), customer).otherwise(item)
-    return _explode_lists(documents.withColumn("subject", subject), lists)
+    own = _key_list(None, L.ITEM, "array(asin)")
+    return _explode_lists(products, [own, *_product_lists(labels)])
 
 
-def element_keys(documents: DataFrame, *carried: str) -> DataFrame:
-    """The elements that an ordinary load would write, repeats included, without their properties.
+def element_keys(documents: DataFrame, topic: str, *carried: str) -> DataFrame:
+    """The elements that an ordinary load of a topic writes, repeats included, without properties.
 
     Rows are (``kind``, ``label``, ``src``, ``dst``); a vertex has its id in ``src`` and an empty
     ``dst``. A review names its product, but does not create it.
     """
-    edge_label = F.col("edge_label")
-    is_vertex = F.col("kind") == L.VERTEX
-    kinds = (
-        F.when(edge_label.isNull(), F.lit([L.VERTEX]))
-        .when(edge_label == L.REVIEWED, F.lit([L.EDGE]))
-        .otherwise(F.lit([L.VERTEX, L.EDGE]))
-    )
-    return (
-        mentions(documents)
-        .withColumn("kind", F.explode(kinds))
-        .select(
-            "kind",
-            F.when(is_vertex, F.col("label")).otherwise(edge_label).alias("label"),
-            F.when(is_vertex, F.col("vertex_id")).otherwise(F.col("subject")).alias("src"),
-            F.when(is_vertex, "").otherwise(F.col("vertex_id")).alias("dst"),
-            *carried,
-        )
-    )
+    item = f"concat('{L.ITEM}:', asin)"
+    if topic == REVIEWS:
+        named = documents.withColumn("vertex_id", vertex_id(L.CUSTOMER, "reviewerID"))
+        label, edge = f"'{L.CUSTOMER}'", f"'{L.REVIEWED}', vertex_id, {item}"
+    else:
+        named = named_vertices(documents)
+        label, edge = "label", f"edge_label, {item}, vertex_id"
+    both = f"stack(2, '{L.VERTEX}', {label}, vertex_id, '', '{L.EDGE}', {edge})"
+    keys = named.selectExpr(f"{both} AS (kind, label, src, dst)", *carried)
+    return keys.where("label IS NOT NULL")
 
 
 def graph_keys(vertices: DataFrame, edges: DataFrame, *carried: str) -> DataFrame:
     """The rows of a vertex and an edge table in the form of `element_keys`."""
-    vertex_keys = vertices.select(
-        F.lit(L.VERTEX).alias("kind"),
-        "label",
-        F.col("vertex_id").alias("src"),
-        F.lit("").alias("dst"),
-        *carried,
-    )
-    edge_keys = edges.select(F.lit(L.EDGE).alias("kind"), "label", "src", "dst", *carried)
-    return vertex_keys.unionByName(edge_keys)
+    vertex_keys = (f"'{L.VERTEX}' AS kind", "label", "vertex_id AS src", "'' AS dst")
+    edge_keys = (f"'{L.EDGE}' AS kind", "label", "src", "dst")
+    return vertices.selectExpr(*vertex_keys, *carried).union(edges.selectExpr(*edge_keys, *carried))

@@ -30,7 +30,7 @@ def product_documents(vertices: DataFrame, edges: DataFrame) -> DataFrame:
         labelled(edges, *L.ALL_PRODUCT_LABELS)
         .where(key.isNotNull())
         .groupBy(F.col("src").alias("vertex_id"), "label", key.alias("key"))
-        .agg(last_non_null("sales_rank", F.col("edge_id")).alias("sales_rank"))
+        .agg(last_non_null("sales_rank", "edge_id"))
         .groupBy("vertex_id")
         .agg(
             *(_sorted_list(label, F.col("key")).alias(name) for label, name in LISTS.items()),

@@ -14,7 +14,7 @@ from shelfgraph.operators import ordered
 from shelfgraph.operators.elements import reviewed_edges
 from shelfgraph.operators.ordered import OrderedGroups
 from shelfgraph.sinks.change_log import ChangeLog
-from shelfgraph.workspace import materialize
+from shelfgraph.workspace import materialize_counted
 
 RECORD_ORDER = ("record_time", "partition_id", "record_offset")
 TRACKED_PROPERTIES = ("title", "price", "brand")
@@ -26,14 +26,14 @@ def item_history(products: DataFrame, tracked: tuple[str, ...] = TRACKED_PROPERT
     A document that lacks a property leaves it as it was. One that changes nothing gives no row.
     """
     item = vertex_id(L.ITEM, "asin").alias("vertex_id")
-    documents = products.select(item, *RECORD_ORDER, *tracked).distinct()
+    documents, count = materialize_counted(products.select(item, *RECORD_ORDER, *tracked).distinct())
     held = {
         f"held_{name}": ordered.greatest(
             F.when(F.col(name).isNotNull(), F.struct(*RECORD_ORDER, name))
         )
         for name in tracked
     }
-    applied = OrderedGroups.by_range(documents, ["vertex_id"], RECORD_ORDER).before(
+    applied = OrderedGroups.of_table(documents, ["vertex_id"], RECORD_ORDER, count).before(
         earlier_documents=ordered.count(), **held
     )
 
@@ -44,10 +44,9 @@ def item_history(products: DataFrame, tracked: tuple[str, ...] = TRACKED_PROPERT
         tracked,
         F.col("earlier_documents") == 0,
     )
-    changes = applied.transform(
-        lambda rows: materialize(rows.where(is_change).withColumns(new).drop(*held))
-    )
-    versions = changes.numbered("version_no").after(valid_to=ordered.least("record_time")).rows
+    changes = applied.transform(lambda rows: rows.where(is_change).withColumns(new).drop(*held))
+    numbered = changes.pinned().numbered("version_no")
+    versions = numbered.after(valid_to=ordered.least("record_time")).rows
     valid_from = F.col("record_time").alias("valid_from")
     return versions.select("vertex_id", "version_no", *tracked, valid_from, "valid_to")
 
@@ -74,7 +73,8 @@ class ReviewHistory:
         edges = reviewed_edges(reviews, *RECORD_ORDER, "unixReviewTime")
         unseen = (
             edges.withColumnRenamed("unixReviewTime", "unix_review_time")
-            .dropDuplicates(self._IDENTITY)
+            .select(*self.log.schema.names)
+            .distinct()
             .join(self.log.read().select(*self._IDENTITY), self._IDENTITY, "left_anti")
         )
         self.log.write(f"batch-{uuid.uuid4().hex}", unseen)
@@ -82,6 +82,6 @@ class ReviewHistory:
     def edges(self) -> DataFrame:
         """The edges, numbered within each (src, dst) when read: a late record renumbers them."""
         order = ["unix_review_time", *RECORD_ORDER]
-        versions = OrderedGroups.by_range(self.log.read(), ["src", "dst"], order)
+        versions = OrderedGroups.of_table(self.log.read(), ["src", "dst"], order)
         numbered = versions.numbered("version_no").rows
         return numbered.select(*self._IDENTITY, "src", "dst", "version_no", *self._PROPERTIES)

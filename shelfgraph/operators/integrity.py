@@ -30,15 +30,10 @@ class Screened(NamedTuple):
 
 def screen(rows: DataFrame, kind: str, catalog: Catalog) -> Screened:
     """Test each row by itself. The catalog becomes a filter, so nothing is joined or shuffled."""
-    rules = catalog.rules(kind, L.property_columns(rows.columns))
-    is_violating = F.lit(False)
-    violations = []
-    for problem, field_name, is_broken in rules:
-        is_violating |= is_broken
-        violation = F.struct(F.lit(problem).alias("problem"), F.lit(field_name).alias("field_name"))
-        violations.append(F.when(is_broken, violation))
-    listed = F.array_compact(F.array(*violations)).alias("violations")
-    return Screened(rows.where(~is_violating), rows.where(is_violating).select("*", listed))
+    properties = L.property_columns(rows.columns)
+    is_allowed = catalog.allows(kind, properties)
+    violations = catalog.violations(kind, properties).alias("violations")
+    return Screened(rows.where(is_allowed), rows.where(~is_allowed).select("*", violations))
 
 
 def list_violations(violating: DataFrame, kind: str) -> DataFrame:
@@ -69,7 +64,7 @@ def _declared_end(catalog: Catalog, end: str) -> Column:
 
 
 def missing_end_stubs(vertices: DataFrame, edges: DataFrame, catalog: Catalog) -> DataFrame:
-    """A key-only vertex for each missing end whose label the catalog settles, with its edge count."""
+    """A stub for each missing end whose label the catalog settles, with its number of edges."""
     src, dst = (_declared_end(catalog, end) for end in ENDS)
     loop = F.array(src.withField("end_label", F.least(src.end_label, dst.end_label)))
     distinct_ends = F.when(F.col("src") == F.col("dst"), loop).otherwise(F.array(src, dst))
@@ -84,15 +79,14 @@ def missing_end_stubs(vertices: DataFrame, edges: DataFrame, catalog: Catalog) -
     )
 
 
-def undescribed_item_stubs(documents: DataFrame, vertices: DataFrame) -> DataFrame:
+def undescribed_item_stubs(products: DataFrame, vertices: DataFrame) -> DataFrame:
     """A key-only Item for each listed product that is neither described nor stored.
 
     ``referrer_count`` is the number of products that list it.
     """
-    named = elements.mentions(documents, L.RELATED_LABELS)
-    referrer = F.when(F.col("edge_label").isNotNull(), F.col("subject")).alias("referrer")
+    referrer = F.when(F.col("edge_label").isNotNull(), F.col("asin")).alias("referrer")
     return (
-        named.where(~F.col("subject").startswith(f"{L.CUSTOMER}:"))
+        elements.named_vertices(products, L.RELATED_LABELS)
         .select("vertex_id", referrer)
         .distinct()
         .groupBy("vertex_id")
@@ -111,21 +105,19 @@ def with_stubs(vertices: DataFrame, stubs: DataFrame) -> DataFrame:
     return vertices.unionByName(stubs.select("vertex_id", "label"), allowMissingColumns=True)
 
 
-def verify_load(documents: DataFrame, vertices: DataFrame, edges: DataFrame) -> DataFrame:
-    """For each loaded label, how far the graph has what the documents should have produced."""
+def verify_load(expected: DataFrame, vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """For each loaded label, how far the graph has the ``expected`` `elements.element_keys`."""
     stored = elements.graph_keys(
         labelled(vertices, *LOADED_LABELS[L.VERTEX]), labelled(edges, *LOADED_LABELS[L.EDGE])
     )
-    sightings = (
-        elements.element_keys(documents)
-        .withColumn("in_graph", F.lit(False))
-        .unionByName(stored.withColumn("in_graph", F.lit(True)))
+    sightings = expected.withColumn("in_graph", F.lit(False)).unionByName(
+        stored.withColumn("in_graph", F.lit(True))
     )
     compared = sightings.groupBy("kind", "label", "src", "dst").agg(
         F.bool_or(~F.col("in_graph")).alias("is_expected"), F.bool_or("in_graph").alias("is_stored")
     )
     every_label = literal_table(
-        documents.sparkSession,
+        expected.sparkSession,
         ({"kind": kind, "label": label} for kind in L.KINDS for label in LOADED_LABELS[kind]),
         "kind string, label string",
     )

@@ -7,19 +7,21 @@ window over one summary row per block.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfgraph.functions.values import or_zero
+from shelfgraph.operators.skew import HotKeys
 from shelfgraph.workspace import materialize
 
 # A block of `OrderedGroups.by_number` spans 2 ** BLOCK_BITS numbers.
 BLOCK_BITS = 16
 
 _BLOCK = "_block"
+_CARRY = "_carry"
 
 
 @dataclass(frozen=True)
@@ -76,6 +78,20 @@ class OrderedGroups:
         """Order by any columns, in blocks of about equal size."""
         return cls.from_blocks(materialize(range_blocks(rows, [*keys, *order])), keys, order)
 
+    @classmethod
+    def of_table(
+        cls,
+        table: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        row_count: int | None = None,
+    ) -> OrderedGroups:
+        """Order a written table of mostly small groups. It is cut `by_range` only if one is hot."""
+        groups = table.select(F.xxhash64(*keys).alias("group"))
+        if HotKeys.of(groups, "group", row_count).values:
+            return cls.by_range(table, keys, order)
+        return cls(table, (*keys,), (*order,))
+
     @classmethod
     def from_blocks(
         cls, blocked: DataFrame, keys: Sequence[str], order: Sequence[str]
@@ -100,6 +116,10 @@ class OrderedGroups:
         """Filter the rows or add columns, without cutting the blocks again."""
         return replace(self, blocked=step(self.blocked))
 
+    def pinned(self) -> OrderedGroups:
+        """Write down rows that are cut into blocks, as each further aggregate reads those twice."""
+        return self.transform(materialize) if _BLOCK in self.blocked.columns else self
+
     def before(self, **aggregates: Running) -> OrderedGroups:
         """Add a column for each aggregate, taken over the earlier rows of the row's group."""
         return self._accumulate(aggregates, F.asc)
@@ -116,29 +136,39 @@ class OrderedGroups:
     def _accumulate(
         self, aggregates: dict[str, Running], direction: Callable[[str], Column]
     ) -> OrderedGroups:
-        block = [*self.keys, _BLOCK]
-        earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
-        earlier_rows = earlier.partitionBy(*block).orderBy(*map(direction, self.order))
-        earlier_blocks = earlier.partitionBy(*self.keys).orderBy(direction(_BLOCK))
+        is_cut = _BLOCK in self.blocked.columns
+        block = [*self.keys, _BLOCK] if is_cut else list(self.keys)
+        earlier_rows = _earlier(block, map(direction, self.order))
+        rows = self.blocked.withColumns(
+            {name: r.aggregate(r.value).over(earlier_rows) for name, r in aggregates.items()}
+        )
+        if is_cut:
+            rows = rows.join(self._carries(aggregates, direction), block, "left")
+        combined = {
+            name: running.combine(F.col(_CARRY)[name] if is_cut else F.lit(None), F.col(name))
+            for name, running in aggregates.items()
+        }
+        return replace(self, blocked=rows.withColumns(combined).drop(_CARRY))
 
+    def _carries(
+        self, aggregates: dict[str, Running], direction: Callable[[str], Column]
+    ) -> DataFrame:
+        """For each block of a group that has several, the aggregates of the blocks before it."""
         split = self.blocked
         if self.split_groups is not None:
             split = split.join(F.broadcast(self.split_groups), list(self.keys), "left_semi")
-        summaries = split.groupBy(*block).agg(
+        summaries = split.groupBy(*self.keys, _BLOCK).agg(
             *(running.aggregate(running.value).alias(name) for name, running in aggregates.items())
         )
+        earlier_blocks = _earlier(self.keys, [direction(_BLOCK)])
         carry = F.struct(
             *(r.aggregate(name).over(earlier_blocks).alias(name) for name, r in aggregates.items())
         )
-        carried = summaries.select(*block, carry.alias("_carry"))
+        return summaries.select(*self.keys, _BLOCK, carry.alias(_CARRY))
 
-        inside = {name: r.aggregate(r.value).over(earlier_rows) for name, r in aggregates.items()}
-        combined = {
-            name: running.combine(F.col("_carry")[name], F.col(name))
-            for name, running in aggregates.items()
-        }
-        joined = self.blocked.withColumns(inside).join(carried, block, "left")
-        return replace(self, blocked=joined.withColumns(combined).drop("_carry"))
+
+def _earlier(keys: Iterable[str], order: Iterable[Column]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
 def top_rows(rows: DataFrame, key: str, order: Sequence[Column | str], limit: int) -> DataFrame:

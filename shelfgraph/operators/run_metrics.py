@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfgraph.functions.values import is_finite, or_zero
 from shelfgraph.operators import ordered
 from shelfgraph.operators.ordered import OrderedGroups
-from shelfgraph.sinks.load_run import FINAL, START
+from shelfgraph.sinks.metrics import FINAL, START
 
 
 def _is_step() -> Column:

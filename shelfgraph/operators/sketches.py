@@ -12,7 +12,6 @@ from shelfgraph import labels as L
 from shelfgraph.functions.values import is_finite, utc_year
 from shelfgraph.operators.categories import memberships
 from shelfgraph.operators.edges import labelled
-from shelfgraph.operators.elements import element_keys
 from shelfgraph.operators.skew import HotKeys, salted_join
 
 # A distinct-count sketch has 2 ** SKETCH_BITS registers: a standard error of 0.8%.
@@ -21,18 +20,19 @@ SKETCH_BITS = 14
 # A quantile is off by at most one in this many places.
 QUANTILE_ACCURACY = 1_000
 
-# Frequency sketches are merged in this many tasks before the last merge.
-_MERGE_TASKS = 256
+# However many splits a table has, it is read by at most this many tasks, each of which fills one
+# frequency sketch. That bounds what the last task has to merge.
+_SKETCH_TASKS = 8_192
 
 
 def _distinct_sketch(*columns: str) -> Column:
     return F.hll_sketch_agg(F.xxhash64(*columns), SKETCH_BITS)
 
 
-def graph_size(documents: DataFrame) -> DataFrame:
-    """About how many distinct elements of each label the documents would load."""
+def graph_size(element_keys: DataFrame) -> DataFrame:
+    """About how many distinct elements of each label there are among `elements.element_keys`."""
     estimate = F.hll_sketch_estimate(_distinct_sketch("src", "dst")).alias("estimated_count")
-    return element_keys(documents).groupBy("kind", "label").agg(estimate)
+    return element_keys.groupBy("kind", "label").agg(estimate)
 
 
 def category_reach(edges: DataFrame) -> DataFrame:
@@ -84,16 +84,11 @@ def hub_vertices(edges: DataFrame, min_share: float) -> DataFrame:
     """
     counters = math.ceil(20 / min_share)
     candidates = math.ceil(2 / min_share)
-    partial = edges.select((F.spark_partition_id() % _MERGE_TASKS).alias("task"), "dst")
-    sketch = F.call_function("approx_top_k_accumulate", F.col("dst"), F.lit(counters))
-    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(counters))
-    frequent = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(candidates))
+    frequent = F.expr(f"approx_top_k(dst, {candidates}, {counters}) AS frequent")
     return (
-        partial.groupBy("task")
-        .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
-        .agg(merged.alias("sketch"), F.sum("rows").alias("rows"))
-        .where(F.col("rows") > 0)
-        .select("rows", F.inline(frequent))
+        edges.coalesce(_SKETCH_TASKS)
+        .agg(frequent, F.count("*").alias("rows"))
+        .select("rows", F.inline("frequent"))
         .where(F.col("count") >= 0.75 * min_share * F.col("rows"))
         .select(F.col("item").alias("vertex_id"), F.col("count").alias("estimated_edges"))
     )

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from shelfgraph import labels as L
 from shelfgraph.operators import ordered
-from shelfgraph.operators.elements import element_keys
 from shelfgraph.operators.ordered import OrderedGroups
 from shelfgraph.sources.topics import RECORD_KEY
 from shelfgraph.workspace import materialize
@@ -107,16 +106,15 @@ def stop_points(deliveries: DataFrame, idle_limits: Sequence[int]) -> DataFrame:
     )
 
 
-def graph_growth(deliveries: DataFrame, documents: DataFrame) -> DataFrame:
+def graph_growth(deliveries: DataFrame, element_keys: DataFrame) -> DataFrame:
     """What each one-second window adds to a graph that starts empty.
 
-    An element is new in the first window that gives it, so no window is compared with the graph.
+    ``element_keys`` carry their ``record_time``. An element is new in the first window that gives
+    it, so no window is compared with the graph.
     """
     records = deliveries.select(*RECORD_KEY, window_second()).distinct()
-    births = (
-        element_keys(documents, "record_time")
-        .groupBy("kind", "label", "src", "dst")
-        .agg(F.min("record_time").alias("record_time"))
+    births = element_keys.groupBy("kind", "label", "src", "dst").agg(
+        F.min("record_time").alias("record_time")
     )
     kind = F.col("kind")
     windows = (

@@ -13,59 +13,65 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfgraph import labels as L
-from shelfgraph.functions.values import label_of, or_zero
-from shelfgraph.functions.versions import last_non_null, numbered_version, stored_version
-from shelfgraph.workspace import materialize
+from shelfgraph.frames import fold_by
+from shelfgraph.functions.values import or_zero
+from shelfgraph.functions.versions import (
+    WRITTEN_AT,
+    last_non_null,
+    numbered_version,
+    stored_version,
+)
 
 
 class Merge(NamedTuple):
-    """The outcome of merging incoming elements into a plain vertex or edge table.
+    """A plain vertex or edge table after a merge, as the rows that took part and the others.
 
-    ``table`` is the whole table afterwards, in the stored table's columns. ``elements`` has only
-    the elements of the merged labels, with three more columns: ``is_stored``, ``incoming_rows``,
-    and ``previous``, the stored values of the properties that the incoming rows carry.
+    Both have the table's columns. ``merged`` has three more: ``is_stored``, ``incoming_rows``, and
+    ``previous``, the stored values of the properties that the incoming rows carry.
     """
 
-    table: DataFrame
-    elements: DataFrame
+    merged: DataFrame
+    untouched: DataFrame
 
 
 def kept_label() -> Column:
     """Aggregate: a vertex's label. Only a stored one can differ from the id, and it is kept."""
-    return F.max_by("label", F.col("label") != label_of("vertex_id")).alias("label")
+    return F.expr("max_by(label, label <> substring_index(vertex_id, ':', 1)) AS label")
 
 
-def _fold(versions: DataFrame, kind: str, aggregates: Sequence[Column]) -> DataFrame:
-    label = [kept_label()] if kind == L.VERTEX else []
-    if not label and not aggregates:
+def fold_versions(versions: DataFrame, kind: str, *aggregates: Column) -> DataFrame:
+    """One row per element, with its key, its label and the aggregates of its versions."""
+    if kind == L.VERTEX:
+        aggregates = (kept_label(), *aggregates)
+    if not aggregates:
         return versions.select(*L.KEYS[kind]).distinct()
-    return versions.groupBy(*L.KEYS[kind]).agg(*label, *aggregates)
+    return fold_by(versions, L.KEYS[kind], *aggregates)
 
 
-def _last_values(versions: DataFrame, order: Column | None = None) -> list[Column]:
-    return [last_non_null(name, order).alias(name) for name in L.property_columns(versions.columns)]
+def _last_values(versions: DataFrame, order: str = "version") -> list[Column]:
+    return [last_non_null(name, order) for name in L.property_columns(versions.columns)]
 
 
 def current_state(versions: DataFrame, kind: str) -> DataFrame:
     """One row per element, with the current value of each property."""
-    return _fold(versions, kind, _last_values(versions))
+    return fold_versions(versions, kind, *_last_values(versions))
 
 
 def surviving_versions(versions: DataFrame, kind: str) -> DataFrame:
     """Only the versions that still hold a current value, each with nothing but those values.
 
     Most elements shrink to one row. Unlike `current_state`, this keeps the age of each value, so
-    a record that arrives late is still put in its right place.
+    a record that arrives late is still put in its right place. All of an element's rows get the
+    time at which it was first written.
     """
     names = L.property_columns(versions.columns)
-    winners = [
-        F.max(F.when(F.col(name).isNotNull(), F.struct("version", F.col(name).alias("value"))))
+    winners = (
+        F.max(F.when(F.isnotnull(name), F.struct("version", F.col(name).alias("value")))).alias(name)
         for name in names
-    ]
-    folded = _fold(versions, kind, [winner.alias(name) for name, winner in zip(names, winners)])
+    )
+    folded = fold_versions(versions, kind, F.min(WRITTEN_AT).alias(WRITTEN_AT), *winners)
     held = F.array_distinct(F.array_compact(F.array(*(F.col(name).version for name in names))))
-    survivors = F.when(F.size(held) > 0, held).otherwise(F.array(numbered_version()))
-    return folded.withColumn("version", F.explode(survivors)).withColumns(
+    return folded.withColumn("version", F.explode_outer(held)).withColumns(
         {name: F.when(F.col(name).version == F.col("version"), F.col(name).value) for name in names}
     )
 
@@ -76,46 +82,42 @@ def _merge(stored: DataFrame, incoming: DataFrame, kind: str, *extra: Column) ->
     versions = stored.select("*", stored_version(kind)).unionByName(
         incoming, allowMissingColumns=True
     )
-    is_incoming = F.col("version.is_incoming")
-    stored_order = F.when(~is_incoming, F.col("version"))
-    previous = _last_values(incoming, stored_order)
-    aggregates = [
+    previous = _last_values(incoming, order="if(version.is_incoming, NULL, version)")
+    return fold_versions(
+        versions,
+        kind,
         *extra,
         *_last_values(versions),
-        F.bool_or(~is_incoming).alias("is_stored"),
-        F.count_if(is_incoming).alias("incoming_rows"),
+        F.expr("bool_or(NOT version.is_incoming) AS is_stored"),
+        F.expr("count_if(version.is_incoming) AS incoming_rows"),
         *([F.struct(*previous).alias("previous")] if previous else []),
-    ]
-    return _fold(versions, kind, aggregates)
+    )
 
 
 def merge_vertices(stored: DataFrame, incoming: DataFrame, label: str) -> Merge:
     """Upsert vertices of one label. The rows of other labels are passed on without a shuffle."""
     takes_part = (F.col("label") == label) | F.col("vertex_id").startswith(f"{label}:")
-    merged = materialize(_merge(stored.where(takes_part), incoming, L.VERTEX))
-    return Merge(
-        table=stored.where(~takes_part).unionByName(merged.select(*stored.columns)),
-        elements=merged.where((F.col("label") == label) | (F.col("incoming_rows") > 0)),
-    )
+    return Merge(_merge(stored.where(takes_part), incoming, L.VERTEX), stored.where(~takes_part))
 
 
 def merge_edges(stored: DataFrame, incoming: DataFrame, labels: Sequence[str]) -> Merge:
     """Upsert edges of some labels. The rows of other labels are passed on without a shuffle.
 
-    Parallel stored edges become one, under their smallest id. New edges get ids above all others.
+    Parallel stored edges become one, under their smallest id. New edges get ids above all others,
+    which are fixed only once the result is written.
     """
     takes_part = F.col("label").isin(*labels)
     merged = _merge(stored.where(takes_part), incoming, L.EDGE, F.min("edge_id").alias("edge_id"))
     new_id = or_zero(stored.select(F.max("edge_id")).scalar()) + 1 + F.monotonically_increasing_id()
-    merged = materialize(merged.withColumn("edge_id", F.coalesce("edge_id", new_id)))
-    return Merge(stored.where(~takes_part).unionByName(merged.select(*stored.columns)), merged)
+    numbered = merged.withColumn("edge_id", F.coalesce("edge_id", new_id))
+    return Merge(numbered, stored.where(~takes_part))
 
 
 def vertex_outcome(properties: Sequence[str] = ()) -> Column:
     """What a merge did to a vertex's ``properties``: inserted, updated or unchanged."""
     outcome = F.when(~F.col("is_stored"), "inserted")
     for name in properties:
-        outcome = outcome.when(~F.col(name).eqNullSafe(F.col("previous")[name]), "updated")
+        outcome = outcome.when(F.expr(f"{name} IS DISTINCT FROM previous.{name}"), "updated")
     return outcome.otherwise("unchanged").alias("outcome")
 
 
@@ -136,8 +138,10 @@ def is_new() -> Column:
 
 def fold_parallel_edges(edges: DataFrame) -> DataFrame:
     """One edge per (label, src, dst), with the smallest id and the number of rows it replaces."""
-    return edges.groupBy(*L.KEYS[L.EDGE]).agg(
+    return fold_versions(
+        edges,
+        L.EDGE,
         F.min("edge_id").alias("edge_id"),
         F.count("*").alias("copy_count"),
-        *_last_values(edges.drop("copy_count"), F.struct("reviewed_at", "edge_id")),
+        *_last_values(edges.drop("copy_count"), order="struct(reviewed_at, edge_id)"),
     )

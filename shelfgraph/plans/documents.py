@@ -5,46 +5,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfgraph.frames import union_all
 from shelfgraph.operators import categories, documents, drift, history
+from shelfgraph.plans.inputs import deliveries, records, valid_documents
 from shelfgraph.sinks.tables import having, write_split_table
-from shelfgraph.sources.topics import METADATA, RECORD_KEY, REVIEWS, read_deliveries, read_topics
+from shelfgraph.sources.topics import METADATA, RECORD_KEY, REVIEWS, TOPICS
 from shelfgraph.workspace import materialize, output_folder
 
 
-def valid_documents(spark: SparkSession, data_dir: str, *topics: str) -> DataFrame:
-    """The valid documents of the named recorded topics, or of both, redelivered copies included."""
-    records = read_topics(spark, data_dir)
-    return documents.valid(documents.parse_all({name: records[name] for name in topics or records}))
-
-
 def parse_metadata_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed, nested row for each record with a valid product document."""
-    products = valid_documents(spark, data_dir, METADATA)
-    return documents.product_rows(documents.without_redeliveries(products))
+    parsed = documents.parse(records(spark, data_dir, METADATA).distinct(), METADATA)
+    return documents.product_rows(documents.valid(parsed))
 
 
 def parse_review_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row for each record with a valid review document."""
-    reviews = valid_documents(spark, data_dir, REVIEWS)
-    return documents.review_rows(documents.without_redeliveries(reviews))
+    parsed = documents.parse(records(spark, data_dir, REVIEWS).distinct(), REVIEWS)
+    return documents.review_rows(documents.valid(parsed))
 
 
 def quarantine_bad_records(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Sort all records into a valid and a quarantine folder in one pass; list the quarantine."""
-    parsed = documents.parse_all(read_topics(spark, data_dir))
     verdict = F.when(F.col("reason").isNull(), "valid").otherwise("quarantine").alias("verdict")
-    records = parsed.select(*RECORD_KEY, "record_time", "reason", "payload", verdict).distinct()
-    written = write_split_table(records, f"{output_folder(spark, output_dir)}/records", "verdict")
+    parsed = union_all(
+        documents.parse(records(spark, data_dir, topic).distinct(), topic, texts=())
+        for topic in TOPICS
+    )
+    judged = parsed.select(*RECORD_KEY, "record_time", "reason", "payload", verdict)
+    written = write_split_table(judged, f"{output_folder(spark, output_dir)}/records", "verdict")
     return having(written, "verdict", ["quarantine"]).select(*RECORD_KEY, "reason", "payload")
 
 
 def repair_literal_metadata(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Recover product records that were written as Python literals, and save them as strict JSON."""
-    parsed = documents.parse(read_topics(spark, data_dir)[METADATA], METADATA)
+    """Recover product records that were written as Python literals; save them as strict JSON."""
+    parsed = documents.parse(records(spark, data_dir, METADATA), METADATA, texts=())
     recovered = documents.recover_python_literals(parsed).drop("payload")
     recovered = materialize(documents.without_redeliveries(recovered))
     lines = recovered.select(documents.product_json())
@@ -56,14 +55,15 @@ def repair_literal_metadata(
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types that each topic carries, and whether its schema declares them."""
-    return drift.field_census(read_deliveries(spark, data_dir))
+    return drift.field_census(deliveries(spark, data_dir))
 
 
 def item_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every state of each product's title, price and brand, with its period of validity."""
-    return history.item_history(valid_documents(spark, data_dir, METADATA))
+    products = valid_documents(spark, data_dir, METADATA, texts=history.TRACKED_PROPERTIES)
+    return history.item_history(products)
 
 
 def category_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parent and child links between categories, which the flat Category vertices lose."""
-    return categories.hierarchy(valid_documents(spark, data_dir, METADATA))
+    return categories.hierarchy(valid_documents(spark, data_dir, METADATA, texts=()))

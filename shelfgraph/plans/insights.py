@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfgraph.operators import categories, recommendations, relations, sketches
-from shelfgraph.plans.documents import valid_documents
+from shelfgraph.plans.inputs import expected_elements
 from shelfgraph.plans.sql_fragments import LATEST_REVIEWS_SQL, MEMBERSHIPS_SQL, RELATED_LABELS_SQL
 from shelfgraph.sources.tables import read_edges, read_vertices
 
@@ -131,7 +131,7 @@ def cheaper_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_graph_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many elements of each label the topics would load, without building a graph."""
-    return sketches.graph_size(valid_documents(spark, data_dir))
+    return sketches.graph_size(expected_elements(spark, data_dir))
 
 
 def approx_category_reach(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import sys
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,49 +11,46 @@ from pyspark.sql import functions as F
 from shelfgraph import labels as L
 from shelfgraph.catalog import Catalog
 from shelfgraph.frames import union_all
-from shelfgraph.loading import LoadOptions, load_questions, load_records
+from shelfgraph.loading import Loader, LoadOptions
 from shelfgraph.operators import census
 from shelfgraph.operators.ordered import OrderedGroups
-from shelfgraph.operators.skew import salted_join
-from shelfgraph.session import for_each_at_once
+from shelfgraph.operators.skew import HotKeys, salted_join
+from shelfgraph.plans.inputs import records_by_topic
+from shelfgraph.session import at_once, for_each_at_once
 from shelfgraph.sinks.graph import Graph
-from shelfgraph.sinks.load_run import LoadRun
+from shelfgraph.sinks.metrics import RunMetrics
 from shelfgraph.sinks.publish import publish_lines
 from shelfgraph.sources.tables import RECORD_SCHEMA, read_edges, read_table, read_vertices
 from shelfgraph.sources.topics import (
     DEFAULT_MAX_RATE,
     METADATA,
     REVIEWS,
+    TOPICS,
     FileTopic,
     KafkaTopic,
-    read_topics,
     recorded_topics,
 )
 from shelfgraph.streaming.job import DEFAULT_IDLE_WINDOWS
-from shelfgraph.streaming.loader import BatchReport, graph_loader
+from shelfgraph.streaming.loader import BatchReport, load_until_idle, loading_job
 from shelfgraph.workspace import output_folder
 
 
-def _empty_graph(spark: SparkSession, output_dir: str | None) -> Graph:
-    return Graph.create(spark, f"{output_folder(spark, output_dir)}/graph")
+def _graph_in(spark: SparkSession, output_dir: str | None) -> Graph:
+    return Graph.open_or_create(spark, f"{output_folder(spark, output_dir)}/graph")
 
 
-def _copy_of_stored_graph(spark: SparkSession, data_dir: str, output_dir: str | None) -> Graph:
-    graph = _empty_graph(spark, output_dir)
-    graph.adopt(read_vertices(spark, data_dir), read_edges(spark, data_dir))
+def _adopt_stored_graph(graph: Graph, data_dir: str) -> Graph:
+    graph.adopt(read_vertices(graph.spark, data_dir), read_edges(graph.spark, data_dir))
     return graph
 
 
-def _segmented_topics(
-    spark: SparkSession, data_dir: str, folder: str, segment_records: int
-) -> dict[str, FileTopic]:
-    """The recorded topics in segments, so that they can be read at a limited rate."""
-    recorded = recorded_topics(data_dir)
+def _cut_for(max_rate: int, topics: Mapping[str, FileTopic], graph: Graph) -> dict[str, FileTopic]:
+    """Recorded topics in files that suit a rate limit. Any copies are kept with the graph."""
 
     def cut(name: str) -> tuple[str, FileTopic]:
-        return name, recorded[name].in_segments(spark, f"{folder}/topics/{name}", segment_records)
+        return name, topics[name].cut_for(graph.spark, max_rate, f"{graph.folder}/topics/{name}")
 
-    return dict(for_each_at_once(spark, cut, recorded))
+    return dict(for_each_at_once(graph.spark, cut, topics))
 
 
 def stream_graph_load(
@@ -67,20 +65,14 @@ def stream_graph_load(
     Batches come once a second, with at most ``max_rate`` records for each partition. The run's
     metrics are printed tab-separated. Called again on the same ``output_dir``, it resumes.
     """
-    folder = output_folder(spark, output_dir)
-    graph = Graph.open_or_create(spark, f"{folder}/graph")
-    topics = _segmented_topics(spark, data_dir, folder, max_rate)
-    with LoadRun(graph, max_rate, report=sys.stdout) as run:
-        graph_loader(run, topics).run_until_idle(idle_windows)
+    graph = _graph_in(spark, output_dir)
+    topics = _cut_for(max_rate, recorded_topics(data_dir), graph)
+    load_until_idle(graph, topics, max_rate, idle_windows, report=sys.stdout)
     return graph.elements()
 
 
-def _stream_one_topic(
-    spark: SparkSession, data_dir: str, output_dir: str | None, topic: str
-) -> Graph:
-    graph = Graph.open_or_create(spark, f"{output_folder(spark, output_dir)}/graph")
-    with LoadRun(graph) as run:
-        graph_loader(run, {topic: recorded_topics(data_dir)[topic]}, consumer=topic).drain()
+def _stream_one_topic(graph: Graph, data_dir: str, topic: str) -> Graph:
+    loading_job(Loader(graph), {topic: recorded_topics(data_dir)[topic]}, consumer=topic).drain()
     return graph
 
 
@@ -88,16 +80,12 @@ def stream_metadata_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream the product topic into a graph; list its vertices with properties and edge counts."""
-    graph = _stream_one_topic(spark, data_dir, output_dir, METADATA)
-    edge_counts = (
-        census.degrees(graph.edges())
-        .groupBy("vertex_id")
-        .agg(F.sum("out_degree").alias("out_edges"), F.sum("in_degree").alias("in_edges"))
-    )
+    graph = _stream_one_topic(_graph_in(spark, output_dir), data_dir, METADATA)
+    degrees = census.degrees(graph.versions(L.EDGE), per_label=False)
     return (
         graph.vertices()
         .select("vertex_id", "label", "title", "description", "im_url", "price", "brand")
-        .join(edge_counts, "vertex_id", "left")
+        .join(degrees.toDF("vertex_id", "out_edges", "in_edges"), "vertex_id", "left")
         .fillna(0, ["out_edges", "in_edges"])
     )
 
@@ -106,9 +94,10 @@ def stream_review_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream the review topic into a graph; list its reviewed edges with the customers' names."""
-    graph = _stream_one_topic(spark, data_dir, output_dir, REVIEWS)
+    graph = _stream_one_topic(_graph_in(spark, output_dir), data_dir, REVIEWS)
     names = graph.vertices(L.CUSTOMER).select(F.col("vertex_id").alias("src"), "customer_name")
-    return salted_join(graph.edges(L.REVIEWED).select("src", "dst"), names, "src", "left")
+    reviews = graph.versions(L.EDGE, L.REVIEWED).select("src", "dst")
+    return salted_join(reviews.distinct(), names, "src", "left", HotKeys.of(reviews, "src"))
 
 
 def stream_restart_resume(
@@ -116,20 +105,23 @@ def stream_restart_resume(
 ) -> DataFrame:
     """A restart drill: stop the load after one batch, resume it, and account for every record.
 
-    The rate is kept low enough for one batch to take no more than half of the larger topic.
+    The first run's rate is low enough for its batch to take at most half of the larger topic. The
+    second run knows nothing but what the first has saved, and reads as fast as it can.
     """
-    folder = output_folder(spark, output_dir)
-    records, partitions = max(
-        rows.agg(F.count("*"), F.count_distinct("partition_id")).first()
-        for rows in read_topics(spark, data_dir).values()
-    )
-    max_rate = max(1, min(DEFAULT_MAX_RATE, records // (2 * max(partitions, 1))))
-    topics = _segmented_topics(spark, data_dir, folder, max_rate)
-    with LoadRun(_empty_graph(spark, folder), max_rate) as run:
-        graph_loader(run, topics).step()
-    with LoadRun(Graph.open(spark, f"{folder}/graph"), DEFAULT_MAX_RATE) as run:
-        graph_loader(run, topics).drain()
-    return census.receipt_totals(run.graph)
+    folder, recorded = output_folder(spark, output_dir), recorded_topics(data_dir)
+    measured = for_each_at_once(spark, lambda topic: topic.measured(spark), recorded.values())
+    larger = max((topic.layout for topic in measured), key=lambda layout: layout.rows)
+    max_rate = max(1, larger.rows // (2 * max(larger.partitions, 1)))
+
+    graph = _graph_in(spark, folder)
+    topics = _cut_for(max_rate, dict(zip(recorded, measured)), graph)
+    with RunMetrics(graph, max_rate) as metrics:
+        loading_job(Loader(graph, metrics=metrics), topics, max_rate).step()
+
+    reopened = _graph_in(spark, folder)
+    with RunMetrics(reopened) as metrics:
+        loading_job(Loader(reopened, metrics=metrics), topics).drain()
+    return census.receipt_totals(reopened)
 
 
 def stream_replay_load(
@@ -139,11 +131,10 @@ def stream_replay_load(
 
     The second load has no saved progress and writes everything again, yet no count may change.
     """
-    graph = _copy_of_stored_graph(spark, data_dir, output_dir)
+    graph = _adopt_stored_graph(_graph_in(spark, output_dir), data_dir)
     snapshots = {"before_load": graph.elements()}
     for consumer in ("load", "replay"):
-        with LoadRun(graph) as run:
-            graph_loader(run, recorded_topics(data_dir), consumer=consumer).drain()
+        loading_job(Loader(graph), recorded_topics(data_dir), consumer=consumer).drain()
         snapshots[f"after_{consumer}"] = graph.elements()
     return census.compare_sizes(snapshots)
 
@@ -159,15 +150,14 @@ def live_broker_load(
     With ``bootstrap_servers`` the topics are read from that Kafka cluster. Without, the recording
     in ``data_dir`` takes its place, at the same rate.
     """
-    folder = output_folder(spark, output_dir)
+    graph = _graph_in(spark, output_dir)
     if bootstrap_servers:
-        topics = {name: KafkaTopic(bootstrap_servers, name) for name in (METADATA, REVIEWS)}
+        topics = {name: KafkaTopic(bootstrap_servers, name) for name in TOPICS}
     else:
-        topics = _segmented_topics(spark, data_dir, folder, DEFAULT_MAX_RATE)
-    with LoadRun(Graph.open_or_create(spark, f"{folder}/graph"), DEFAULT_MAX_RATE) as run:
-        loader = graph_loader(run, topics)
-        report = BatchReport(run.graph, loader)
-        loader.run_until_idle()
+        topics = _cut_for(DEFAULT_MAX_RATE, recorded_topics(data_dir), graph)
+    job = loading_job(Loader(graph), topics, DEFAULT_MAX_RATE)
+    report = BatchReport(graph, job)
+    job.run_until_idle()
     return report.result()
 
 
@@ -175,28 +165,36 @@ def load_phase_metrics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load both topics label by label into a copy of the stored graph; report each step's yield."""
-    graph = _copy_of_stored_graph(spark, data_dir, output_dir)
-    with LoadRun(graph, DEFAULT_MAX_RATE, report=sys.stdout) as run:
-        load_records(run, read_topics(spark, data_dir), LoadOptions(step_per_label=True))
+    graph = _adopt_stored_graph(_graph_in(spark, output_dir), data_dir)
+    with RunMetrics(graph, DEFAULT_MAX_RATE, report=sys.stdout, times_parsing=False) as metrics:
+        loader = Loader(graph, LoadOptions(step_per_label=True), metrics)
+        loader.load_records(records_by_topic(spark, data_dir))
     step_no = F.col("row_no").cast("int").alias("step_no")
-    return run.metrics().select(step_no, "*").drop("run_id", "row_no")
+    return metrics.rows().select(step_no, "*").drop("run_id", "row_no")
 
 
 def full_catalog_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load all declared labels and properties into a copy of the stored graph; count the changes."""
-    graph = _copy_of_stored_graph(spark, data_dir, output_dir)
-    with LoadRun(graph) as run:
-        load_questions(run, read_table(spark, data_dir, "question_docs"))
-        load_records(run, read_topics(spark, data_dir), LoadOptions(L.ALL_PRODUCT_LABELS))
+    """Load all declared labels and properties into a copy of the stored graph; count the changes.
+
+    Versions, not the order of writes, decide what wins, so the copy and the loads run together.
+    """
+    graph = _graph_in(spark, output_dir)
+    loader = Loader(graph, LoadOptions(L.ALL_PRODUCT_LABELS))
+    at_once(
+        spark,
+        lambda: _adopt_stored_graph(graph, data_dir),
+        lambda: loader.load_questions(read_table(spark, data_dir, "question_docs")),
+        lambda: loader.load_records(records_by_topic(spark, data_dir)),
+    )
     return census.changes_since_adoption(graph)
 
 
 def graph_create_reset(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Create an empty graph from the catalog table, in place of any earlier one, and describe it."""
+    """Create an empty graph from the catalog table, in place of any earlier one; describe it."""
     path = f"{output_folder(spark, output_dir)}/graph"
     Graph.create(spark, path, Catalog.from_table(read_table(spark, data_dir, "graph_catalog")))
     return census.describe(Graph.open(spark, path))
@@ -226,4 +224,4 @@ def dump_publish_to_topics(
             F.lit(feed).alias("topic"), "partition_id", "record_offset", "line_id", "payload"
         )
 
-    return union_all(for_each_at_once(spark, publish, (METADATA, REVIEWS)))
+    return union_all(for_each_at_once(spark, publish, TOPICS))

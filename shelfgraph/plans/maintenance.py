@@ -8,10 +8,16 @@ from shelfgraph import labels as L
 from shelfgraph.catalog import Catalog
 from shelfgraph.frames import union_all
 from shelfgraph.operators import census, integrity, upsert
-from shelfgraph.plans.documents import valid_documents
+from shelfgraph.plans.inputs import expected_elements
 from shelfgraph.session import for_each_at_once
 from shelfgraph.sinks.tables import FOLDER, write_split_table, write_table
-from shelfgraph.sources.tables import read_edges, read_table, read_vertices, table_path
+from shelfgraph.sources.tables import (
+    GRAPH_TABLES,
+    read_edges,
+    read_table,
+    read_vertices,
+    table_path,
+)
 from shelfgraph.workspace import materialize, output_folder
 
 
@@ -22,7 +28,7 @@ def _catalog(spark: SparkSession, data_dir: str) -> Catalog:
 def verify_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare, label by label, what the topics should have produced with what the graph holds."""
     vertices, edges = read_vertices(spark, data_dir), read_edges(spark, data_dir)
-    return integrity.verify_load(valid_documents(spark, data_dir), vertices, edges)
+    return integrity.verify_load(expected_elements(spark, data_dir), vertices, edges)
 
 
 COMPACT_PARALLEL_EDGES_SQL = """
@@ -73,7 +79,7 @@ def enforce_catalog(spark: SparkSession, data_dir: str, output_dir: str | None =
     folder, catalog = output_folder(spark, output_dir), _catalog(spark, data_dir)
 
     def enforce(kind: str) -> DataFrame:
-        table = "graph_vertices" if kind == L.VERTEX else "graph_edges"
+        table = GRAPH_TABLES[kind]
         conforming, violating = integrity.screen(read_table(spark, data_dir, table), kind, catalog)
         conforming.write.parquet(table_path(folder, table))
         quarantine = write_table(violating, table_path(folder, f"quarantined_{table}"))

@@ -11,7 +11,7 @@ from shelfgraph.functions.values import stars
 from shelfgraph.learning import departments, embeddings, links
 from shelfgraph.learning.ratings import RatingModel
 from shelfgraph.operators.edges import latest_reviews
-from shelfgraph.plans.documents import valid_documents
+from shelfgraph.plans.inputs import valid_documents
 from shelfgraph.sources.tables import read_edges, read_vertices
 from shelfgraph.sources.topics import METADATA
 from shelfgraph.workspace import materialize

@@ -7,16 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfgraph.operators import run_metrics, traffic
-from shelfgraph.plans.documents import valid_documents
+from shelfgraph.plans.inputs import deliveries, expected_elements
 from shelfgraph.plans.sql_fragments import DELIVERIES_SQL
 from shelfgraph.sources.tables import read_table
-from shelfgraph.sources.topics import DEFAULT_MAX_RATE, METADATA, REVIEWS, read_deliveries
+from shelfgraph.sources.topics import DEFAULT_MAX_RATE, TOPICS
 from shelfgraph.workspace import materialize, output_folder
 
 
 def batch_graph_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many vertices and edges each second of traffic really adds to a new graph."""
-    return traffic.graph_growth(read_deliveries(spark, data_dir), valid_documents(spark, data_dir))
+    element_keys = expected_elements(spark, data_dir, "record_time")
+    return traffic.graph_growth(deliveries(spark, data_dir), element_keys)
 
 
 RATE_LIMITED_BATCHES_SQL = f"""
@@ -35,7 +36,7 @@ def rate_limited_batches(
     spark: SparkSession, data_dir: str, max_rates: Sequence[int] = (100, DEFAULT_MAX_RATE)
 ) -> DataFrame:
     """The batches, with offset ranges and sizes, into which each rate limit cuts the backlog."""
-    return traffic.rate_limited_batches(read_deliveries(spark, data_dir), max_rates)
+    return traffic.rate_limited_batches(deliveries(spark, data_dir), max_rates)
 
 
 TOPIC_OFFSET_AUDIT_SQL = f"""
@@ -55,7 +56,7 @@ FROM records GROUP BY topic, partition_id
 
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each topic partition: redeliveries, holes, late records and the offset to resume from."""
-    return traffic.offset_audit(read_deliveries(spark, data_dir))
+    return traffic.offset_audit(deliveries(spark, data_dir))
 
 
 _RECORD_SECONDS_SQL = f"""
@@ -79,7 +80,7 @@ GROUP BY topic, streak
 
 def topic_idle_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of one-second windows in which a topic had no records."""
-    return traffic.idle_streaks(read_deliveries(spark, data_dir), [METADATA, REVIEWS])
+    return traffic.idle_streaks(deliveries(spark, data_dir), TOPICS)
 
 
 IDLE_STOP_POINTS_SQL = f"""
@@ -103,7 +104,7 @@ def idle_stop_points(
     spark: SparkSession, data_dir: str, idle_limits: Sequence[int] = (1, 10, 60, 300, 600)
 ) -> DataFrame:
     """When the loader would have shut down under each idle limit, and what it would have missed."""
-    return traffic.stop_points(read_deliveries(spark, data_dir), idle_limits)
+    return traffic.stop_points(deliveries(spark, data_dir), idle_limits)
 
 
 _STEPS_SQL = "SELECT DISTINCT * FROM load_metrics WHERE phase NOT IN ('Start', 'Final')"

@@ -7,35 +7,51 @@ elements.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfgraph import labels as L
 from shelfgraph.operators import elements, integrity, upsert
-from shelfgraph.operators.documents import without_redeliveries
 from shelfgraph.operators.history import ReviewHistory
-from shelfgraph.plans.documents import valid_documents
-from shelfgraph.sources.tables import read_edges, read_table, read_vertices, table_path
-from shelfgraph.sources.topics import METADATA, REVIEWS
+from shelfgraph.plans.inputs import valid_documents
+from shelfgraph.sources.tables import (
+    GRAPH_TABLES,
+    read_edges,
+    read_table,
+    read_vertices,
+    table_path,
+)
+from shelfgraph.sources.topics import METADATA, RECORD_KEY, REVIEWS
 from shelfgraph.workspace import materialize, output_folder
 
 
+def _write(merge: upsert.Merge, table: str, output_dir: str | None) -> DataFrame:
+    """Merge once, write the whole table, and return the merged rows."""
+    merged = materialize(merge.merged)
+    path = table_path(output_folder(merged.sparkSession, output_dir), table)
+    merge.untouched.unionByName(merged.select(*merge.untouched.columns)).write.parquet(path)
+    return merged
+
+
 def _merge_vertices(
     incoming: DataFrame, label: str, data_dir: str, output_dir: str | None
 ) -> DataFrame:
-    spark = incoming.sparkSession
-    merge = upsert.merge_vertices(read_vertices(spark, data_dir), incoming, label)
-    merge.table.write.parquet(table_path(output_folder(spark, output_dir), "graph_vertices"))
-    return merge.elements
+    merge = upsert.merge_vertices(read_vertices(incoming.sparkSession, data_dir), incoming, label)
+    merged = _write(merge, GRAPH_TABLES[L.VERTEX], output_dir)
+    return merged.where((F.col("label") == label) | (F.col("incoming_rows") > 0))
 
 
 def _merge_edges(
-    incoming: DataFrame, labels: tuple[str, ...], data_dir: str, output_dir: str | None
+    incoming: DataFrame, labels: Sequence[str], data_dir: str, output_dir: str | None
 ) -> DataFrame:
-    spark = incoming.sparkSession
-    merge = upsert.merge_edges(read_edges(spark, data_dir), incoming, labels)
-    merge.table.write.parquet(table_path(output_folder(spark, output_dir), "graph_edges"))
-    return merge.elements
+    merge = upsert.merge_edges(read_edges(incoming.sparkSession, data_dir), incoming, labels)
+    return _write(merge, GRAPH_TABLES[L.EDGE], output_dir)
+
+
+def _product_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    return valid_documents(spark, data_dir, METADATA, texts=())
 
 
 def upsert_item_vertices(
@@ -52,8 +68,8 @@ def upsert_customer_vertices(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Merge the authors of reviews into the Customers, each under their newest name."""
-    customers = elements.customer_vertices(valid_documents(spark, data_dir, REVIEWS))
-    merged = _merge_vertices(customers, L.CUSTOMER, data_dir, output_dir)
+    reviews = valid_documents(spark, data_dir, REVIEWS, texts=["reviewerName"])
+    merged = _merge_vertices(elements.customer_vertices(reviews), L.CUSTOMER, data_dir, output_dir)
     return merged.select("vertex_id", "customer_name", upsert.vertex_outcome(["customer_name"]))
 
 
@@ -61,8 +77,8 @@ def upsert_category_vertices(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Add a Category for every name on the products' category paths, and count its mentions."""
-    products = without_redeliveries(valid_documents(spark, data_dir, METADATA))
-    mentions = elements.listed_vertices(products, [L.BELONGS_IN_CATEGORY])
+    records = _product_lists(spark, data_dir).select(*RECORD_KEY, "categories").distinct()
+    mentions = elements.listed_vertices(records, [L.BELONGS_IN_CATEGORY])
     merged = _merge_vertices(mentions, L.CATEGORY, data_dir, output_dir)
     mention_count = F.col("incoming_rows").alias("mention_count")
     return merged.select("vertex_id", mention_count, upsert.vertex_outcome())
@@ -74,7 +90,8 @@ def upsert_question_vertices(
     """Merge question deliveries into the Questions by posting time; quarantine keyless ones."""
     folder = output_folder(spark, output_dir)
     deliveries = read_table(spark, data_dir, "question_docs")
-    elements.keyless_questions(deliveries).distinct().write.parquet(table_path(folder, "quarantine"))
+    keyless = elements.keyless_questions(deliveries).distinct()
+    keyless.write.parquet(table_path(folder, "quarantine"))
     questions = elements.question_vertices(deliveries)
     merged = _merge_vertices(questions, L.QUESTION, data_dir, folder)
     return merged.select("vertex_id", *L.property_columns(questions.columns), upsert.is_new())
@@ -85,8 +102,7 @@ def insert_item_stubs(
 ) -> DataFrame:
     """Add a key-only Item for each product that related lists name but nothing describes."""
     vertices = read_vertices(spark, data_dir)
-    products = valid_documents(spark, data_dir, METADATA)
-    stubs = materialize(integrity.undescribed_item_stubs(products, vertices))
+    stubs = materialize(integrity.undescribed_item_stubs(_product_lists(spark, data_dir), vertices))
     path = table_path(output_folder(spark, output_dir), "graph_vertices")
     integrity.with_stubs(vertices, stubs).write.parquet(path)
     return stubs.select("vertex_id", "referrer_count")
@@ -97,7 +113,7 @@ def upsert_reviewed_edges(
 ) -> DataFrame:
     """Merge reviews into one edge per customer and product, by the time of each review."""
     reviews = elements.reviewed_edges(valid_documents(spark, data_dir, REVIEWS))
-    merged = _merge_edges(reviews, (L.REVIEWED,), data_dir, output_dir)
+    merged = _merge_edges(reviews, [L.REVIEWED], data_dir, output_dir)
     return merged.select("src", "dst", *L.property_columns(reviews.columns), upsert.is_new())
 
 
@@ -114,8 +130,8 @@ def upsert_category_edges(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Merge each product's category memberships into the stored ones."""
-    labels = (L.BELONGS_IN_CATEGORY,)
-    incoming = elements.listed_edges(valid_documents(spark, data_dir, METADATA), labels)
+    labels = [L.BELONGS_IN_CATEGORY]
+    incoming = elements.listed_edges(_product_lists(spark, data_dir), labels)
     merged = _merge_edges(incoming, labels, data_dir, output_dir)
     return merged.select("src", "dst", upsert.edge_outcome())
 
@@ -124,7 +140,7 @@ def upsert_related_edges(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Merge the four lists of related products into the stored item-to-item edges."""
-    incoming = elements.listed_edges(valid_documents(spark, data_dir, METADATA), L.RELATED_LABELS)
+    incoming = elements.listed_edges(_product_lists(spark, data_dir), L.RELATED_LABELS)
     merged = _merge_edges(incoming, L.RELATED_LABELS, data_dir, output_dir)
     return merged.select("label", "src", "dst", upsert.edge_outcome())
 
@@ -133,7 +149,7 @@ def upsert_sales_rank_edges(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Merge each product's rank per category into the stored ranks, and show the rank before."""
-    incoming = elements.sales_rank_edges(valid_documents(spark, data_dir, METADATA))
-    merged = _merge_edges(incoming, (L.HAS_SALES_RANK,), data_dir, output_dir)
+    incoming = elements.sales_rank_edges(_product_lists(spark, data_dir))
+    merged = _merge_edges(incoming, [L.HAS_SALES_RANK], data_dir, output_dir)
     previous_rank = F.col("previous.sales_rank").alias("previous_rank")
     return merged.select("src", "dst", "sales_rank", previous_rank, upsert.is_new())

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -17,6 +19,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default INT96, this type has statistics, so time filters can skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Batches and iterations repeat their plans; keep the code that was compiled for them.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Noting the Python line of every Column operator takes longer than planning a small batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -28,13 +34,31 @@ def build_session(
     return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for a while, those of the settings on which the session has made no choice."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session's shuffles start with."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def for_each_at_once(spark: SparkSession, action: Callable, arguments: Iterable) -> list:
+def at_once(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit a few independent Spark actions together, so that none leaves the cluster idle."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), one) for one in arguments]
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
+
+
+def for_each_at_once(spark: SparkSession, action: Callable, arguments: Iterable) -> list:
+    """`at_once` for one action on each of a few arguments."""
+    return at_once(spark, *(partial(action, argument) for argument in arguments))

@@ -1,94 +1,161 @@
-"""An append-only Parquet table that makes repeated writes harmless."""
+"""An append-only Parquet table in which each named batch appears exactly once."""
 
 from __future__ import annotations
 
-import uuid
+import json
+import time
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfgraph import files
-from shelfgraph.frames import conform
-from shelfgraph.sinks.tables import FOLDER, folder_name
+from shelfgraph.frames import conform, empty_table
+from shelfgraph.sinks.tables import FOLDER, split_writer
 
-PART = "part"
+# The folder column that tells which write a row came from: its start, in epoch nanoseconds.
+WRITE_ID = "write_id"
 
-_SUCCESS_MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+# `ChangeLog.tidy` folds this many parts of about the same size into one.
+PARTS_PER_COMPACTION = 64
+
+_COMPACTED = "compacted-"
+
+Fold = Callable[[DataFrame], DataFrame]
+
+
+class Commit(NamedTuple):
+    """What makes a write count. ``level`` is the number of compactions its rows have been through."""
+
+    write_id: int
+    level: int = 0
+    replaces: Sequence[str] = ()
+
+
+class Staged(NamedTuple):
+    """Rows that are written, but that no reader sees yet."""
+
+    log: ChangeLog
+    write_id: int
+    seconds: float
+
+    def commit(self, part: str) -> None:
+        """Show the rows as the named part, unless the log has a part of that name."""
+        if not self.log.has(part):
+            self.log.commit(part, Commit(self.write_id))
 
 
 class ChangeLog:
-    """A table with one folder, a *part*, for each batch that was written to it.
+    """A table made of *parts*, one for each batch that was written to it.
 
-    A write costs as much as its batch, however large the table has grown. A part counts once
-    Spark has put its ``_SUCCESS`` marker there; until then readers pass over it, and from then on
-    writing it again does nothing. Readers fold the rows by key, so rows that an interrupted
-    attempt left in the folder are harmless too.
+    Every write goes to a new folder, so it costs as much as its batch, however large the table has
+    grown. It counts once a marker file with the part's name points to it. What a failed or repeated
+    attempt leaves behind is never read, and nothing is ever overwritten or deleted.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: T.StructType | str, split_by: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: T.StructType | str,
+        split_by: str | None = None,
     ):
+        """With ``split_by``, each part has a folder for each value of that column."""
         self.spark = spark
         self.path = path
         self.schema = T.DataType.fromDDL(schema) if isinstance(schema, str) else schema
         self.split_by = split_by
+        self._commits: dict[str, Commit] = {}
 
     def create(self) -> None:
         """Write the table without rows, so that other tools can see its columns and types."""
-        conform(self.spark.range(0), self.schema).write.parquet(f"{self.path}/_schema")
+        empty_table(self.spark, self.schema).write.parquet(f"{self.path}/_schema")
+
+    def stage(self, rows: DataFrame) -> Staged:
+        """Write those of the table's columns that ``rows`` have; the others will read as null."""
+        write_id, started = time.time_ns(), time.perf_counter()
+        rows = conform(rows, [field for field in self.schema if field.name in rows.columns])
+        writer = split_writer(rows, self.split_by) if self.split_by else rows.write
+        writer.options(**files.NO_SUCCESS_MARKER).parquet(self._folder(write_id))
+        return Staged(self, write_id, time.perf_counter() - started)
+
+    def commit(self, part: str, commit: Commit) -> None:
+        """Write the marker of a new part."""
+        files.write_text(self.spark, self._marker(part), json.dumps(commit._asdict()))
+        self._commits[part] = commit
+
+    def write(self, part: str, rows: DataFrame) -> None:
+        """Add ``rows`` as the named part. If that part is there, they are not even computed."""
+        if not self.has(part):
+            self.stage(rows).commit(part)
 
     def has(self, part: str) -> bool:
-        """Whether a part has been written completely."""
-        return files.exists(self.spark, f"{self._folder(part)}/_SUCCESS")
-
-    def write(self, part: str, rows: DataFrame) -> bool:
-        """Add ``rows`` as the named part. Returns False, and writes nothing, if it is there."""
-        if self.has(part):
-            return False
-        rows = conform(rows, self.schema)
-        if self.split_by:
-            split = rows.withColumn(FOLDER, folder_name(F.col(self.split_by)))
-            writer = split.write.partitionBy(FOLDER)
-        else:
-            writer = rows.write
-        writer.mode("append").option(_SUCCESS_MARKER_OPTION, "true").parquet(self._folder(part))
-        return True
+        """Whether a part was ever committed, even if a compaction has replaced it since."""
+        return files.exists(self.spark, self._marker(part))
+
+    def commit_of(self, part: str) -> Commit:
+        """What the marker of a part says."""
+        if part not in self._commits:
+            marker = files.read_text(self.spark, self._marker(part))
+            self._commits[part] = Commit(**json.loads(marker))
+        return self._commits[part]
 
     def parts(self) -> list[str]:
-        """The complete parts, without those that a compaction has replaced."""
-        replaced = set()
-        for part in files.names_in(self.spark, self.path, "_replaced-by-"):
-            replaced.update(files.read_text(self.spark, self._replaced_list(part)).split("\n"))
-        names = files.names_in(self.spark, self.path, f"{PART}=")
-        return [part for part in names if part not in replaced and self.has(part)]
+        """The parts that make up the table now."""
+        committed = files.names_in(self.spark, self._marker(""))
+        replaced = self._replaced(committed)
+        return [part for part in committed if part not in replaced]
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that compactions have replaced. Their owner may expire them."""
+        replaced = self._replaced(files.names_in(self.spark, self._marker("")))
+        return sorted(self._folder(self.commit_of(part).write_id) for part in replaced)
 
     def read(self, parts: Sequence[str] | None = None) -> DataFrame:
-        """The rows as they are now, each with its ``part``. Later writes do not show in them."""
+        """The rows as they are now, each with its ``write_id``. Later writes do not show."""
         parts = self.parts() if parts is None else parts
-        folders = (PART, FOLDER) if self.split_by else (PART,)
-        schema = T.StructType([*self.schema, *(T.StructField(f, T.StringType()) for f in folders)])
+        schema = T.StructType([*self.schema]).add(WRITE_ID, T.LongType())
+        if self.split_by:
+            schema.add(FOLDER, T.StringType())
         if not parts:
-            return conform(self.spark.range(0), schema).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, parts))
+            return empty_table(self.spark, schema)
+        folders = (self._folder(self.commit_of(part).write_id) for part in parts)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+
+    def compact(self, fold: Fold) -> None:
+        """Replace all parts with one that holds ``fold`` of their rows.
+
+        Writers and readers can go on meanwhile, because the replaced folders stay where they are.
+        """
+        if parts := self.parts():
+            self._replace(parts, fold)
 
-    def compact(self, fold: Callable[[DataFrame], DataFrame], whole: bool = False) -> None:
-        """Replace many small parts with one that holds ``fold`` of their rows.
+    def tidy(self, fold: Fold) -> None:
+        """Compact only where many parts of one level have gathered.
 
-        Earlier compactions are only rewritten if ``whole`` is set. Writers and readers can go on
-        meanwhile: the replaced folders stay on disk, and a list names them for later clean-up.
+        A stream that calls this now and then keeps few parts, and rewrites each row a number of
+        times that grows only with the logarithm of the number of batches.
         """
-        parts = [part for part in self.parts() if whole or not part.startswith("compacted-")]
-        if len(parts) < 2:
-            return
-        part = f"compacted-{uuid.uuid4().hex}"
-        self.write(part, fold(self.read(parts).select(*self.schema.names)))
-        files.write_text(self.spark, self._replaced_list(part), "\n".join(parts))
-
-    def _folder(self, part: str) -> str:
-        return f"{self.path}/{PART}={part}"
-
-    def _replaced_list(self, part: str) -> str:
-        return f"{self.path}/_replaced-by-{part}"
+        level = 0
+        while len(parts := self._parts_up_to(level)) >= PARTS_PER_COMPACTION:
+            self._replace(parts, fold)
+            level += 1
+
+    def _parts_up_to(self, level: int) -> list[str]:
+        return [part for part in self.parts() if self.commit_of(part).level <= level]
+
+    def _replace(self, parts: Sequence[str], fold: Fold) -> None:
+        write_id = self.stage(fold(self.read(parts).drop(FOLDER))).write_id
+        level = 1 + max(self.commit_of(part).level for part in parts)
+        self.commit(f"{_COMPACTED}{write_id}", Commit(write_id, level, parts))
+
+    def _replaced(self, committed: Sequence[str]) -> set[str]:
+        compactions = (self.commit_of(part) for part in committed if part.startswith(_COMPACTED))
+        return {part for compaction in compactions for part in compaction.replaces}
+
+    def _folder(self, write_id: int) -> str:
+        return f"{self.path}/{WRITE_ID}={write_id}"
+
+    def _marker(self, part: str) -> str:
+        return f"{self.path}/_commits/{part}"

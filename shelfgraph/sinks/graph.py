@@ -1,9 +1,10 @@
-"""A property graph as Parquet tables: vertices, edges, record receipts and load metrics."""
+"""A property graph as Spark tables: vertices, edges, record receipts and load metrics."""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator
 from functools import lru_cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,17 +12,18 @@ from pyspark.sql import functions as F
 
 from shelfgraph import files
 from shelfgraph import labels as L
-from shelfgraph.catalog import PRODUCT_CATALOG, Catalog, CatalogViolation, Rule
-from shelfgraph.functions.versions import VERSION_TYPE, numbered_version, stored_version
+from shelfgraph.catalog import PRODUCT_CATALOG, Catalog, CatalogViolation
+from shelfgraph.frames import empty_table
+from shelfgraph.functions.versions import VERSION_TYPE, WRITTEN_AT, stored_version
 from shelfgraph.operators import upsert
 from shelfgraph.operators.elements import graph_keys
 from shelfgraph.session import for_each_at_once
-from shelfgraph.sinks.change_log import ChangeLog
-from shelfgraph.sinks.tables import having
-from shelfgraph.sources.tables import SCHEMAS
+from shelfgraph.sinks.change_log import WRITE_ID, ChangeLog, Fold, Staged
+from shelfgraph.sinks.tables import FOLDER, having
+from shelfgraph.sources.tables import GRAPH_TABLES, SCHEMAS, table_path
 
-# The part in which a graph keeps the tables that it started from.
-ADOPTED = "adopted"
+# The ``written_at`` of the tables that a graph started from.
+ADOPTED_AT = 0
 
 LOADED = "loaded"
 QUARANTINED = "quarantined"
@@ -33,28 +35,36 @@ RECEIPT_SCHEMA = (
 
 _GENERATION = "generation-"
 _CATALOG_FILE = "catalog.json"
-_REFUSAL = "the catalog refuses this write"
+_REFUSAL = "the catalog refuses"
 
 
 @lru_cache(maxsize=32)
 def _checked_label(catalog: Catalog, kind: str, properties: tuple[str, ...]) -> Column:
-    """A row's label, or an error if the row breaks the catalog; the check needs no pass of its own."""
-    required = dict.fromkeys(("label", *L.KEYS[kind]))
-    rules = [Rule("missing_value", name, F.col(name).isNull()) for name in required]
-    problem = F.coalesce(
-        *(
-            F.when(rule.is_broken, f"{_REFUSAL}: {rule.problem} in {rule.field_name}")
-            for rule in rules + catalog.rules(kind, properties)
-        )
-    )
-    return F.when(problem.isNull(), F.col("label")).otherwise(F.raise_error(problem))
+    """A row's label, or an error if it breaks the catalog. So the check needs no extra pass."""
+    has_key = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in L.KEYS[kind]))
+    element = F.concat_ws(", ", *dict.fromkeys(("label", *L.KEYS[kind])))
+    refusal = F.raise_error(F.concat(F.lit(f"{_REFUSAL} the {kind} "), element))
+    return F.when(has_key & catalog.allows(kind, properties), F.col("label")).otherwise(refusal)
+
+
+def _dated(rows: DataFrame) -> DataFrame:
+    """Rows of an element log with ``written_at``, which only adopted and compacted rows store."""
+    return rows.withColumn(WRITTEN_AT, F.coalesce(WRITTEN_AT, WRITE_ID)).drop(WRITE_ID, FOLDER)
+
+
+def _surviving_versions(rows: DataFrame, kind: str) -> DataFrame:
+    return upsert.surviving_versions(_dated(rows), kind)
+
+
+def _distinct_receipts(rows: DataFrame) -> DataFrame:
+    return rows.drop(WRITE_ID, FOLDER).distinct()
 
 
 class Graph:
-    """A graph in a folder, from `create` or `open`.
+    """A graph in a folder, from `create`, `open` or `open_or_create`.
 
     An upsert appends versioned rows to a change log, and reads merge them, so loading a batch
-    never rewrites or even reads the graph. `compact` keeps the cost of that merging low.
+    never rewrites or even reads the graph. `tidy` and `compact` keep the cost of that merging low.
     """
 
     def __init__(self, spark: SparkSession, folder: str, catalog: Catalog):
@@ -65,26 +75,23 @@ class Graph:
             kind: ChangeLog(
                 spark,
                 f"{folder}/{table}",
-                catalog.table_schema(kind).add("version", VERSION_TYPE),
+                catalog.table_schema(kind).add("version", VERSION_TYPE).add(WRITTEN_AT, "long"),
                 split_by="label",
             )
             for kind, table in ((L.VERTEX, "vertices"), (L.EDGE, "edges"))
         }
-        self.receipt_log = ChangeLog(spark, f"{folder}/receipts", RECEIPT_SCHEMA, "status")
-        self.metrics_log = ChangeLog(spark, f"{folder}/metrics", SCHEMAS["load_metrics"])
+        self.receipt_log = ChangeLog(spark, f"{folder}/receipts", RECEIPT_SCHEMA, split_by="status")
+        self.metrics_folder = f"{folder}/metrics"
 
     @classmethod
     def create(cls, spark: SparkSession, path: str, catalog: Catalog = PRODUCT_CATALOG) -> Graph:
-        """Create an empty graph, dropping any graph that is at ``path``.
+        """Create a graph with empty, typed tables, dropping any graph that is at ``path``.
 
         The new graph is the next *generation* of that path. The dropped one, with its data and
         its saved progress, is no longer read, but its files are left for the owner to remove.
         """
-        taken = files.names_in(spark, path, _GENERATION)
-        generation = int(taken[-1]) + 1 if taken else 1
-        graph = cls(spark, f"{path}/{_GENERATION}{generation:06d}", catalog)
+        graph = cls._declare(spark, path, catalog)
         for_each_at_once(spark, ChangeLog.create, graph.logs.values())
-        files.write_text(spark, f"{graph.folder}/{_CATALOG_FILE}", catalog.to_json_lines())
         return graph
 
     @classmethod
@@ -99,93 +106,135 @@ class Graph:
 
     @classmethod
     def open_or_create(cls, spark: SparkSession, path: str) -> Graph:
-        """The graph at ``path``, or a new product graph if there is none."""
+        """The graph at ``path``, or a new product graph whose tables the first load will write."""
         try:
             return cls.open(spark, path)
         except FileNotFoundError:
-            return cls.create(spark, path)
+            return cls._declare(spark, path, PRODUCT_CATALOG)
+
+    @classmethod
+    def _declare(cls, spark: SparkSession, path: str, catalog: Catalog) -> Graph:
+        taken = files.names_in(spark, path, _GENERATION)
+        folder = f"{path}/{_GENERATION}{int(taken[-1]) + 1 if taken else 1:06d}"
+        files.write_text(spark, f"{folder}/{_CATALOG_FILE}", catalog.to_json_lines())
+        return cls(spark, folder, catalog)
 
     def adopt(self, vertices: DataFrame, edges: DataFrame) -> None:
-        """Start from a copy of plain graph tables. Their labels are taken as they are."""
+        """Start from a copy of plain graph tables, whatever their labels. It is made only once."""
         tables = {L.VERTEX: vertices, L.EDGE: edges}
 
         def copy(kind: str) -> None:
-            self.logs[kind].write(ADOPTED, tables[kind].select("*", stored_version(kind)))
+            bookkeeping = stored_version(kind), F.lit(ADOPTED_AT).alias(WRITTEN_AT)
+            self.logs[kind].write("adopted", tables[kind].select("*", *bookkeeping))
 
         for_each_at_once(self.spark, copy, tables)
 
-    def upsert(self, kind: str, rows: DataFrame, part: str) -> bool:
-        """Insert or update vertices or edges. Returns False if ``part`` was written before.
+    def upsert(self, kind: str, rows: DataFrame) -> None:
+        """Insert or update vertices or edges, all of them or none; see `stage`."""
+        self.stage(kind, rows).commit(f"upsert-{uuid.uuid4().hex}")
+
+    def stage(self, kind: str, rows: DataFrame) -> Staged:
+        """Write vertices or edges that take effect when they are committed.
 
-        Rows with properties need a ``version``. If any row breaks the catalog, `CatalogViolation`
-        is raised and no row of the part becomes visible.
+        Rows with properties need a ``version``. Raises `CatalogViolation` if any row has no key,
+        an undeclared label or property, or an end of the wrong label.
         """
-        log = self.logs[kind]
+        log, properties = self.logs[kind], L.property_columns(rows.columns)
         undeclared = [name for name in rows.columns if name not in log.schema.names]
         if undeclared:
-            raise CatalogViolation(f"{_REFUSAL}: undeclared_property in {', '.join(undeclared)}")
-        if "version" not in rows.columns:
-            if L.property_columns(rows.columns):
-                raise ValueError("rows with properties need a version")
-            rows = rows.select("*", numbered_version())
+            raise CatalogViolation(f"{_REFUSAL} the {kind} columns {', '.join(undeclared)}")
+        if properties and "version" not in rows.columns:
+            raise ValueError("rows with properties need a version")
+        label = _checked_label(self.catalog, kind, tuple(properties))
         try:
-            checked = _checked_label(self.catalog, kind, tuple(L.property_columns(rows.columns)))
-            return log.write(part, rows.withColumn("label", checked))
+            return log.stage(rows.withColumn("label", label))
         except Exception as error:
-            refusal = re.search(rf"{_REFUSAL}: \w+ in \w+", str(error))
-            if refusal is None:
-                raise
-            raise CatalogViolation(refusal.group()) from error
-
-    def write_receipts(self, records: DataFrame, part: str) -> bool:
-        """Note which parsed records are loaded, and quarantine the others with their payloads."""
-        is_valid = F.col("reason").isNull()
-        receipts = records.withColumns(
-            {
-                "status": F.when(is_valid, LOADED).otherwise(QUARANTINED),
-                "payload": F.when(~is_valid, F.col("payload")),
-            }
+            if refusal := re.search(rf"{_REFUSAL} .*?(?= SQLSTATE)", str(error)):
+                raise CatalogViolation(refusal.group()) from error
+            raise
+
+    def stage_receipts(self, parsed: DataFrame) -> Staged:
+        """Write a receipt for each parsed record. Rejected ones go to the quarantine whole.
+
+        The place of a line in a dump depends on how Spark split the file, so it is left out.
+        """
+        receipts = parsed.selectExpr(
+            "topic",
+            "file_name",
+            "if(file_name IS NULL, partition_id, NULL) AS partition_id",
+            "if(file_name IS NULL, record_offset, NULL) AS record_offset",
+            f"if(reason IS NULL, '{LOADED}', '{QUARANTINED}') AS status",
+            "reason",
+            "if(reason IS NULL, NULL, payload) AS payload",
         )
-        return self.receipt_log.write(part, receipts)
+        return self.receipt_log.stage(receipts)
+
+    def versions(self, kind: str, *labels: str) -> DataFrame:
+        """The unmerged rows of vertices or edges; with ``labels``, only their folders are read."""
+        rows = self.logs[kind].read()
+        return _dated(having(rows, "label", labels) if labels else rows)
 
     def vertices(self, *labels: str) -> DataFrame:
-        """The current vertices; with ``labels``, only their folders are read."""
-        return self._current(L.VERTEX, labels)
+        """The current vertices, of all labels or of the given ones."""
+        return upsert.current_state(self.versions(L.VERTEX, *labels), L.VERTEX)
 
     def edges(self, *labels: str) -> DataFrame:
-        """The current edges; with ``labels``, only their folders are read."""
-        return self._current(L.EDGE, labels)
-
-    def _current(self, kind: str, labels: Sequence[str]) -> DataFrame:
-        log = self.logs[kind]
-        versions = having(log.read(), "label", labels) if labels else log.read()
-        return upsert.current_state(versions.select(*log.schema.names), kind)
+        """The current edges, of all labels or of the given ones."""
+        return upsert.current_state(self.versions(L.EDGE, *labels), L.EDGE)
 
     def elements(self) -> DataFrame:
         """Every vertex and edge as (kind, label, src, dst). No property column is read."""
-        return graph_keys(self.vertices(), self.edges())
+        vertices = self.logs[L.VERTEX].read().select("vertex_id", "label")
+        edges = self.logs[L.EDGE].read().select(*L.KEYS[L.EDGE])
+        return graph_keys(upsert.current_state(vertices, L.VERTEX), edges.distinct())
 
     def receipts(self) -> DataFrame:
         """One row per record that a load has taken, with its ``status``."""
-        return self.receipt_log.read().select(*self.receipt_log.schema.names).distinct()
+        return _distinct_receipts(self.receipt_log.read())
 
     def quarantine(self) -> DataFrame:
         """One row per record that could not be loaded, with its origin, reason and payload."""
         rows = having(self.receipt_log.read(), "status", [QUARANTINED])
-        return rows.select(*self.receipt_log.schema.names).drop("status").distinct()
+        return _distinct_receipts(rows.drop("status"))
 
     def metrics(self) -> DataFrame:
-        """The metrics rows of all runs that have loaded this graph."""
-        return self.metrics_log.read().select(*self.metrics_log.schema.names).distinct()
+        """The metrics rows of all measured runs that have loaded this graph."""
+        if not files.exists(self.spark, self.metrics_folder):
+            return empty_table(self.spark, SCHEMAS["load_metrics"])
+        return self.spark.read.schema(SCHEMAS["load_metrics"]).json(self.metrics_folder)
 
     def catalog_table(self) -> DataFrame:
         """The catalog that is kept with the graph, as a table."""
         reader = self.spark.read.schema(SCHEMAS["graph_catalog"])
         return reader.json(f"{self.folder}/{_CATALOG_FILE}")
 
-    def compact(self, whole: bool = False) -> None:
-        """Fold the parts of each table into one; see `ChangeLog.compact`. No read changes."""
+    def write_snapshot(self, data_dir: str) -> None:
+        """Write the graph as the plain tables of a data folder, for reports and for other tools."""
+        # Edges are listed first, so that a load which runs meanwhile cannot leave any dangling.
+        edges = self.edges().select(F.monotonically_increasing_id().alias("edge_id"), "*")
+        tables = {
+            GRAPH_TABLES[L.EDGE]: edges.sortWithinPartitions("label"),
+            GRAPH_TABLES[L.VERTEX]: self.vertices().sortWithinPartitions("label"),
+            "graph_catalog": self.catalog_table(),
+            "load_metrics": self.metrics(),
+        }
+        for_each_at_once(
+            self.spark, lambda name: tables[name].write.parquet(table_path(data_dir, name)), tables
+        )
+
+    def compact(self) -> None:
+        """Fold each table into a single part without outdated versions. No read changes."""
+        for_each_at_once(self.spark, lambda pair: ChangeLog.compact(*pair), self._folds())
+
+    def tidy(self) -> None:
+        """Fold only where many small parts have gathered; see `ChangeLog.tidy`."""
+        for_each_at_once(self.spark, lambda pair: ChangeLog.tidy(*pair), self._folds())
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that compactions have replaced. Their owner may expire them."""
+        return [folder for log, _ in self._folds() for folder in log.superseded_folders()]
+
+    def _folds(self) -> Iterator[tuple[ChangeLog, Fold]]:
         for kind, log in self.logs.items():
-            log.compact(partial(upsert.surviving_versions, kind=kind), whole)
-        for log in (self.receipt_log, self.metrics_log):
-            log.compact(lambda rows: rows.distinct(), whole)
+            yield log, partial(_surviving_versions, kind=kind)
+        yield self.receipt_log, _distinct_receipts

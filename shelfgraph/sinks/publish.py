@@ -20,7 +20,7 @@ def _next_offset(spark: SparkSession, topic: FileTopic) -> int:
 
 
 def publish_lines(
-    lines: OrderedGroups, topic: FileTopic, segment_records: int = DEFAULT_MAX_RATE
+    lines: OrderedGroups, topic: FileTopic, file_rows: int = DEFAULT_MAX_RATE
 ) -> None:
     """Append each line's ``payload`` to partition 0, in order, with offsets that have no holes.
 
@@ -34,12 +34,12 @@ def publish_lines(
             "record_time": F.current_timestamp(),
         }
     )
-    topic.append(records.drop("place"), segment_records)
+    topic.append(records.drop("place"), file_rows)
 
 
 def publish_dump(
-    spark: SparkSession, folder: str, topic: FileTopic, segment_records: int = DEFAULT_MAX_RATE
+    spark: SparkSession, folder: str, topic: FileTopic, file_rows: int = DEFAULT_MAX_RATE
 ) -> None:
     """`publish_lines` for all files below ``folder``, in the order of their names."""
     lines = OrderedGroups.by_range(read_dump(spark, folder), [], LINE_ORDER)
-    publish_lines(lines, topic, segment_records)
+    publish_lines(lines, topic, file_rows)

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # The partition column of a table that is split by the values of another column.
 FOLDER = "folder"
 
+# A plain word has a folder of its own. Values that might not survive as a name share one.
+_PLAIN_WORD = "[A-Za-z][A-Za-z0-9_]{0,99}"
+_SHARED_FOLDER = "other"
+
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a new table and return it as read back."""
@@ -17,22 +23,24 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def folder_name(value: Column) -> Column:
-    """A plain word as it is; ``other`` for every value that would not survive as a folder name."""
-    return F.when(value.rlike(r"\A[A-Za-z]\w{0,99}\z"), value).otherwise("other")
-
-
-def write_split_table(rows: DataFrame, path: str, column: str) -> DataFrame:
-    """Write a new table with a folder for each value of ``column``, and return it as read back.
+def split_writer(rows: DataFrame, column: str) -> DataFrameWriter:
+    """A writer that makes a folder for each value of ``column``.
 
     The column itself stays in the files, because folder names cannot tell null from empty text.
     """
-    split = rows.withColumn(FOLDER, folder_name(F.col(column)))
-    split.write.partitionBy(FOLDER).parquet(path)
-    return rows.sparkSession.read.schema(split.schema).parquet(path)
+    value = F.col(column)
+    folder = F.when(value.rlike(rf"\A{_PLAIN_WORD}\z"), value).otherwise(_SHARED_FOLDER)
+    return rows.withColumn(FOLDER, folder).write.partitionBy(FOLDER)
+
+
+def write_split_table(rows: DataFrame, path: str, column: str) -> DataFrame:
+    """Write a new table with a folder for each value of ``column``, and return it as read back."""
+    split_writer(rows, column).parquet(path)
+    schema = T.StructType([*rows.schema]).add(FOLDER, T.StringType())
+    return rows.sparkSession.read.schema(schema).parquet(path)
 
 
 def having(table: DataFrame, column: str, values: Sequence[str]) -> DataFrame:
     """The rows of a split table with one of the ``values``. Only their folders are read."""
-    folders = [folder_name(F.lit(value)) for value in values]
+    folders = [value if re.fullmatch(_PLAIN_WORD, value) else _SHARED_FOLDER for value in values]
     return table.where(F.col(FOLDER).isin(folders) & F.col(column).isin(*values))

@@ -8,20 +8,41 @@ from pyspark.sql import functions as F
 # Sorts the lines of `read_dump` by file, then by their place in the file.
 LINE_ORDER = ("file_name", "partition_id", "record_offset")
 
+# The endings of files that a single task has to unpack from start to end.
+_UNSPLITTABLE = r"\.(gz|deflate|lz4|snappy|zst)$"
+
+
+def _lines(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.option("recursiveFileLookup", "true").text(folder)
+
+
+def _as_records(lines: DataFrame) -> DataFrame:
+    return lines.selectExpr(
+        "_metadata.file_path AS file_name",
+        "_metadata.file_block_start AS partition_id",
+        "monotonically_increasing_id() AS record_offset",
+        "timestamp(NULL) AS record_time",
+        "value AS payload",
+    )
+
 
 def read_dump(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of every file below ``folder`` as a record, with its ``file_name``.
 
     A plain file is read in splits: ``partition_id`` is the byte at which the split starts, and
-    ``record_offset`` rises within the split. A gzip file cannot be split, so a large dump should
-    come in many files. Lines have no ``record_time``; a streamed record therefore outranks them,
-    and a backfill never overwrites fresher values.
+    ``record_offset`` rises within the split. Lines have no ``record_time``; a streamed record
+    therefore outranks them, and a backfill never overwrites fresher values.
     """
-    lines = spark.read.option("recursiveFileLookup", "true").text(folder)
-    return lines.select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("partition_id"),
-        F.monotonically_increasing_id().alias("record_offset"),
-        F.lit(None).cast("timestamp").alias("record_time"),
-        F.col("value").alias("payload"),
-    )
+    return _as_records(_lines(spark, folder))
+
+
+def read_dump_in_parallel(spark: SparkSession, folder: str) -> DataFrame:
+    """`read_dump` for work that costs much more than unpacking, such as parsing.
+
+    One gzip file may hold a large share of a dump and cannot be split, so the lines of such files
+    are dealt out to all tasks. Those of plain files are not shuffled.
+    """
+    lines = _lines(spark, folder)
+    is_packed = F.col("_metadata.file_name").rlike(_UNSPLITTABLE)
+    dealt = _as_records(lines.where(is_packed)).repartition("record_offset")
+    return _as_records(lines.where(~is_packed)).unionByName(dealt)

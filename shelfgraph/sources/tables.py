@@ -5,6 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfgraph import labels as L
+
+# The table that holds each kind of element of the stored graph.
+GRAPH_TABLES = {L.VERTEX: "graph_vertices", L.EDGE: "graph_edges"}
+
 RECORD_SCHEMA = "partition_id bigint, record_offset bigint, record_time timestamp, payload string"
 
 # Declared, so that no job is spent on inferring them and a changed file fails loudly.
@@ -54,12 +59,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vertices of the stored graph."""
-    return read_table(spark, data_dir, "graph_vertices")
+    return read_table(spark, data_dir, GRAPH_TABLES[L.VERTEX])
 
 
 def read_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edges of the stored graph, parallel ones included."""
-    return read_table(spark, data_dir, "graph_edges")
+    return read_table(spark, data_dir, GRAPH_TABLES[L.EDGE])
 
 
 def read_requests(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import json
 import re
 from collections.abc import Mapping
-from dataclasses import dataclass, field
-from typing import Protocol
+from dataclasses import dataclass, field, replace
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +15,7 @@ from shelfgraph.sources.tables import RECORD_SCHEMA, table_path
 
 METADATA = "metadata"
 REVIEWS = "reviews"
+TOPICS = (METADATA, REVIEWS)
 
 # The table in which a data folder has recorded each topic.
 TOPIC_TABLES = {METADATA: "metadata_topic", REVIEWS: "review_topic"}
@@ -30,7 +30,7 @@ RECORD_KEY = ("topic", "partition_id", "record_offset")
 
 
 class Topic(Protocol):
-    """A source of records with ``partition_id``, ``record_offset``, ``record_time``, ``payload``."""
+    """A source of records: ``partition_id``, ``record_offset``, ``record_time``, ``payload``."""
 
     def stream(self, spark: SparkSession, max_rate: int | None = None) -> DataFrame:
         """All records from the earliest on, at most ``max_rate`` x partitions in one batch."""
@@ -45,21 +45,22 @@ class KafkaTopic:
     partitions: int = 1
     client_settings: Mapping[str, str] = field(default_factory=dict)
 
-    def source_options(self, max_rate: int | None = None) -> dict[str, str]:
-        """The consumer's settings. Offsets are saved by the job and never sent to the broker."""
-        options = {**self._client_options(), "subscribe": self.name, "startingOffsets": "earliest"}
+    def source_options(self, tasks: int, max_rate: int | None = None) -> dict[str, str]:
+        """The consumer's settings. Offsets are saved by the job and never sent to the broker.
+
+        A batch is cut into about ``tasks`` offset ranges, so one busy partition is read by many.
+        """
+        client = {"bootstrap.servers": self.servers, **self.client_settings}
+        options = {f"kafka.{name}": value for name, value in client.items()}
+        options.update(subscribe=self.name, startingOffsets="earliest", minPartitions=str(tasks))
         if max_rate is not None:
             options["maxOffsetsPerTrigger"] = str(max_rate * self.partitions)
         return options
 
     def stream(self, spark: SparkSession, max_rate: int | None = None) -> DataFrame:
         """See `Topic.stream`."""
-        reader = spark.readStream.format("kafka").options(**self.source_options(max_rate))
-        return records_from_kafka(reader.load())
-
-    def _client_options(self) -> dict[str, str]:
-        settings = {"bootstrap.servers": self.servers, **self.client_settings}
-        return {f"kafka.{name}": value for name, value in settings.items()}
+        options = self.source_options(spark.sparkContext.defaultParallelism, max_rate)
+        return records_from_kafka(spark.readStream.format("kafka").options(**options).load())
 
 
 def records_from_kafka(rows: DataFrame) -> DataFrame:
@@ -72,83 +73,83 @@ def records_from_kafka(rows: DataFrame) -> DataFrame:
     )
 
 
+class Layout(NamedTuple):
+    """How many partitions and rows a topic in files has, and how many rows its largest file."""
+
+    partitions: int
+    rows: int
+    largest_file: int
+
+    def batch_rows(self, max_rate: int) -> int:
+        """The most rows that one batch may take."""
+        return max_rate * max(self.partitions, 1)
+
+
 @dataclass(frozen=True)
 class FileTopic:
     """A topic in Parquet: one file, or a folder to which producers add files."""
 
     path: str
+    # Measured when it is needed, unless it is given.
+    layout: Layout | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All records so far, as a batch."""
         return spark.read.schema(RECORD_SCHEMA).parquet(self.path)
 
     def stream(self, spark: SparkSession, max_rate: int | None = None) -> DataFrame:
-        """See `Topic.stream`. A batch takes whole files, so a rate needs those of `append`."""
+        """See `Topic.stream`. A batch takes whole files and at least one; see `cut_for`."""
         reader = spark.readStream.schema(RECORD_SCHEMA).option("maxFileAge", "36500d")
         if max_rate is None:
             reader = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
         else:
-            reader = reader.option("maxFilesPerTrigger", self._segments_per_batch(spark, max_rate))
+            layout = self.measured(spark).layout
+            fitting = layout.batch_rows(max_rate) // (layout.largest_file or DEFAULT_MAX_RATE)
+            reader = reader.option("maxFilesPerTrigger", max(fitting, 1))
         # A file stream takes a folder or a pattern, so a lone file goes in as a pattern for itself.
-        if files.is_file(spark, self.path):
-            return reader.parquet(re.sub(r"([^/]+)$", r"{\1}", self.path))
-        return reader.parquet(self.path)
-
-    def append(self, records: DataFrame, segment_records: int = DEFAULT_MAX_RATE) -> None:
-        """Add records as segments: files of at most ``segment_records`` neighbouring offsets.
+        is_file = files.is_file(spark, self.path)
+        return reader.parquet(re.sub(r"([^/]+)$", r"{\1}", self.path) if is_file else self.path)
+
+    def measured(self, spark: SparkSession) -> FileTopic:
+        """The same topic with its ``layout``. Finding it reads only the partition column."""
+        if self.layout:
+            return self
+        places = self.read(spark).selectExpr("_metadata.file_path AS file", "partition_id")
+        sizes = places.groupingSets([["file"], ["partition_id"]], "file", "partition_id").count()
+        file_rows = "if(file IS NULL, 0, count)"
+        totals = sizes.selectExpr("count(partition_id)", f"sum({file_rows})", f"max({file_rows})")
+        return replace(self, layout=Layout(*(total or 0 for total in totals.first())))
+
+    def cut_for(self, spark: SparkSession, max_rate: int, path: str) -> FileTopic:
+        """The records so far, in files small enough for the rate limit to hold.
+
+        That is this topic itself if none of its files is larger than a batch. Otherwise a copy is
+        written to ``path``, once and without a shuffle, with about a file per core in each batch.
+        """
+        topic = self.measured(spark)
+        if topic.layout.largest_file <= topic.layout.batch_rows(max_rate):
+            return topic
+        if files.exists(spark, f"{path}/_SUCCESS"):
+            return FileTopic(path)
+        cores = spark.sparkContext.defaultParallelism
+        file_rows = max_rate * max(topic.layout.partitions // cores, 1)
+        self.read(spark).write.mode("append").option("maxRecordsPerFile", file_rows).parquet(path)
+        return FileTopic(path, topic.layout._replace(largest_file=file_rows))
+
+    def append(self, records: DataFrame, file_rows: int = DEFAULT_MAX_RATE) -> None:
+        """Add records, in files of at most ``file_rows`` neighbouring offsets.
 
         Tasks get ranges of offsets, so that even one huge partition is written in parallel.
         """
-        spark = records.sparkSession
-        if not files.exists(spark, self._layout_path):
-            layout = json.dumps({"segment_records": segment_records})
-            files.write_text(spark, self._layout_path, layout)
         (
             records.repartitionByRange("partition_id", "record_offset")
             .sortWithinPartitions("partition_id", "record_offset")
             .write.mode("append")
-            .option("maxRecordsPerFile", min(segment_records, self._segment_records(spark)))
-            .partitionBy("partition_id")
+            .option("maxRecordsPerFile", file_rows)
             .parquet(self.path)
         )
 
-    def in_segments(self, spark: SparkSession, path: str, segment_records: int) -> FileTopic:
-        """A copy of the topic at ``path`` that can be read at a limited rate. It is made once."""
-        copy = FileTopic(path)
-        if not files.exists(spark, f"{path}/_SUCCESS"):
-            copy.append(self.read(spark), segment_records)
-        return copy
-
-    @property
-    def _layout_path(self) -> str:
-        return f"{self.path}/_layout.json"
-
-    def _segment_records(self, spark: SparkSession) -> int:
-        if not files.exists(spark, self._layout_path):
-            raise ValueError(f"{self.path} is not cut into segments, so it has no rate limit")
-        return json.loads(files.read_text(spark, self._layout_path))["segment_records"]
-
-    def _segments_per_batch(self, spark: SparkSession, max_rate: int) -> int:
-        segment_records = self._segment_records(spark)
-        if max_rate < segment_records:
-            raise ValueError(f"the lowest rate for {self.path} is {segment_records}, one segment")
-        partitions = len(files.names_in(spark, self.path, "partition_id="))
-        return max(partitions, 1) * max_rate // segment_records
-
 
 def recorded_topics(data_dir: str) -> dict[str, FileTopic]:
     """The two topics of a data folder, by name."""
     return {name: FileTopic(table_path(data_dir, table)) for name, table in TOPIC_TABLES.items()}
-
-
-def read_topics(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The rows of each recorded topic, redelivered copies included."""
-    return {name: topic.read(spark) for name, topic in recorded_topics(data_dir).items()}
-
-
-def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of both recorded topics in one table, with a ``topic`` column."""
-    metadata, reviews = (
-        rows.withColumn("topic", F.lit(name)) for name, rows in read_topics(spark, data_dir).items()
-    )
-    return metadata.unionByName(reviews)

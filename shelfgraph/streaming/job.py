@@ -8,10 +8,12 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfgraph import files
+from shelfgraph.session import default_settings
+from shelfgraph.sinks import change_log
 from shelfgraph.workspace import cached
 
 WINDOW_SECONDS = 1
@@ -30,12 +32,17 @@ _STATE_SETTINGS = {
 
 
 class Batch(NamedTuple):
-    """One micro-batch. ``part`` names it among those of all streams, and stays when it is redone."""
+    """One micro-batch. ``part`` names it among those of all streams, also when it is redone."""
 
     rows: DataFrame
     number: int
     part: str
 
+    @property
+    def is_time_to_tidy(self) -> bool:
+        """Whether enough batches have passed for a change log to have parts to fold."""
+        return (self.number + 1) % change_log.PARTS_PER_COMPACTION == 0
+
 
 class IdleWatch:
     """Counts the windows in a row in which a query found nothing to read."""
@@ -107,8 +114,8 @@ class StreamJob:
                 status = _status_between_triggers(query)
                 if status is None:
                     continue
-                has_data = status["isDataAvailable"]
-                if watch.idle_windows(time.monotonic(), has_data, self.batches_done) >= idle_windows:
+                now, has_data = time.monotonic(), status["isDataAvailable"]
+                if watch.idle_windows(now, has_data, self.batches_done) >= idle_windows:
                     break
 
     @contextmanager
@@ -121,7 +128,7 @@ class StreamJob:
                 if self._is_stateful:
                     # State is only saved for a batch that is read in full, which a handler that
                     # finds its part already written would not do.
-                    rows.count()
+                    rows.write.format("noop").mode("append").save()
                 self._handle(batch)
             self.batches_done += 1
             self.on_batch_done(batch, time.perf_counter() - started)
@@ -132,7 +139,7 @@ class StreamJob:
             .option("checkpointLocation", self._progress_dir)
             .trigger(**trigger)
         )
-        with _defaults(self._stream.sparkSession, _STATE_SETTINGS):
+        with default_settings(self._stream.sparkSession, _STATE_SETTINGS):
             query = writer.start()
         try:
             yield query
@@ -152,16 +159,3 @@ def _status_between_triggers(query: StreamingQuery) -> dict | None:
     status = query.status
     is_waiting = not status["isTriggerActive"] and status["message"].startswith("Waiting")
     return status if is_waiting else None
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply those settings that the session leaves open. A query copies them when it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -3,84 +3,104 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from typing import TextIO
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfgraph.frames import literal_table
-from shelfgraph.loading import LoadOptions, upsert_documents
+from shelfgraph.loading import Loader, LoadOptions
 from shelfgraph.operators import documents, ordered
 from shelfgraph.operators.ordered import OrderedGroups
-from shelfgraph.sinks.change_log import PART
+from shelfgraph.sinks.change_log import WRITE_ID
 from shelfgraph.sinks.graph import Graph
-from shelfgraph.sinks.load_run import LoadRun
-from shelfgraph.sources.topics import Topic
-from shelfgraph.streaming.job import Batch, StreamJob
+from shelfgraph.sinks.metrics import RunMetrics
+from shelfgraph.sources.topics import DEFAULT_MAX_RATE, Topic
+from shelfgraph.streaming.job import DEFAULT_IDLE_WINDOWS, Batch, StreamJob
 
 DEFAULT_CONSUMER = "loader"
 
 
-def parsed_stream(
-    spark: SparkSession, topics: Mapping[str, Topic], max_rate: int | None = None
-) -> DataFrame:
-    """The parsed records of the named topics as one stream."""
-    records = {name: topic.stream(spark, max_rate) for name, topic in topics.items()}
-    return documents.slim(documents.parse_all(records))
-
-
-def graph_loader(
-    run: LoadRun,
+def loading_job(
+    loader: Loader,
     topics: Mapping[str, Topic],
-    options: LoadOptions = LoadOptions(),
+    max_rate: int | None = None,
     consumer: str = DEFAULT_CONSUMER,
 ) -> StreamJob:
-    """The job that streams ``topics`` into the run's graph, at the run's ingestion rate.
+    """The job that streams the named ``topics`` through a loader.
 
     One query reads all topics, so they share their batches and their saved progress, and the query
-    is idle only when all of them are. A batch is parsed once and takes three writes: receipts and
-    quarantine, vertices, edges.
+    is idle only when all of them are.
 
     Progress is kept with the graph under the name of the ``consumer``. A new name starts from the
     earliest record again.
     """
+    graph = loader.graph
 
     def load(batch: Batch) -> None:
-        with run.timed("parse"):
-            run.graph.write_receipts(batch.rows, batch.part)
-        upsert_documents(run, batch.rows, batch.part, options)
+        loader.load_parsed(batch.rows, batch.part)
+        if batch.is_time_to_tidy:
+            graph.tidy()
+
+    records = {name: topic.stream(graph.spark, max_rate) for name, topic in sorted(topics.items())}
+    progress_dir = f"{graph.folder}/progress/{consumer}"
+    return StreamJob(documents.parse_for_loading(records), load, progress_dir)
+
 
-    stream = parsed_stream(run.graph.spark, topics, run.ingestion_rate)
-    return StreamJob(stream, load, f"{run.graph.folder}/progress/{consumer}")
+def load_until_idle(
+    graph: Graph,
+    topics: Mapping[str, Topic],
+    max_rate: int = DEFAULT_MAX_RATE,
+    idle_windows: int = DEFAULT_IDLE_WINDOWS,
+    *,
+    options: LoadOptions = LoadOptions(),
+    consumer: str = DEFAULT_CONSUMER,
+    wait_for_data: bool = False,
+    report: TextIO | None = None,
+) -> DataFrame:
+    """The whole application: load a batch every second until all topics have fallen idle.
+
+    Returns the run's metrics, which are also appended to the graph's metrics table and printed to
+    ``report``. After a stop or a crash, the same call goes on where the last one ended.
+    """
+    with RunMetrics(graph, max_rate, report) as metrics:
+        job = loading_job(Loader(graph, options, metrics), topics, max_rate, consumer)
+        job.run_until_idle(idle_windows, wait_for_data)
+    return metrics.rows()
 
 
 class BatchReport:
-    """Notes the batches of a loader while it runs, and tells afterwards what each of them read."""
+    """Notes the batches of a `loading_job` while it runs, and tells afterwards what each read."""
 
-    def __init__(self, graph: Graph, loader: StreamJob):
-        self._graph = graph
-        self._batches: list[dict[str, object]] = []
-        loader.on_batch_done = self._note
+    def __init__(self, graph: Graph, job: StreamJob):
+        self._receipts = graph.receipt_log
+        self._batches: dict[str, dict[str, object]] = {}
+        job.on_batch_done = self._note
 
     def _note(self, batch: Batch, seconds: float) -> None:
-        self._batches.append({PART: batch.part, "batch_no": batch.number, "batch_seconds": seconds})
+        self._batches[batch.part] = {
+            WRITE_ID: self._receipts.commit_of(batch.part).write_id,
+            "batch_no": batch.number,
+            "batch_seconds": seconds,
+        }
 
     def result(self) -> DataFrame:
         """For each batch and topic partition: its offsets, its rows, its lag and its duration.
 
         The lag is known in hindsight: the rows of that partition which later batches had to read.
         """
-        schema = f"{PART} string, batch_no bigint, batch_seconds double"
-        batches = literal_table(self._graph.spark, self._batches, schema)
+        schema = f"{WRITE_ID} bigint, batch_no bigint, batch_seconds double"
+        batches = literal_table(self._receipts.spark, self._batches.values(), schema)
         read = (
-            self._graph.receipt_log.read([batch[PART] for batch in self._batches])
-            .groupBy(PART, "topic", "partition_id")
+            self._receipts.read(list(self._batches))
+            .groupBy(WRITE_ID, "topic", "partition_id")
             .agg(
                 F.min("record_offset").alias("first_offset"),
                 F.max("record_offset").alias("last_offset"),
                 F.count("*").alias("row_count"),
                 F.count("reason").alias("quarantined_rows"),
             )
-            .join(batches, PART)
+            .join(batches, WRITE_ID)
         )
         in_turn = OrderedGroups.by_number(read, ["topic", "partition_id"], "batch_no")
         return in_turn.after(lag_rows=ordered.total("row_count")).rows.select(

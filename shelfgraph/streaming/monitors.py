@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfgraph import labels as L
+from shelfgraph.frames import fold_by, union_all
 from shelfgraph.functions.values import EXACT_RATING, or_zero, stars, vertex_id
 from shelfgraph.functions.versions import VERSION_TYPE, record_version
 from shelfgraph.operators import documents, elements
@@ -21,7 +22,6 @@ from shelfgraph.operators.skew import salted_join
 from shelfgraph.operators.traffic import window_second
 from shelfgraph.sources.topics import METADATA, RECORD_KEY, REVIEWS, Topic
 from shelfgraph.streaming.job import Batch, StreamJob
-from shelfgraph.streaming.loader import parsed_stream
 from shelfgraph.streaming.running_table import RunningTable
 from shelfgraph.workspace import cached, materialize
 
@@ -40,8 +40,13 @@ def _mean_rating() -> Column:
     return F.try_divide(F.col("star_sum").cast("double"), "rated_count").alias("mean_rating")
 
 
-def _review_stream(spark: SparkSession, reviews: Topic) -> DataFrame:
-    return documents.valid(documents.parse(reviews.stream(spark), REVIEWS))
+def _parsed(spark: SparkSession, name: str, topic: Topic) -> DataFrame:
+    """A topic as a stream of parsed records. No monitor needs their free text."""
+    return documents.parse(topic.stream(spark), name, texts=())
+
+
+def _valid(spark: SparkSession, name: str, topic: Topic) -> DataFrame:
+    return documents.valid(_parsed(spark, name, topic))
 
 
 class Monitor(ABC):
@@ -70,14 +75,8 @@ class RowCounts(Monitor):
             "topic string, window_start timestamp, record_count bigint, valid_count bigint, "
             "vertex_rows bigint, edge_rows bigint",
         )
-        is_valid, is_review = F.col("reason").isNull(), F.col("topic") == REVIEWS
-        listed = elements.listed_count(L.CORE_PRODUCT_LABELS)
-        records = parsed_stream(spark, topics).select(
-            *RECORD_KEY,
-            F.timestamp_seconds(window_second()).alias("window_start"),
-            is_valid.alias("is_valid"),
-            F.when(is_valid, listed + 1).otherwise(0).alias("vertex_rows"),
-            F.when(is_valid, listed + is_review.cast("int")).otherwise(0).alias("edge_rows"),
+        records = union_all(
+            self._fan_out(_parsed(spark, name, topic), name) for name, topic in topics.items()
         )
         counts = (
             documents.without_redeliveries(records)
@@ -91,6 +90,19 @@ class RowCounts(Monitor):
         )
         self.job = StreamJob(counts, self._update, f"{folder}/progress", is_stateful=True)
 
+    @staticmethod
+    def _fan_out(parsed: DataFrame, topic: str) -> DataFrame:
+        is_valid = F.col("reason").isNull()
+        edges = F.lit(1) if topic == REVIEWS else elements.listed_count(L.CORE_PRODUCT_LABELS)
+        vertices = F.lit(1) if topic == REVIEWS else edges + 1
+        return parsed.select(
+            *RECORD_KEY,
+            F.timestamp_seconds(window_second()).alias("window_start"),
+            is_valid.alias("is_valid"),
+            F.when(is_valid, vertices).otherwise(0).alias("vertex_rows"),
+            F.when(is_valid, edges).otherwise(0).alias("edge_rows"),
+        )
+
     def _update(self, batch: Batch) -> None:
         self._counts.upsert(batch, batch.rows)
 
@@ -108,12 +120,14 @@ class FirstSeenVertices(Monitor):
         self._announced = RunningTable(
             spark, f"{folder}/new_vertices", ["vertex_id"], "vertex_id string, label string"
         )
+        named = union_all(
+            elements.element_keys(_valid(spark, name, topic), name) for name, topic in topics.items()
+        )
         # An aggregation rather than dropDuplicates, which would send every mention of a hub to one
         # task. All rows of a batch have the same current_timestamp, so a vertex is new exactly
         # when its first sighting is also its last.
         first_seen = (
-            elements.element_keys(documents.valid(parsed_stream(spark, topics)))
-            .where(F.col("kind") == L.VERTEX)
+            named.where(F.col("kind") == L.VERTEX)
             .withColumn("batch_time", F.current_timestamp())
             .groupBy(F.col("src").alias("vertex_id"), "label")
             .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
@@ -150,8 +164,9 @@ class EarlyReviews(Monitor):
             ["partition_id", "record_offset"],
             "partition_id bigint, record_offset bigint, item_id string, record_time timestamp",
         )
-        records = documents.valid(parsed_stream(spark, topics)).select(
-            *RECORD_KEY, "record_time", _item_id()
+        records = union_all(
+            _valid(spark, name, topic).select(*RECORD_KEY, "record_time", _item_id())
+            for name, topic in topics.items()
         )
         self.job = StreamJob(records, self._update, f"{folder}/progress")
 
@@ -209,13 +224,13 @@ class RatingTotals(Monitor):
             f"item_id string, reviewer_count bigint, {_RATING_SUMS}",
         )
         rating = F.when(F.col("overall").isNotNull(), _versioned("overall"))
-        ratings = _review_stream(spark, reviews).select(
+        ratings = _valid(spark, REVIEWS, reviews).select(
             _item_id(), F.col("reviewerID").alias("customer_key"), rating.alias("rating")
         )
         self.job = StreamJob(ratings, self._update, f"{folder}/progress")
 
     def _update(self, batch: Batch) -> None:
-        incoming = batch.rows.groupBy(*self._PAIR).agg(F.max("rating").alias("incoming"))
+        incoming = fold_by(batch.rows, self._PAIR, F.max("rating").alias("incoming"))
         known = self._ratings.before(batch, batch.rows).select(
             *self._PAIR, F.col("rating").alias("old"), F.lit(True).alias("is_known")
         )
@@ -267,7 +282,7 @@ class CategoryActivity(Monitor):
             "window_start timestamp, category_id string, review_count bigint, low_count bigint, "
             + _RATING_SUMS,
         )
-        records = _review_stream(spark, reviews).select(
+        records = _valid(spark, REVIEWS, reviews).select(
             *RECORD_KEY, "record_time", _item_id(), "overall"
         )
         distinct = documents.without_redeliveries(records)

@@ -7,13 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfgraph.frames import fold_by
 from shelfgraph.sinks.change_log import ChangeLog
 from shelfgraph.streaming.job import Batch
 from shelfgraph.workspace import cached
 
-# The parts of this many batches are folded into one.
-BATCHES_PER_COMPACTION = 100
-
 
 class RunningTable:
     """Each batch appends the rows that it changed; for each key, the latest batch's row counts."""
@@ -36,8 +34,8 @@ class RunningTable:
     def upsert(self, batch: Batch, rows: DataFrame) -> None:
         """Replace the rows of these keys. A batch that was written before is passed over."""
         self.log.write(batch.part, rows.withColumn("batch_no", F.lit(batch.number)))
-        if (batch.number + 1) % BATCHES_PER_COMPACTION == 0:
-            self.log.compact(self._latest)
+        if batch.is_time_to_tidy:
+            self.log.tidy(self._latest)
 
     def add(self, batch: Batch, increments: DataFrame) -> None:
         """Add to the values of these keys, exactly once."""
@@ -48,4 +46,4 @@ class RunningTable:
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         values = (F.max_by(name, "batch_no").alias(name) for name in self.values)
-        return rows.groupBy(*self.keys).agg(*values, F.max("batch_no").alias("batch_no"))
+        return fold_by(rows, self.keys, *values, F.max("batch_no").alias("batch_no"))

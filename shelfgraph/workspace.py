@@ -11,8 +11,15 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from shelfgraph.files import NO_SUCCESS_MARKER
+from shelfgraph.session import default_settings
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Intermediate tables and caches are read a few times at most, so little is spent on packing them.
+_SCRATCH_OPTIONS = {**NO_SUCCESS_MARKER, "parquet.enable.dictionary": "false"}
+_CACHE_SETTINGS = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -30,8 +37,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str = "output") -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder, beside the application's others of that purpose."""
+    application = f"shelfgraph-{spark.sparkContext.applicationId}"
+    return f"{shared_folder(spark)}/{application}/{purpose}/{uuid.uuid4().hex}"
 
 
 def output_folder(spark: SparkSession, chosen: str | None) -> str:
@@ -47,7 +55,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     path = new_folder(spark, "scratch")
-    frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    frame.write.options(**_SCRATCH_OPTIONS).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
@@ -66,7 +74,8 @@ def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that several writes need. What a lost executor held is computed again."""
-    rows.persist()
+    with default_settings(rows.sparkSession, _CACHE_SETTINGS):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from shelfgraph.algorithms import similarity
-from shelfgraph.operators import ordered, skew
+from shelfgraph.operators import ordered, recommendations, skew
 from shelfgraph.session import build_session
 from tests.support import oddities
 from tests.support.dataset import Dataset
@@ -59,6 +59,7 @@ def strained(spark, monkeypatch):
     monkeypatch.setattr(skew, "HOT_ROWS", 5)
     monkeypatch.setattr(ordered, "BLOCK_BITS", 2)
     monkeypatch.setattr(similarity, "BUSY_MEMBER_ROWS", 2)
+    monkeypatch.setattr(recommendations, "LONG_LIST", 3)
     before = {name: spark.conf.get(name) for name in STRAINED_SETTINGS}
     for name, value in STRAINED_SETTINGS.items():
         spark.conf.set(name, value)

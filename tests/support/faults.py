@@ -10,16 +10,16 @@ from shelfgraph.sinks.change_log import ChangeLog
 
 
 @contextmanager
-def fails_after_writes(writes: int) -> Iterator[None]:
-    """Expect the body to die, from a made-up power cut, right after that many parts are written."""
-    write, numbers = ChangeLog.write, count(1)
+def fails_after(method: str, calls: int) -> Iterator[None]:
+    """Expect the body to die, from a made-up power cut, after that many calls to a log's method."""
+    original, numbers = getattr(ChangeLog, method), count(1)
 
-    def write_then_fail(log, part, rows):
-        is_written = write(log, part, rows)
-        if next(numbers) >= writes:
+    def call_then_fail(*arguments):
+        result = original(*arguments)
+        if next(numbers) >= calls:
             raise OSError("power cut")
-        return is_written
+        return result
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="power cut"):
-        patch.setattr(ChangeLog, "write", write_then_fail)
+        patch.setattr(ChangeLog, method, call_then_fail)
         yield

@@ -5,11 +5,11 @@ from collections import Counter, defaultdict
 import pytest
 
 from shelfgraph.plans import monitors
-from shelfgraph.streaming import running_table
+from shelfgraph.sinks import change_log
 from tests.support import model
 from tests.support.compare import assert_same_rows
 from tests.support.dataset import write_rows
-from tests.support.faults import fails_after_writes
+from tests.support.faults import fails_after
 
 FIVE_MINUTES = 300 * model.MICROS
 
@@ -87,7 +87,7 @@ def test_monitor_survives_restarts_crashes_and_compaction(
     spark, odd_data, tmp_path, monkeypatch, job, expected
 ):
     """The shuffled rows come in three instalments, so copies and edits straddle the restarts."""
-    monkeypatch.setattr(running_table, "BATCHES_PER_COMPACTION", 2)
+    monkeypatch.setattr(change_log, "PARTS_PER_COMPACTION", 2)
     source, output = tmp_path / "source", str(tmp_path / "output")
     for table in ("graph_vertices", "graph_edges"):
         write_rows(source / f"{table}.parquet", table, odd_data.rows(table))
@@ -96,7 +96,7 @@ def test_monitor_survives_restarts_crashes_and_compaction(
             rows = odd_data.rows(table)[instalment::3]
             write_rows(source / f"{table}.parquet" / f"{instalment}.parquet", table, rows)
         if instalment == 1:
-            with fails_after_writes(1):
+            with fails_after("commit", 1):
                 job(spark, str(source), output)
         result = job(spark, str(source), output)
     assert_same_rows(result, expected(odd_data))
