@@ -22,7 +22,7 @@ class Adjacency:
     """
 
     def __init__(self, links: DataFrame, link_count: int):
-        self._hubs = HotKeys.of(links, "src", link_count)
+        self._hubs = HotKeys.of(links, "src", row_count=link_count)
         keys = self._hubs.join_columns("src")
         wanted = 1 + link_count // _MIN_PARTITION_LINKS
         partitions = min(wanted, shuffle_partitions(links.sparkSession))
@@ -37,7 +37,7 @@ class Adjacency:
         self._links.unpersist()
 
     def send(self, messages: DataFrame) -> DataFrame:
-        """Pass each row from the node ``id`` to every node that it links to, which becomes ``id``."""
+        """Pass each row from its node ``id`` to every node that it links to, the new ``id``."""
         delivered = self._hubs.join(self._links, messages.withColumnRenamed("id", "src"), ["src"])
         return delivered.drop("src").withColumnRenamed("dst", "id")
 

@@ -20,14 +20,16 @@ def _shuffled_numbers(ids: DataFrame) -> DataFrame:
 
 
 def _name_components(nodes: DataFrame, leaders: DataFrame) -> DataFrame:
-    """Each ``id`` with the smallest id and the size of its component. Without a leader it is alone."""
+    """Each ``id`` with its component's smallest id and size. Without a leader it is alone."""
     members, node_count = materialize_counted(
         nodes.join(leaders.toDF("number", "leader"), "number", "left").select(
             "id", F.coalesce("leader", "number").alias("leader")
         )
     )
-    named = members.groupBy("leader").agg(F.min("id").alias("component"), F.count("*").alias("size"))
-    giants = HotKeys.of(members, "leader", node_count)
+    named = members.groupBy("leader").agg(
+        F.min("id").alias("component"), F.count("*").alias("size")
+    )
+    giants = HotKeys.of(members, "leader", row_count=node_count)
     return salted_join(members, named, "leader", hot=giants).select("id", "component", "size")
 
 
@@ -40,7 +42,8 @@ def connected_components(edges: DataFrame, more_ids: DataFrame | None = None) ->
     """
     edges = edges.select("src", "dst")
     nodes = _shuffled_numbers(ends(edges) if more_ids is None else ends(edges).union(more_ids))
-    links, link_count = materialize_counted(undirected(rename_ends(edges, nodes, HotKeys.hubs(edges))))
+    numbered = rename_ends(edges, nodes, HotKeys.hubs(edges))
+    links, link_count = materialize_counted(undirected(numbered))
     history = []
     while link_count:
         nearest = both_ways(links).groupBy("src").agg(F.least("src", F.min("dst")))
@@ -51,7 +54,7 @@ def connected_components(edges: DataFrame, more_ids: DataFrame | None = None) ->
 
     leaders = links.toDF("node", "leader")
     for moves, node_count in reversed(history):
-        popular = HotKeys.of(moves, "leader", node_count)
+        popular = HotKeys.of(moves, "leader", row_count=node_count)
         onward = salted_join(moves, leaders.toDF("leader", "last"), "leader", "left", popular)
         leaders = onward.select("node", F.coalesce("last", "leader").alias("leader"))
     return _name_components(nodes, leaders)
@@ -132,7 +135,7 @@ def _lowest_ancestors(links: DataFrame, link_count: int) -> DataFrame:
         while changed:
             news = state.where("is_changed").select("id", "lowest")
             current = state.select("id", F.col("lowest").alias("old"))
-            popular = HotKeys.of(current, "old", node_count)
+            popular = HotKeys.of(current, "old", row_count=node_count)
             further = state.select(F.col("id").alias("old"), "lowest")
             jumped = salted_join(current, further, "old", hot=popular)
             offers = jumped.unionByName(graph.send(news), allowMissingColumns=True)

@@ -1,7 +1,7 @@
 """Algorithms in which nodes pass values to their neighbours.
 
-Each iteration is one join and one aggregation. Its result is written to the shared folder, and the
-figure that steers the loop is observed during that write.
+Each iteration is one join and one aggregation. Results are written to the shared folder, which cuts
+their lineage, and any figure that steers the loop is observed during that write.
 """
 
 from __future__ import annotations
@@ -67,7 +67,7 @@ def hops_from(origins: DataFrame, links: DataFrame) -> DataFrame:
         while found:
             hops += 1
             offered = graph.send(level).groupBy("id").agg(F.min("origin_id").alias("origin_id"))
-            level, found = materialize_counted(offered.join(reached.select("id"), "id", "left_anti"))
+            level, found = materialize_counted(offered.join(reached, "id", "left_anti"))
             reached = reached.unionByName(level.withColumn("hops", F.lit(hops)))
             if hops % _LEVELS_PER_MERGE == 0:
                 reached = materialize(reached)
@@ -75,7 +75,7 @@ def hops_from(origins: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def communities(neighbours: DataFrame, iterations: int) -> DataFrame:
-    """Label propagation over `undirected` links: each ``id``, its ``community`` and that one's size.
+    """Label propagation over `undirected` links: each ``id``, its ``community`` and its ``size``.
 
     All nodes change at once to the commonest community among their neighbours and themselves; a
     tie goes to the smallest.
@@ -88,12 +88,12 @@ def communities(neighbours: DataFrame, iterations: int) -> DataFrame:
             votes = graph.send(members).unionByName(members).groupBy("id", "community").count()
             members = materialize(votes.groupBy("id").agg(winner))
     sizes = members.groupBy("community").agg(F.count("*").alias("size"))
-    large = HotKeys.of(members, "community", 2 * pair_count)
+    large = HotKeys.of(members, "community", row_count=2 * pair_count)
     return salted_join(members, sizes, "community", hot=large).select("id", "community", "size")
 
 
 def dense_core(neighbours: DataFrame, min_degree: int) -> DataFrame:
-    """The largest set of nodes in which each has ``min_degree`` neighbours, over `undirected` links.
+    """The largest set of nodes of `undirected` links in which each has ``min_degree`` neighbours.
 
     Nodes below that degree are removed until none is left. A removed node only tells its
     neighbours to count down, so each link is followed at most once in each direction.
@@ -104,15 +104,11 @@ def dense_core(neighbours: DataFrame, min_degree: int) -> DataFrame:
     nodes, weak = materialize_measured(
         degrees.withColumn("full_degree", F.col("core_degree")), F.count_if(is_weak)
     )
+    sums = [F.sum(name).alias(name) for name in ("core_degree", "full_degree")]
     with Adjacency(both_ways(neighbours), 2 * pair_count) as graph:
         while weak:
             losses = graph.send(nodes.where(is_weak).select("id", F.lit(-1).alias("core_degree")))
-            survivors = (
-                nodes.where(~is_weak)
-                .unionByName(losses, allowMissingColumns=True)
-                .groupBy("id")
-                .agg(F.sum("core_degree").alias("core_degree"), F.max("full_degree").alias("full_degree"))
-                .dropna(subset="full_degree")
-            )
+            together = nodes.where(~is_weak).unionByName(losses, allowMissingColumns=True)
+            survivors = together.groupBy("id").agg(*sums).dropna(subset="full_degree")
             nodes, weak = materialize_measured(survivors, F.count_if(is_weak))
     return nodes

@@ -6,6 +6,9 @@ everything with everything, are only looked up for the candidates. No qualifying
 See Chaudhuri et al., "A Primitive Operator for Similarity Joins in Data Cleaning" (2006), and Xiao
 et al., "Efficient Similarity Joins for Near Duplicate Detection" (2008).
 
+Lookups by (set, member) are plain joins: that key already spreads a huge set over all tasks, where
+salting would copy it into every lane.
+
 Sets are given as distinct rows of two columns: the set's id and one member.
 """
 
@@ -24,7 +27,7 @@ BUSY_MEMBER_ROWS = 500
 
 
 def _sharing_a_member(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Join two tables of prefix rows. The partitions are fixed, as the input understates the work."""
+    """Join two tables of prefix rows, in all partitions, as the input understates the work."""
     busy = HotKeys.of(left, "member", hot_rows=BUSY_MEMBER_ROWS)
     partitions = shuffle_partitions(left.sparkSession)
     spread = busy.spread(left, "member").repartition(partitions, *busy.join_columns("member"))
@@ -79,7 +82,7 @@ def pairs_sharing_two(sets: DataFrame) -> DataFrame:
         .count()
     )
     in_b = rows.toDF("b", "member").withColumn("found", F.lit(1))
-    counted = salted_join(candidates, in_b, ["b", "member"], "left", hubs).withColumn(
+    counted = candidates.join(in_b, ["b", "member"], "left").withColumn(
         "shared", F.col("count") + F.coalesce("found", F.lit(0))
     )
     return _as_pairs(counted.where(F.col("shared") >= 2))
@@ -99,8 +102,9 @@ def similar_pairs(sets: DataFrame, min_jaccard: float, min_size: int = 1) -> Dat
     rows, hubs = _written(sets)
     sizes = rows.groupBy("id").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
     large = salted_join(rows, sizes, "id", hot=hubs)
-    rarest_first = OrderedGroups.by_range(
-        _with_frequency(large, hubs), ["id"], ["frequency", "member"]
+    huge_sets = HotKeys.of(rows, "id") if hubs else HotKeys()
+    rarest_first = OrderedGroups.mostly_small(
+        _with_frequency(large, hubs), ["id"], ["frequency", "member"], huge_sets
     ).numbered("place")
     rest = (F.col("size") - F.col("place")).alias("rest")
 
@@ -129,6 +133,6 @@ def similar_pairs(sets: DataFrame, min_jaccard: float, min_size: int = 1) -> Dat
         .select(*pair)
     )
     of_a = salted_join(rows.toDF("a", "member"), candidates, "a", hot=hubs)
-    of_both = salted_join(of_a, rows.toDF("b", "member"), ["b", "member"], "left_semi", hubs)
+    of_both = of_a.join(rows.toDF("b", "member"), ["b", "member"], "left_semi")
     counted = of_both.groupBy(*pair).agg(F.count("*").alias("shared"))
     return _as_pairs(counted).where(F.col("jaccard") >= min_jaccard)

@@ -37,7 +37,7 @@ def triangle_counts(neighbours: DataFrame) -> DataFrame:
         .select("low", "middle", beyond_middle.alias("open"))
         .where(F.size("open") > 0)
     )
-    hubs = HotKeys.of(sides, "middle", pair_count)
+    hubs = HotKeys.of(sides, "middle", row_count=pair_count)
     closed = salted_join(sides, kept.toDF("middle", "higher"), "middle", hot=hubs)
     triangles = (
         closed.select("low", "middle", F.explode(F.array_intersect("open", "higher")).alias("high"))

@@ -21,8 +21,6 @@ COLUMN_TYPES = {"Double": T.DoubleType(), "Int": T.IntegerType(), "Timestamp": T
 # A catalog is compiled into column expressions, so it has to stay small.
 MAX_ENTRIES = 100_000
 
-ENDS = ("src", "dst")
-
 
 class CatalogViolation(ValueError):
     """A write that the graph's catalog does not allow."""
@@ -125,18 +123,19 @@ class Catalog:
             prefixes = tuple(
                 (entry.field_name, f"{entry.end_label}:")
                 for entry in entries
-                if kind == L.EDGE and entry.field_name in ENDS and entry.end_label is not None
+                if kind == L.EDGE and entry.field_name in L.ENDS and entry.end_label is not None
             )
             alike.setdefault((foreign, prefixes), []).append(label)
         for (foreign, prefixes), labels in alike.items():
             rules = [Rule("undeclared_property", name, F.isnotnull(name)) for name in foreign]
-            rules += [Rule("wrong_end", end, ~F.col(end).startswith(text)) for end, text in prefixes]
+            for end, prefix in prefixes:
+                rules.append(Rule("wrong_end", end, ~F.col(end).startswith(prefix)))
             yield F.col("label").isin(labels), rules
 
 
 def _violation(rule: Rule) -> Column:
-    problem, field_name = F.lit(rule.problem), F.lit(rule.field_name)
-    return F.when(rule.is_broken, F.struct(problem.alias("problem"), field_name.alias("field_name")))
+    described = F.lit(rule.problem).alias("problem"), F.lit(rule.field_name).alias("field_name")
+    return F.when(rule.is_broken, F.struct(*described))
 
 
 def declare_vertex(label: str, properties: Mapping[str, str] | None = None) -> list[Entry]:

@@ -111,7 +111,7 @@ def _topic(name: str, args: Namespace) -> Topic:
 
 def _load_options(args: Namespace) -> LoadOptions:
     labels = L.ALL_PRODUCT_LABELS if args.all_labels else L.CORE_PRODUCT_LABELS
-    return LoadOptions(labels, args.stub_reviewed_items, args.step_per_label)
+    return LoadOptions(labels, args.stub_reviewed_items, args.step_per_label, args.repair_literals)
 
 
 def _positive(text: str) -> int:
@@ -136,6 +136,7 @@ def _add_load_flags(parser: ArgumentParser) -> None:
         "--all-labels": "load sales ranks and bought-after-viewing edges too",
         "--stub-reviewed-items": "add a key-only Item for every reviewed product",
         "--step-per-label": "write and time each label by itself",
+        "--repair-literals": "load documents that were written as Python literals too",
     }
     for flag, meaning in flags.items():
         parser.add_argument(flag, action="store_true", help=meaning)

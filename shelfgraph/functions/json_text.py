@@ -19,16 +19,17 @@ def _replace_next(text: Column | str, skipped: str, target: str, replacement: st
     return F.regexp_replace(text, pattern, f"$1{replacement}")
 
 
-def python_literal_to_json(text: Column | str) -> Column:
-    r"""Rewrite the three Python forms that a JSON parser rejects.
+def python_literal_to_json(name: str) -> Column:
+    r"""The named column with the three Python forms that a JSON parser rejects rewritten.
 
     ``u'..'`` loses its prefix, a bare ``None`` becomes ``null``, and ``\x96`` becomes ``\u0096``.
     Text inside strings that merely looks like them is kept.
     """
     token = rf"{_STRING}|\w++|[^'\"]"
-    text = _replace_next(text, token, "u(?=['\"])", "")
+    text = _replace_next(name, token, "u(?=['\"])", "")
     text = _replace_next(text, token, r"None\b", "null")
-    return _replace_next(text, r"[^\\]++|\\.", r"\\x(?=\p{XDigit}{2})", r"\\u00")
+    text = _replace_next(text, r"[^\\]++|\\.", r"\\x(?=\p{XDigit}{2})", r"\\u00")
+    return F.when(F.col(name).rlike(r"u['\"]|None|\\x"), text).otherwise(F.col(name))
 
 
 def tag_strings(name: str) -> Column:

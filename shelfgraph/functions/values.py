@@ -49,7 +49,8 @@ def epoch_timestamp(seconds: str) -> Column:
 
 def utc_year(time: str) -> Column:
     """The year of a timestamp in UTC, whatever the session's time zone is."""
-    return F.expr(f"year(date_from_unix_date(int(floor(unix_seconds({time}) / {SECONDS_PER_DAY}))))")
+    day = f"int(floor(unix_seconds({time}) / {SECONDS_PER_DAY}))"
+    return F.expr(f"year(date_from_unix_date({day}))")
 
 
 def helpful_share(votes: str) -> Column:

@@ -60,8 +60,8 @@ def predict_departments(training: DataFrame, targets: DataFrame) -> DataFrame:
         stages=[
             HashingTF(inputCol="terms", outputCol="features", numFeatures=buckets, binary=True),
             NaiveBayes(modelType="complement"),
-            IndexToString(inputCol="prediction", outputCol="predicted_department", labels=departments),
+            IndexToString(inputCol="prediction", outputCol="department", labels=departments),
         ]
     ).fit(indexer.transform(training).withColumn("terms", _terms()))
     predicted = model.transform(targets.withColumn("terms", _terms()))
-    return predicted.select(*targets.columns, "predicted_department")
+    return predicted.select(*targets.columns, F.col("department").alias("predicted_department"))

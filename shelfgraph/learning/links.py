@@ -14,7 +14,7 @@ from shelfgraph.workspace import materialize_counted, materialize_measured
 
 
 def _pair_table(edges: DataFrame, holdout_modulus: int) -> DataFrame:
-    """Each linked (src, dst) with a flag per label, and what a model may know of ``also_bought``."""
+    """Each linked (src, dst) with a flag per label; ``also_bought`` only if a model may know it."""
     label = F.col("label")
     first_view = F.min(F.when(label == L.VIEWED_WITH, F.col("edge_id")))
     return (

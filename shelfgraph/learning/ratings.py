@@ -58,7 +58,7 @@ class RatingModel:
         return cls(mean, customers, items)
 
     def predict(self, pairs: DataFrame) -> DataFrame:
-        """Add ``predicted_rating`` to (src, dst). An unseen customer or product counts as average."""
+        """Add ``predicted_rating`` to (src, dst). Unseen customers and products are average."""
         hubs = HotKeys.hubs(pairs)
         known = salted_join(pairs, self.customer_offsets, "src", "left", hubs)
         known = salted_join(known, self.item_offsets, "dst", "left", hubs)

@@ -31,6 +31,8 @@ class LoadOptions:
     stub_reviewed_items: bool = False
     # Whether each label is a write and a metrics row of its own, rather than each kind.
     step_per_label: bool = False
+    # Whether documents that were written as Python literals are loaded rather than quarantined.
+    repair_literals: bool = False
 
 
 class Step(NamedTuple):
@@ -87,13 +89,17 @@ class Loader:
     options: LoadOptions = LoadOptions()
     metrics: RunMetrics | None = None
 
+    def parse(self, records: Mapping[str, DataFrame]) -> DataFrame:
+        """The records of the named topics, in batch or stream, as `load_parsed` takes them."""
+        return documents.parse_for_loading(records, self.options.repair_literals)
+
     def load_records(self, records: Mapping[str, DataFrame]) -> None:
         """Load the records of the named topics as one batch."""
-        with cached(documents.parse_for_loading(records)) as parsed:
+        with cached(self.parse(records)) as parsed:
             self.load_parsed(parsed, f"batch-{uuid.uuid4().hex}")
 
     def load_parsed(self, parsed: DataFrame, part: str) -> None:
-        """Load the cached rows of `documents.parse_for_loading`, unless ``part`` is loaded."""
+        """Load cached rows of `parse` as the batch named ``part``, unless that is loaded."""
         if self.graph.receipt_log.has(part):
             return
         products, reviews = documents.valid(parsed, METADATA), documents.valid(parsed, REVIEWS)

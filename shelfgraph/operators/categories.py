@@ -87,8 +87,9 @@ def cross_purchases(edges: DataFrame) -> DataFrame:
         .select("src", F.explode(F.array("dst", F.lit(None))))
         .distinct()
     )
+    purchases = links(edges, L.PURCHASED_WITH)
     half_way = (
-        salted_join(links(edges, L.PURCHASED_WITH), filed.toDF("dst", "to_category"), "dst", hot=hubs)
+        salted_join(purchases, filed.toDF("dst", "to_category"), "dst", hot=hubs)
         .groupBy("src", "to_category")
         .count()
     )

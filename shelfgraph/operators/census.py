@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfgraph import labels as L
-from shelfgraph.catalog import COLUMN_TYPES, ENDS
+from shelfgraph.catalog import COLUMN_TYPES
 from shelfgraph.frames import literal_table, union_all
 from shelfgraph.functions.values import or_zero
 from shelfgraph.functions.versions import WRITTEN_AT
@@ -74,7 +74,7 @@ def degree_distribution(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def compare_sizes(snapshots: Mapping[str, DataFrame]) -> DataFrame:
-    """The size of each label in several results of `Graph.elements`, as a column for each."""
+    """The rows of each label in several tables like `Graph.elements`, as a column for each."""
     tagged = (rows.withColumn("snapshot", F.lit(name)) for name, rows in snapshots.items())
     return (
         union_all(tagged)
@@ -117,7 +117,7 @@ def describe(graph: Graph) -> DataFrame:
     field = F.struct("entry_id", F.concat_ws(" ", "field_name", type_name).alias("text"))
     end_labels = (
         F.min(F.when(F.col("field_name") == end, F.col("end_label"))).alias(f"{end}_label")
-        for end in ENDS
+        for end in L.ENDS
     )
     field_list = F.array_join(F.sort_array(F.collect_list(field)).text, ", ").alias("field_list")
     declared = graph.catalog_table().groupBy("kind", "label").agg(field_list, *end_labels)

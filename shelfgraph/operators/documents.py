@@ -89,7 +89,12 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def parse(records: DataFrame, topic: str, texts: Collection[str] | None = None) -> DataFrame:
+def parse(
+    records: DataFrame,
+    topic: str,
+    texts: Collection[str] | None = None,
+    repair_literals: bool = False,
+) -> DataFrame:
     """Add the ``topic``, the document's fields and the ``reason`` to reject it, in batch or stream.
 
     The reason is null for a valid document, else ``empty``, ``malformed`` (unreadable, or a known
@@ -97,7 +102,8 @@ def parse(records: DataFrame, topic: str, texts: Collection[str] | None = None)
     never depends on which other records share its batch.
 
     With ``texts``, other text fields are skipped, which saves a third of the time. No reason
-    changes by that, because any JSON value passes as text.
+    changes by that, because any JSON value passes as text. With ``repair_literals``, documents that
+    were written as Python literals are readable too.
     """
     document_type = DOCUMENT_TYPES[topic]
     fields = document_type.fields(texts)
@@ -109,7 +115,8 @@ def parse(records: DataFrame, topic: str, texts: Collection[str] | None = None)
              WHEN payload RLIKE '[^ \t\r\n]' THEN 'malformed'
              ELSE 'empty' END AS reason
     """
-    document = once(F.from_json("payload", schema, JSON_OPTIONS))
+    text = python_literal_to_json("payload") if repair_literals else "payload"
+    document = once(F.from_json(text, schema, JSON_OPTIONS))
     return records.withColumn("document", document).selectExpr(
         *records.columns,
         *([] if "file_name" in records.columns else ["string(NULL) AS file_name"]),
@@ -119,12 +126,14 @@ def parse(records: DataFrame, topic: str, texts: Collection[str] | None = None)
     )
 
 
-def parse_for_loading(records: Mapping[str, DataFrame]) -> DataFrame:
+def parse_for_loading(records: Mapping[str, DataFrame], repair_literals: bool = False) -> DataFrame:
     """`parse` the records of the named topics into one table that has the fields of all topics.
 
     Only rejected records keep their payload, so there is half as much to hold.
     """
-    together = union_all(parse(rows, topic) for topic, rows in records.items())
+    together = union_all(
+        parse(rows, topic, repair_literals=repair_literals) for topic, rows in records.items()
+    )
     absent = {
         field.name: F.expr(f"CAST(NULL AS {field.dataType.simpleString()})")
         for document_type in DOCUMENT_TYPES.values()
@@ -145,17 +154,11 @@ def without_redeliveries(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(list(RECORD_KEY))
 
 
-def recover_python_literals(parsed: DataFrame) -> DataFrame:
-    """The valid product documents among those that were rejected for being Python literals."""
-    is_candidate = (F.col("topic") == METADATA) & (F.col("reason") == "malformed")
-    rewritten = parsed.where(is_candidate).select(
-        "file_name",
-        "partition_id",
-        "record_offset",
-        "record_time",
-        once(python_literal_to_json("payload")).alias("payload"),
-    )
-    return valid(parse(rewritten, METADATA))
+def recover_python_literals(records: DataFrame, topic: str) -> DataFrame:
+    """The documents of those records that are rejected only for being Python literals."""
+    malformed = parse(records, topic, texts=()).where("reason = 'malformed'")
+    distinct = malformed.select(*records.columns).distinct()
+    return valid(parse(distinct, topic, repair_literals=True))
 
 
 def product_json() -> Column:
@@ -170,6 +173,7 @@ def _sales_ranks() -> Column:
 
 def product_rows(products: DataFrame) -> DataFrame:
     """Product documents as table rows: lists lifted to the top, sales ranks sorted by category."""
+    sales_ranks = _sales_ranks().cast("array<struct<category:string,sales_rank:bigint>>")
     return products.select(
         "partition_id",
         "record_offset",
@@ -179,7 +183,7 @@ def product_rows(products: DataFrame) -> DataFrame:
         F.col("imUrl").alias("im_url"),
         "price",
         "brand",
-        _sales_ranks().cast("array<struct<category:string,sales_rank:bigint>>").alias("sales_ranks"),
+        sales_ranks.alias("sales_ranks"),
         "categories",
         "related.*",
     )

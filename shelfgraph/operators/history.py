@@ -13,6 +13,7 @@ from shelfgraph.functions.values import vertex_id
 from shelfgraph.operators import ordered
 from shelfgraph.operators.elements import reviewed_edges
 from shelfgraph.operators.ordered import OrderedGroups
+from shelfgraph.operators.skew import HotKeys
 from shelfgraph.sinks.change_log import ChangeLog
 from shelfgraph.workspace import materialize_counted
 
@@ -26,14 +27,16 @@ def item_history(products: DataFrame, tracked: tuple[str, ...] = TRACKED_PROPERT
     A document that lacks a property leaves it as it was. One that changes nothing gives no row.
     """
     item = vertex_id(L.ITEM, "asin").alias("vertex_id")
-    documents, count = materialize_counted(products.select(item, *RECORD_ORDER, *tracked).distinct())
+    distinct = products.select(item, *RECORD_ORDER, *tracked).distinct()
+    documents, document_count = materialize_counted(distinct)
+    hot = HotKeys.of(documents, "vertex_id", row_count=document_count)
     held = {
         f"held_{name}": ordered.greatest(
             F.when(F.col(name).isNotNull(), F.struct(*RECORD_ORDER, name))
         )
         for name in tracked
     }
-    applied = OrderedGroups.of_table(documents, ["vertex_id"], RECORD_ORDER, count).before(
+    applied = OrderedGroups.mostly_small(documents, ["vertex_id"], RECORD_ORDER, hot).before(
         earlier_documents=ordered.count(), **held
     )
 
@@ -81,7 +84,7 @@ class ReviewHistory:
 
     def edges(self) -> DataFrame:
         """The edges, numbered within each (src, dst) when read: a late record renumbers them."""
-        order = ["unix_review_time", *RECORD_ORDER]
-        versions = OrderedGroups.of_table(self.log.read(), ["src", "dst"], order)
+        rows, order = self.log.read(), ["unix_review_time", *RECORD_ORDER]
+        versions = OrderedGroups.mostly_small(rows, L.ENDS, order, HotKeys.of(rows, *L.ENDS))
         numbered = versions.numbered("version_no").rows
         return numbered.select(*self._IDENTITY, "src", "dst", "version_no", *self._PROPERTIES)

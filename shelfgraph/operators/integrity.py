@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfgraph import labels as L
-from shelfgraph.catalog import ENDS, Catalog
+from shelfgraph.catalog import Catalog
 from shelfgraph.frames import literal_table
 from shelfgraph.operators import elements
 from shelfgraph.operators.edges import labelled
@@ -50,7 +50,7 @@ def dangling_edges(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     edge_ends = edges.select(*edge, F.explode(F.array("src", "dst")).alias("vertex_id"))
     missing = salted_join(edge_ends, vertices.select("vertex_id"), "vertex_id", "left_anti")
     return missing.groupBy(*edge).agg(
-        *(F.bool_or(F.col("vertex_id") == F.col(end)).alias(f"{end}_missing") for end in ENDS)
+        *(F.bool_or(F.col("vertex_id") == F.col(end)).alias(f"{end}_missing") for end in L.ENDS)
     )
 
 
@@ -65,7 +65,7 @@ def _declared_end(catalog: Catalog, end: str) -> Column:
 
 def missing_end_stubs(vertices: DataFrame, edges: DataFrame, catalog: Catalog) -> DataFrame:
     """A stub for each missing end whose label the catalog settles, with its number of edges."""
-    src, dst = (_declared_end(catalog, end) for end in ENDS)
+    src, dst = (_declared_end(catalog, end) for end in L.ENDS)
     loop = F.array(src.withField("end_label", F.least(src.end_label, dst.end_label)))
     distinct_ends = F.when(F.col("src") == F.col("dst"), loop).otherwise(F.array(src, dst))
     return (

@@ -70,7 +70,7 @@ class OrderedGroups:
 
     @classmethod
     def by_number(cls, rows: DataFrame, keys: Sequence[str], number: str) -> OrderedGroups:
-        """Order by an integer such as an offset, whose high bits name the block at no cost."""
+        """Order by a fairly dense integer, such as an offset, whose high bits name the block."""
         return cls(rows.withColumn(_BLOCK, F.shiftright(number, BLOCK_BITS)), (*keys,), (number,))
 
     @classmethod
@@ -79,18 +79,11 @@ class OrderedGroups:
         return cls.from_blocks(materialize(range_blocks(rows, [*keys, *order])), keys, order)
 
     @classmethod
-    def of_table(
-        cls,
-        table: DataFrame,
-        keys: Sequence[str],
-        order: Sequence[str],
-        row_count: int | None = None,
+    def mostly_small(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: HotKeys
     ) -> OrderedGroups:
-        """Order a written table of mostly small groups. It is cut `by_range` only if one is hot."""
-        groups = table.select(F.xxhash64(*keys).alias("group"))
-        if HotKeys.of(groups, "group", row_count).values:
-            return cls.by_range(table, keys, order)
-        return cls(table, (*keys,), (*order,))
+        """Order by any columns. Plain windows are used, unless a group is known to be ``hot``."""
+        return cls.by_range(rows, keys, order) if hot else cls(rows, (*keys,), (*order,))
 
     @classmethod
     def from_blocks(

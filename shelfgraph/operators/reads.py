@@ -49,7 +49,7 @@ def questions_with_answer_type(answer_type_index: DataFrame, answer_type: str) -
 
 
 def _bounds(lower: Column, upper: Column, includes_upper: bool) -> Column:
-    """A request's two bounds. ``tier`` places each before or after the rows (tier 0) at its value."""
+    """A request's two bounds. ``tier`` puts each before or after the rows (tier 0) it equals."""
     return F.inline(
         F.array(
             F.struct(lower.alias("at"), F.lit(-2).alias("tier")),
@@ -99,8 +99,10 @@ def price_range_lookups(requests: DataFrame, vertices: DataFrame) -> DataFrame:
 
 def reviews_in_period(requests: DataFrame, edges: DataFrame) -> DataFrame:
     """For each request, its product's latest reviews from ``from_time`` to before ``to_time``."""
-    reviews = labelled(edges, L.REVIEWED).select(*L.KEYS[L.EDGE], "edge_id", "reviewed_at", "rating")
-    asked = salted_join(reviews, requests.select(F.col("vertex_id").alias("dst")), "dst", "left_semi")
+    needed = (*L.KEYS[L.EDGE], "edge_id", "reviewed_at", "rating")
+    reviews = labelled(edges, L.REVIEWED).select(*needed)
+    products = requests.select(F.col("vertex_id").alias("dst")).distinct()
+    asked = salted_join(reviews, products, "dst", "left_semi")
     moments = (
         latest_reviews(asked, "rating")
         .where(F.col("reviewed_at").isNotNull())

@@ -37,33 +37,28 @@ def recommend(edges: DataFrame, limit: int, min_rating: float = 4) -> DataFrame:
     if long_count:
         likes = materialize(likes)
         anchors = _anchors(likes, long_lists, reviewed, hubs)
+        likes = materialize(salted_join(likes, anchors, "customer_id", "left", hubs))
         entries = salted_join(lists, long_lists.select("liked_id"), "liked_id", hot=hubs)
-        entries = OrderedGroups.by_range(entries, ["liked_id"], ["item_id"])
-        walked = likes.join(anchors, ["customer_id", "liked_id"], "left_anti")
-        heads = _heads(anchors, entries.numbered("place").rows, limit, hubs)
-        scores = _tally(_votes(walked, lists, hubs).unionByName(heads))
-        scores = _with_anchor_votes(scores, anchors, entries.rows, hubs)
+        unanchored = salted_join(likes.where("anchor_id IS NULL"), lists, "liked_id")
+        walked = salted_join(likes.where("liked_id <> anchor_id"), lists, "liked_id")
+        scores = _tally(unanchored).unionByName(_anchored_scores(walked, anchors, entries, limit))
     else:
-        scores = _tally(_votes(likes, lists, hubs))
+        scores = _tally(salted_join(likes, lists, "liked_id", hot=hubs))
     unseen = scores.join(reviewed, _CANDIDATE, "left_anti")
     best = top_rows(unseen, "customer_id", [F.desc("score"), "item_id"], limit)
     return best.select("customer_id", "place", "item_id", "score")
 
 
-def _votes(likes: DataFrame, lists: DataFrame, hubs: HotKeys) -> DataFrame:
-    offers = salted_join(likes, lists, "liked_id", hot=hubs)
-    return offers.select(*_CANDIDATE, F.lit(1).alias("score"))
-
-
-def _tally(votes: DataFrame) -> DataFrame:
-    return votes.groupBy(*_CANDIDATE).agg(F.sum("score").alias("score"))
+def _tally(votes: DataFrame, *kept: str) -> DataFrame:
+    """Each candidate with the number of liked products that point to it."""
+    return votes.groupBy(*_CANDIDATE, *kept).agg(F.count("liked_id").alias("score"))
 
 
 def _anchors(
     likes: DataFrame, long_lists: DataFrame, reviewed: DataFrame, hubs: HotKeys
 ) -> DataFrame:
     """The anchor of each customer who has one, and the number of products they have reviewed."""
-    longest = F.max(F.struct("count", "liked_id")).liked_id.alias("liked_id")
+    longest = F.max(F.struct("count", "liked_id")).liked_id.alias("anchor_id")
     review_counts = reviewed.groupBy("customer_id").agg(F.count("*").alias("review_count"))
     candidates = salted_join(likes, long_lists, "liked_id", hot=hubs)
     return materialize(
@@ -71,7 +66,20 @@ def _anchors(
     )
 
 
-def _heads(anchors: DataFrame, entries: DataFrame, limit: int, hubs: HotKeys) -> DataFrame:
+def _anchored_scores(
+    walked: DataFrame, anchors: DataFrame, entries: DataFrame, limit: int
+) -> DataFrame:
+    """The scores of customers with an anchor, from the votes of the other lists that they like."""
+    entries = entries.withColumnRenamed("liked_id", "anchor_id")
+    in_order = OrderedGroups.by_range(entries, ["anchor_id"], ["item_id"])
+    heads = _heads(anchors, in_order.numbered("place").rows, limit)
+    scores = materialize(_tally(walked.unionByName(heads, allowMissingColumns=True), "anchor_id"))
+    on_list = in_order.rows.withColumn("vote", F.lit(1))
+    voted = salted_join(scores, on_list, ["anchor_id", "item_id"], "left")
+    return voted.select(*_CANDIDATE, (F.col("score") + or_zero("vote")).alias("score"))
+
+
+def _heads(anchors: DataFrame, entries: DataFrame, limit: int) -> DataFrame:
     """Voteless candidates from each anchor: enough to leave ``limit`` that are not yet reviewed.
 
     Places are grouped into tiers by their number of binary digits, which makes "up to place n" an
@@ -80,15 +88,5 @@ def _heads(anchors: DataFrame, entries: DataFrame, limit: int, hubs: HotKeys) ->
     needed = F.col("review_count") + limit
     tiers = F.explode(F.sequence(F.lit(1), F.length(F.bin(needed))))
     tiered = entries.withColumn("tier", F.length(F.bin("place")))
-    heads = salted_join(anchors.withColumn("tier", tiers), tiered, ["liked_id", "tier"], hot=hubs)
-    return heads.where(F.col("place") <= needed).select(*_CANDIDATE, F.lit(0).alias("score"))
-
-
-def _with_anchor_votes(
-    scores: DataFrame, anchors: DataFrame, entries: DataFrame, hubs: HotKeys
-) -> DataFrame:
-    anchored = salted_join(scores, anchors.drop("review_count"), "customer_id", "left", hubs)
-    anchored = materialize(anchored)
-    on_list = entries.withColumn("vote", F.lit(1))
-    voted = salted_join(anchored, on_list, ["item_id", "liked_id"], "left")
-    return voted.select(*_CANDIDATE, (F.col("score") + or_zero("vote")).alias("score"))
+    heads = salted_join(anchors.withColumn("tier", tiers), tiered, ["anchor_id", "tier"])
+    return heads.where(F.col("place") <= needed).select(*_CANDIDATE, "anchor_id")

@@ -71,7 +71,8 @@ def cheaper_alternatives(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     priced = labelled(vertices, L.ITEM).where(is_finite("price") & (F.col("price") > 0))
     offers = materialize(priced.select("vertex_id", "price").join(ratings, "vertex_id"))
     hubs = HotKeys.hubs(labelled(edges, L.VIEWED_WITH))
-    own = salted_join(links(edges, L.VIEWED_WITH), offers.toDF("src", "price", "rating"), "src", hot=hubs)
+    viewed = links(edges, L.VIEWED_WITH)
+    own = salted_join(viewed, offers.toDF("src", "price", "rating"), "src", hot=hubs)
     compared = salted_join(own, offers.toDF("dst", "other_price", "other_rating"), "dst", hot=hubs)
     saving = (F.col("price") - F.col("other_price")).alias("saving")
     return (

@@ -41,9 +41,10 @@ def category_reach(edges: DataFrame) -> DataFrame:
     Customers are sketched per product and year before the categories are joined, so a product with
     a tenth of all reviews enters that join as a handful of rows.
     """
+    year = utc_year("reviewed_at").cast("string").alias("year")
     per_item = (
         labelled(edges, L.REVIEWED)
-        .groupBy(F.col("dst").alias("item_id"), utc_year("reviewed_at").cast("string").alias("year"))
+        .groupBy(F.col("dst").alias("item_id"), year)
         .agg(_distinct_sketch("src").alias("customers"))
     )
     merged = F.hll_union_agg("customers")

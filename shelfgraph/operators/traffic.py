@@ -29,7 +29,8 @@ def offset_audit(deliveries: DataFrame) -> DataFrame:
     """For each partition: redeliveries, holes in the offsets, late records and where to resume."""
     records = deliveries.groupBy(*RECORD_KEY, "record_time").agg(F.count("*").alias("copies"))
     compared = OrderedGroups.by_number(records, _PARTITION, "record_offset").before(
-        previous_offset=ordered.greatest("record_offset"), latest_time=ordered.greatest("record_time")
+        previous_offset=ordered.greatest("record_offset"),
+        latest_time=ordered.greatest("record_time"),
     )
     skipped = F.coalesce(F.col("record_offset") - F.col("previous_offset") - 1, F.lit(0))
     return compared.rows.groupBy(*_PARTITION).agg(

@@ -66,7 +66,7 @@ def surviving_versions(versions: DataFrame, kind: str) -> DataFrame:
     """
     names = L.property_columns(versions.columns)
     winners = (
-        F.max(F.when(F.isnotnull(name), F.struct("version", F.col(name).alias("value")))).alias(name)
+        F.expr(f"max(if(`{name}` IS NULL, NULL, struct(version, `{name}` AS value)))").alias(name)
         for name in names
     )
     folded = fold_versions(versions, kind, F.min(WRITTEN_AT).alias(WRITTEN_AT), *winners)

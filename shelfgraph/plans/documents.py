@@ -43,9 +43,8 @@ def repair_literal_metadata(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Recover product records that were written as Python literals; save them as strict JSON."""
-    parsed = documents.parse(records(spark, data_dir, METADATA), METADATA, texts=())
-    recovered = documents.recover_python_literals(parsed).drop("payload")
-    recovered = materialize(documents.without_redeliveries(recovered))
+    recovered = documents.recover_python_literals(records(spark, data_dir, METADATA), METADATA)
+    recovered = materialize(recovered.drop("payload"))
     lines = recovered.select(documents.product_json())
     lines.write.text(f"{output_folder(spark, output_dir)}/recovered_metadata")
     return recovered.select(

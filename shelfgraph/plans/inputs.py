@@ -24,7 +24,10 @@ def records_by_topic(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]
 
 def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The `records` of both topics in one table, with a ``topic`` column."""
-    return union_all(records(spark, data_dir, t).withColumn("topic", F.lit(t)) for t in TOPICS)
+    return union_all(
+        rows.select(F.lit(topic).alias("topic"), "*")
+        for topic, rows in records_by_topic(spark, data_dir).items()
+    )
 
 
 def valid_documents(

@@ -13,6 +13,7 @@ from shelfgraph.catalog import Catalog
 from shelfgraph.frames import union_all
 from shelfgraph.loading import Loader, LoadOptions
 from shelfgraph.operators import census
+from shelfgraph.operators.elements import graph_keys
 from shelfgraph.operators.ordered import OrderedGroups
 from shelfgraph.operators.skew import HotKeys, salted_join
 from shelfgraph.plans.inputs import records_by_topic
@@ -71,6 +72,20 @@ def stream_graph_load(
     return graph.elements()
 
 
+def stream_closed_graph_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Stream all that the topics can give into a graph without dangling edges; list its elements.
+
+    Unlike an ordinary load, it takes every declared edge label, repairs Python literals on the way,
+    and adds a stub for each reviewed product.
+    """
+    options = LoadOptions(L.ALL_PRODUCT_LABELS, stub_reviewed_items=True, repair_literals=True)
+    graph = _graph_in(spark, output_dir)
+    loading_job(Loader(graph, options), recorded_topics(data_dir), consumer="closed").drain()
+    return graph.elements()
+
+
 def _stream_one_topic(graph: Graph, data_dir: str, topic: str) -> Graph:
     loading_job(Loader(graph), {topic: recorded_topics(data_dir)[topic]}, consumer=topic).drain()
     return graph
@@ -191,6 +206,23 @@ def full_catalog_load(
     return census.changes_since_adoption(graph)
 
 
+def graph_log_compaction(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load both topics into a copy of the stored graph and compact it; show what each label saves.
+
+    ``rows_after`` exceeds ``elements`` only where an element's values come from several versions.
+    """
+    graph = _adopt_stored_graph(_graph_in(spark, output_dir), data_dir)
+    Loader(graph).load_records(records_by_topic(spark, data_dir))
+    rows_before = graph_keys(*map(graph.versions, L.KINDS))
+    graph.compact()
+    rows_after = graph_keys(*map(graph.versions, L.KINDS))
+    return census.compare_sizes(
+        {"rows_before": rows_before, "rows_after": rows_after, "elements": graph.elements()}
+    )
+
+
 def graph_create_reset(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -42,7 +42,7 @@ FROM graph_edges GROUP BY label, src, dst
 def compact_parallel_edges(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the edge table, with a folder for each label, with its parallel edges folded into one."""
+    """Write the edge table with its parallel edges folded into one, and a folder for each label."""
     folded = upsert.fold_parallel_edges(read_edges(spark, data_dir))
     path = table_path(output_folder(spark, output_dir), "graph_edges")
     return write_split_table(folded, path, "label").drop(FOLDER)
@@ -75,7 +75,7 @@ WHERE field_name IN ('src', 'dst') AND NOT starts_with(content, end_label || ':'
 
 
 def enforce_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the elements that keep to the catalog, quarantine the others, and list the violations."""
+    """Write the elements that keep to the catalog, quarantine the others; list the violations."""
     folder, catalog = output_folder(spark, output_dir), _catalog(spark, data_dir)
 
     def enforce(kind: str) -> DataFrame:

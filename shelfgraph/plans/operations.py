@@ -121,7 +121,7 @@ FROM ({_STEPS_SQL}) WINDOW so_far AS (PARTITION BY run_id ORDER BY row_no)
 def metrics_running_times(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Each run's steps with the loading time so far; also written as ordered, tab-separated text."""
+    """Each run's steps with the loading time so far; also written as tab-separated text."""
     report = materialize(run_metrics.running_times(read_table(spark, data_dir, "load_metrics")))
     report.orderBy("run_id", "row_no").write.csv(
         f"{output_folder(spark, output_dir)}/running_times",
@@ -146,7 +146,7 @@ GROUP BY run_id
 
 
 def metrics_run_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each run's Start counts and steps explain its Final counts, and which runs crashed."""
+    """Whether each run's Start and steps explain its Final counts, and which runs crashed."""
     return run_metrics.reconcile_runs(read_table(spark, data_dir, "load_metrics"))
 
 
@@ -163,5 +163,5 @@ GROUP BY ingestion_rate, phase
 
 
 def metrics_throughput_by_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Throughput and latency of each loading step at each ingestion rate, to tune the rate limit."""
+    """Throughput and latency of each loading step at each ingestion rate, to tune the limit."""
     return run_metrics.throughput_by_rate(read_table(spark, data_dir, "load_metrics"))

@@ -66,7 +66,8 @@ WHERE kind = 'text' AND label = 'reviewed'
 
 def item_reviews_by_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each text request, the product's reviews that have exactly that text."""
-    return reads.reviews_by_text(read_requests(spark, data_dir, "text"), read_edges(spark, data_dir))
+    requests = read_requests(spark, data_dir, "text")
+    return reads.reviews_by_text(requests, read_edges(spark, data_dir))
 
 
 ITEM_LATEST_REVIEWS_SQL = f"""

@@ -73,7 +73,7 @@ LEFT JOIN (SELECT x.a, count(*) AS closed
 
 
 def item_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The co-purchase triangles around each product, and how close-knit that makes its neighbours."""
+    """The co-purchase triangles around each product, and how close-knit its neighbours are."""
     counts = triangles.triangle_counts(_co_purchase_neighbours(spark, data_dir))
     return counts.withColumnRenamed("id", "item_id")
 

@@ -26,7 +26,7 @@ Fold = Callable[[DataFrame], DataFrame]
 
 
 class Commit(NamedTuple):
-    """What makes a write count. ``level`` is the number of compactions its rows have been through."""
+    """What makes a write count. ``level`` is how often its rows have been compacted."""
 
     write_id: int
     level: int = 0

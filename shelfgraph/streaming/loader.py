@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfgraph.frames import literal_table
 from shelfgraph.loading import Loader, LoadOptions
-from shelfgraph.operators import documents, ordered
+from shelfgraph.operators import ordered
 from shelfgraph.operators.ordered import OrderedGroups
 from shelfgraph.sinks.change_log import WRITE_ID
 from shelfgraph.sinks.graph import Graph
@@ -43,8 +43,7 @@ def loading_job(
             graph.tidy()
 
     records = {name: topic.stream(graph.spark, max_rate) for name, topic in sorted(topics.items())}
-    progress_dir = f"{graph.folder}/progress/{consumer}"
-    return StreamJob(documents.parse_for_loading(records), load, progress_dir)
+    return StreamJob(loader.parse(records), load, f"{graph.folder}/progress/{consumer}")
 
 
 def load_until_idle(

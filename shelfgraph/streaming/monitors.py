@@ -121,7 +121,8 @@ class FirstSeenVertices(Monitor):
             spark, f"{folder}/new_vertices", ["vertex_id"], "vertex_id string, label string"
         )
         named = union_all(
-            elements.element_keys(_valid(spark, name, topic), name) for name, topic in topics.items()
+            elements.element_keys(_valid(spark, name, topic), name)
+            for name, topic in topics.items()
         )
         # An aggregation rather than dropDuplicates, which would send every mention of a hub to one
         # task. All rows of a batch have the same current_timestamp, so a vertex is new exactly
@@ -140,12 +141,11 @@ class FirstSeenVertices(Monitor):
 
     def result(self) -> DataFrame:
         """Everything announced so far."""
-        announcements = self._announced.log.read().select("batch_no", "vertex_id", "label")
-        return announcements.distinct().drop("batch_no")
+        return self._announced.log.read().select("vertex_id", "label")
 
 
 def _absent_from(few: DataFrame, many: DataFrame, key: str) -> DataFrame:
-    """An anti join in two steps, so that Spark can broadcast ``few`` and need not shuffle ``many``."""
+    """An anti join in two steps, so that ``many`` is not shuffled where ``few`` proves small."""
     return few.join(many.join(few.select(key), key, "left_semi"), key, "left_anti")
 
 
@@ -193,7 +193,7 @@ class EarlyReviews(Monitor):
         return salted_join(reviews, items, "item_id").where(is_early)
 
     def result(self) -> DataFrame:
-        """The early reviews so far, with their wait; null while the product is still undescribed."""
+        """The early reviews so far, with their wait; null while the product is undescribed."""
         wait = F.unix_micros("described_at") - F.unix_micros("record_time")
         return self._early(self._waiting.read(), self._items.read()).select(
             "partition_id", "record_offset", "item_id", "described_at", wait.alias("wait_micros")
@@ -239,18 +239,20 @@ class RatingTotals(Monitor):
             .withColumn("rating", F.greatest("incoming", "old"))
             .where(F.col("is_known").isNull() | ~F.col("rating").eqNullSafe(F.col("old")))
         )
+        new, old = "rating.overall", "old.overall"
         with cached(changes):
             increments = changes.groupBy("item_id").agg(
                 F.count_if(F.col("is_known").isNull()).alias("reviewer_count"),
-                (F.count(stars("rating.overall")) - F.count(stars("old.overall"))).alias("rated_count"),
-                (_star_sum("rating.overall") - _star_sum("old.overall")).alias("star_sum"),
+                (F.count(stars(new)) - F.count(stars(old))).alias("rated_count"),
+                (_star_sum(new) - _star_sum(old)).alias("star_sum"),
             )
             self._totals.add(batch, increments)
             self._ratings.upsert(batch, changes)
 
     def result(self) -> DataFrame:
         """The totals so far."""
-        return self._totals.read().select("item_id", "reviewer_count", "rated_count", _mean_rating())
+        totals = self._totals.read()
+        return totals.select("item_id", "reviewer_count", "rated_count", _mean_rating())
 
 
 def _versioned(name: str) -> Column:

@@ -33,7 +33,8 @@ def pytest_addoption(parser):
 
 def pytest_generate_tests(metafunc):
     if "dataset_name" in metafunc.fixturenames:
-        metafunc.parametrize("dataset_name", metafunc.config.getoption("dataset") or ["sf0.01", ODD])
+        names = metafunc.config.getoption("dataset") or ["sf0.01", ODD]
+        metafunc.parametrize("dataset_name", names)
 
 
 @pytest.fixture(scope="session")

@@ -28,7 +28,7 @@ ITEM_FIELDS = {
     "price": "price",
     "brand": "brand",
 }
-QUESTION_PROPERTIES = ("question_type", "question", "answer_type", "answer", "posted_at", "time_text")
+QUESTION_PROPERTIES = "question_type question answer_type answer posted_at time_text".split()
 REVIEW_PROPERTIES = ("rating", "helpful", "summary", "review_text", "reviewed_at", "time_text")
 
 # A list stands for an array, a tuple for a map, and a dict for an object with known fields.
@@ -104,7 +104,10 @@ def records(data: Dataset, *topics: str) -> list[Record]:
         for topic in topics or TOPIC_TABLES
         for row in data.rows(TOPIC_TABLES[topic])
     }
-    return [Record(*key, distinct[key], *read_payload(distinct[key], key[-1])) for key in sorted(distinct)]
+    return [
+        Record(*key, payload, *read_payload(payload, topic=key[-1]))
+        for key, payload in sorted(distinct.items())
+    ]
 
 
 def valid(data: Dataset, *topics: str) -> list[Record]:
@@ -140,8 +143,8 @@ def review_ends(doc: dict) -> tuple[str, str]:
 def review_properties(doc: dict) -> dict:
     votes = [*(doc["helpful"] or []), None, None]
     share = votes[0] / votes[1] if votes[0] is not None and votes[1] else None
-    reviewed_at = epoch_micros(doc["unixReviewTime"])
-    values = doc["overall"], share, doc["summary"], doc["reviewText"], reviewed_at, doc["reviewTime"]
+    time = epoch_micros(doc["unixReviewTime"])
+    values = doc["overall"], share, doc["summary"], doc["reviewText"], time, doc["reviewTime"]
     return dict(zip(REVIEW_PROPERTIES, values))
 
 
@@ -214,8 +217,9 @@ def stored_edges(data: Dataset, *labels: str) -> list[dict]:
 
 
 def merged_reviews(data: Dataset) -> dict:
+    stored = stored_edges(data, "reviewed")
     versions = [
-        *(((e["src"], e["dst"]), pick(e, REVIEW_PROPERTIES)) for e in stored_edges(data, "reviewed")),
+        *(((e["src"], e["dst"]), pick(e, REVIEW_PROPERTIES)) for e in stored),
         *((review_ends(r.doc), review_properties(r.doc)) for r in valid(data, "reviews")),
     ]
     return apply_in_order(sorted(versions, key=lambda v: null_first(v[1]["reviewed_at"])))

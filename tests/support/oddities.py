@@ -158,6 +158,10 @@ def _vertices(random: Random) -> list[dict]:
     def vertex(vertex_id: str, **properties) -> dict:
         return {"vertex_id": vertex_id, "label": vertex_id.split(":")[0], **properties}
 
+    def question(number: int) -> dict:
+        posted_at = random.choice(REVIEW_TIMES)
+        return vertex(f"Question:q{number}", posted_at=posted_at, **_question_fields(random))
+
     return [
         *(
             vertex(item, price=random.choice(PRICES), title=random.choice(TEXTS), brand=item[-1])
@@ -165,10 +169,7 @@ def _vertices(random: Random) -> list[dict]:
         ),
         *(vertex(f"Category:{name}") for name in ["Food", "Tea", "Unused"]),
         *(vertex(f"Customer:{key}", customer_name=random.choice(TEXTS)) for key in PEOPLE[:4]),
-        *(
-            vertex(f"Question:q{n}", posted_at=random.choice(REVIEW_TIMES), **_question_fields(random))
-            for n in range(16)
-        ),
+        *map(question, range(16)),
         vertex("Item:alone", price=25.0, customer_name="not an Item's", posted_at=NOON),
         vertex("Item:last", title="stored", posted_at=NOON),
         vertex("Seller:1", price=12.0, answer_type="Y"),
@@ -188,6 +189,10 @@ def _edges(random: Random) -> list[dict]:
     def category() -> str:
         return f"Category:{random.choice(NAMES + ['Food'] * 9)}"
 
+    def ranking() -> dict:
+        ranks = [None, 0, -1, 1, 2, 2, 7]
+        return edge("has_salesRank", item(), category(), sales_rank=random.choice(ranks))
+
     def review() -> dict:
         texts = {name: random.choice(TEXTS) for name in ("summary", "review_text", "time_text")}
         return edge(
@@ -202,11 +207,10 @@ def _edges(random: Random) -> list[dict]:
 
     chain, ring = _items(f"chain{n:02}" for n in range(19)), _items(f"ring{n}" for n in range(9))
     clique, tail = _items(f"k{n}" for n in range(7)), _items(f"t{n}" for n in range(4))
-    ranks = [None, 0, -1, 1, 2, 2, 7]
     rows = [
         *(edge(random.choice(list(LISTS)), item(), item()) for _ in range(330)),
         *(edge("belongs_in_category", item(), category()) for _ in range(60)),
-        *(edge("has_salesRank", item(), category(), sales_rank=random.choice(ranks)) for _ in range(90)),
+        *(ranking() for _ in range(90)),
         *(review() for _ in range(170)),
         *(edge("also_bought", *ends) for ends in pairwise(chain)),
         *(edge("also_bought", *ends) for ends in pairwise([*ring, ring[0], "Item:hub"])),
@@ -214,7 +218,7 @@ def _edges(random: Random) -> list[dict]:
         # Each of these has five neighbours only for as long as the next one is there.
         *(edge("purchased_with", *ends) for ends in pairwise([clique[6], *tail])),
         *(edge("purchased_with", node, anchor) for node in tail for anchor in clique[:3]),
-        *(edge("viewed_with", f"Item:twin{n}", dst) for n in range(5) for dst in CLUSTER[n : 6 + n]),
+        *(edge("viewed_with", f"Item:twin{n}", to) for n in range(5) for to in CLUSTER[n : 6 + n]),
         edge("also_bought", "Item:loop", "Item:loop"),
         edge("also_bought", "Item:A", "Item:a", rating=3.0, reviewed_at=NOON),
         edge("also_bought", "Item:A", "Item:a", rating=4.0),

@@ -65,7 +65,7 @@ def test_connected_components(spark, data):
 
 def test_strong_components(spark, data):
     forward, backward = (_successors(data, "also_bought", reverse=r) for r in (False, True))
-    expected = _partition(forward, lambda node: _reachable(backward, node, _reachable(forward, node)))
+    expected = _partition(forward, lambda n: _reachable(backward, n, _reachable(forward, n)))
     assert_same_rows(structure.also_bought_strong_components(spark, data.dir), expected)
 
 

@@ -91,8 +91,9 @@ def test_a_backfill_follows_file_order_and_a_second_one_changes_nothing(spark, s
         ranked = ("edge", "has_salesRank", "Item:tea", "Category:Food")
         assert_same_rows(graph.elements(), [*ELEMENTS, ranked])
         assert _tea(graph) == [("New", 3.0)]
+        file_name = "substring_index(file_name, '/', -1)"
         assert_same_rows(
-            graph.quarantine().selectExpr("substring_index(file_name, '/', -1)", "reason", "payload"),
+            graph.quarantine().selectExpr(file_name, "reason", "payload"),
             [("a.json.gz", "malformed", "{'asin': 'cut"), ("b.json", "empty", "")],
         )
 

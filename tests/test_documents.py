@@ -39,9 +39,10 @@ def test_product_documents_become_typed_rows(spark, data):
 
 
 def test_review_documents_become_typed_rows(spark, data):
-    fields = "reviewerID asin reviewerName helpful reviewText overall summary unixReviewTime reviewTime"
+    fields = ["reviewerID", "asin", "reviewerName", "helpful", "reviewText", "overall", "summary"]
+    fields += ["unixReviewTime", "reviewTime"]
     expected = [
-        (r.partition, r.offset, *map(r.doc.get, fields.split())) for r in model.valid(data, "reviews")
+        (r.partition, r.offset, *map(r.doc.get, fields)) for r in model.valid(data, "reviews")
     ]
     assert_same_rows(documents.parse_review_documents(spark, data.dir), expected)
 
@@ -58,7 +59,8 @@ def test_python_literals_are_recovered_as_strict_json(spark, data, tmp_path):
     recovered = [
         (record, doc)
         for record in model.records(data, "metadata")
-        if record.reason and (doc := model.read_payload(record.payload, "metadata", python_forms=True)[1])
+        if record.reason
+        and (doc := model.read_payload(record.payload, "metadata", python_forms=True)[1])
     ]
     fields = ("asin", "title", "description", "price", "brand")
     expected = [(r.partition, r.offset, *map(doc.get, fields)) for r, doc in recovered]
@@ -67,7 +69,8 @@ def test_python_literals_are_recovered_as_strict_json(spark, data, tmp_path):
     parts = (tmp_path / "recovered_metadata").glob("part-*")
     lines = [line.decode() for part in parts for line in part.read_bytes().splitlines()]
     assert all(isinstance(json.loads(line), dict) for line in lines)
-    reloaded = [json.dumps(model.read_payload(line, "metadata")[1], sort_keys=True) for line in lines]
+    parsed = (model.read_payload(line, "metadata")[1] for line in lines)
+    reloaded = [json.dumps(doc, sort_keys=True) for doc in parsed]
     assert sorted(reloaded) == sorted(json.dumps(doc, sort_keys=True) for _, doc in recovered)
 
 

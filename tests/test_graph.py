@@ -39,7 +39,7 @@ def _tea(spark, number: int, title: str = "NULL", price: str = "NULL"):
         (L.VERTEX, "vertex_id, label", "('Item:a', 'Item'), (NULL, 'Item')"),
         (L.VERTEX, "vertex_id, label", "('Item:a', 'Item'), ('Item:b', NULL)"),
         (L.VERTEX, "vertex_id, label, colour", "('Item:a', 'Item', 'red')"),
-        (L.VERTEX, "vertex_id, label, price", "('Item:a', 'Item', 1), ('Customer:a', 'Customer', 2)"),
+        (L.VERTEX, "vertex_id, label, price", "('a', 'Item', 1), ('b', 'Customer', 2)"),
         (L.EDGE, "label, src, dst", "('reviewed', 'Item:a', 'Item:b')"),
         (L.EDGE, "label, src, dst, rating", "('also_bought', 'Item:a', 'Item:b', 3)"),
     ],
@@ -54,7 +54,7 @@ def test_a_graph_keeps_the_catalog_it_was_created_with(spark, tmp_path):
     entries = (*declare_vertex("Shop", {"floors": "Int"}), *declare_edge("near/by", "Shop", "Shop"))
     Graph.create(spark, str(tmp_path), Catalog(entries))
     graph = Graph.open(spark, str(tmp_path))
-    assert graph.vertices().dtypes == [("vertex_id", "string"), ("label", "string"), ("floors", "int")]
+    assert graph.vertices().schema.toDDL() == "vertex_id STRING,label STRING,floors INT"
 
     graph.upsert(L.EDGE, _rows(spark, "label, src, dst", "('near/by', 'Shop:a', 'Shop:b')"))
     assert_same_rows(graph.edges("near/by"), [("near/by", "Shop:a", "Shop:b")])

@@ -30,6 +30,11 @@ def _size(keys):
     return kinds["vertex"], kinds["edge"]
 
 
+def _assert_merged_reviews(graph, data):
+    reviews = graph.edges("reviewed").select("src", "dst", *model.REVIEW_PROPERTIES)
+    assert_same_rows(reviews, [(*k, *v.values()) for k, v in model.merged_reviews(data).items()])
+
+
 def test_streaming_both_topics_builds_the_graph_and_its_metrics(spark, data, tmp_path, capsys):
     expected = model.loaded_keys(data)
     assert_same_rows(loads.stream_graph_load(spark, data.dir, str(tmp_path)), expected)
@@ -91,9 +96,7 @@ def test_a_replay_changes_no_count_and_no_property(spark, data, tmp_path):
     after = before | _with_stored_labels(data, model.loaded_keys(data))
     result = loads.stream_replay_load(spark, data.dir, str(tmp_path))
     assert_same_rows(result, _count_by_label(before, after, after))
-
-    reviews = _graph(spark, tmp_path).edges("reviewed").select("src", "dst", *model.REVIEW_PROPERTIES)
-    assert_same_rows(reviews, [(*k, *v.values()) for k, v in model.merged_reviews(data).items()])
+    _assert_merged_reviews(_graph(spark, tmp_path), data)
 
 
 def test_batch_report_covers_all_deliveries(spark, data):
@@ -117,8 +120,10 @@ def test_each_step_reports_what_the_graph_lacked(spark, data):
     for label in model.CORE_LABELS:
         edges = {edge for doc in products for edge in model.product_edges(doc, [label])}
         name = "Category" if label == "belongs_in_category" else label
-        steps += [(f"{name} vertex loading", {e[2] for e in edges}), (f"{label} edge loading", edges)]
-    steps += [("Customer vertex loading", {e[1] for e in reviews}), ("reviewed edge loading", reviews)]
+        steps.append((f"{name} vertex loading", {dst for _, _, dst in edges}))
+        steps.append((f"{label} edge loading", edges))
+    steps.append(("Customer vertex loading", {src for _, src, _ in reviews}))
+    steps.append(("reviewed edge loading", reviews))
 
     def size(elements):
         vertices = sum(isinstance(element, str) for element in elements)
@@ -164,12 +169,33 @@ def test_a_full_load_writes_every_label_and_property(spark, data, tmp_path):
     )
 
 
+def test_a_closed_load_takes_every_label_repairs_literals_and_stubs_reviewed_items(spark, data):
+    expected = set()
+    for record in model.records(data):
+        if doc := model.read_payload(record.payload, record.topic, python_forms=True)[1]:
+            expected.update(model.element_keys(record.topic, doc, model.ALL_LABELS))
+            expected.add(model.vertex_key(f"Item:{doc['asin']}"))
+    assert_same_rows(loads.stream_closed_graph_load(spark, data.dir), expected)
+
+
+def test_compaction_saves_rows_and_keeps_elements_and_properties(spark, data, tmp_path):
+    result = loads.graph_log_compaction(spark, data.dir, str(tmp_path))
+    elements = model.stored_keys(data) | _with_stored_labels(data, model.loaded_keys(data))
+    rows = result.collect()
+    assert_same_rows([(r.kind, r.label, r.elements) for r in rows], _count_by_label(elements))
+    assert all(row.elements <= row.rows_after <= row.rows_before for row in rows)
+    (memberships,) = (row for row in rows if row.label == "belongs_in_category")
+    assert memberships.elements == memberships.rows_after < memberships.rows_before
+    _assert_merged_reviews(_graph(spark, tmp_path), data)
+
+
 def test_creating_a_graph_again_leaves_it_empty(spark, odd_data, tmp_path):
     loads.stream_review_load(spark, odd_data.dir, str(tmp_path))
     described = loads.graph_create_reset(spark, odd_data.dir, str(tmp_path)).collect()
     assert len(described) == 11 and {row.element_count for row in described} == {0}
     ranks = "src string, dst string, sales_rank int"
     assert ("edge", "has_salesRank", ranks, "Item", "Category", 0) in described
-    assert ("vertex", "Customer", "vertex_id string, customer_name string", None, None, 0) in described
+    customers = "vertex_id string, customer_name string"
+    assert ("vertex", "Customer", customers, None, None, 0) in described
     assert _graph(spark, tmp_path).quarantine().isEmpty()
     assert not loads.stream_review_load(spark, odd_data.dir, str(tmp_path)).isEmpty()

@@ -20,7 +20,8 @@ def row_counts(data):
         counts = windows[record.topic, record.time // model.MICROS * model.MICROS]
         counts["record"] += 1
         if record.doc:
-            counts.update(["valid", *(key[0] for key in model.element_keys(record.topic, record.doc))])
+            counts["valid"] += 1
+            counts.update(key[0] for key in model.element_keys(record.topic, record.doc))
     return [(*w, n["record"], n["valid"], n["vertex"], n["edge"]) for w, n in windows.items()]
 
 

@@ -38,7 +38,7 @@ def _write_reviews(path, offsets, partitions: int = 1) -> None:
 
 
 def test_a_batch_that_keeps_crashing_is_loaded_exactly_once(graph, odd_data):
-    """It dies before any commit, then after each of its three, then before its progress is saved."""
+    """It dies before its first commit, and then after each of the three."""
 
     def load() -> int:
         job = loading_job(Loader(graph), recorded_topics(odd_data.dir))
@@ -136,7 +136,7 @@ def test_a_broker_topic_is_read_from_the_start_at_the_rate_of_all_its_partitions
 def test_broker_rows_become_the_same_records_as_recorded_ones(spark, odd_data):
     time = datetime(1970, 1, 1, 0, 0, 2, tzinfo=timezone.utc)
     rows = spark.createDataFrame(
-        [(b"key", "café".encode(), "reviews", 1, 7, time, 0), (None, None, "reviews", 0, 8, time, 0)],
+        [(b"key", "café".encode(), "t", 1, 7, time, 0), (None, None, "t", 0, 8, time, 0)],
         "key binary, value binary, topic string, partition int, offset bigint, "
         "timestamp timestamp, timestampType int",
     )

@@ -123,7 +123,9 @@ def test_sales_ranks_show_the_rank_before(spark, data):
         (upserts.upsert_sales_rank_edges, "graph_edges", {"has_salesRank"}),
     ],
 )
-def test_written_table_keeps_other_labels_and_is_stable(spark, odd_data, tmp_path, job, table, labels):
+def test_written_table_keeps_other_labels_and_is_stable(
+    spark, odd_data, tmp_path, job, table, labels
+):
     job(spark, odd_data.dir, str(tmp_path / "first"))
     stored, written = odd_data.rows(table), Dataset(tmp_path / "first").rows(table)
     assert_same_rows(*([r for r in rows if r["label"] not in labels] for rows in (written, stored)))
