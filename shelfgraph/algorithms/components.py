@@ -19,6 +19,11 @@ def _shuffled_numbers(ids: DataFrame) -> DataFrame:
     return number_nodes(ids.distinct().sortWithinPartitions(F.xxhash64("id")))
 
 
+def _numbered_links(distinct_links: DataFrame, nodes: DataFrame) -> tuple[DataFrame, int]:
+    links, link_count = materialize_counted(distinct_links)
+    return materialize(rename_ends(links, nodes, HotKeys.hubs(links, link_count))), link_count
+
+
 def _name_components(nodes: DataFrame, leaders: DataFrame) -> DataFrame:
     """Each ``id`` with its component's smallest id and size. Without a leader it is alone."""
     members, node_count = materialize_counted(
@@ -42,8 +47,7 @@ def connected_components(edges: DataFrame, more_ids: DataFrame | None = None) ->
     """
     edges = edges.select("src", "dst")
     nodes = _shuffled_numbers(ends(edges) if more_ids is None else ends(edges).union(more_ids))
-    numbered = rename_ends(edges, nodes, HotKeys.hubs(edges))
-    links, link_count = materialize_counted(undirected(numbered))
+    links, link_count = _numbered_links(undirected(edges), nodes)
     history = []
     while link_count:
         nearest = both_ways(links).groupBy("src").agg(F.least("src", F.min("dst")))
@@ -70,8 +74,7 @@ def strong_components(edges: DataFrame) -> DataFrame:
     """
     edges = edges.select("src", "dst")
     nodes = _shuffled_numbers(ends(edges))
-    numbered = rename_ends(edges, nodes, HotKeys.hubs(edges))
-    links, link_count = materialize_counted(numbered.where(F.col("src") != F.col("dst")).distinct())
+    links, link_count = _numbered_links(edges.where("src <> dst").distinct(), nodes)
     leaders = links.limit(0)
     while link_count:
         links, link_count = _without_dead_ends(links, link_count)

@@ -33,6 +33,8 @@ from shelfgraph.streaming.loader import DEFAULT_CONSUMER, load_until_idle
 # The rows of a result that are printed.
 SHOWN_ROWS = 50
 
+_PARAMETER_TYPES = {"int": int, "float": float, "str": str, "str | None": str}
+
 
 def create(spark: SparkSession, args: Namespace) -> None:
     """Create an empty graph, in place of any graph that is there."""
@@ -95,8 +97,8 @@ def snapshot(spark: SparkSession, args: Namespace) -> None:
 
 def run(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made job on a folder of tables."""
-    writes_to = {"output_dir": args.output_dir} if "output_dir" in args else {}
-    result = args.job(spark, args.data_dir, **writes_to)
+    parameters = {name: getattr(args, name) for name in _job_parameters(args.job)}
+    result = args.job(spark, args.data_dir, **parameters)
     if args.result:
         result.write.parquet(args.result)
     else:
@@ -131,6 +133,15 @@ def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
 
+def _job_parameters(job: Callable) -> dict[str, inspect.Parameter]:
+    """The optional parameters of a job that can be given on the command line."""
+    return {
+        name: parameter
+        for name, parameter in inspect.signature(job).parameters.items()
+        if parameter.default is not parameter.empty and parameter.annotation in _PARAMETER_TYPES
+    }
+
+
 def _add_load_flags(parser: ArgumentParser) -> None:
     flags = {
         "--all-labels": "load sales ranks and bought-after-viewing edges too",
@@ -173,8 +184,13 @@ def _add_jobs(parser: ArgumentParser) -> None:
         one.set_defaults(job=job)
         one.add_argument("data_dir", help="the folder of input tables")
         one.add_argument("--result", help="write the result to this new Parquet table")
-        if "output_dir" in inspect.signature(job).parameters:
-            one.add_argument("--output-dir", help="the folder for the tables that the job writes")
+        for option, parameter in _job_parameters(job).items():
+            one.add_argument(
+                f"--{option.replace('_', '-')}",
+                type=_PARAMETER_TYPES[parameter.annotation],
+                default=parameter.default,
+                help="default: %(default)s",
+            )
 
 
 def build_parser() -> ArgumentParser:

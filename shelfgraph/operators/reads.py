@@ -189,21 +189,21 @@ def neighbors(requests: DataFrame, vertices: DataFrame, edges: DataFrame) -> Dat
         F.explode(asked_sides).alias("side"),
         F.array("edge_label").alias("wanted"),
     )
-    sides = (
-        F.struct(F.lit(side).alias("side"), near.alias("vertex_id"), far.alias("neighbor_id"))
-        for side, near, far in (("out", edges.src, edges.dst), ("in", edges.dst, edges.src))
-    )
-    incident = edges.select(F.col("label").alias("edge_label"), F.inline(F.array(*sides)))
+    both_sides = "stack(2, 'out', src, dst, 'in', dst, src) AS (side, vertex_id, neighbor_id)"
+    # With their ids, parallel edges go down different lanes.
+    incident = edges.selectExpr("edge_id", "label AS edge_label", both_sides)
     details = vertices.select(
         F.col("vertex_id").alias("neighbor_id"),
         F.col("label").alias("neighbor_label"),
         F.col("title").alias("neighbor_title"),
     )
     hubs = HotKeys.hubs(edges)
-    around = salted_join(incident, asked, ["vertex_id", "side"], "left_semi", hubs).distinct()
+    near = ["vertex_id", "side"]
+    around = salted_join(incident, asked.select(*near).distinct(), near, "left_semi", hubs)
+    around = around.drop("edge_id").distinct()
     offered = salted_join(around, details, "neighbor_id", "left", hubs).withColumn(
         "wanted", F.explode(F.array(F.array("edge_label"), F.array(F.lit(None))))
     )
-    return salted_join(offered, asked, ["vertex_id", "side", "wanted"], hot=hubs).select(
+    return salted_join(offered, asked, [*near, "wanted"], hot=hubs).select(
         "request_id", "side", "edge_label", "neighbor_id", "neighbor_label", "neighbor_title"
     )

@@ -49,6 +49,26 @@ def _valid(spark: SparkSession, name: str, topic: Topic) -> DataFrame:
     return documents.valid(_parsed(spark, name, topic))
 
 
+def _first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch that first has it.
+
+    This is an aggregation because ``dropDuplicates`` would send all copies of a row to one task.
+    A batch has one ``current_timestamp``, so a row is new when its first sighting is also its last.
+    """
+    return (
+        stream.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
+
+
+def _absent_from(few: DataFrame, many: DataFrame, key: str) -> DataFrame:
+    """An anti join in two steps, so that ``many`` is not shuffled where ``few`` proves small."""
+    return few.join(many.join(few.select(key), key, "left_semi"), key, "left_anti")
+
+
 class Monitor(ABC):
     """A streaming ``job`` and the table that it keeps."""
 
@@ -74,21 +94,13 @@ class RowCounts(Monitor):
             ["topic", "window_start"],
             "topic string, window_start timestamp, record_count bigint, valid_count bigint, "
             "vertex_rows bigint, edge_rows bigint",
+            merge=F.sum,
         )
         records = union_all(
             self._fan_out(_parsed(spark, name, topic), name) for name, topic in topics.items()
         )
-        counts = (
-            documents.without_redeliveries(records)
-            .groupBy("topic", "window_start")
-            .agg(
-                F.count("*").alias("record_count"),
-                F.count_if("is_valid").alias("valid_count"),
-                F.sum("vertex_rows").alias("vertex_rows"),
-                F.sum("edge_rows").alias("edge_rows"),
-            )
-        )
-        self.job = StreamJob(counts, self._update, f"{folder}/progress", is_stateful=True)
+        distinct = _first_sightings(records)
+        self.job = StreamJob(distinct, self._update, f"{folder}/progress", is_stateful=True)
 
     @staticmethod
     def _fan_out(parsed: DataFrame, topic: str) -> DataFrame:
@@ -104,7 +116,13 @@ class RowCounts(Monitor):
         )
 
     def _update(self, batch: Batch) -> None:
-        self._counts.upsert(batch, batch.rows)
+        increments = batch.rows.groupBy(*self._counts.keys).agg(
+            F.count("*").alias("record_count"),
+            F.count_if("is_valid").alias("valid_count"),
+            F.sum("vertex_rows").alias("vertex_rows"),
+            F.sum("edge_rows").alias("edge_rows"),
+        )
+        self._counts.upsert(batch, increments)
 
     def result(self) -> DataFrame:
         """The counts so far."""
@@ -118,22 +136,18 @@ class FirstSeenVertices(Monitor):
         spark = stored_vertices.sparkSession
         self._stored = stored_vertices.select("vertex_id")
         self._announced = RunningTable(
-            spark, f"{folder}/new_vertices", ["vertex_id"], "vertex_id string, label string"
+            spark,
+            f"{folder}/new_vertices",
+            ["vertex_id"],
+            "vertex_id string, label string",
+            merge=F.min,
         )
         named = union_all(
             elements.element_keys(_valid(spark, name, topic), name)
             for name, topic in topics.items()
         )
-        # An aggregation rather than dropDuplicates, which would send every mention of a hub to one
-        # task. All rows of a batch have the same current_timestamp, so a vertex is new exactly
-        # when its first sighting is also its last.
-        first_seen = (
-            named.where(F.col("kind") == L.VERTEX)
-            .withColumn("batch_time", F.current_timestamp())
-            .groupBy(F.col("src").alias("vertex_id"), "label")
-            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-            .where("is_new")
-        )
+        vertices = named.where(F.col("kind") == L.VERTEX).selectExpr("src AS vertex_id", "label")
+        first_seen = _first_sightings(vertices)
         self.job = StreamJob(first_seen, self._announce, f"{folder}/progress", is_stateful=True)
 
     def _announce(self, batch: Batch) -> None:
@@ -144,11 +158,6 @@ class FirstSeenVertices(Monitor):
         return self._announced.log.read().select("vertex_id", "label")
 
 
-def _absent_from(few: DataFrame, many: DataFrame, key: str) -> DataFrame:
-    """An anti join in two steps, so that ``many`` is not shuffled where ``few`` proves small."""
-    return few.join(many.join(few.select(key), key, "left_semi"), key, "left_anti")
-
-
 class EarlyReviews(Monitor):
     """Catches reviews that come before any description of their product, however long they wait."""
 
@@ -156,13 +165,18 @@ class EarlyReviews(Monitor):
         spark = stored_vertices.sparkSession
         self._stored = stored_vertices.select(F.col("vertex_id").alias("item_id"))
         self._items = RunningTable(
-            spark, f"{folder}/unstored_items", ["item_id"], "item_id string, described_at timestamp"
+            spark,
+            f"{folder}/unstored_items",
+            ["item_id"],
+            "item_id string, described_at timestamp",
+            merge=F.min,
         )
         self._waiting = RunningTable(
             spark,
             f"{folder}/waiting_reviews",
-            ["partition_id", "record_offset"],
+            ["partition_id", "record_offset", "item_id"],
             "partition_id bigint, record_offset bigint, item_id string, record_time timestamp",
+            merge=F.min,
         )
         records = union_all(
             _valid(spark, name, topic).select(*RECORD_KEY, "record_time", _item_id())
@@ -175,17 +189,10 @@ class EarlyReviews(Monitor):
         named = batch.rows.groupBy("item_id").agg(
             F.min(F.when(is_product, F.col("record_time"))).alias("described_at")
         )
-        unstored = _absent_from(named, self._stored, "item_id")
-        items = (
-            self._items.before(batch, unstored)
-            .unionByName(unstored)
-            .groupBy("item_id")
-            .agg(F.min("described_at").alias("described_at"))
-        )
+        self._items.upsert(batch, _absent_from(named, self._stored, "item_id"))
         # A description time can only move earlier, so a review that is not early now never will be.
-        with cached(items):
-            self._items.upsert(batch, items)
-            self._waiting.upsert(batch, self._early(batch.rows.where(~is_product), items))
+        early = self._early(batch.rows.where(~is_product), self._items.lookup(named))
+        self._waiting.upsert(batch, early)
 
     @staticmethod
     def _early(reviews: DataFrame, items: DataFrame) -> DataFrame:
@@ -216,14 +223,17 @@ class RatingTotals(Monitor):
             self._PAIR,
             "item_id string, customer_key string, "
             f"rating struct<version:{VERSION_TYPE.simpleString()},overall:double>",
+            merge=F.max,
         )
         self._totals = RunningTable(
             spark,
             f"{folder}/rating_totals",
             ["item_id"],
             f"item_id string, reviewer_count bigint, {_RATING_SUMS}",
+            merge=F.sum,
         )
-        rating = F.when(F.col("overall").isNotNull(), _versioned("overall"))
+        versioned = F.struct(record_version("unixReviewTime"), "overall")
+        rating = F.when(F.col("overall").isNotNull(), versioned)
         ratings = _valid(spark, REVIEWS, reviews).select(
             _item_id(), F.col("reviewerID").alias("customer_key"), rating.alias("rating")
         )
@@ -231,7 +241,7 @@ class RatingTotals(Monitor):
 
     def _update(self, batch: Batch) -> None:
         incoming = fold_by(batch.rows, self._PAIR, F.max("rating").alias("incoming"))
-        known = self._ratings.before(batch, batch.rows).select(
+        known = self._ratings.lookup(incoming).select(
             *self._PAIR, F.col("rating").alias("old"), F.lit(True).alias("is_known")
         )
         changes = (
@@ -246,7 +256,8 @@ class RatingTotals(Monitor):
                 (F.count(stars(new)) - F.count(stars(old))).alias("rated_count"),
                 (_star_sum(new) - _star_sum(old)).alias("star_sum"),
             )
-            self._totals.add(batch, increments)
+            # The ratings go last: while they are unchanged, a redone batch finds the same changes.
+            self._totals.upsert(batch, increments)
             self._ratings.upsert(batch, changes)
 
     def result(self) -> DataFrame:
@@ -255,10 +266,6 @@ class RatingTotals(Monitor):
         return totals.select("item_id", "reviewer_count", "rated_count", _mean_rating())
 
 
-def _versioned(name: str) -> Column:
-    return F.struct(record_version("unixReviewTime"), name)
-
-
 class CategoryActivity(Monitor):
     """Follows the review traffic of each stored category in sliding windows.
 
@@ -283,11 +290,12 @@ class CategoryActivity(Monitor):
             ["window_start", "category_id"],
             "window_start timestamp, category_id string, review_count bigint, low_count bigint, "
             + _RATING_SUMS,
+            merge=F.sum,
         )
         records = _valid(spark, REVIEWS, reviews).select(
             *RECORD_KEY, "record_time", _item_id(), "overall"
         )
-        distinct = documents.without_redeliveries(records)
+        distinct = _first_sightings(records)
         self.job = StreamJob(distinct, self._update, f"{folder}/progress", is_stateful=True)
 
     def _update(self, batch: Batch) -> None:
@@ -302,7 +310,7 @@ class CategoryActivity(Monitor):
             .groupBy(F.col("window.start").alias("window_start"), "category_id")
             .agg(*(F.sum(name).alias(name) for name in self._totals.values))
         )
-        self._totals.add(batch, increments)
+        self._totals.upsert(batch, increments)
 
     def result(self) -> DataFrame:
         """The window totals so far."""

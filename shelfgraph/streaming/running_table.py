@@ -2,48 +2,48 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from shelfgraph.frames import fold_by
 from shelfgraph.sinks.change_log import ChangeLog
 from shelfgraph.streaming.job import Batch
-from shelfgraph.workspace import cached
 
 
 class RunningTable:
-    """Each batch appends the rows that it changed; for each key, the latest batch's row counts."""
-
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: str):
-        self.log = ChangeLog(spark, path, f"{schema}, batch_no bigint")
+    """Each batch appends its changes, exactly once, and reads merge those of each key.
+
+    ``merge`` is an aggregate for which order and grouping do not matter, such as a sum or a
+    maximum. An update therefore costs as much as its batch, and never reads the table.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        schema: str,
+        merge: Callable[[str], Column],
+    ):
+        self.log = ChangeLog(spark, path, schema)
         self.keys = list(keys)
-        self.values = [name for name in self.log.schema.names[:-1] if name not in keys]
+        self.values = [name for name in self.log.schema.names if name not in keys]
+        self._merge = merge
+
+    def upsert(self, batch: Batch, changes: DataFrame) -> None:
+        """Merge ``changes`` into the rows of their keys, unless this batch has done so before."""
+        self.log.write(batch.part, changes)
+        if batch.is_time_to_tidy:
+            self.log.tidy(self._merged)
 
     def read(self) -> DataFrame:
         """The current row of each key."""
-        return self._latest(self.log.read()).drop("batch_no")
+        return self._merged(self.log.read())
 
-    def before(self, batch: Batch, wanted: DataFrame) -> DataFrame:
-        """The rows of the ``wanted`` keys as the batch found them, even when it is being redone."""
-        earlier = self.log.read().where(F.col("batch_no") < batch.number)
-        touched = earlier.join(wanted.select(*self.keys), self.keys, "left_semi")
-        return self._latest(touched).drop("batch_no")
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The current rows of those keys that ``wanted``, which has one row per key, names."""
+        return self._merged(self.log.read().join(wanted, self.keys, "left_semi"))
 
-    def upsert(self, batch: Batch, rows: DataFrame) -> None:
-        """Replace the rows of these keys. A batch that was written before is passed over."""
-        self.log.write(batch.part, rows.withColumn("batch_no", F.lit(batch.number)))
-        if batch.is_time_to_tidy:
-            self.log.tidy(self._latest)
-
-    def add(self, batch: Batch, increments: DataFrame) -> None:
-        """Add to the values of these keys, exactly once."""
-        sums = [F.sum(name).alias(name) for name in self.values]
-        with cached(increments):
-            summands = self.before(batch, increments).unionByName(increments)
-            self.upsert(batch, summands.groupBy(*self.keys).agg(*sums))
-
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        values = (F.max_by(name, "batch_no").alias(name) for name in self.values)
-        return fold_by(rows, self.keys, *values, F.max("batch_no").alias("batch_no"))
+    def _merged(self, changes: DataFrame) -> DataFrame:
+        return fold_by(changes, self.keys, *(self._merge(name).alias(name) for name in self.values))

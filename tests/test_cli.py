@@ -103,6 +103,11 @@ def test_the_stream_command_has_defaults_for_rate_and_idle_limit():
     assert (args.max_rate, args.idle_windows) == (10_000, 1)
 
 
+def test_a_job_takes_its_parameters_as_options():
+    args = build_parser().parse_args(["run", "items_by_price", "tables", "--high", "99.5"])
+    assert (args.low, args.high, args.output_dir) == (10, 99.5, None)
+
+
 @pytest.mark.parametrize(
     "line", ["", "stream g m r 0", "stream g m r --kafka-setting x", "run no_such_job tables"]
 )
