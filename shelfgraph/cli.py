@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from shelfgraph import labels as L
-from shelfgraph.catalog import PRODUCT_CATALOG, Catalog
+from shelfgraph.catalog import PRODUCT_CATALOG, Catalog, CatalogViolation
 from shelfgraph.loading import Loader, LoadOptions
 from shelfgraph.operators import census
 from shelfgraph.plans.directory import all_jobs
@@ -231,4 +231,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, in the session that is active or else in a new one."""
     args = build_parser().parse_args(argv)
     spark = SparkSession.getActiveSession() or build_session(f"shelfgraph {args.command.__name__}")
-    args.command(spark, args)
+    try:
+        args.command(spark, args)
+    except (FileNotFoundError, CatalogViolation) as error:
+        sys.exit(f"shelfgraph: {error}")

@@ -7,9 +7,6 @@ from contextlib import closing
 
 from pyspark.sql import SparkSession
 
-# Writer options for a folder that something else vouches for.
-NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
-
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)

@@ -117,6 +117,7 @@ class Loader:
         self._load(elements.keyless_questions(deliveries), [step], f"questions-{uuid.uuid4().hex}")
 
     def _load(self, parsed: DataFrame, steps: Sequence[Step], part: str) -> None:
+        # This write goes first and alone, as it is the one that parses the batch into the cache.
         receipts = self.graph.stage_receipts(parsed)
         if self.options.step_per_label:
             writes = [self._stage(step) for step in steps]

@@ -25,13 +25,14 @@ _END_OF_TIME = 2**63 - 1
 def write_price_index(vertices: DataFrame, path: str) -> DataFrame:
     """Write the priced Items in price order, so that a range read skips all other row groups."""
     priced = labelled(vertices, L.ITEM).where(F.col("price") <= _INFINITY)
-    blocks = range_blocks(priced.select("vertex_id", "title", "brand", "price"), _PRICE_ORDER)
+    columns = ("vertex_id", "title", "description", "im_url", "brand", "price")
+    blocks = range_blocks(priced.select(*columns), _PRICE_ORDER)
     return write_table(blocks.sortWithinPartitions(*_PRICE_ORDER), path)
 
 
 def items_in_price_range(price_index: DataFrame, low: float, high: float) -> DataFrame:
     """The Items from ``low`` to ``high``, each with its ``place`` by price and then id."""
-    matches = price_index.where(F.col("price").between(low, high))
+    matches = price_index.where(F.col("price").between(low, high)).drop("description", "im_url")
     return OrderedGroups.from_blocks(matches, [], _PRICE_ORDER).numbered("place").rows
 
 

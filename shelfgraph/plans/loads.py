@@ -197,12 +197,12 @@ def full_catalog_load(
     """
     graph = _graph_in(spark, output_dir)
     loader = Loader(graph, LoadOptions(L.ALL_PRODUCT_LABELS))
-    at_once(
-        spark,
-        lambda: _adopt_stored_graph(graph, data_dir),
-        lambda: loader.load_questions(read_table(spark, data_dir, "question_docs")),
-        lambda: loader.load_records(records_by_topic(spark, data_dir)),
-    )
+
+    def load() -> None:
+        loader.load_questions(read_table(spark, data_dir, "question_docs"))
+        loader.load_records(records_by_topic(spark, data_dir))
+
+    at_once(spark, load, lambda: _adopt_stored_graph(graph, data_dir))
     return census.changes_since_adoption(graph)
 
 

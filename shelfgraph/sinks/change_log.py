@@ -77,7 +77,7 @@ class ChangeLog:
         write_id, started = time.time_ns(), time.perf_counter()
         rows = conform(rows, [field for field in self.schema if field.name in rows.columns])
         writer = split_writer(rows, self.split_by) if self.split_by else rows.write
-        writer.options(**files.NO_SUCCESS_MARKER).parquet(self._folder(write_id))
+        writer.parquet(self._folder(write_id))
         return Staged(self, write_id, time.perf_counter() - started)
 
     def commit(self, part: str, commit: Commit) -> None:

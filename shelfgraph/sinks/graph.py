@@ -33,6 +33,7 @@ RECEIPT_SCHEMA = (
     "status string, reason string, payload string"
 )
 
+_ADOPTED = "adopted"
 _GENERATION = "generation-"
 _CATALOG_FILE = "catalog.json"
 _REFUSAL = "the catalog refuses"
@@ -121,13 +122,16 @@ class Graph:
 
     def adopt(self, vertices: DataFrame, edges: DataFrame) -> None:
         """Start from a copy of plain graph tables, whatever their labels. It is made only once."""
+        if self.logs[L.EDGE].has(_ADOPTED):
+            return
         tables = {L.VERTEX: vertices, L.EDGE: edges}
 
-        def copy(kind: str) -> None:
+        def copy(kind: str) -> Staged:
             bookkeeping = stored_version(kind), F.lit(ADOPTED_AT).alias(WRITTEN_AT)
-            self.logs[kind].write("adopted", tables[kind].select("*", *bookkeeping))
+            return self.logs[kind].stage(tables[kind].select("*", *bookkeeping))
 
-        for_each_at_once(self.spark, copy, tables)
+        for staged in for_each_at_once(self.spark, copy, tables):
+            staged.commit(_ADOPTED)
 
     def upsert(self, kind: str, rows: DataFrame) -> None:
         """Insert or update vertices or edges, all of them or none; see `stage`."""

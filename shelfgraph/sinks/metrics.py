@@ -115,6 +115,7 @@ class RunMetrics:
             .selectExpr(f"'{kind}' AS kind", "write_id")
             for kind in L.KINDS
         )
+        # One row for each write since the last settling, however large the graph is.
         counts = elements.groupBy("kind", "write_id").count().collect()
         return Counter({(kind, write_id): count for kind, write_id, count in counts})
 

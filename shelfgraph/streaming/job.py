@@ -76,12 +76,16 @@ class StreamJob:
         stream: DataFrame,
         handle: Callable[[Batch], None],
         progress_dir: str,
-        is_stateful: bool = False,
+        prefetch: bool = True,
     ):
+        """Each batch is cached, and with ``prefetch`` it is read in full before it is handled.
+
+        A stream with state needs that, as Spark saves state only for a batch that was read.
+        """
         self._stream = stream
         self._handle = handle
         self._progress_dir = progress_dir
-        self._is_stateful = is_stateful
+        self._prefetch = prefetch
         self.batches_done = 0
         # Called with each batch that is done, and the seconds that it took.
         self.on_batch_done: Callable[[Batch, float], None] = lambda batch, seconds: None
@@ -125,9 +129,7 @@ class StreamJob:
         def on_batch(rows: DataFrame, number: int) -> None:
             batch, started = Batch(rows, number, f"{stream_id}-{number:010d}"), time.perf_counter()
             with cached(rows):
-                if self._is_stateful:
-                    # State is only saved for a batch that is read in full, which a handler that
-                    # finds its part already written would not do.
+                if self._prefetch:
                     rows.write.format("noop").mode("append").save()
                 self._handle(batch)
             self.batches_done += 1
@@ -135,7 +137,7 @@ class StreamJob:
 
         writer = (
             self._stream.writeStream.foreachBatch(on_batch)
-            .outputMode("update" if self._is_stateful else "append")
+            .outputMode("update")
             .option("checkpointLocation", self._progress_dir)
             .trigger(**trigger)
         )

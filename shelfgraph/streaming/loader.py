@@ -43,7 +43,8 @@ def loading_job(
             graph.tidy()
 
     records = {name: topic.stream(graph.spark, max_rate) for name, topic in sorted(topics.items())}
-    return StreamJob(loader.parse(records), load, f"{graph.folder}/progress/{consumer}")
+    progress_dir = f"{graph.folder}/progress/{consumer}"
+    return StreamJob(loader.parse(records), load, progress_dir, prefetch=False)
 
 
 def load_until_idle(

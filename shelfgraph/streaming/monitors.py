@@ -100,7 +100,7 @@ class RowCounts(Monitor):
             self._fan_out(_parsed(spark, name, topic), name) for name, topic in topics.items()
         )
         distinct = _first_sightings(records)
-        self.job = StreamJob(distinct, self._update, f"{folder}/progress", is_stateful=True)
+        self.job = StreamJob(distinct, self._update, f"{folder}/progress")
 
     @staticmethod
     def _fan_out(parsed: DataFrame, topic: str) -> DataFrame:
@@ -148,7 +148,7 @@ class FirstSeenVertices(Monitor):
         )
         vertices = named.where(F.col("kind") == L.VERTEX).selectExpr("src AS vertex_id", "label")
         first_seen = _first_sightings(vertices)
-        self.job = StreamJob(first_seen, self._announce, f"{folder}/progress", is_stateful=True)
+        self.job = StreamJob(first_seen, self._announce, f"{folder}/progress")
 
     def _announce(self, batch: Batch) -> None:
         self._announced.upsert(batch, _absent_from(batch.rows, self._stored, "vertex_id"))
@@ -296,7 +296,7 @@ class CategoryActivity(Monitor):
             *RECORD_KEY, "record_time", _item_id(), "overall"
         )
         distinct = _first_sightings(records)
-        self.job = StreamJob(distinct, self._update, f"{folder}/progress", is_stateful=True)
+        self.job = StreamJob(distinct, self._update, f"{folder}/progress")
 
     def _update(self, batch: Batch) -> None:
         per_item = batch.rows.groupBy("item_id", self._window).agg(

@@ -11,14 +11,20 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from shelfgraph.files import NO_SUCCESS_MARKER
 from shelfgraph.session import default_settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Intermediate tables and caches are read a few times at most, so little is spent on packing them.
-_SCRATCH_OPTIONS = {**NO_SUCCESS_MARKER, "parquet.enable.dictionary": "false"}
-_CACHE_SETTINGS = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
+_SCRATCH_OPTIONS = {
+    "parquet.enable.dictionary": "false",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
+_CACHE_SETTINGS = {
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # Lets Spark merge small shuffle partitions, each of which would become a file of every write.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -98,6 +98,11 @@ def test_a_backfill_follows_file_order_and_a_second_one_changes_nothing(spark, s
         )
 
 
+def test_a_missing_graph_is_reported_in_one_line(shell):
+    with pytest.raises(SystemExit, match="there is no graph at"):
+        shell("describe @nothing")
+
+
 def test_the_stream_command_has_defaults_for_rate_and_idle_limit():
     args = build_parser().parse_args(["stream", "graph", "metadata", "reviews"])
     assert (args.max_rate, args.idle_windows) == (10_000, 1)
