@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Iterator
+from functools import cache
 from typing import NamedTuple
 
 from tests.support.dataset import Dataset
@@ -84,6 +85,7 @@ def _typed(value, shape):
     raise TypeError(value)
 
 
+@cache
 def read_payload(payload: str | None, topic: str, python_forms: bool = False) -> tuple:
     """The reason to reject a payload, and its document if there is no such reason."""
     if not (payload or "").strip(" \t\r\n"):
