@@ -8,7 +8,7 @@ that one vote alone, and ties go to the smallest id, so only the head of the lis
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfgraph import labels as L
@@ -29,7 +29,7 @@ def recommend(edges: DataFrame, limit: int, min_rating: float = 4) -> DataFrame:
     hubs = HotKeys.hubs(labelled(edges, L.REVIEWED, L.ALSO_BOUGHT))
     liked = latest_reviews(edges, "rating").where(F.col("rating").between(min_rating, 5))
     likes = liked.select("src", "dst").toDF("customer_id", "liked_id")
-    reviewed = pairs(edges, L.REVIEWED).toDF(*_CANDIDATE)
+    reviewed = labelled(edges, L.REVIEWED).select("src", "dst").toDF(*_CANDIDATE)
     lists = pairs(edges, L.ALSO_BOUGHT).toDF("liked_id", "item_id")
     lengths = labelled(edges, L.ALSO_BOUGHT).groupBy(F.col("src").alias("liked_id")).count()
     long_lists, long_count = materialize_counted(lengths.where(F.col("count") > LONG_LIST))
@@ -41,17 +41,29 @@ def recommend(edges: DataFrame, limit: int, min_rating: float = 4) -> DataFrame:
         entries = salted_join(lists, long_lists.select("liked_id"), "liked_id", hot=hubs)
         unanchored = salted_join(likes.where("anchor_id IS NULL"), lists, "liked_id")
         walked = salted_join(likes.where("liked_id <> anchor_id"), lists, "liked_id")
-        scores = _tally(unanchored).unionByName(_anchored_scores(walked, anchors, entries, limit))
+        anchored = _anchored_scores(walked, anchors, entries, limit)
+        unseen = anchored.join(reviewed.distinct(), _CANDIDATE, "left_anti")
+        scores = _unseen_scores(unanchored, reviewed).unionByName(unseen)
     else:
-        scores = _tally(salted_join(likes, lists, "liked_id", hot=hubs))
-    unseen = scores.join(reviewed, _CANDIDATE, "left_anti")
-    best = top_rows(unseen, "customer_id", [F.desc("score"), "item_id"], limit)
+        scores = _unseen_scores(salted_join(likes, lists, "liked_id", hot=hubs), reviewed)
+    best = top_rows(scores, "customer_id", [F.desc("score"), "item_id"], limit)
     return best.select("customer_id", "place", "item_id", "score")
 
 
-def _tally(votes: DataFrame, *kept: str) -> DataFrame:
-    """Each candidate with the number of liked products that point to it."""
-    return votes.groupBy(*_CANDIDATE, *kept).agg(F.count("liked_id").alias("score"))
+def _score() -> Column:
+    """Aggregate: the number of liked products that point to a candidate."""
+    return F.count("liked_id").alias("score")
+
+
+def _unseen_scores(votes: DataFrame, reviewed: DataFrame) -> DataFrame:
+    """The scores of unreviewed candidates. Reviews enter the count as vetoes, to save a join."""
+    return (
+        votes.unionByName(reviewed, allowMissingColumns=True)
+        .groupBy(*_CANDIDATE)
+        .agg(_score(), F.bool_or(F.isnull("liked_id")).alias("is_reviewed"))
+        .where("NOT is_reviewed")
+        .drop("is_reviewed")
+    )
 
 
 def _anchors(
@@ -59,7 +71,8 @@ def _anchors(
 ) -> DataFrame:
     """The anchor of each customer who has one, and the number of products they have reviewed."""
     longest = F.max(F.struct("count", "liked_id")).liked_id.alias("anchor_id")
-    review_counts = reviewed.groupBy("customer_id").agg(F.count("*").alias("review_count"))
+    review_count = F.count_distinct("item_id").alias("review_count")
+    review_counts = reviewed.groupBy("customer_id").agg(review_count)
     candidates = salted_join(likes, long_lists, "liked_id", hot=hubs)
     return materialize(
         candidates.groupBy("customer_id").agg(longest).join(review_counts, "customer_id")
@@ -73,7 +86,8 @@ def _anchored_scores(
     entries = entries.withColumnRenamed("liked_id", "anchor_id")
     in_order = OrderedGroups.by_range(entries, ["anchor_id"], ["item_id"])
     heads = _heads(anchors, in_order.numbered("place").rows, limit)
-    scores = materialize(_tally(walked.unionByName(heads, allowMissingColumns=True), "anchor_id"))
+    votes = walked.unionByName(heads, allowMissingColumns=True)
+    scores = materialize(votes.groupBy(*_CANDIDATE, "anchor_id").agg(_score()))
     on_list = in_order.rows.withColumn("vote", F.lit(1))
     voted = salted_join(scores, on_list, ["anchor_id", "item_id"], "left")
     return voted.select(*_CANDIDATE, (F.col("score") + or_zero("vote")).alias("score"))

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfgraph import labels as L
-from shelfgraph.frames import fold_by
 from shelfgraph.functions.values import or_zero
 from shelfgraph.functions.versions import (
     WRITTEN_AT,
@@ -45,7 +44,7 @@ def fold_versions(versions: DataFrame, kind: str, *aggregates: Column) -> DataFr
         aggregates = (kept_label(), *aggregates)
     if not aggregates:
         return versions.select(*L.KEYS[kind]).distinct()
-    return fold_by(versions, L.KEYS[kind], *aggregates)
+    return versions.groupBy(*L.KEYS[kind]).agg(*aggregates)
 
 
 def _last_values(versions: DataFrame, order: str = "version") -> list[Column]:

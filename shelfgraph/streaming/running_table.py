@@ -6,7 +6,6 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from shelfgraph.frames import fold_by
 from shelfgraph.sinks.change_log import ChangeLog
 from shelfgraph.streaming.job import Batch
 
@@ -46,4 +45,5 @@ class RunningTable:
         return self._merged(self.log.read().join(wanted, self.keys, "left_semi"))
 
     def _merged(self, changes: DataFrame) -> DataFrame:
-        return fold_by(changes, self.keys, *(self._merge(name).alias(name) for name in self.values))
+        merged = (self._merge(name).alias(name) for name in self.values)
+        return changes.groupBy(*self.keys).agg(*merged)
