@@ -45,7 +45,8 @@ class Dataset:
         return Dataset.write(folder, {table: self.rows(table) for table in SCHEMAS} | tables)
 
     def rows(self, table: str) -> list[dict]:
-        return plain_rows(pq.read_table(self.folder / f"{table}.parquet"))
+        path = self.folder / f"{table}.parquet"
+        return plain_rows(pq.read_table(path, coerce_int96_timestamp_unit="us"))
 
     def sql(self, statement: str) -> pa.Table:
         with duckdb.connect() as connection:
