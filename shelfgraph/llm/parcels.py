@@ -31,7 +31,6 @@ PARCELS = (
 _PACKED_FROM = 128
 
 _ROWS = "rows"
-_INTEGERS = pa.list_(pa.int64())
 
 
 def _pack(records: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
@@ -77,6 +76,15 @@ def _batch(kind: str, source: int, targets, sizes, packed, plain) -> pa.RecordBa
     )
 
 
+def _rows_parcel(address: int, rows: pa.RecordBatch, size: int) -> pa.RecordBatch:
+    sink = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
+        writer.write(rows)
+    packed = sink.getvalue().to_pybytes()
+    return _batch(_ROWS, address, [address], [size], [packed], pa.nulls(1, pa.list_(pa.int64())))
+
+
 def parcels(
     kind: str, source: int, targets: np.ndarray, columns: Sequence[np.ndarray]
 ) -> pa.RecordBatch:
@@ -107,8 +115,12 @@ class Inbox:
     def _of_kind(self, kind: str) -> pa.Table:
         return self._received.filter(pc.equal(self._received["kind"], kind)).sort_by("source")
 
+    def has_rows(self) -> bool:
+        """Whether there are `rows`."""
+        return len(self._of_kind(_ROWS)) > 0
+
     def rows(self) -> pa.RecordBatch:
-        """The rows that `write_blocks` put under this address."""
+        """The rows that `write_blocks` or `keep_rows` put under this address."""
         return pa.ipc.open_stream(self._of_kind(_ROWS)["packed"][0].as_py()).read_next_batch()
 
     def records(self, kind: str, width: int) -> np.ndarray:
@@ -124,6 +136,11 @@ class Inbox:
             _unpack(packed[n].as_py(), columns[:, starts[n] : starts[n + 1]], decompressor)
         return columns
 
+    def sources(self, kind: str) -> np.ndarray:
+        """Where each of the `records` of a kind came from."""
+        found = self._of_kind(kind)
+        return np.repeat(found["source"].to_numpy(), found["size"].to_numpy())
+
     def send(self, kind: str, targets: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
         """Parcels that take each record to its target."""
         return parcels(kind, self.address, targets, columns)
@@ -132,11 +149,13 @@ class Inbox:
         """A parcel of records for the next step at this address."""
         return self.send(kind, np.full(len(columns[0]), self.address), *columns)
 
+    def keep_rows(self, rows: pa.RecordBatch) -> pa.RecordBatch:
+        """A parcel of rows, of any types, for the next step at this address."""
+        return _rows_parcel(self.address, rows, len(rows))
+
     def answer(self, kind: str, *columns: np.ndarray) -> pa.RecordBatch:
         """Parcels that take one record back for each of the `records` of a kind."""
-        found = self._of_kind(kind)
-        sources = np.repeat(found["source"].to_numpy(), found["size"].to_numpy())
-        return self.send(f"answer to {kind}", sources, *columns)
+        return self.send(f"answer to {kind}", self.sources(kind), *columns)
 
     def answers(self, kind: str, targets: np.ndarray, width: int) -> np.ndarray:
         """The answers to the records that were sent to ``targets``, in the order of sending."""
@@ -180,11 +199,7 @@ def write_blocks(documents: DataFrame) -> ScratchTable:
     """
 
     def wrap(block: pa.RecordBatch) -> pa.RecordBatch:
-        sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd")
-        with pa.ipc.new_stream(sink, block.schema, options=options) as writer:
-            writer.write(block)
-        size = pc.sum(pc.binary_length(block["text"]), min_count=0).as_py()
-        return _batch(_ROWS, 0, [0], [size], [sink.getvalue().to_pybytes()], pa.nulls(1, _INTEGERS))
+        return _rows_parcel(0, block, pc.sum(pc.binary_length(block["text"]), min_count=0).as_py())
 
     blocks = map_blocks(documents, wrap, PARCELS)
     addressed = blocks.withColumn("target", F.monotonically_increasing_id())

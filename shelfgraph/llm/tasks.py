@@ -83,3 +83,9 @@ def annotate(rows: DataFrame, work: Callable[[pa.Array], dict], added: str) -> D
     """Add the columns that ``work`` computes from the texts of each block."""
     schema = widened(rows.schema, added)
     return map_blocks(rows, lambda block: with_columns(block, schema, **work(block["text"])), schema)
+
+
+def replace_text(rows: DataFrame, work: Callable[[pa.Array], dict], added: str) -> DataFrame:
+    """Like `annotate`, but the texts are not sent back."""
+    schema = widened(rows.drop("text").schema, added)
+    return map_blocks(rows, lambda block: with_columns(block, schema, **work(block["text"])), schema)
