@@ -9,8 +9,13 @@ from __future__ import annotations
 
 import numpy as np
 
-# The program counts as solved when its result is provably within this share of the best.
+# The program counts as solved when its result is provably within this share of the best, or within
+# one sequence. Every basis holds all pieces, so stopping at the last pricing only adds padding.
 _GAP = 1e-4
+_MAX_PRICINGS = 300
+
+# New columns are priced this close to the best prices so far, which keeps the duals from swinging.
+_SMOOTHING = 0.95
 
 _EPSILON = 1e-9
 
@@ -23,6 +28,8 @@ def plan_patterns(
     The program's uses are rounded down. The patterns that lost most are then used once more where
     their pieces are left, and the last few pieces go longest first wherever they fit.
     """
+    if not len(lengths):
+        return []
     patterns, uses = solve_relaxation(lengths, demand, capacity)
     left, whole = demand.copy(), np.zeros(len(uses), np.int64)
     for target in (np.floor(uses), np.ceil(uses - 0.5)):
@@ -47,29 +54,61 @@ def solve_relaxation(
     and they enter the basis while any is worth more than the one sequence that it costs.
     """
     most = np.minimum(capacity // lengths, demand)
-    patterns, inverse = np.diag(most), np.diag(1 / most)
-    # Slightly uneven demands keep the method from circling among equally good bases.
-    uses = (demand + np.random.default_rng(0).uniform(0, 1e-4, len(demand))) / most
-    lower_bound = max(lengths @ demand / capacity, 1)
-    while uses.sum() > (1 + _GAP) * lower_bound:
-        prices = inverse.sum(axis=0)
+    basis = _Basis(lengths, demand, capacity)
+    # Prices at which no pattern is worth more than a sequence give a lower bound.
+    best_prices = lengths / capacity
+    for _ in range(_MAX_PRICINGS):
+        prices = _SMOOTHING * best_prices + (1 - _SMOOTHING) * basis.prices
         candidates = _best_patterns(lengths, most, prices, capacity)
-        worth = np.einsum("ij,j", candidates, prices)
-        lower_bound = max(lower_bound, uses.sum() / worth.max())
-        good_enough = 1 + max((worth.max() - 1) / 4, _EPSILON)
-        while worth.max() > good_enough:
-            entering = candidates[worth.argmax()]
-            used = np.flatnonzero(entering)
-            direction = inverse[:, used] @ entering[used]
-            limiting = np.flatnonzero(direction > _EPSILON)
-            row = limiting[(uses[limiting] / direction[limiting]).argmin()]
-            step, pivot_row = uses[row] / direction[row], inverse[row] / direction[row]
-            uses = np.maximum(uses - step * direction, 0)
-            inverse -= np.outer(direction, pivot_row)
-            patterns[row], uses[row], inverse[row] = entering, step, pivot_row
-            prices -= (worth.max() - 1) * pivot_row
-            worth = np.einsum("ij,j", candidates, prices)
-    return patterns, uses
+        prices = np.maximum(prices, 0) / _worth(candidates, prices).max()
+        best_prices = max(best_prices, prices, key=demand.dot)
+        while (worth := _worth(candidates, basis.prices)).max() > 1 + _GAP / 2:
+            basis.enter(candidates[worth.argmax()])
+            candidates[worth.argmax()] = 0
+        if basis.uses.sum() <= (1 + _GAP) * (best_prices @ demand) + 1:
+            break
+    return basis.patterns, basis.uses
+
+
+class _Basis:
+    """As many ``patterns`` as lengths, the ``uses`` that meet the demand, and the dual ``prices``."""
+
+    def __init__(self, lengths: np.ndarray, demand: np.ndarray, capacity: int):
+        """Start from greedy patterns, each used until it has exhausted one length."""
+        # Slightly uneven demands keep the method from circling among equally good bases.
+        left = demand + np.random.default_rng(0).uniform(1e-5, 1e-4, len(demand))
+        available = demand.copy()
+        self.patterns, self.uses = np.diag(demand), np.zeros(len(demand))
+        for row in range(len(demand)):
+            self.patterns[row] = pattern = _longest_first(lengths, available, capacity)
+            kind, self.uses[row] = _first_exhausted(left, pattern)
+            left = np.maximum(left - self.uses[row] * pattern, 0)
+            available[kind] = 0
+        self._inverse = np.linalg.inv(self.patterns.T)
+        self.prices = self._inverse.sum(axis=0)
+
+    def enter(self, pattern: np.ndarray) -> None:
+        """Use a new pattern as often as possible, in place of the first that this drives out."""
+        kinds = np.flatnonzero(pattern)
+        direction = self._inverse[:, kinds] @ pattern[kinds]
+        row, step = _first_exhausted(self.uses, direction)
+        pivot_row = self._inverse[row] / direction[row]
+        self.prices -= (direction.sum() - 1) * pivot_row
+        self.uses = np.maximum(self.uses - step * direction, 0)
+        changed = np.flatnonzero(np.abs(direction) > _EPSILON)
+        self._inverse[changed] -= np.outer(direction[changed], pivot_row)
+        self.patterns[row], self.uses[row], self._inverse[row] = pattern, step, pivot_row
+
+
+def _first_exhausted(stock: np.ndarray, rate: np.ndarray) -> tuple[int, float]:
+    """Which stock runs out first at these rates, and when."""
+    falling = np.flatnonzero(rate > 1e-6)
+    times = stock[falling] / rate[falling]
+    return falling[times.argmin()], times.min()
+
+
+def _worth(patterns: np.ndarray, prices: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,j", patterns, prices)
 
 
 def _best_patterns(
