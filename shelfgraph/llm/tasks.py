@@ -32,7 +32,10 @@ def _share_import_path(spark: SparkSession) -> None:
 def map_partitions(rows: DataFrame, work: Callable[[Batches], Batches], schema: Schema) -> DataFrame:
     """Turn the batches of each partition into other batches."""
     _share_import_path(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
+    # Spark would read a dot in a column's name as a path, so columns travel under plain names.
+    names = rows.columns
+    plain = rows.toDF(*(f"column{n}" for n in range(len(names))))
+    return plain.mapInArrow(lambda batches: work(b.rename_columns(names) for b in batches), schema)
 
 
 def map_groups(
