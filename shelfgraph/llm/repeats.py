@@ -175,8 +175,9 @@ class _Doubling:
         rows = inbox.rows()
         data, offsets = text_bytes(rows["text"])
         segments = Segments.of(data, offsets, self.window)
-        (answers,) = inbox.records("answer to segments", 1)
-        verdicts = Groups(segments.anchors, segments.contents).spread(answers)
+        distinct, docs = Groups(segments.anchors, segments.contents), _doc_ids(rows)[segments.texts]
+        (verdicts,) = map(distinct.spread, inbox.records("answer to segments", 1))
+        verdicts[docs > distinct.over(np.minimum, docs)] = _COPY
         copied, undecided = verdicts == _COPY, verdicts == _UNDECIDED
         yield self._repeats(inbox, segments.starts[copied], segments.ends[copied])
         reach = self.window - self.width
