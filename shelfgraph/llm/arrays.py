@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+
 import numpy as np
 
 
@@ -35,17 +37,31 @@ def sort_order(*columns: np.ndarray) -> np.ndarray:
     place_bits = size.bit_length()
     places = np.arange(size, dtype=np.uint64)
     order = None
-    for column in map(_unsigned, reversed(columns)):
-        for shift in range(0, int(column.max(initial=0)).bit_length(), 64 - place_bits):
-            keys = (column if order is None else column[order]) >> shift
-            keys <<= place_bits
-            keys |= places
-            keys.sort()
-            keys &= (1 << place_bits) - 1
-            order = keys.view(np.int64) if order is None else order[keys.view(np.int64)]
+    for digit in _digits(columns, 64 - place_bits):
+        keys = (digit if order is None else digit[order]) << place_bits
+        keys |= places
+        keys.sort()
+        keys &= (1 << place_bits) - 1
+        order = keys.view(np.int64) if order is None else order[keys.view(np.int64)]
     return places.view(np.int64) if order is None else order
 
 
+def _digits(columns: Sequence[np.ndarray], width: int) -> Iterator[np.ndarray]:
+    """The columns' used bits, from the least significant on, in the low ``width`` bits of words."""
+    digit, filled = None, 0
+    for column in map(_unsigned, reversed(columns)):
+        left = int(column.max(initial=0)).bit_length()
+        while left:
+            digit = digit | column << filled if filled else column
+            taken = min(left, width - filled)
+            left, filled = left - taken, (filled + taken) % width
+            if not filled:
+                yield digit
+                column = column >> taken
+    if filled:
+        yield digit
+
+
 def starts_run(*columns: np.ndarray) -> np.ndarray:
     """Whether each row differs from the one before it. The first always does."""
     differs = np.zeros(len(columns[0]), bool)
