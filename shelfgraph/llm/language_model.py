@@ -23,7 +23,15 @@ from pyspark.sql import functions as F
 from shelfgraph import files
 from shelfgraph.llm import ngram_trie, shared_files
 from shelfgraph.llm.arrays import Groups, hash_rows, offsets_of, owners_of, sort_order, starts_run
-from shelfgraph.llm.parcels import PARCELS, Inbox, deliver, of_kind, open_each, write_blocks
+from shelfgraph.llm.parcels import (
+    PARCELS,
+    Inbox,
+    deliver,
+    of_kind,
+    open_each,
+    parcels,
+    write_blocks,
+)
 from shelfgraph.llm.scratch import ScratchTable, write_table
 from shelfgraph.llm.tasks import Batches
 from shelfgraph.llm.words import Words
@@ -31,13 +39,13 @@ from shelfgraph.llm.words import Words
 # A shard is made for this much training text, and a task scores as much text against a shard.
 SHARD_TEXT_BYTES = 5 << 20
 
-# One token stands before and after every text. Its hash is this, and unseen words share an id.
-_BOUNDARY_HASH = 0
+# The boundary stands before and after every text; its id is also its hash. Unseen words share an id.
 _BOUNDARY, _UNSEEN, _FIRST_ID = range(3)
 
 # Log probabilities travel as whole numbers of these units, whose sums do not depend on their order.
 _UNITS = 1 << 14
 
+_WORD_FACTS = ("ids", "counts", "back_offs")
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
@@ -60,20 +68,24 @@ class LanguageModel:
         told apart by 63-bit hashes. A null text is empty, and a repeated row counts each time.
         """
         spark = documents.sparkSession
-        blocks = write_blocks(documents.select("text"))
-        model = cls(str(folder).rstrip("/"), 1 + blocks.totals["bytes"] // SHARD_TEXT_BYTES)
-        words = ScratchTable(deliver([open_each(blocks.rows, model._send_words)], model._number))
-        ids = of_kind(words.rows, "answer to words")
-        counts = ScratchTable(deliver([deliver([blocks.rows, ids], model._send_trigrams)], _merge))
+        texts = documents.select("text")
+        n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        model = cls(str(folder).rstrip("/"), 1 + n_bytes // SHARD_TEXT_BYTES)
+        blocks = write_blocks(texts, model._tokenize)
+        words = ScratchTable(deliver([of_kind(blocks.rows, "words")], model._number))
+        blocks.release_part("words")
+        with_ids = [of_kind(blocks.rows, "codes"), of_kind(words.rows, "answer to words")]
+        counts = ScratchTable(deliver([deliver(with_ids, model._send_trigrams)], _merge))
         blocks.release()
         model = model._with_totals(words.rows.union(counts.rows))
         asked = open_each(of_kind(counts.rows, "trigrams"), model._send_contexts)
-        summed = deliver([of_kind(words.rows, "vocabulary"), asked], model._sum_contexts)
+        sums = ScratchTable(deliver([of_kind(words.rows, "vocabulary"), asked], model._sum_contexts))
+        words.release()
         store = partial(model._store, shared_files.qualified(spark, f"{model.folder}/tries"))
-        write_table(deliver([counts.rows, summed], store), f"{model.folder}/shards")
+        write_table(deliver([counts.rows, sums.rows], store), f"{model.folder}/shards")
         files.write_text(spark, f"{model.folder}/model.json", json.dumps(asdict(model)))
-        words.release()
         counts.release()
+        sums.release()
         return model
 
     @classmethod
@@ -94,11 +106,15 @@ class LanguageModel:
         spark = documents.sparkSession
         shards = spark.read.schema(PARCELS).parquet(f"{self.folder}/shards")
         tries = shared_files.qualified(spark, f"{self.folder}/tries")
-        blocks = write_blocks(documents.select(F.col("doc_id").cast("bigint"), "text"))
-        asked = open_each(blocks.rows, self._send_words)
-        found = deliver([shards, asked], partial(_look_up_words, tries))
-        encoded = ScratchTable(deliver([blocks.rows, found], self._encode)).rows
+        texts = documents.select(F.col("doc_id").cast("bigint"), "text")
+        blocks = write_blocks(texts, self._tokenize)
+        asked = of_kind(blocks.rows, "words")
+        found = ScratchTable(deliver([shards, asked], partial(_look_up_words, tries)))
+        blocks.release_part("words")
+        with_ids = [of_kind(blocks.rows, "rows", "codes"), found.rows]
+        encoded = ScratchTable(deliver(with_ids, self._encode), "kind").rows
         blocks.release()
+        found.release()
         # More text than the model was made for is spread over several readers of each shard.
         lanes = 1 + blocks.totals["bytes"] // (2 * SHARD_TEXT_BYTES * self.n_shards)
         addresses = F.sequence("target", F.lit(lanes * self.n_shards - 1), F.lit(self.n_shards))
@@ -116,9 +132,17 @@ class LanguageModel:
     def _unigram(self, counts: np.ndarray) -> np.ndarray:
         return (counts + 0.5) / (self.n_tokens + 0.5 * (self.n_distinct + 1))
 
-    def _send_words(self, inbox: Inbox) -> Batches:
-        block = _Tokens(inbox.rows())
-        yield inbox.send("words", block.hashes % self.n_shards, block.hashes, block.counts)
+    def _tokenize(self, address: int, texts: pa.Array) -> Batches:
+        """A block's distinct words go to their shards in sorted order, so answers come in order.
+
+        Its tokens stay, as ``codes``: places among these words. The boundary sorts first.
+        """
+        words = Words.of(texts)
+        distinct = Groups(np.append(words.hashes(), _BOUNDARY))
+        codes = distinct.spread(np.arange(len(distinct)))[words.terminated(-1)[0]]
+        shards = (distinct.keys[0] >> 32) * self.n_shards >> 31
+        yield parcels("words", address, shards, [*distinct.keys, np.bincount(codes)])
+        yield parcels("codes", address, np.full(len(codes), address), [codes])
 
     def _number(self, inbox: Inbox) -> Batches:
         """Count a shard's words. Frequent ones get small ids, which take few bits everywhere."""
@@ -128,15 +152,14 @@ class LanguageModel:
         ids = np.empty_like(counts)
         first_id = _FIRST_ID + inbox.address
         ids[sort_order(counts.max() - counts)] = first_id + self.n_shards * np.arange(len(ids))
-        ids[words.keys[0] == _BOUNDARY_HASH] = _BOUNDARY
+        ids[words.keys[0] == _BOUNDARY] = _BOUNDARY
         yield inbox.answer("words", words.spread(ids))
         yield inbox.keep("vocabulary", words.keys[0], ids, counts)
         yield _totals(inbox, counts.sum(), len(counts), 0, 0, 0, 0)
 
     def _send_trigrams(self, inbox: Inbox) -> Batches:
-        block = _Tokens(inbox.rows())
-        (ids,) = inbox.answers("words", block.hashes % self.n_shards, 1)
-        trigrams = Groups(*_paths(ids[block.codes]))
+        (ids,), (codes,) = inbox.records("answer to words", 1), inbox.records("codes", 1)
+        trigrams = Groups(*_paths(ids[codes]))
         shards = self._shard_of(*trigrams.keys[:2])
         yield inbox.send("trigrams", shards, *trigrams.keys, trigrams.sizes)
 
@@ -189,7 +212,8 @@ class LanguageModel:
             (np.cumsum(is_first) - 1, shard.last, bigram_weights),
             (shard.bigram_of, shard.earliest, trigram_weights),
         )
-        arrays |= zip(("hashes", "ids", "counts", "back_offs"), inbox.records("vocabulary", 4))
+        for name, column in zip(("hashes", *_WORD_FACTS), inbox.records("vocabulary", 4)):
+            arrays[name] = column.astype(np.min_scalar_type(-1 - np.abs(column).max(initial=0)))
         name = shared_files.new_name(".arrow")
         ngram_trie.write_arrays(f"{tries}/{name}", arrays)
         yield inbox.keep_rows(pa.record_batch({"file": [name]}))
@@ -209,19 +233,23 @@ class LanguageModel:
 
     def _encode(self, inbox: Inbox) -> Batches:
         """Turn a block into ids, and sum what single words add to each text's scores."""
-        rows = inbox.rows()
-        block = _Tokens(rows)
-        ids, counts, back_offs = inbox.answers("words", block.hashes % self.n_shards, 3)
-        base_score = block.sum_by_text(np.log10(self._unigram(counts)))
+        (codes,) = inbox.records("codes", 1)
+        ids, counts, back_offs = inbox.records("answer to words", 3)
+        starts = np.flatnonzero(np.roll(codes, 1) == _BOUNDARY)
+
+        def sum_by_text(of_words: np.ndarray) -> np.ndarray:
+            return np.add.reduceat(of_words[codes], starts)
+
+        base_score = sum_by_text(np.log10(self._unigram(counts)))
         scores = {
-            "doc_id": rows["doc_id"],
-            "n_tokens": np.diff(block.offsets),
-            "n_known": block.sum_by_text(np.sign(counts)),
+            "doc_id": inbox.rows()["doc_id"],
+            "n_tokens": np.diff(starts, append=len(codes)),
+            "n_known": sum_by_text(np.sign(counts)),
             "base_score": base_score,
-            "score": base_score + block.sum_by_text(back_offs) / _UNITS,
+            "score": base_score + sum_by_text(back_offs) / _UNITS,
         }
         yield inbox.keep_rows(pa.record_batch(scores))
-        yield inbox.keep("tokens", ids[block.codes])
+        yield inbox.keep("tokens", ids[codes])
 
     def _send_queries(self, lanes: int, inbox: Inbox) -> Batches:
         """Send each distinct trigram of each text to its shard, with how often the text has it."""
@@ -234,21 +262,6 @@ class LanguageModel:
         yield inbox.send("queries", readers, *queries.keys, queries.sizes)
 
 
-class _Tokens:
-    """A block's tokens as ``codes``: places in the sorted ``hashes`` of its distinct ones."""
-
-    def __init__(self, rows: pa.RecordBatch):
-        words = Words.of(rows["text"])
-        codes, self.offsets = words.terminated(-1)
-        distinct = Groups(np.append(words.hashes(), _BOUNDARY_HASH))
-        (self.hashes,) = distinct.keys
-        self.codes = distinct.spread(np.arange(len(distinct)))[codes]
-        self.counts = np.bincount(self.codes)
-
-    def sum_by_text(self, of_words: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(of_words[self.codes], self.offsets[:-1])
-
-
 def _paths(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each token's path in a trie: the word before it, itself, and the word before those."""
     previous = np.roll(tokens, 1)
@@ -311,7 +324,7 @@ def _look_up_words(tries: str, inbox: Inbox) -> Batches:
     if shard := _shard_arrays(tries, inbox):
         places = np.searchsorted(shard["hashes"], hashes)
         known = np.flatnonzero(np.append(shard["hashes"], -1)[places] == hashes)
-        facts[:, known] = [shard[name][places[known]] for name in ("ids", "counts", "back_offs")]
+        facts[:, known] = [shard[name][places[known]] for name in _WORD_FACTS]
     yield inbox.answer("words", *facts)
 
 

@@ -14,13 +14,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfgraph.frames import union_all
 from shelfgraph.llm.arrays import offsets_of, ranges, sort_order, starts_run
 from shelfgraph.llm.scratch import ScratchTable
-from shelfgraph.llm.tasks import Batches, Schema, map_blocks, map_groups, map_partitions
+from shelfgraph.llm.tasks import Batches, Schema, fold_blocks, map_groups, map_partitions
 
 PARCELS = (
     "target bigint, source bigint, kind string, size bigint, packed binary, plain array<bigint>"
@@ -89,7 +90,8 @@ def parcels(
     kind: str, source: int, targets: np.ndarray, columns: Sequence[np.ndarray]
 ) -> pa.RecordBatch:
     """Address each record to its target. Within a parcel, records keep their order."""
-    order = sort_order(targets)
+    is_sorted = (targets[1:] >= targets[:-1]).all()
+    order = np.arange(len(targets)) if is_sorted else sort_order(targets)
     starts = np.flatnonzero(starts_run(targets[order]))
     sizes = np.diff(starts, append=len(order))
     is_plain = sizes < _PACKED_FROM
@@ -186,21 +188,27 @@ def open_each(kept: DataFrame, step: Step, schema: Schema = PARCELS) -> DataFram
     return map_partitions(kept, work, schema)
 
 
-def of_kind(sent: DataFrame, kind: str) -> DataFrame:
-    """The parcels of one kind."""
-    return sent.where(F.col("kind") == kind)
+def of_kind(sent: DataFrame, *kinds: str) -> DataFrame:
+    """The parcels of the given kinds."""
+    return sent.where(F.col("kind").isin(*kinds))
 
 
-def write_blocks(documents: DataFrame) -> ScratchTable:
-    """Cut rows with a ``text`` into blocks, each one parcel with an address of its own.
+def write_blocks(
+    documents: DataFrame, digest: Callable[[int, pa.Array], Batches] | None = None
+) -> ScratchTable:
+    """Cut rows with a ``text`` into blocks, each one parcel of rows with an address of its own.
 
-    They are written down, so that every later step and retry sees the same blocks. The total
-    ``bytes`` counts their text.
+    With ``digest``, the parcels that it makes of a block's address and texts replace those texts.
+    All is written down, so that every later step and retry sees the same blocks. The total
+    ``bytes`` counts the text.
     """
 
-    def wrap(block: pa.RecordBatch) -> pa.RecordBatch:
-        return _rows_parcel(0, block, pc.sum(pc.binary_length(block["text"]), min_count=0).as_py())
+    def wrap(blocks: Batches) -> Batches:
+        for address, block in enumerate(blocks, start=TaskContext.get().partitionId() << 32):
+            size = pc.sum(pc.binary_length(block["text"]), min_count=0).as_py()
+            yield _rows_parcel(address, block.drop_columns("text") if digest else block, size)
+            yield from digest(address, block["text"]) if digest else ()
 
-    blocks = map_blocks(documents, wrap, PARCELS)
-    addressed = blocks.withColumn("target", F.monotonically_increasing_id())
-    return ScratchTable(addressed, bytes=F.sum("size"))
+    n_bytes = F.sum(F.when(F.col("kind") == _ROWS, F.col("size")))
+    split_by = "kind" if digest else None
+    return ScratchTable(fold_blocks(documents, wrap, PARCELS), split_by, bytes=n_bytes)

@@ -21,29 +21,40 @@ _WIDE_ROW_OPTIONS = {
 }
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, split_by: str | None = None) -> DataFrame:
     """Write a new Parquet table, free the shuffle files behind it, and read it back."""
     with default_settings(rows.sparkSession, _WRITE_SETTINGS):
-        rows.write.options(**_WIDE_ROW_OPTIONS).parquet(path)
+        rows.write.options(**_WIDE_ROW_OPTIONS).parquet(path, partitionBy=split_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 class ScratchTable:
     """Rows written to a new folder of their own in the shared folder, to outlive any executor.
 
+    With ``split_by``, the rows of each value of that column are a part that can go by itself.
     ``measures`` are aggregates to take while writing; they are found in `totals`, 0 for no rows.
     """
 
-    def __init__(self, rows: DataFrame, **measures: Column):
+    def __init__(self, rows: DataFrame, split_by: str | None = None, **measures: Column):
+        self._split_by = split_by
         self._folder = new_folder(rows.sparkSession, "scratch")
         observation = Observation()
         if measures:
             rows = rows.observe(observation, *(m.alias(name) for name, m in measures.items()))
-        self.rows = write_table(rows, self._folder)
+        self.rows = write_table(rows, self._folder, split_by)
         self.totals = {name: observation.get[name] or 0 for name in measures}
 
     def release(self) -> None:
         """Remove the folder that this object made, once all that reads it has been written."""
+        self._remove(self._folder)
+
+    def release_part(self, value: str) -> None:
+        """Remove only the part of one value, a plain word, from that folder."""
+        if not value.isalpha():
+            raise ValueError(f"{value!r} does not name a part")
+        self._remove(f"{self._folder}/{self._split_by}={value}")
+
+    def _remove(self, own_path: str) -> None:
         spark = self.rows.sparkSession
-        folder = spark._jvm.org.apache.hadoop.fs.Path(self._folder)
+        folder = spark._jvm.org.apache.hadoop.fs.Path(own_path)
         folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
