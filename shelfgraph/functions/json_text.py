@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,13 +34,48 @@ def python_literal_to_json(name: str) -> Column:
     return F.when(F.col(name).rlike(r"u['\"]|None|\\x"), text).otherwise(F.col(name))
 
 
-def tag_strings(name: str) -> Column:
-    """The named column's JSON text with `STRING_TAG` after every quote, however it is written.
+def quote_fractions(text: Column, fields: Sequence[str], in_lists: bool) -> Column:
+    """Make strings of those numbers, in the named fields or any list, that a parser would reword.
+
+    Where ``1.50`` or ``1e2`` passes as text, it then reads as it was written.
+    """
+    leads = [rf"[\"'](?:{'|'.join(fields)})[\"']\s*:", *([r"[\[,]"] if in_lists else [])]
+    number = r"-?(?:0|[1-9]\d*)(?=[.eE])(?:\.\d+)?(?:[eE][+-]?\d+)?|-0"
+    target = rf"((?:{'|'.join(leads)})\s*)({number})(?=\s*[,\]}}])"
+    return _replace_next(text, rf"{_STRING}|[^'\"]", target, '$4"$5"')
+
+
+def without_repeated_fields(text: Column, options: Mapping[str, str]) -> Column:
+    """A JSON object with only the last of each repeated field, there and in the objects it holds.
+
+    It is null if the text, read with these parser ``options``, is no object.
+    """
+
+    def quoted(tagged: Column) -> Column:
+        return F.regexp_replace(F.to_json(F.array(tagged)), r"\A.|.\z", "")
+
+    def rebuilt(tagged_object: Column, depth: int) -> Column:
+        def field(entry: Column) -> Column:
+            value = F.when(entry.value.startswith(STRING_TAG), quoted(entry.value))
+            if depth:
+                value = value.when(entry.value.startswith("{"), rebuilt(entry.value, depth - 1))
+            value = value.otherwise(F.coalesce(entry.value, F.lit("null")))
+            return F.concat_ws(":", quoted(entry.key), value)
+
+        entries = F.map_entries(F.from_json(tagged_object, "map<string,string>", dict(options)))
+        fields = F.transform(F.array(entries), lambda once: F.transform(last_entries(once), field))
+        return F.concat(F.lit("{"), F.array_join(fields[0], ","), F.lit("}"))
+
+    return untag(rebuilt(tag_strings(text), depth=1))
+
+
+def tag_strings(json_text: Column | str) -> Column:
+    """JSON text with `STRING_TAG` after every quote, however it is written.
 
     Read as a map of strings, JSON loses the difference between ``12`` and ``"12"``. Now that every
     string begins with the tag, it survives: see `json_type` and `untag`.
     """
-    text = F.col(name)
+    text = F.col(json_text) if isinstance(json_text, str) else json_text
     coded_quote = r"(?<!\\)(?:\\\\)*+\\u002[27]"
     tagged = F.regexp_replace(text, coded_quote, f"$0{STRING_TAG}")
     tagged = F.when(text.contains(r"\u002"), tagged).otherwise(text)

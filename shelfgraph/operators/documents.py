@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfgraph.frames import union_all
-from shelfgraph.functions.json_text import last_entries, python_literal_to_json
+from shelfgraph.functions.json_text import (
+    last_entries,
+    python_literal_to_json,
+    quote_fractions,
+    without_repeated_fields,
+)
 from shelfgraph.sources.topics import METADATA, REVIEWS
 
 _TEXT = T.StringType()
@@ -56,6 +62,8 @@ class DocumentType(NamedTuple):
 
     schema: T.StructType
     key_fields: tuple[str, ...]
+    # SQL for each list of a parsed ``document`` whose entries are texts.
+    text_lists: tuple[str, ...] = ()
 
     def fields(self, texts: Collection[str] | None) -> list[T.StructField]:
         """The fields to read if, beside the keys, only the named text fields are needed."""
@@ -65,13 +73,21 @@ class DocumentType(NamedTuple):
         return [field for field in self.schema if field.dataType != _TEXT or field.name in needed]
 
 
+_PRODUCT_LISTS = (
+    "flatten(array_compact(document.categories))",
+    *(f"document.related.{name}" for name in RELATED_SCHEMA.names),
+)
+
 DOCUMENT_TYPES = {
-    METADATA: DocumentType(METADATA_SCHEMA, ("asin",)),
+    METADATA: DocumentType(METADATA_SCHEMA, ("asin",), _PRODUCT_LISTS),
     REVIEWS: DocumentType(REVIEW_SCHEMA, ("reviewerID", "asin")),
 }
 
 _UNPARSED = "_unparsed"
 
+# Between commas, what the parser makes of a number that is not a plain whole one.
+_REWORDED_NUMBER = r',(?:0|-?\d+\.\d+(?:E-?\d+)?|"-?Infinity"),'
+
 JSON_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": _UNPARSED,
@@ -89,6 +105,27 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+@cache
+def _readings(topic: str, names: tuple[str, ...], repair_literals: bool) -> tuple[Column, Column]:
+    """The named fields of a ``payload``, and that ``document`` with the parser's two slips mended.
+
+    Spark rejects a repeated field if an earlier value has the wrong type, and rewords a number that
+    passes as text. Only the few documents that this may have befallen are read a second time.
+    """
+    document_type = DOCUMENT_TYPES[topic]
+    fields = [document_type.schema[name] for name in names]
+    schema = T.StructType([*fields, T.StructField(_UNPARSED, _TEXT)])
+    text = python_literal_to_json("payload") if repair_literals else F.col("payload")
+    texts = [field.name for field in fields if field.dataType == _TEXT]
+    values = ", ".join([*(f"left(document.{n}, 25)" for n in texts), *document_type.text_lists])
+    has_number = F.expr(f"concat_ws(',', '', {values}, '')").rlike(_REWORDED_NUMBER)
+    exact = quote_fractions(text, texts, in_lists=bool(document_type.text_lists))
+    mended = F.from_json(without_repeated_fields(exact, JSON_OPTIONS), schema, JSON_OPTIONS)
+    first = F.col("document")
+    second = F.coalesce(F.when(first[_UNPARSED].isNotNull() | has_number, mended), first)
+    return once(F.from_json(text, schema, JSON_OPTIONS)), once(second)
+
+
 def parse(
     records: DataFrame,
     topic: str,
@@ -107,7 +144,6 @@ def parse(
     """
     document_type = DOCUMENT_TYPES[topic]
     fields = document_type.fields(texts)
-    schema = T.StructType([*fields, T.StructField(_UNPARSED, _TEXT)])
     has_keys = " AND ".join(f"trim(document.{name}) <> ''" for name in document_type.key_fields)
     reason = rf"""
         CASE WHEN document IS NOT NULL AND document.{_UNPARSED} IS NULL
@@ -115,9 +151,8 @@ def parse(
              WHEN payload RLIKE '[^ \t\r\n]' THEN 'malformed'
              ELSE 'empty' END AS reason
     """
-    text = python_literal_to_json("payload") if repair_literals else "payload"
-    document = once(F.from_json(text, schema, JSON_OPTIONS))
-    return records.withColumn("document", document).selectExpr(
+    first, second = _readings(topic, tuple(field.name for field in fields), repair_literals)
+    return records.withColumn("document", first).withColumn("document", second).selectExpr(
         *records.columns,
         *([] if "file_name" in records.columns else ["string(NULL) AS file_name"]),
         f"'{topic}' AS topic",

@@ -8,7 +8,7 @@ from functools import cache
 from typing import NamedTuple
 
 from tests.support.dataset import Dataset
-from tests.support.plain_json import read_object
+from tests.support.plain_json import Fraction, read_object
 
 MICROS = 1_000_000
 
@@ -69,10 +69,12 @@ def filled(text: str | None) -> bool:
 def _typed(value, shape):
     if value is None:
         return None
+    if shape is str and isinstance(value, Fraction):
+        return value.text
     if shape is str:
         is_text = isinstance(value, str)
         return value if is_text else json.dumps(value, separators=(",", ":"), ensure_ascii=False)
-    if shape is float and type(value) in (int, float):
+    if shape is float and type(value) in (int, Fraction):
         return float(value)
     if shape is int and type(value) is int and -(2**63) <= value < 2**63:
         return value

@@ -9,6 +9,13 @@ _NUMBER = re.compile(r"-?(?:0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?")
 _WORDS = {"true": True, "false": False, "null": None}
 
 
+class Fraction(float):
+    """A number with a point or an exponent, which remembers its ``text``."""
+
+    def __init__(self, text: str):
+        self.text = text
+
+
 class _Reader:
     def __init__(self, text: str, python_forms: bool):
         self.text, self.at, self.python_forms = text, 0, python_forms
@@ -47,7 +54,7 @@ class _Reader:
                 return meaning
         if number := _NUMBER.match(self.text, self.at):
             self.at = number.end()
-            return float(number.group()) if any(number.groups()) else int(number.group())
+            return Fraction(number.group()) if any(number.groups()) else int(number.group())
         return self.string()
 
     def next_characters(self, count: int) -> str:

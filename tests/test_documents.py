@@ -4,15 +4,17 @@ import json
 from collections import defaultdict
 from itertools import pairwise
 
+from shelfgraph.frames import literal_table
+from shelfgraph.operators.documents import parse
 from shelfgraph.plans import documents, maintenance, operations
 from tests.support import model
 from tests.support.compare import assert_same_rows
-from tests.support.plain_json import read_object
+from tests.support.plain_json import Fraction, read_object
 
 JSON_TYPES = {
     str: "string",
     int: "integer",
-    float: "decimal",
+    Fraction: "decimal",
     bool: "boolean",
     list: "array",
     dict: "object",
@@ -47,6 +49,33 @@ def test_review_documents_become_typed_rows(spark, data):
     assert_same_rows(documents.parse_review_documents(spark, data.dir), expected)
 
 
+def _assert_parsed(spark, topic: str, columns: list[str], cases: dict[str, tuple]) -> None:
+    records = literal_table(spark, ({"payload": payload} for payload in cases), "payload string")
+    parsed = parse(records, topic).where("reason IS NULL").select("payload", *columns)
+    assert_same_rows(parsed, [(payload, *row) for payload, row in cases.items() if row])
+
+
+def test_the_last_field_counts_and_numbers_as_text_stay_as_written(spark):
+    """All payloads are made up; those without values must be rejected."""
+    products = {
+        '{"asin":"a","price":"x","price":3}': ("a", 3.0, None),
+        '{"asin":"a","price":3,"price":"x"}': (),
+        """{'asin':'it\\'s " a','price':[],'price':1e2} rest""": ("it's \" a", 100.0, None),
+        '{"asin":"a","related":{"also_bought":1,"also_bought":["b"]}}': ("a", None, ["b"]),
+        '{"asin":1.50}': ("1.50", None, None),
+        '{"asin":1e2,"price":1.50}': ("1e2", 1.5, None),
+        '{"asin":"a","related":{"also_bought":[2.50,"[1.0]",7]}}': ("a", None, ["2.50", "[1.0]", "7"]),
+        '{"asin":1.50': (),
+    }
+    _assert_parsed(spark, "metadata", ["asin", "price", "related.also_bought"], products)
+    reviews = {
+        '{"reviewerID":"c","asin":"a","overall":"x","overall":3}': ("c", "a", 3.0),
+        '{"reviewerID":1.50,"asin":1e2,"overall":4.0}': ("1.50", "1e2", 4.0),
+        '{"reviewerID":1.50,"asin":"a","helpful":[1.5]}': (),
+    }
+    _assert_parsed(spark, "reviews", ["reviewerID", "asin", "overall"], reviews)
+
+
 def test_every_record_is_either_valid_or_quarantined(spark, data, tmp_path):
     rows = [(r.topic, r.partition, r.offset, r.reason, r.payload) for r in model.records(data)]
     quarantine = documents.quarantine_bad_records(spark, data.dir, str(tmp_path))
