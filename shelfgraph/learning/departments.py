@@ -11,10 +11,7 @@ from pyspark.sql import functions as F
 from shelfgraph.functions.values import is_blank
 from shelfgraph.functions.versions import record_version
 
-# The model goes to every executor, so its size is fixed: departments x hash buckets, 8 bytes each.
-MAX_WEIGHTS = 2**24
-MAX_DEPARTMENTS = 2**14
-MAX_BUCKETS = 2**16
+DEFAULT_BUCKETS = 2**16
 
 
 def product_texts(products: DataFrame) -> DataFrame:
@@ -41,20 +38,20 @@ def _terms() -> Column:
     return F.concat(_words("title"), _words("description"), in_title, brand)
 
 
-def predict_departments(training: DataFrame, targets: DataFrame) -> DataFrame:
+def predict_departments(
+    training: DataFrame, targets: DataFrame, buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
     """Add ``predicted_department`` to ``targets``, by naive Bayes on hashed words.
 
     Both are rows of `product_texts`. The prediction is null only if there is nothing to train on.
+    The model goes to every executor and takes 8 bytes for each department and hash bucket.
     """
-    rows = training.select("known_department").distinct().take(MAX_DEPARTMENTS + 1)
-    if len(rows) > MAX_DEPARTMENTS:
-        raise ValueError(f"there are more than {MAX_DEPARTMENTS} departments")
+    rows = training.select("known_department").distinct().collect()
     departments = sorted(row.known_department for row in rows)
     if len(departments) < 2:
         only = F.lit(departments[0] if departments else None).cast("string")
         return targets.withColumn("predicted_department", only)
 
-    buckets = min(MAX_BUCKETS, MAX_WEIGHTS // len(departments))
     indexer = StringIndexerModel.from_labels(departments, "known_department", "label")
     model = Pipeline(
         stages=[

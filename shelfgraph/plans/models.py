@@ -40,11 +40,14 @@ def learn_also_bought_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return links.score_viewed_pairs(vertices, edges, HOLDOUT_MODULUS)
 
 
-def learn_item_department(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_item_department(
+    spark: SparkSession, data_dir: str, buckets: int = departments.DEFAULT_BUCKETS
+) -> DataFrame:
     """A department, from the text alone, for each product that has none or is held out."""
     products = materialize(departments.product_texts(valid_documents(spark, data_dir, METADATA)))
     trains = F.col("known_department").isNotNull() & (F.col("record_offset") % HOLDOUT_MODULUS != 0)
-    predicted = departments.predict_departments(products.where(trains), products.where(~trains))
+    training, targets = products.where(trains), products.where(~trains)
+    predicted = departments.predict_departments(training, targets, buckets)
     return predicted.select("asin", "known_department", "predicted_department")
 
 
