@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfgraph.algorithms.adjacency import Adjacency
+from shelfgraph.frames import union_all
 from shelfgraph.functions.values import or_zero
 from shelfgraph.operators.edges import both_ways, ends
 from shelfgraph.operators.skew import HotKeys, salted_join
 from shelfgraph.workspace import materialize, materialize_counted, materialize_measured
 
-# A search keeps the nodes of this many levels in separate tables before it merges them.
-_LEVELS_PER_MERGE = 16
+# After this many levels, a search drops the links into all that it has reached.
+_LEVELS_PER_PHASE = 16
 
 
 def pagerank(links: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
@@ -56,22 +57,28 @@ def pagerank(links: DataFrame, iterations: int, damping: float = 0.85) -> DataFr
 def hops_from(origins: DataFrame, links: DataFrame) -> DataFrame:
     """Each ``id`` that the origins reach, with its ``hops`` and its smallest nearest ``origin_id``.
 
-    A breadth-first search that runs until nothing new is found; only the newest level sends.
+    A breadth-first search that runs until nothing new is found; only the newest level sends. What
+    earlier phases reached is never read again, because no link leads there any more.
     """
     links, link_count = materialize_counted(links)
     starts = origins.toDF("id").dropna().distinct()
     level, found = materialize_counted(starts.withColumn("origin_id", F.col("id")))
-    hops = 0
-    reached = level.withColumn("hops", F.lit(hops))
-    with Adjacency(links, link_count) as graph:
-        while found:
-            hops += 1
-            offered = graph.send(level).groupBy("id").agg(F.min("origin_id").alias("origin_id"))
-            level, found = materialize_counted(offered.join(reached, "id", "left_anti"))
-            reached = reached.unionByName(level.withColumn("hops", F.lit(hops)))
-            if hops % _LEVELS_PER_MERGE == 0:
-                reached = materialize(reached)
-    return reached.select("id", "hops", "origin_id")
+    hops, phases = 0, []
+    levels = [level.withColumn("hops", F.lit(hops))]
+    while True:
+        with Adjacency(links, link_count) as graph:
+            while found and len(levels) < _LEVELS_PER_PHASE:
+                hops += 1
+                offered = graph.send(level).groupBy("id").agg(F.min("origin_id").alias("origin_id"))
+                new = offered.join(union_all(levels), "id", "left_anti") if levels else offered
+                level, found = materialize_counted(new)
+                levels.append(level.withColumn("hops", F.lit(hops)))
+        if not found:
+            return union_all([*phases, *levels]).select("id", "hops", "origin_id")
+        phases.append(materialize(union_all(levels)))
+        reached, levels = phases[-1].select(F.col("id").alias("dst")), []
+        hubs = HotKeys.of(links, "dst", row_count=link_count)
+        links, link_count = materialize_counted(salted_join(links, reached, "dst", "left_anti", hubs))
 
 
 def communities(neighbours: DataFrame, iterations: int) -> DataFrame:
@@ -96,19 +103,33 @@ def dense_core(neighbours: DataFrame, min_degree: int) -> DataFrame:
     """The largest set of nodes of `undirected` links in which each has ``min_degree`` neighbours.
 
     Nodes below that degree are removed until none is left. A removed node only tells its
-    neighbours to count down, so each link is followed at most once in each direction.
+    neighbours to count down, so each link is followed at most once in each direction. Only the
+    nodes that have lost a neighbour are carried from one iteration to the next.
     """
     neighbours, pair_count = materialize_counted(neighbours)
-    is_weak = F.col("core_degree") < min_degree
-    degrees = ends(neighbours).groupBy("id").agg(F.count("*").alias("core_degree"))
-    nodes, weak = materialize_measured(
-        degrees.withColumn("full_degree", F.col("core_degree")), F.count_if(is_weak)
+    is_weak = F.col("full_degree") < min_degree
+    degrees = ends(neighbours).groupBy("id").agg(F.count("*").alias("full_degree"))
+    nodes, n_removed = materialize_measured(degrees, F.count_if(is_weak))
+    removed, strong = nodes.where(is_weak), nodes.where(~is_weak)
+    # A link leads to a node together with its degree, so no iteration has to look that up.
+    targets = strong.select(F.col("id").alias("dst"), F.struct("id", "full_degree").alias("node"))
+    hubs = HotKeys.hubs(neighbours, 2 * pair_count)
+    links = salted_join(both_ways(neighbours), targets, "dst", hot=hubs).select("src", "node")
+    left = F.col("full_degree") - or_zero("lost")
+    falls_now = (left < min_degree) & (left + F.col("just_lost") >= min_degree)
+    changed = strong.limit(0).withColumn("lost", F.lit(0))
+    with Adjacency(materialize(links.toDF("src", "dst")), 2 * pair_count) as graph:
+        while n_removed:
+            losses = graph.send(removed.select("id")).selectExpr("id.*", "1 AS lost", "1 AS news")
+            summed = (
+                union_all([changed.drop("just_lost"), losses])
+                .groupBy("id", "full_degree")
+                .agg(F.sum("lost").alias("lost"), F.count("news").alias("just_lost"))
+            )
+            changed, n_removed = materialize_measured(summed, F.count_if(falls_now))
+            removed = changed.where(falls_now)
+    return (
+        strong.join(changed.select("id", "lost"), "id", "left")
+        .select("id", left.alias("core_degree"), "full_degree")
+        .where(F.col("core_degree") >= min_degree)
     )
-    sums = [F.sum(name).alias(name) for name in ("core_degree", "full_degree")]
-    with Adjacency(both_ways(neighbours), 2 * pair_count) as graph:
-        while weak:
-            losses = graph.send(nodes.where(is_weak).select("id", F.lit(-1).alias("core_degree")))
-            together = nodes.where(~is_weak).unionByName(losses, allowMissingColumns=True)
-            survivors = together.groupBy("id").agg(*sums).dropna(subset="full_degree")
-            nodes, weak = materialize_measured(survivors, F.count_if(is_weak))
-    return nodes

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfgraph import labels as L
-from shelfgraph.functions.values import is_blank, is_finite, stars
+from shelfgraph.functions.values import is_blank, is_finite, or_zero, stars
 from shelfgraph.functions.versions import last_non_null
 from shelfgraph.operators.edges import labelled, latest_reviews, links, pairs
 from shelfgraph.operators.ordered import top_rows
@@ -33,29 +33,41 @@ def hierarchy(products: DataFrame) -> DataFrame:
 
 
 def scorecard(vertices: DataFrame, edges: DataFrame) -> DataFrame:
-    """For each category: its products, their mean price, and the latest reviews that they got."""
+    """For each category: its products, their mean price, and the latest reviews that they got.
+
+    Reviews are summed for each product first. Only customer ids fan out to its categories.
+    """
     hubs = HotKeys.hubs(labelled(edges, L.BELONGS_IN_CATEGORY, L.REVIEWED))
     members = memberships(edges)
     prices = vertices.where(is_finite("price") & (F.col("price") > 0)).select(
         F.col("vertex_id").alias("item_id"), "price"
     )
-    products = (
-        salted_join(members, prices, "item_id", "left", hubs)
-        .groupBy("category_id")
-        .agg(F.count("*").alias("item_count"), F.avg("price").alias("mean_price"))
-    )
     reviews = latest_reviews(edges, "rating").select("src", F.col("dst").alias("item_id"), "rating")
-    reception = (
-        salted_join(reviews, members, "item_id", hot=hubs)
+    reception = reviews.groupBy("item_id").agg(
+        F.count("*").alias("reviews"),
+        F.count(stars("rating")).alias("ratings"),
+        F.sum(stars("rating")).alias("stars"),
+    )
+    totals = (
+        salted_join(members, prices.join(reception, "item_id", "full"), "item_id", "left", hubs)
         .groupBy("category_id")
         .agg(
-            F.count("*").alias("review_count"),
-            F.count_distinct("src").alias("customer_count"),
-            F.avg(stars("rating")).alias("mean_rating"),
+            F.count("*").alias("item_count"),
+            F.avg("price").alias("mean_price"),
+            or_zero(F.sum("reviews")).alias("review_count"),
+            F.try_divide(F.sum("stars"), F.sum("ratings")).alias("mean_rating"),
         )
     )
-    counts = ["review_count", "customer_count"]
-    return products.join(reception, "category_id", "left").fillna(0, counts)
+    customers = (
+        salted_join(pairs(edges, L.REVIEWED).toDF("src", "item_id"), members, "item_id", hot=hubs)
+        .groupBy("category_id")
+        .agg(F.count_distinct("src").alias("customer_count"))
+    )
+    return (
+        totals.join(customers, "category_id", "left")
+        .fillna(0, "customer_count")
+        .select(*totals.columns[:-1], "customer_count", "mean_rating")
+    )
 
 
 def best_sellers(vertices: DataFrame, edges: DataFrame, limit: int) -> DataFrame:

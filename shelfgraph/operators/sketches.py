@@ -20,9 +20,8 @@ SKETCH_BITS = 14
 # A quantile is off by at most one in this many places.
 QUANTILE_ACCURACY = 1_000
 
-# However many splits a table has, it is read by at most this many tasks, each of which fills one
-# frequency sketch. That bounds what the last task has to merge.
-_SKETCH_TASKS = 8_192
+# The frequency sketches of this many tasks are merged before the last task merges all.
+_SKETCHES_PER_MERGE = 1_024
 
 
 def _distinct_sketch(*columns: str) -> Column:
@@ -85,11 +84,13 @@ def hub_vertices(edges: DataFrame, min_share: float) -> DataFrame:
     """
     counters = math.ceil(20 / min_share)
     candidates = math.ceil(2 / min_share)
-    frequent = F.expr(f"approx_top_k(dst, {candidates}, {counters}) AS frequent")
+    sketch = F.expr(f"approx_top_k_accumulate(dst, {counters}) AS sketch")
     return (
-        edges.coalesce(_SKETCH_TASKS)
-        .agg(frequent, F.count("*").alias("rows"))
-        .select("rows", F.inline("frequent"))
+        edges.withColumn("group", F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE))
+        .groupBy("group")
+        .agg(sketch, F.count("*").alias("rows"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.sum("rows").alias("rows"))
+        .select("rows", F.expr(f"inline(approx_top_k_estimate(sketch, {candidates}))"))
         .where(F.col("count") >= 0.75 * min_share * F.col("rows"))
         .select(F.col("item").alias("vertex_id"), F.col("count").alias("estimated_edges"))
     )
