@@ -108,7 +108,7 @@ def run(spark: SparkSession, args: Namespace) -> None:
 def _topic(name: str, args: Namespace) -> Topic:
     if not args.bootstrap_servers:
         return FileTopic(name)
-    return KafkaTopic(args.bootstrap_servers, name, args.partitions, dict(args.kafka_setting))
+    return KafkaTopic(args.bootstrap_servers, name, dict(args.kafka_setting))
 
 
 def _load_options(args: Namespace) -> LoadOptions:
@@ -164,7 +164,6 @@ def _add_stream_arguments(parser: ArgumentParser) -> None:
         meaning += f" (default {default})"
         parser.add_argument(name, nargs="?", type=_positive, default=default, help=meaning)
     parser.add_argument("--bootstrap-servers", metavar="HOST:PORT,..", help="read from Kafka")
-    parser.add_argument("--partitions", type=_positive, default=1, help="of each Kafka topic")
     parser.add_argument(
         "--kafka-setting", type=_setting, action="append", default=[], metavar="NAME=VALUE"
     )
@@ -222,7 +221,7 @@ def build_parser() -> ArgumentParser:
 
     add(describe)
     add(compact)
-    add(snapshot).add_argument("data_dir", help="the folder for the new tables")
+    add(snapshot).add_argument("data_dir", help="the folder of the tables")
     _add_jobs(add(run, on_graph=False))
     return parser
 

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import json
+import threading
 import uuid
-from contextlib import closing
+from collections.abc import Callable, Iterator
+from contextlib import closing, suppress
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -13,6 +17,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The same path, in a form that does not depend on the working directory."""
+    file_system, location = _locate(spark, str(path))
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = _locate(spark, path)
@@ -56,3 +66,60 @@ def read_text(spark: SparkSession, path: str) -> str:
     file_system, location = _locate(spark, path)
     with closing(file_system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
+
+
+def fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A text that changes with the name, size or time of any file below the paths; none is read."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load([*paths])
+    summary = listing.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))")
+    return repr((paths, *summary.first()))
+
+
+class Manifest:
+    """A small JSON value that is changed atomically, by writing its next numbered version.
+
+    The newest version is found by a few probes, never by listing the folder.
+    """
+
+    _updating = threading.Lock()
+
+    def __init__(self, spark: SparkSession, folder: str, initial: Any = None):
+        self._spark = spark
+        self._folder = folder
+        self._known = 0, initial
+
+    def read(self) -> Any:
+        """The value as it is now."""
+        return self._newest()[1]
+
+    def update(self, change: Callable[[Any], Any]) -> None:
+        """Replace the value by ``change`` of it; if another writer comes first, by that of theirs."""
+        with self._updating:
+            while True:
+                number, old = self._newest()
+                new = change(old)
+                with suppress(FileExistsError):
+                    write_text(self._spark, self._path(number + 1), json.dumps(new))
+                    self._known = number + 1, new
+                    return
+
+    def history(self) -> Iterator[Any]:
+        """Every value so far, from the first."""
+        return map(self._version, range(1, self._newest()[0] + 1))
+
+    def _newest(self) -> tuple[int, Any]:
+        known = self._known
+        number, step = known[0], 1
+        while exists(self._spark, self._path(number + step)):
+            number, step = number + step, 2 * step
+        while step := step // 2:
+            number += step * exists(self._spark, self._path(number + step))
+        if number > known[0]:
+            known = self._known = number, self._version(number)
+        return known
+
+    def _version(self, number: int) -> Any:
+        return json.loads(read_text(self._spark, self._path(number)))
+
+    def _path(self, number: int) -> str:
+        return f"{self._folder}/{number:012d}.json"

@@ -36,12 +36,15 @@ def _version(**parts: str) -> Column:
 
 
 def record_version(event_time: str = "NULL") -> Column:
-    """The version of a parsed record: by the document's own time, if given, then record order."""
+    """The version of a parsed record: by the document's own time, if given, then record order.
+
+    The offset of a line without a partition runs across files, so its file's name has no say.
+    """
     return _version(
         event_time=event_time,
         is_incoming="true",
         record_time="unix_micros(record_time)",
-        file_name="file_name",
+        file_name="if(partition_id IS NULL, NULL, file_name)",
         partition_id="partition_id",
         record_offset="record_offset",
     )
@@ -52,17 +55,21 @@ def numbered_version(number: str = "NULL", event_time: str = "NULL") -> Column:
     return _version(event_time=event_time, is_incoming="true", record_offset=number)
 
 
-def stored_version(kind: str) -> Column:
+def stored_version(kind: str, dates_all_edges: bool = False) -> Column:
     """The version of a row of a plain vertex or edge table.
 
     Stored rows yield to incoming ones, except for questions and reviews. These carry their own
-    time, so an old version that arrives late does not overwrite a newer stored one.
+    time, so an old version that arrives late does not overwrite a newer stored one. Parallel edges
+    of other labels go by their ids; with ``dates_all_edges``, first by any ``reviewed_at``.
     """
     if kind == L.VERTEX:
         posted = f"if(startswith(vertex_id, '{L.QUESTION}:'), unix_micros(posted_at), NULL)"
         return _version(event_time=posted, is_incoming="false")
     reviewed = f"if(label = '{L.REVIEWED}', unix_micros(reviewed_at), NULL)"
-    return _version(event_time=reviewed, is_incoming="false", record_offset="edge_id")
+    dated = "unix_micros(reviewed_at)" if dates_all_edges else "NULL"
+    return _version(
+        event_time=reviewed, is_incoming="false", record_time=dated, record_offset="edge_id"
+    )
 
 
 def last_non_null(name: str, order: str = "version") -> Column:

@@ -10,7 +10,7 @@ ENDS = ("src", "dst")
 KEYS = {VERTEX: ("vertex_id",), EDGE: ("label", "src", "dst")}
 
 # Every other column of a graph table is a property.
-STRUCTURE_COLUMNS = ("vertex_id", "edge_id", "label", "src", "dst", "version", "written_at")
+STRUCTURE_COLUMNS = ("vertex_id", "edge_id", "label", *ENDS, "version", "written_at", "step_no")
 
 ITEM = "Item"
 CATEGORY = "Category"

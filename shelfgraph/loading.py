@@ -2,24 +2,30 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from shelfgraph import files
 from shelfgraph import labels as L
 from shelfgraph.frames import union_all
 from shelfgraph.operators import documents, elements
 from shelfgraph.session import for_each_at_once
-from shelfgraph.sinks.change_log import Staged
-from shelfgraph.sinks.graph import Graph
-from shelfgraph.sinks.metrics import RunMetrics
-from shelfgraph.sources.dumps import read_dump_in_parallel
+from shelfgraph.sinks.change_log import Part, Staged
+from shelfgraph.sinks.graph import STEP, Graph
+from shelfgraph.sinks.metrics import PARSE, RunMetrics, StepRecord
+from shelfgraph.sources.dumps import numbered_dump, read_dump_in_parallel
 from shelfgraph.sources.topics import METADATA, REVIEWS
 from shelfgraph.workspace import cached
 
+# For each topic of a batch, the number of records in each partition that has any.
+Sizes = Mapping[str, Sequence[int]]
+
 
 @dataclass(frozen=True)
 class LoadOptions:
@@ -29,52 +35,70 @@ class LoadOptions:
     product_labels: tuple[str, ...] = L.CORE_PRODUCT_LABELS
     # Whether a review creates a key-only Item, so that its edge never dangles.
     stub_reviewed_items: bool = False
-    # Whether each label is a write and a metrics row of its own, rather than each kind.
+    # Whether each step is written and timed by itself. Otherwise all vertex steps share one write
+    # and all edge steps another, whose time is divided among them by their rows.
     step_per_label: bool = False
     # Whether documents that were written as Python literals are loaded rather than quarantined.
     repair_literals: bool = False
 
 
 class Step(NamedTuple):
-    """One write of vertices or edges."""
+    """The vertices or edges that one label gives. Each step is a row of the metrics."""
 
-    name: str
+    number: int
+    label: str
     kind: str
+    topic: str
+
+
+class Write(NamedTuple):
+    """The rows of some steps of one kind, each with the number of the first step that has it."""
+
+    steps: Sequence[Step]
     rows: DataFrame
 
+    @property
+    def kind(self) -> str:
+        return self.steps[0].kind
+
 
-def _steps_per_kind(
-    products: DataFrame, reviews: DataFrame, options: LoadOptions
-) -> Iterator[Step]:
-    stubs = [elements.listed_vertices(products, options.product_labels)]
+def _steps(options: LoadOptions) -> list[Step]:
+    named = [(L.ITEM, L.VERTEX, METADATA)]
+    named += [(label, kind, METADATA) for label in options.product_labels for kind in L.KINDS]
+    named.append((L.CUSTOMER, L.VERTEX, REVIEWS))
     if options.stub_reviewed_items:
-        stubs.append(elements.reviewed_item_stubs(reviews))
-    described = elements.item_vertices(products), elements.customer_vertices(reviews)
-    yield Step("all", L.VERTEX, union_all([*described, union_all(stubs).distinct()]))
-
-    edges = [elements.reviewed_edges(reviews)]
-    if plain_labels := [label for label in options.product_labels if label != L.HAS_SALES_RANK]:
-        edges.append(elements.listed_edges(products, plain_labels))
-    if L.HAS_SALES_RANK in options.product_labels:
-        edges.append(elements.sales_rank_edges(products))
-    yield Step("all", L.EDGE, union_all(edges))
-
-
-def _steps_per_label(
-    products: DataFrame, reviews: DataFrame, options: LoadOptions
-) -> Iterator[Step]:
-    yield Step(L.ITEM, L.VERTEX, elements.item_vertices(products))
-    for label in options.product_labels:
-        name = L.CATEGORY if label == L.BELONGS_IN_CATEGORY else label
-        yield Step(name, L.VERTEX, elements.listed_vertices(products, [label]).distinct())
-        if label == L.HAS_SALES_RANK:
-            yield Step(label, L.EDGE, elements.sales_rank_edges(products))
+        named.append((L.REVIEWED, L.VERTEX, REVIEWS))
+    named.append((L.REVIEWED, L.EDGE, REVIEWS))
+    return [Step(number, *fields) for number, fields in enumerate(named, start=1)]
+
+
+# The steps that build their own rows. The others share one pass over the products' lists.
+_BUILDERS = {
+    (L.ITEM, L.VERTEX): elements.item_vertices,
+    (L.CUSTOMER, L.VERTEX): elements.customer_vertices,
+    (L.REVIEWED, L.VERTEX): lambda reviews: elements.reviewed_item_stubs(reviews).distinct(),
+    (L.REVIEWED, L.EDGE): elements.reviewed_edges,
+    (L.HAS_SALES_RANK, L.EDGE): elements.sales_rank_edges,
+}
+
+
+def _write_of(parsed: DataFrame, steps: Sequence[Step]) -> Write:
+    parts, listed = [], {}
+    for step in steps:
+        if build := _BUILDERS.get((step.label, step.kind)):
+            rows = build(documents.valid(parsed, step.topic))
+            parts.append(rows.withColumn(STEP, F.lit(step.number)))
         else:
-            yield Step(label, L.EDGE, elements.listed_edges(products, [label]))
-    yield Step(L.CUSTOMER, L.VERTEX, elements.customer_vertices(reviews))
-    if options.stub_reviewed_items:
-        yield Step(L.REVIEWED, L.VERTEX, elements.reviewed_item_stubs(reviews).distinct())
-    yield Step(L.REVIEWED, L.EDGE, elements.reviewed_edges(reviews))
+            listed[step.label] = step.number
+    if listed:
+        edges = elements.listed_edges(documents.valid(parsed, METADATA), list(listed))
+        cases = " ".join(f"WHEN '{label}' THEN {number}" for label, number in listed.items())
+        rows = edges.withColumn(STEP, F.expr(f"CASE label {cases} END"))
+        if steps[0].kind == L.VERTEX:
+            ends = rows.groupBy(F.col("dst").alias("vertex_id")).agg(F.min(STEP).alias(STEP))
+            rows = ends.withColumn("label", F.substring_index("vertex_id", ":", 1))
+        parts.append(rows)
+    return Write(steps, union_all(parts))
 
 
 @dataclass(frozen=True)
@@ -83,6 +107,9 @@ class Loader:
 
     A batch is parsed once. Its writes become visible in a fixed order: a vertex before the edges
     that need it, and the records' receipts only after all that they stand for.
+
+    Where a method takes an ``origin``, that text identifies its input, as `files.fingerprint` does.
+    The same origin is loaded only once under the same options.
     """
 
     graph: Graph
@@ -90,51 +117,85 @@ class Loader:
     metrics: RunMetrics | None = None
 
     def parse(self, records: Mapping[str, DataFrame]) -> DataFrame:
-        """The records of the named topics, in batch or stream, as `load_parsed` takes them."""
+        """The records of the named topics as `load_parsed` takes them."""
         return documents.parse_for_loading(records, self.options.repair_literals)
 
-    def load_records(self, records: Mapping[str, DataFrame]) -> None:
+    def load_records(self, records: Mapping[str, DataFrame], origin: str | None = None) -> None:
         """Load the records of the named topics as one batch."""
         with cached(self.parse(records)) as parsed:
-            self.load_parsed(parsed, f"batch-{uuid.uuid4().hex}")
+            self.load_parsed(parsed, self._part_for(origin))
 
-    def load_parsed(self, parsed: DataFrame, part: str) -> None:
-        """Load cached rows of `parse` as the batch named ``part``, unless that is loaded."""
-        if self.graph.receipt_log.has(part):
-            return
-        products, reviews = documents.valid(parsed, METADATA), documents.valid(parsed, REVIEWS)
-        steps = _steps_per_label if self.options.step_per_label else _steps_per_kind
-        self._load(parsed, list(steps(products, reviews, self.options)), part)
+    def load_parsed(self, parsed: DataFrame, part: Part, sizes: Sizes | None = None) -> None:
+        """Load cached rows of `parse`, unless that part is loaded.
+
+        Where ``sizes`` are known, a topic without records has no steps.
+        """
+        steps = [step for step in _steps(self.options) if sizes is None or step.topic in sizes]
+        if self.options.step_per_label:
+            groups = [[step] for step in steps]
+        else:
+            groups = [[step for step in steps if step.kind == kind] for kind in L.KINDS]
+        self._load(parsed, [_write_of(parsed, group) for group in groups], part, sizes or {})
+
+    def load_dump_lines(self, lines: Mapping[str, DataFrame], origin: str | None = None) -> None:
+        """Load dump lines of the named topics, as newer than all dumps that the graph has."""
+        number = self.graph.receipt_log.source_count()
+        self.load_records({t: numbered_dump(rows, number) for t, rows in lines.items()}, origin)
 
     def load_dumps(self, folders: Mapping[str, str]) -> None:
-        """Load a folder of line-delimited files for each named topic as one batch."""
+        """`load_dump_lines` for a folder of line-delimited files for each named topic."""
         spark = self.graph.spark
-        self.load_records({t: read_dump_in_parallel(spark, path) for t, path in folders.items()})
+        origin = [(topic, files.fingerprint(spark, path)) for topic, path in sorted(folders.items())]
+        lines = {topic: read_dump_in_parallel(spark, path) for topic, path in folders.items()}
+        self.load_dump_lines(lines, repr(origin))
 
-    def load_questions(self, deliveries: DataFrame) -> None:
+    def load_questions(self, deliveries: DataFrame, origin: str | None = None) -> None:
         """Upsert question deliveries, and quarantine those without a key."""
-        step = Step(L.QUESTION, L.VERTEX, elements.question_vertices(deliveries))
-        self._load(elements.keyless_questions(deliveries), [step], f"questions-{uuid.uuid4().hex}")
+        rows = elements.question_vertices(deliveries).withColumn(STEP, F.lit(1))
+        write = Write([Step(1, L.QUESTION, L.VERTEX, "questions")], rows)
+        self._load(elements.keyless_questions(deliveries), [write], self._part_for(origin), {})
 
-    def _load(self, parsed: DataFrame, steps: Sequence[Step], part: str) -> None:
+    def _part_for(self, origin: str | None) -> Part:
+        identity = repr((origin or uuid.uuid4(), self.options))
+        return Part(f"batch-{hashlib.sha256(identity.encode()).hexdigest()[:32]}")
+
+    def _load(self, parsed: DataFrame, writes: Sequence[Write], part: Part, sizes: Sizes) -> None:
+        if self.graph.receipt_log.has(part):
+            return
         # This write goes first and alone, as it is the one that parses the batch into the cache.
         receipts = self.graph.stage_receipts(parsed)
         if self.options.step_per_label:
-            writes = [self._stage(step) for step in steps]
+            staged = [self._stage(write) for write in writes]
         else:
-            writes = for_each_at_once(self.graph.spark, self._stage, steps)
-        for step, write in zip(steps, writes):
-            write.commit(f"{part}-{step.name}")
+            staged = for_each_at_once(self.graph.spark, self._stage, writes)
+        done = []
+        for write, (rows, row_counts) in zip(writes, staged):
+            numbers = "-".join(str(step.number) for step in write.steps)
+            write_id = rows.commit(part._replace(source=f"{part.source}-{numbers}"))
+            done += _step_records(write.steps, write_id, rows.seconds, row_counts, sizes)
+        if self.metrics:
+            done.sort(key=lambda record: record.step_no)
+            self.metrics.note_batch(part, [StepRecord(PARSE, receipts.seconds), *done])
         receipts.commit(part)
 
-        if self.metrics:
-            self.metrics.note_parsing(receipts)
-            for step, write in zip(steps, writes):
-                self.metrics.note(f"{step.name} {step.kind} loading", step.kind, write)
-            self.metrics.end_batch()
+    def _stage(self, write: Write) -> tuple[Staged, list[int]]:
+        """Write the rows, and count those of each step on the way."""
+        observation = Observation()
+        counts = ", ".join(f"count_if({STEP} = {step.number})" for step in write.steps)
+        rows = write.rows.observe(observation, F.expr(f"array({counts}) AS counts"))
+        return self.graph.stage(write.kind, rows), observation.get["counts"]
+
 
-    def _stage(self, step: Step) -> Staged:
-        return self.graph.stage(step.kind, step.rows)
+def _step_records(
+    steps: Sequence[Step], write_id: int, seconds: float, row_counts: Sequence[int], sizes: Sizes
+) -> Iterator[StepRecord]:
+    seconds_per_row = seconds / (sum(row_counts) + len(steps))
+    for step, n_rows in zip(steps, row_counts):
+        is_category = (step.label, step.kind) == (L.BELONGS_IN_CATEGORY, L.VERTEX)
+        phase = f"{L.CATEGORY if is_category else step.label} {step.kind} loading"
+        read = (sum(sizes[step.topic]), len(sizes[step.topic])) if sizes else ()
+        share = (n_rows + 1) * seconds_per_row
+        yield StepRecord(phase, share, step.kind, write_id + step.number, step.number, *read)
 
 
 def backfill(
@@ -145,7 +206,8 @@ def backfill(
 ) -> Graph:
     """Load a folder of dump files for each named topic into a graph, creating it if need be.
 
-    Bad lines are quarantined with their file's name. A second run changes nothing.
+    Bad lines are quarantined with their file's name. Values replace those of earlier dumps, but
+    never streamed ones. The same, unchanged files are not loaded again.
     """
     graph = Graph.open_or_create(spark, graph_path)
     Loader(graph, options).load_dumps(folders)

@@ -13,6 +13,7 @@ from shelfgraph.frames import literal_table, union_all
 from shelfgraph.functions.values import or_zero
 from shelfgraph.functions.versions import WRITTEN_AT
 from shelfgraph.operators.elements import graph_keys
+from shelfgraph.operators.ordered import OrderedGroups
 from shelfgraph.operators.upsert import fold_versions
 from shelfgraph.sinks.graph import ADOPTED_AT, Graph
 
@@ -136,3 +137,20 @@ def receipt_totals(graph: Graph) -> DataFrame:
             F.max("record_offset").alias("last_offset"),
         )
     )
+
+
+def batch_steps(graph: Graph) -> DataFrame:
+    """The loading steps of all measured runs, with their batches numbered from 0 across the runs."""
+    steps = graph.steps().where(F.col("step_no").isNotNull())
+    batches = OrderedGroups.by_range(steps.select("batch_id").distinct(), [], ["batch_id"])
+    return steps.join(batches.numbered("batch_no", start=0).rows, "batch_id").select(
+        "batch_no",
+        "step_no",
+        "phase",
+        "ingestion_rate",
+        "record_count",
+        "partition_count",
+        "vertices_loaded",
+        "edges_loaded",
+        "total_seconds",
+    )

@@ -127,6 +127,19 @@ def listed_edges(products: DataFrame, labels: Sequence[str]) -> DataFrame:
     )
 
 
+def product_lists(products: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """A row for each product document and edge ``label``, with ``src`` and the ids of the ``ends``.
+
+    They are null where the document has no such list. The record's columns are kept.
+    """
+    ends = "transform(filter(keys, key -> trim(key) <> ''), key -> concat(label, ':', key))"
+    return (
+        products.selectExpr("*", f"inline(array({', '.join(_product_lists(labels))}))")
+        .withColumns({"src": vertex_id(L.ITEM, "asin"), "ends": F.expr(ends)})
+        .withColumn("label", F.col("edge_label"))
+    )
+
+
 def listed_count(labels: Sequence[str]) -> Column:
     """The number of rows that `listed_edges` makes of a document, without making them."""
     lists = ", ".join(f"coalesce({_listed_keys(label)}, array())" for label in labels)
@@ -198,3 +211,10 @@ def graph_keys(vertices: DataFrame, edges: DataFrame, *carried: str) -> DataFram
     vertex_keys = (f"'{L.VERTEX}' AS kind", "label", "vertex_id AS src", "'' AS dst")
     edge_keys = (f"'{L.EDGE}' AS kind", "label", "src", "dst")
     return vertices.selectExpr(*vertex_keys, *carried).union(edges.selectExpr(*edge_keys, *carried))
+
+
+def graph_rows(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """`graph_keys` with the properties of both tables; null where an element has none."""
+    both = vertices.unionByName(edges, allowMissingColumns=True).limit(0)
+    widened = (both.unionByName(rows, allowMissingColumns=True) for rows in (vertices, edges))
+    return graph_keys(*widened, *L.property_columns(both.columns))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,7 +79,7 @@ class ReviewHistory:
             .distinct()
             .join(self.log.read().select(*self._IDENTITY), self._IDENTITY, "left_anti")
         )
-        self.log.write(f"batch-{uuid.uuid4().hex}", unseen)
+        self.log.write(unseen)
 
     def edges(self) -> DataFrame:
         """The edges, numbered within each (src, dst) when read: a late record renumbers them."""

@@ -26,12 +26,17 @@ class Merge(NamedTuple):
     """A plain vertex or edge table after a merge, as the rows that took part and the others.
 
     Both have the table's columns. ``merged`` has three more: ``is_stored``, ``incoming_rows``, and
-    ``previous``, the stored values of the properties that the incoming rows carry.
+    ``previous``, the stored values of those properties that the merge was asked to remember.
     """
 
     merged: DataFrame
     untouched: DataFrame
 
+    def table(self, *facts: Column) -> DataFrame:
+        """All rows. In ``merge``, those that took part hold the facts; the others null."""
+        merged = self.merged.select(*self.untouched.columns, F.struct(*facts).alias("merge"))
+        return merged.unionByName(self.untouched, allowMissingColumns=True)
+
 
 def kept_label() -> Column:
     """Aggregate: a vertex's label. Only a stored one can differ from the id, and it is kept."""
@@ -75,13 +80,15 @@ def surviving_versions(versions: DataFrame, kind: str) -> DataFrame:
     )
 
 
-def _merge(stored: DataFrame, incoming: DataFrame, kind: str, *extra: Column) -> DataFrame:
+def _merge(
+    stored: DataFrame, incoming: DataFrame, kind: str, remembered: Sequence[str], *extra: Column
+) -> DataFrame:
     if "version" not in incoming.columns:
         incoming = incoming.select("*", numbered_version())
     versions = stored.select("*", stored_version(kind)).unionByName(
         incoming, allowMissingColumns=True
     )
-    previous = _last_values(incoming, order="if(version.is_incoming, NULL, version)")
+    previous = [last_non_null(n, "if(version.is_incoming, NULL, version)") for n in remembered]
     return fold_versions(
         versions,
         kind,
@@ -93,21 +100,32 @@ def _merge(stored: DataFrame, incoming: DataFrame, kind: str, *extra: Column) ->
     )
 
 
-def merge_vertices(stored: DataFrame, incoming: DataFrame, label: str) -> Merge:
+def merge_vertices(
+    stored: DataFrame, incoming: DataFrame, label: str, remembered: Sequence[str] = ()
+) -> Merge:
     """Upsert vertices of one label. The rows of other labels are passed on without a shuffle."""
     takes_part = (F.col("label") == label) | F.col("vertex_id").startswith(f"{label}:")
-    return Merge(_merge(stored.where(takes_part), incoming, L.VERTEX), stored.where(~takes_part))
+    merged = _merge(stored.where(takes_part), incoming, L.VERTEX, remembered)
+    return Merge(merged, stored.where(~takes_part))
 
 
-def merge_edges(stored: DataFrame, incoming: DataFrame, labels: Sequence[str]) -> Merge:
+def merge_edges(
+    stored: DataFrame,
+    incoming: DataFrame,
+    labels: Sequence[str],
+    taken_ids: DataFrame,
+    remembered: Sequence[str] = (),
+) -> Merge:
     """Upsert edges of some labels. The rows of other labels are passed on without a shuffle.
 
-    Parallel stored edges become one, under their smallest id. New edges get ids above all others,
-    which are fixed only once the result is written.
+    Parallel stored edges become one, under their smallest id. New edges get ids above every
+    ``edge_id`` of ``taken_ids``, which are fixed only once the result is written.
     """
     takes_part = F.col("label").isin(*labels)
-    merged = _merge(stored.where(takes_part), incoming, L.EDGE, F.min("edge_id").alias("edge_id"))
-    new_id = or_zero(stored.select(F.max("edge_id")).scalar()) + 1 + F.monotonically_increasing_id()
+    first_id = F.min("edge_id").alias("edge_id")
+    merged = _merge(stored.where(takes_part), incoming, L.EDGE, remembered, first_id)
+    last_taken = or_zero(taken_ids.select(F.max("edge_id")).scalar())
+    new_id = last_taken + 1 + F.monotonically_increasing_id()
     numbered = merged.withColumn("edge_id", F.coalesce("edge_id", new_id))
     return Merge(numbered, stored.where(~takes_part))
 

@@ -3,38 +3,49 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfgraph import files
 from shelfgraph import labels as L
 from shelfgraph.catalog import Catalog
 from shelfgraph.frames import union_all
 from shelfgraph.loading import Loader, LoadOptions
-from shelfgraph.operators import census
-from shelfgraph.operators.elements import graph_keys
+from shelfgraph.operators import census, documents
+from shelfgraph.operators.elements import element_keys, graph_keys, graph_rows
 from shelfgraph.operators.ordered import OrderedGroups
 from shelfgraph.operators.skew import HotKeys, salted_join
-from shelfgraph.plans.inputs import records_by_topic
+from shelfgraph.plans.inputs import deliveries, records_by_topic
 from shelfgraph.session import at_once, for_each_at_once
 from shelfgraph.sinks.graph import Graph
 from shelfgraph.sinks.metrics import RunMetrics
 from shelfgraph.sinks.publish import publish_lines
-from shelfgraph.sources.tables import RECORD_SCHEMA, read_edges, read_table, read_vertices
+from shelfgraph.sources.dumps import table_dump
+from shelfgraph.sources.tables import (
+    RECORD_SCHEMA,
+    read_edges,
+    read_table,
+    read_vertices,
+    table_path,
+)
 from shelfgraph.sources.topics import (
     DEFAULT_MAX_RATE,
     METADATA,
     REVIEWS,
+    TOPIC_TABLES,
     TOPICS,
     FileTopic,
     KafkaTopic,
     recorded_topics,
 )
 from shelfgraph.streaming.job import DEFAULT_IDLE_WINDOWS
-from shelfgraph.streaming.loader import BatchReport, load_until_idle, loading_job
+from shelfgraph.streaming.loader import BatchReport, LoadingJob, load_until_idle
+from shelfgraph.streaming.pacing import Fetch
 from shelfgraph.workspace import output_folder
 
+_PRODUCT_FIELDS = ("title", "description", "im_url", "price", "brand")
+
 
 def _graph_in(spark: SparkSession, output_dir: str | None) -> Graph:
     return Graph.open_or_create(spark, f"{output_folder(spark, output_dir)}/graph")
@@ -45,13 +56,14 @@ def _adopt_stored_graph(graph: Graph, data_dir: str) -> Graph:
     return graph
 
 
-def _cut_for(max_rate: int, topics: Mapping[str, FileTopic], graph: Graph) -> dict[str, FileTopic]:
-    """Recorded topics in files that suit a rate limit. Any copies are kept with the graph."""
+def _origin(spark: SparkSession, data_dir: str, *tables: str) -> str:
+    return files.fingerprint(spark, *(table_path(data_dir, table) for table in tables))
 
-    def cut(name: str) -> tuple[str, FileTopic]:
-        return name, topics[name].cut_for(graph.spark, max_rate, f"{graph.folder}/topics/{name}")
 
-    return dict(for_each_at_once(graph.spark, cut, topics))
+def _load_topics_once(loader: Loader, data_dir: str) -> None:
+    spark = loader.graph.spark
+    origin = _origin(spark, data_dir, *TOPIC_TABLES.values())
+    loader.load_records(records_by_topic(spark, data_dir), origin)
 
 
 def stream_graph_load(
@@ -64,14 +76,70 @@ def stream_graph_load(
     """Stream both topics into a graph until they fall idle, and list its vertices and edges.
 
     Batches come once a second, with at most ``max_rate`` records for each partition. The run's
-    metrics are printed tab-separated. Called again on the same ``output_dir``, it resumes.
+    metrics, with a row for each batch and label, are printed tab-separated. Called again on the
+    same ``output_dir``, it resumes, and loads whatever the topics have gained.
     """
     graph = _graph_in(spark, output_dir)
-    topics = _cut_for(max_rate, recorded_topics(data_dir), graph)
-    load_until_idle(graph, topics, max_rate, idle_windows, report=sys.stdout)
+    load_until_idle(graph, recorded_topics(data_dir), max_rate, idle_windows, report=sys.stdout)
     return graph.elements()
 
 
+def stream_backlog_drain(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    max_rate: int = DEFAULT_MAX_RATE,
+) -> DataFrame:
+    """Drain both topics at ``max_rate`` for each partition; show what each batch added by label.
+
+    The rows come from the graph's metrics table, so they cover earlier and interrupted runs too.
+    """
+    graph = _graph_in(spark, output_dir)
+    with RunMetrics(graph, max_rate) as metrics:
+        LoadingJob(Loader(graph, metrics=metrics), recorded_topics(data_dir), max_rate).drain()
+    return census.batch_steps(graph)
+
+
+def backfill_then_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Build a graph from the dump lines, then stream both topics into it; list it with properties.
+
+    A streamed value beats a dumped one, except that the later-dated review wins from either.
+    ``is_new`` marks what no dump line gives. Called again, it only resumes the stream.
+    """
+    graph, table = _graph_in(spark, output_dir), read_table(spark, data_dir, "dump_lines")
+    lines = {topic: table_dump(table, topic) for topic in TOPICS}
+    Loader(graph).load_dump_lines(lines, _origin(spark, data_dir, "dump_lines"))
+    LoadingJob(Loader(graph), recorded_topics(data_dir)).drain()
+    dumped = union_all(
+        element_keys(documents.valid(documents.parse(rows, topic, texts=())), topic)
+        for topic, rows in lines.items()
+    )
+    vertices = graph.vertices().select("vertex_id", "label", *_PRODUCT_FIELDS, "customer_name")
+    rows = graph_rows(vertices, graph.edges().drop("sales_rank"))
+    return (
+        rows.join(dumped.distinct().withColumn("is_new", F.lit(False)), dumped.columns, "left")
+        .fillna(True, "is_new")
+        .select(*dumped.columns, "is_new", *rows.drop(*dumped.columns).columns)
+    )
+
+
+def graph_snapshot_tables(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Stream both topics into a copy of the stored graph, and write it as plain tables; list them.
+
+    The tables lie in ``output_dir``, which then serves as the data folder of the read jobs. Called
+    again, it loads what the topics have gained and replaces them.
+    """
+    folder = output_folder(spark, output_dir)
+    graph = _adopt_stored_graph(_graph_in(spark, folder), data_dir)
+    LoadingJob(Loader(graph), recorded_topics(data_dir)).drain()
+    graph.write_snapshot(folder)
+    return graph_rows(read_vertices(spark, folder), read_edges(spark, folder))
+
+
 def stream_closed_graph_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -82,12 +150,12 @@ def stream_closed_graph_load(
     """
     options = LoadOptions(L.ALL_PRODUCT_LABELS, stub_reviewed_items=True, repair_literals=True)
     graph = _graph_in(spark, output_dir)
-    loading_job(Loader(graph, options), recorded_topics(data_dir), consumer="closed").drain()
+    LoadingJob(Loader(graph, options), recorded_topics(data_dir), consumer="closed").drain()
     return graph.elements()
 
 
 def _stream_one_topic(graph: Graph, data_dir: str, topic: str) -> Graph:
-    loading_job(Loader(graph), {topic: recorded_topics(data_dir)[topic]}, consumer=topic).drain()
+    LoadingJob(Loader(graph), {topic: recorded_topics(data_dir)[topic]}, consumer=topic).drain()
     return graph
 
 
@@ -99,7 +167,7 @@ def stream_metadata_load(
     degrees = census.degrees(graph.versions(L.EDGE), per_label=False)
     return (
         graph.vertices()
-        .select("vertex_id", "label", "title", "description", "im_url", "price", "brand")
+        .select("vertex_id", "label", *_PRODUCT_FIELDS)
         .join(degrees.toDF("vertex_id", "out_edges", "in_edges"), "vertex_id", "left")
         .fillna(0, ["out_edges", "in_edges"])
     )
@@ -120,22 +188,22 @@ def stream_restart_resume(
 ) -> DataFrame:
     """A restart drill: stop the load after one batch, resume it, and account for every record.
 
-    The first run's rate is low enough for its batch to take at most half of the larger topic. The
+    The first run's rate is low enough for its batch to take half of the longest partition. The
     second run knows nothing but what the first has saved, and reads as fast as it can.
     """
-    folder, recorded = output_folder(spark, output_dir), recorded_topics(data_dir)
-    measured = for_each_at_once(spark, lambda topic: topic.measured(spark), recorded.values())
-    larger = max((topic.layout for topic in measured), key=lambda layout: layout.rows)
-    max_rate = max(1, larger.rows // (2 * max(larger.partitions, 1)))
+    folder, topics = output_folder(spark, output_dir), recorded_topics(data_dir)
+    partitions = Fetch(deliveries(spark, data_dir)).partitions
+    max_rate = max([1, *(partition.records // 2 for partition in partitions)])
 
     graph = _graph_in(spark, folder)
-    topics = _cut_for(max_rate, dict(zip(recorded, measured)), graph)
     with RunMetrics(graph, max_rate) as metrics:
-        loading_job(Loader(graph, metrics=metrics), topics, max_rate).step()
+        job = LoadingJob(Loader(graph, metrics=metrics), topics, max_rate)
+        job.on_batch_loaded = lambda batch: job.stop_soon()
+        job.drain()
 
     reopened = _graph_in(spark, folder)
     with RunMetrics(reopened) as metrics:
-        loading_job(Loader(reopened, metrics=metrics), topics).drain()
+        LoadingJob(Loader(reopened, metrics=metrics), topics).drain()
     return census.receipt_totals(reopened)
 
 
@@ -149,7 +217,7 @@ def stream_replay_load(
     graph = _adopt_stored_graph(_graph_in(spark, output_dir), data_dir)
     snapshots = {"before_load": graph.elements()}
     for consumer in ("load", "replay"):
-        loading_job(Loader(graph), recorded_topics(data_dir), consumer=consumer).drain()
+        LoadingJob(Loader(graph), recorded_topics(data_dir), consumer=consumer).drain()
         snapshots[f"after_{consumer}"] = graph.elements()
     return census.compare_sizes(snapshots)
 
@@ -162,15 +230,15 @@ def live_broker_load(
 ) -> DataFrame:
     """Load until the topics are idle, and report the offsets, lag and duration of each batch.
 
-    With ``bootstrap_servers`` the topics are read from that Kafka cluster. Without, the recording
-    in ``data_dir`` takes its place, at the same rate.
+    With ``bootstrap_servers`` the topics are read from that Kafka cluster. Without, they are the
+    topic folders of ``data_dir``, to which producers may go on adding files. See `BatchReport`.
     """
     graph = _graph_in(spark, output_dir)
     if bootstrap_servers:
         topics = {name: KafkaTopic(bootstrap_servers, name) for name in TOPICS}
     else:
-        topics = _cut_for(DEFAULT_MAX_RATE, recorded_topics(data_dir), graph)
-    job = loading_job(Loader(graph), topics, DEFAULT_MAX_RATE)
+        topics = recorded_topics(data_dir)
+    job = LoadingJob(Loader(graph), topics, DEFAULT_MAX_RATE)
     report = BatchReport(graph, job)
     job.run_until_idle()
     return report.result()
@@ -194,13 +262,15 @@ def full_catalog_load(
     """Load all declared labels and properties into a copy of the stored graph; count the changes.
 
     Versions, not the order of writes, decide what wins, so the copy and the loads run together.
+    Called again on unchanged tables, it writes nothing.
     """
     graph = _graph_in(spark, output_dir)
     loader = Loader(graph, LoadOptions(L.ALL_PRODUCT_LABELS))
 
     def load() -> None:
-        loader.load_questions(read_table(spark, data_dir, "question_docs"))
-        loader.load_records(records_by_topic(spark, data_dir))
+        questions = read_table(spark, data_dir, "question_docs")
+        loader.load_questions(questions, _origin(spark, data_dir, "question_docs"))
+        _load_topics_once(loader, data_dir)
 
     at_once(spark, load, lambda: _adopt_stored_graph(graph, data_dir))
     return census.changes_since_adoption(graph)
@@ -214,7 +284,7 @@ def graph_log_compaction(
     ``rows_after`` exceeds ``elements`` only where an element's values come from several versions.
     """
     graph = _adopt_stored_graph(_graph_in(spark, output_dir), data_dir)
-    Loader(graph).load_records(records_by_topic(spark, data_dir))
+    _load_topics_once(Loader(graph), data_dir)
     rows_before = graph_keys(*map(graph.versions, L.KINDS))
     graph.compact()
     rows_after = graph_keys(*map(graph.versions, L.KINDS))

@@ -1,53 +1,63 @@
 """Merge one kind of element into the stored tables.
 
-Each job writes the whole table anew to ``output_dir``, under its usual name and with its usual
-columns, so that the result can be the input of the next job. It returns what became of the merged
-elements.
+Each job publishes the merged table in ``output_dir``, under its usual name, so that it can be the
+input of the next job; a table that an earlier job published there is replaced. It is written once,
+with a folder for each label, and a later merge rewrites only the folders of its own labels. A job
+returns what became of the merged elements.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfgraph import labels as L
 from shelfgraph.operators import elements, integrity, upsert
 from shelfgraph.operators.history import ReviewHistory
+from shelfgraph.operators.retirement import stale_edges
 from shelfgraph.plans.inputs import valid_documents
-from shelfgraph.sources.tables import (
-    GRAPH_TABLES,
-    read_edges,
-    read_table,
-    read_vertices,
-    table_path,
-)
+from shelfgraph.sinks.graph_tables import LabelRewrite
+from shelfgraph.sinks.tables import replace_table
+from shelfgraph.sources.tables import read_edges, read_table, table_path
 from shelfgraph.sources.topics import METADATA, RECORD_KEY, REVIEWS
 from shelfgraph.workspace import materialize, output_folder
 
 
-def _write(merge: upsert.Merge, table: str, output_dir: str | None) -> DataFrame:
-    """Merge once, write the whole table, and return the merged rows."""
-    merged = materialize(merge.merged)
-    path = table_path(output_folder(merged.sparkSession, output_dir), table)
-    merge.untouched.unionByName(merged.select(*merge.untouched.columns)).write.parquet(path)
-    return merged
+def _publish(rewrite: LabelRewrite, merge: upsert.Merge, facts: Sequence[Column]) -> DataFrame:
+    """Write the merge, and read back the rows that took part, with the facts about them."""
+    return rewrite.publish(merge.table(*facts)).where("merge IS NOT NULL").select("*", "merge.*")
 
 
 def _merge_vertices(
-    incoming: DataFrame, label: str, data_dir: str, output_dir: str | None
+    incoming: DataFrame,
+    label: str,
+    data_dir: str,
+    output_dir: str | None,
+    *facts: Column,
+    remembered: Sequence[str] = (),
 ) -> DataFrame:
-    merge = upsert.merge_vertices(read_vertices(incoming.sparkSession, data_dir), incoming, label)
-    merged = _write(merge, GRAPH_TABLES[L.VERTEX], output_dir)
+    spark = incoming.sparkSession
+    rewrite = LabelRewrite(spark, L.VERTEX, [label], data_dir, output_folder(spark, output_dir))
+    merge = upsert.merge_vertices(rewrite.stored, incoming, label, remembered)
+    merged = _publish(rewrite, merge, [F.col("incoming_rows"), *facts])
     return merged.where((F.col("label") == label) | (F.col("incoming_rows") > 0))
 
 
 def _merge_edges(
-    incoming: DataFrame, labels: Sequence[str], data_dir: str, output_dir: str | None
+    incoming: DataFrame,
+    labels: Sequence[str],
+    data_dir: str,
+    output_dir: str | None,
+    *facts: Column,
+    remembered: Sequence[str] = (),
 ) -> DataFrame:
-    merge = upsert.merge_edges(read_edges(incoming.sparkSession, data_dir), incoming, labels)
-    return _write(merge, GRAPH_TABLES[L.EDGE], output_dir)
+    spark = incoming.sparkSession
+    rewrite = LabelRewrite(spark, L.EDGE, labels, data_dir, output_folder(spark, output_dir))
+    taken_ids = read_edges(spark, data_dir)
+    merge = upsert.merge_edges(rewrite.stored, incoming, labels, taken_ids, remembered)
+    return _publish(rewrite, merge, facts)
 
 
 def _product_lists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,8 +70,9 @@ def upsert_item_vertices(
     """Merge product documents into the Items, property by property; a null never erases."""
     items = elements.item_vertices(valid_documents(spark, data_dir, METADATA))
     properties = L.property_columns(items.columns)
-    merged = _merge_vertices(items, L.ITEM, data_dir, output_dir)
-    return merged.select("vertex_id", *properties, upsert.vertex_outcome(properties))
+    outcome = upsert.vertex_outcome(properties)
+    merged = _merge_vertices(items, L.ITEM, data_dir, output_dir, outcome, remembered=properties)
+    return merged.select("vertex_id", *properties, "outcome")
 
 
 def upsert_customer_vertices(
@@ -69,8 +80,10 @@ def upsert_customer_vertices(
 ) -> DataFrame:
     """Merge the authors of reviews into the Customers, each under their newest name."""
     reviews = valid_documents(spark, data_dir, REVIEWS, texts=["reviewerName"])
-    merged = _merge_vertices(elements.customer_vertices(reviews), L.CUSTOMER, data_dir, output_dir)
-    return merged.select("vertex_id", "customer_name", upsert.vertex_outcome(["customer_name"]))
+    customers, name = elements.customer_vertices(reviews), ["customer_name"]
+    outcome = upsert.vertex_outcome(name)
+    merged = _merge_vertices(customers, L.CUSTOMER, data_dir, output_dir, outcome, remembered=name)
+    return merged.select("vertex_id", *name, "outcome")
 
 
 def upsert_category_vertices(
@@ -79,9 +92,8 @@ def upsert_category_vertices(
     """Add a Category for every name on the products' category paths, and count its mentions."""
     records = _product_lists(spark, data_dir).select(*RECORD_KEY, "categories").distinct()
     mentions = elements.listed_vertices(records, [L.BELONGS_IN_CATEGORY])
-    merged = _merge_vertices(mentions, L.CATEGORY, data_dir, output_dir)
-    mention_count = F.col("incoming_rows").alias("mention_count")
-    return merged.select("vertex_id", mention_count, upsert.vertex_outcome())
+    merged = _merge_vertices(mentions, L.CATEGORY, data_dir, output_dir, upsert.vertex_outcome())
+    return merged.select("vertex_id", F.col("incoming_rows").alias("mention_count"), "outcome")
 
 
 def upsert_question_vertices(
@@ -91,20 +103,20 @@ def upsert_question_vertices(
     folder = output_folder(spark, output_dir)
     deliveries = read_table(spark, data_dir, "question_docs")
     keyless = elements.keyless_questions(deliveries).distinct()
-    keyless.write.parquet(table_path(folder, "quarantine"))
+    replace_table(keyless, table_path(folder, "quarantine"))
     questions = elements.question_vertices(deliveries)
-    merged = _merge_vertices(questions, L.QUESTION, data_dir, folder)
-    return merged.select("vertex_id", *L.property_columns(questions.columns), upsert.is_new())
+    merged = _merge_vertices(questions, L.QUESTION, data_dir, folder, upsert.is_new())
+    return merged.select("vertex_id", *L.property_columns(questions.columns), "is_new")
 
 
 def insert_item_stubs(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Add a key-only Item for each product that related lists name but nothing describes."""
-    vertices = read_vertices(spark, data_dir)
-    stubs = materialize(integrity.undescribed_item_stubs(_product_lists(spark, data_dir), vertices))
-    path = table_path(output_folder(spark, output_dir), "graph_vertices")
-    integrity.with_stubs(vertices, stubs).write.parquet(path)
+    rewrite = LabelRewrite(spark, L.VERTEX, [L.ITEM], data_dir, output_folder(spark, output_dir))
+    products = _product_lists(spark, data_dir)
+    stubs = materialize(integrity.undescribed_item_stubs(products, rewrite.stored))
+    rewrite.publish(integrity.with_stubs(rewrite.stored, stubs))
     return stubs.select("vertex_id", "referrer_count")
 
 
@@ -113,8 +125,8 @@ def upsert_reviewed_edges(
 ) -> DataFrame:
     """Merge reviews into one edge per customer and product, by the time of each review."""
     reviews = elements.reviewed_edges(valid_documents(spark, data_dir, REVIEWS))
-    merged = _merge_edges(reviews, [L.REVIEWED], data_dir, output_dir)
-    return merged.select("src", "dst", *L.property_columns(reviews.columns), upsert.is_new())
+    merged = _merge_edges(reviews, [L.REVIEWED], data_dir, output_dir, upsert.is_new())
+    return merged.select("src", "dst", *L.property_columns(reviews.columns), "is_new")
 
 
 def reviewed_multi_edges(
@@ -132,8 +144,8 @@ def upsert_category_edges(
     """Merge each product's category memberships into the stored ones."""
     labels = [L.BELONGS_IN_CATEGORY]
     incoming = elements.listed_edges(_product_lists(spark, data_dir), labels)
-    merged = _merge_edges(incoming, labels, data_dir, output_dir)
-    return merged.select("src", "dst", upsert.edge_outcome())
+    merged = _merge_edges(incoming, labels, data_dir, output_dir, upsert.edge_outcome())
+    return merged.select("src", "dst", "outcome")
 
 
 def upsert_related_edges(
@@ -141,8 +153,8 @@ def upsert_related_edges(
 ) -> DataFrame:
     """Merge the four lists of related products into the stored item-to-item edges."""
     incoming = elements.listed_edges(_product_lists(spark, data_dir), L.RELATED_LABELS)
-    merged = _merge_edges(incoming, L.RELATED_LABELS, data_dir, output_dir)
-    return merged.select("label", "src", "dst", upsert.edge_outcome())
+    merged = _merge_edges(incoming, L.RELATED_LABELS, data_dir, output_dir, upsert.edge_outcome())
+    return merged.select("label", "src", "dst", "outcome")
 
 
 def upsert_sales_rank_edges(
@@ -150,6 +162,24 @@ def upsert_sales_rank_edges(
 ) -> DataFrame:
     """Merge each product's rank per category into the stored ranks, and show the rank before."""
     incoming = elements.sales_rank_edges(_product_lists(spark, data_dir))
-    merged = _merge_edges(incoming, [L.HAS_SALES_RANK], data_dir, output_dir)
-    previous_rank = F.col("previous.sales_rank").alias("previous_rank")
-    return merged.select("src", "dst", "sales_rank", previous_rank, upsert.is_new())
+    facts = F.col("previous.sales_rank").alias("previous_rank"), upsert.is_new()
+    merged = _merge_edges(
+        incoming, [L.HAS_SALES_RANK], data_dir, output_dir, *facts, remembered=["sales_rank"]
+    )
+    return merged.select("src", "dst", "sales_rank", "previous_rank", "is_new")
+
+
+def retire_stale_edges(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Remove the edges that their product's newest list of that kind no longer names; list them.
+
+    An empty list removes all edges of its label. A document without the list removes none.
+    """
+    folder = output_folder(spark, output_dir)
+    rewrite = LabelRewrite(spark, L.EDGE, L.ALL_PRODUCT_LABELS, data_dir, folder)
+    stale = materialize(stale_edges(rewrite.stored, _product_lists(spark, data_dir)))
+    may_be_stale = F.col("label").isin(*L.ALL_PRODUCT_LABELS)
+    current = rewrite.stored.where(may_be_stale).join(stale, "edge_id", "left_anti")
+    rewrite.publish(current.unionByName(rewrite.stored.where(~may_be_stale)))
+    return stale

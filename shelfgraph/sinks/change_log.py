@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import time
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
@@ -10,27 +9,24 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from shelfgraph import files
+from shelfgraph.files import Manifest
 from shelfgraph.frames import conform, empty_table
 from shelfgraph.sinks.tables import FOLDER, split_writer
 
 # The folder column that tells which write a row came from: its start, in epoch nanoseconds.
 WRITE_ID = "write_id"
 
-# `ChangeLog.tidy` folds this many parts of about the same size into one.
+# `ChangeLog.tidy` folds this many streamed writes of about the same size into one.
 PARTS_PER_COMPACTION = 64
 
-_COMPACTED = "compacted-"
-
 Fold = Callable[[DataFrame], DataFrame]
 
 
-class Commit(NamedTuple):
-    """What makes a write count. ``level`` is how often its rows have been compacted."""
+class Part(NamedTuple):
+    """A batch: all of a ``source``, or what a stream has read up to a rising ``position``."""
 
-    write_id: int
-    level: int = 0
-    replaces: Sequence[str] = ()
+    source: str
+    position: tuple[int, ...] = ()
 
 
 class Staged(NamedTuple):
@@ -40,18 +36,19 @@ class Staged(NamedTuple):
     write_id: int
     seconds: float
 
-    def commit(self, part: str) -> None:
-        """Show the rows as the named part, unless the log has a part of that name."""
-        if not self.log.has(part):
-            self.log.commit(part, Commit(self.write_id))
+    def commit(self, part: Part | None = None) -> int:
+        """Show the rows, unless the log has that part. Returns the id of the write that counts."""
+        if not (part and self.log.has(part)):
+            self.log.commit(self.write_id, part)
+        return self.log.last_write(part.source) if part else self.write_id
 
 
 class ChangeLog:
-    """A table made of *parts*, one for each batch that was written to it.
+    """A table made of one folder for each write, and a `Manifest` that says which ones count.
 
-    Every write goes to a new folder, so it costs as much as its batch, however large the table has
-    grown. It counts once a marker file with the part's name points to it. What a failed or repeated
-    attempt leaves behind is never read, and nothing is ever overwritten or deleted.
+    A write costs as much as its batch, however large the table has grown. What a failed or repeated
+    attempt leaves behind is never read, and nothing is ever overwritten or deleted. The manifest
+    holds the live writes and the last position of each source, so it does not grow with a stream.
     """
 
     def __init__(
@@ -61,12 +58,13 @@ class ChangeLog:
         schema: T.StructType | str,
         split_by: str | None = None,
     ):
-        """With ``split_by``, each part has a folder for each value of that column."""
+        """With ``split_by``, each write has a folder for each value of that column."""
         self.spark = spark
         self.path = path
         self.schema = T.DataType.fromDDL(schema) if isinstance(schema, str) else schema
         self.split_by = split_by
-        self._commits: dict[str, Commit] = {}
+        # A write is listed with how often `tidy` has folded its rows; with null if it never may.
+        self._manifest = Manifest(spark, f"{path}/_commits", {"writes": [], "sources": {}})
 
     def create(self) -> None:
         """Write the table without rows, so that other tools can see its columns and types."""
@@ -77,85 +75,95 @@ class ChangeLog:
         write_id, started = time.time_ns(), time.perf_counter()
         rows = conform(rows, [field for field in self.schema if field.name in rows.columns])
         writer = split_writer(rows, self.split_by) if self.split_by else rows.write
-        writer.parquet(self._folder(write_id))
+        writer.parquet(self.folder(write_id))
         return Staged(self, write_id, time.perf_counter() - started)
 
-    def commit(self, part: str, commit: Commit) -> None:
-        """Write the marker of a new part."""
-        files.write_text(self.spark, self._marker(part), json.dumps(commit._asdict()))
-        self._commits[part] = commit
-
-    def write(self, part: str, rows: DataFrame) -> None:
-        """Add ``rows`` as the named part. If that part is there, they are not even computed."""
-        if not self.has(part):
+    def commit(self, write_id: int, part: Part | None) -> None:
+        """Make a staged write count."""
+        level = 0 if part and part.position else None
+        source = {part.source: [list(part.position), write_id]} if part else {}
+        self._manifest.update(
+            lambda old: {
+                "writes": [*old["writes"], [write_id, level]],
+                "sources": old["sources"] | source,
+            }
+        )
+
+    def write(self, rows: DataFrame, part: Part | None = None) -> None:
+        """Add ``rows``. If the log has that part, they are not even computed."""
+        if not (part and self.has(part)):
             self.stage(rows).commit(part)
 
-    def has(self, part: str) -> bool:
+    def position(self, source: str) -> tuple[int, ...] | None:
+        """How far a source has been written, if at all."""
+        known = self._manifest.read()["sources"].get(source)
+        return known and tuple(known[0])
+
+    def source_count(self) -> int:
+        """How many sources have ever been written."""
+        return len(self._manifest.read()["sources"])
+
+    def last_write(self, source: str) -> int:
+        """The id of the last write of a source."""
+        return self._manifest.read()["sources"][source][1]
+
+    def has(self, part: Part) -> bool:
         """Whether a part was ever committed, even if a compaction has replaced it since."""
-        return files.exists(self.spark, self._marker(part))
+        reached = self.position(part.source)
+        return reached is not None and reached >= part.position
 
-    def commit_of(self, part: str) -> Commit:
-        """What the marker of a part says."""
-        if part not in self._commits:
-            marker = files.read_text(self.spark, self._marker(part))
-            self._commits[part] = Commit(**json.loads(marker))
-        return self._commits[part]
+    def writes(self) -> list[int]:
+        """The ids of the writes that make up the table now."""
+        return [write_id for write_id, _ in self._manifest.read()["writes"]]
 
-    def parts(self) -> list[str]:
-        """The parts that make up the table now."""
-        committed = files.names_in(self.spark, self._marker(""))
-        replaced = self._replaced(committed)
-        return [part for part in committed if part not in replaced]
+    def folder(self, write_id: int) -> str:
+        """Where the rows of a write lie."""
+        return f"{self.path}/{WRITE_ID}={write_id}"
 
     def superseded_folders(self) -> list[str]:
         """The folders that compactions have replaced. Their owner may expire them."""
-        replaced = self._replaced(files.names_in(self.spark, self._marker("")))
-        return sorted(self._folder(self.commit_of(part).write_id) for part in replaced)
+        ever = {write_id for state in self._manifest.history() for write_id, _ in state["writes"]}
+        return sorted(map(self.folder, ever.difference(self.writes())))
 
-    def read(self, parts: Sequence[str] | None = None) -> DataFrame:
+    def read(self, writes: Sequence[int] | None = None) -> DataFrame:
         """The rows as they are now, each with its ``write_id``. Later writes do not show."""
-        parts = self.parts() if parts is None else parts
+        writes = self.writes() if writes is None else writes
         schema = T.StructType([*self.schema]).add(WRITE_ID, T.LongType())
         if self.split_by:
             schema.add(FOLDER, T.StringType())
-        if not parts:
+        if not writes:
             return empty_table(self.spark, schema)
-        folders = (self._folder(self.commit_of(part).write_id) for part in parts)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*map(self.folder, writes))
 
     def compact(self, fold: Fold) -> None:
-        """Replace all parts with one that holds ``fold`` of their rows.
+        """Replace all writes with one that holds ``fold`` of their rows.
 
         Writers and readers can go on meanwhile, because the replaced folders stay where they are.
         """
-        if parts := self.parts():
-            self._replace(parts, fold)
+        if writes := self.writes():
+            self._replace(writes, fold, None)
 
     def tidy(self, fold: Fold) -> None:
-        """Compact only where many parts of one level have gathered.
+        """Compact the small writes of streams, where many of one level have gathered.
 
-        A stream that calls this now and then keeps few parts, and rewrites each row a number of
-        times that grows only with the logarithm of the number of batches.
+        A stream that calls this keeps few folders, and rewrites each of its rows a number of times
+        that grows with the logarithm of its batches. Bulk loads and compactions are never touched.
         """
         level = 0
-        while len(parts := self._parts_up_to(level)) >= PARTS_PER_COMPACTION:
-            self._replace(parts, fold)
+        while len(writes := self._writes_of(level)) >= PARTS_PER_COMPACTION:
             level += 1
+            self._replace(writes, fold, level)
 
-    def _parts_up_to(self, level: int) -> list[str]:
-        return [part for part in self.parts() if self.commit_of(part).level <= level]
+    def _writes_of(self, level: int) -> list[int]:
+        return [write_id for write_id, its in self._manifest.read()["writes"] if its == level]
 
-    def _replace(self, parts: Sequence[str], fold: Fold) -> None:
-        write_id = self.stage(fold(self.read(parts).drop(FOLDER))).write_id
-        level = 1 + max(self.commit_of(part).level for part in parts)
-        self.commit(f"{_COMPACTED}{write_id}", Commit(write_id, level, parts))
+    def _replace(self, writes: Sequence[int], fold: Fold, level: int | None) -> None:
+        folded = [self.stage(fold(self.read(writes).drop(FOLDER))).write_id, level]
 
-    def _replaced(self, committed: Sequence[str]) -> set[str]:
-        compactions = (self.commit_of(part) for part in committed if part.startswith(_COMPACTED))
-        return {part for compaction in compactions for part in compaction.replaces}
-
-    def _folder(self, write_id: int) -> str:
-        return f"{self.path}/{WRITE_ID}={write_id}"
+        def replace(old: dict) -> dict:
+            others = [write for write in old["writes"] if write[0] not in writes]
+            was_overtaken = len(old["writes"]) - len(others) < len(writes)
+            return old if was_overtaken else old | {"writes": [*others, folded]}
 
-    def _marker(self, part: str) -> str:
-        return f"{self.path}/_commits/{part}"
+        self._manifest.update(replace)

@@ -3,28 +3,33 @@
 from __future__ import annotations
 
 import re
-import uuid
 from collections.abc import Iterator
 from functools import lru_cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfgraph import files
 from shelfgraph import labels as L
 from shelfgraph.catalog import PRODUCT_CATALOG, Catalog, CatalogViolation
-from shelfgraph.frames import empty_table
+from shelfgraph.frames import conform, empty_table, union_all
 from shelfgraph.functions.versions import VERSION_TYPE, WRITTEN_AT, stored_version
 from shelfgraph.operators import upsert
 from shelfgraph.operators.elements import graph_keys
 from shelfgraph.session import for_each_at_once
-from shelfgraph.sinks.change_log import WRITE_ID, ChangeLog, Fold, Staged
-from shelfgraph.sinks.tables import FOLDER, having
+from shelfgraph.sinks.change_log import WRITE_ID, ChangeLog, Fold, Part, Staged
+from shelfgraph.sinks.graph_tables import label_folder
+from shelfgraph.sinks.tables import FOLDER, having, replace_table
 from shelfgraph.sources.tables import GRAPH_TABLES, SCHEMAS, table_path
+from shelfgraph.workspace import materialize
 
 # The ``written_at`` of the tables that a graph started from.
 ADOPTED_AT = 0
 
+# The rows of step n of a write count as written n nanoseconds after that write began.
+STEP = "step_no"
+
 LOADED = "loaded"
 QUARANTINED = "quarantined"
 
@@ -33,7 +38,15 @@ RECEIPT_SCHEMA = (
     "status string, reason string, payload string"
 )
 
-_ADOPTED = "adopted"
+_STEP_SCHEMA = (
+    f"{SCHEMAS['load_metrics']}, batch_id bigint, step_no int, record_count bigint, "
+    f"partition_count bigint, kind string, {WRITTEN_AT} bigint"
+)
+_GROWTH_SCHEMA = f"kind string, {WRITTEN_AT} bigint, added bigint"
+
+_ADOPTED = Part("adopted")
+_COUNTED = "counted"
+_MAX_STEP = 127
 _GENERATION = "generation-"
 _CATALOG_FILE = "catalog.json"
 _REFUSAL = "the catalog refuses"
@@ -48,9 +61,15 @@ def _checked_label(catalog: Catalog, kind: str, properties: tuple[str, ...]) ->
     return F.when(has_key & catalog.allows(kind, properties), F.col("label")).otherwise(refusal)
 
 
+def _log_schema(catalog: Catalog, kind: str) -> T.StructType:
+    schema = catalog.table_schema(kind).add("version", VERSION_TYPE)
+    return schema.add(WRITTEN_AT, "long").add(STEP, "byte")
+
+
 def _dated(rows: DataFrame) -> DataFrame:
     """Rows of an element log with ``written_at``, which only adopted and compacted rows store."""
-    return rows.withColumn(WRITTEN_AT, F.coalesce(WRITTEN_AT, WRITE_ID)).drop(WRITE_ID, FOLDER)
+    written_at = F.expr(f"coalesce({WRITTEN_AT}, {WRITE_ID} + {STEP}, {WRITE_ID})")
+    return rows.withColumn(WRITTEN_AT, written_at).drop(WRITE_ID, STEP, FOLDER)
 
 
 def _surviving_versions(rows: DataFrame, kind: str) -> DataFrame:
@@ -73,12 +92,7 @@ class Graph:
         self.folder = folder
         self.catalog = catalog
         self.logs = {
-            kind: ChangeLog(
-                spark,
-                f"{folder}/{table}",
-                catalog.table_schema(kind).add("version", VERSION_TYPE).add(WRITTEN_AT, "long"),
-                split_by="label",
-            )
+            kind: ChangeLog(spark, f"{folder}/{table}", _log_schema(catalog, kind), split_by="label")
             for kind, table in ((L.VERTEX, "vertices"), (L.EDGE, "edges"))
         }
         self.receipt_log = ChangeLog(spark, f"{folder}/receipts", RECEIPT_SCHEMA, split_by="status")
@@ -127,7 +141,8 @@ class Graph:
         tables = {L.VERTEX: vertices, L.EDGE: edges}
 
         def copy(kind: str) -> Staged:
-            bookkeeping = stored_version(kind), F.lit(ADOPTED_AT).alias(WRITTEN_AT)
+            version = stored_version(kind, dates_all_edges=True)
+            bookkeeping = version, F.lit(ADOPTED_AT).alias(WRITTEN_AT)
             return self.logs[kind].stage(tables[kind].select("*", *bookkeeping))
 
         for staged in for_each_at_once(self.spark, copy, tables):
@@ -135,7 +150,7 @@ class Graph:
 
     def upsert(self, kind: str, rows: DataFrame) -> None:
         """Insert or update vertices or edges, all of them or none; see `stage`."""
-        self.stage(kind, rows).commit(f"upsert-{uuid.uuid4().hex}")
+        self.stage(kind, rows).commit()
 
     def stage(self, kind: str, rows: DataFrame) -> Staged:
         """Write vertices or edges that take effect when they are committed.
@@ -160,13 +175,13 @@ class Graph:
     def stage_receipts(self, parsed: DataFrame) -> Staged:
         """Write a receipt for each parsed record. Rejected ones go to the quarantine whole.
 
-        The place of a line in a dump depends on how Spark split the file, so it is left out.
+        The place of a line in a dump file depends on how Spark split it, so it is left out.
         """
         receipts = parsed.selectExpr(
             "topic",
             "file_name",
             "if(file_name IS NULL, partition_id, NULL) AS partition_id",
-            "if(file_name IS NULL, record_offset, NULL) AS record_offset",
+            "if(file_name IS NULL OR partition_id IS NULL, record_offset, NULL) AS record_offset",
             f"if(reason IS NULL, '{LOADED}', '{QUARANTINED}') AS status",
             "reason",
             "if(reason IS NULL, NULL, payload) AS payload",
@@ -201,11 +216,61 @@ class Graph:
         rows = having(self.receipt_log.read(), "status", [QUARANTINED])
         return _distinct_receipts(rows.drop("status"))
 
-    def metrics(self) -> DataFrame:
-        """The metrics rows of all measured runs that have loaded this graph."""
+    def size(self) -> dict[str, int]:
+        """The number of elements of each kind. What had to be counted for it is remembered."""
+        log = self._growth_log()
+        uncounted, counted_to = self._uncounted_growth(log)
+        if uncounted:
+            log.write(union_all(uncounted), Part(_COUNTED, counted_to))
+            log.tidy(lambda rows: rows)
+        return dict(log.read().groupBy("kind").sum("added").collect())
+
+    def growth(self) -> DataFrame:
+        """How many elements of each ``kind`` were ``added`` at each ``written_at``.
+
+        The counts are exact as long as only one load at a time writes to the graph.
+        """
+        log = self._growth_log()
+        return union_all([log.read().drop(WRITE_ID), *self._uncounted_growth(log)[0]])
+
+    def _growth_log(self) -> ChangeLog:
+        # Adopted rows count as older than all others, so what was counted before them is void.
+        start = "adopted" if self.logs[L.EDGE].has(_ADOPTED) else "empty"
+        return ChangeLog(self.spark, f"{self.folder}/growth/from-{start}", _GROWTH_SCHEMA)
+
+    def _uncounted_growth(self, counted: ChangeLog) -> tuple[list[DataFrame], tuple[int, ...]]:
+        """The growth since `size` last counted, and for each kind the last write that it covers."""
+        counted_to, uncounted = list(counted.position(_COUNTED) or (0, 0)), []
+        for n, (kind, log) in enumerate(self.logs.items()):
+            writes, keys = log.writes(), list(L.KEYS[kind])
+            if not (recent := [write for write in writes if write > counted_to[n]]):
+                continue
+            new = _dated(log.read(recent)).groupBy(*keys).agg(F.min(WRITTEN_AT).alias(WRITTEN_AT))
+            if counted_to[n]:
+                # Once written, the recent keys have a known size. If that is small, the older keys
+                # are only scanned for them, not shuffled. A compaction may bring counted rows too.
+                new = materialize(new.where(F.col(WRITTEN_AT) > counted_to[n] + _MAX_STEP))
+                older = log.read([write for write in writes if write not in recent]).select(*keys)
+                new = new.join(older.join(new, keys, "left_semi").distinct(), keys, "left_anti")
+            added = new.groupBy(WRITTEN_AT).agg(F.count("*").alias("added"))
+            uncounted.append(added.withColumn("kind", F.lit(kind)))
+            counted_to[n] = max(recent)
+        return uncounted, tuple(counted_to)
+
+    def steps(self) -> DataFrame:
+        """The `metrics`, with each step's ``batch_id``, ``step_no``, records and partitions."""
         if not files.exists(self.spark, self.metrics_folder):
-            return empty_table(self.spark, SCHEMAS["load_metrics"])
-        return self.spark.read.schema(SCHEMAS["load_metrics"]).json(self.metrics_folder)
+            return empty_table(self.spark, _STEP_SCHEMA)
+        noted = self.spark.read.schema(_STEP_SCHEMA).json(self.metrics_folder)
+        loaded = {
+            name: F.expr(f"if(kind = '{kind}', coalesce(added, 0), {name})")
+            for kind, name in ((L.VERTEX, "vertices_loaded"), (L.EDGE, "edges_loaded"))
+        }
+        return noted.join(self.growth(), ["kind", WRITTEN_AT], "left").withColumns(loaded)
+
+    def metrics(self) -> DataFrame:
+        """The metrics rows of all measured runs that have loaded this graph, finished or not."""
+        return conform(self.steps(), T.DataType.fromDDL(SCHEMAS["load_metrics"]))
 
     def catalog_table(self) -> DataFrame:
         """The catalog that is kept with the graph, as a table."""
@@ -213,26 +278,30 @@ class Graph:
         return reader.json(f"{self.folder}/{_CATALOG_FILE}")
 
     def write_snapshot(self, data_dir: str) -> None:
-        """Write the graph as the plain tables of a data folder, for reports and for other tools."""
+        """Write the graph as the plain tables of a data folder, in place of an earlier snapshot."""
         # Edges are listed first, so that a load which runs meanwhile cannot leave any dangling.
         edges = self.edges().select(F.monotonically_increasing_id().alias("edge_id"), "*")
         tables = {
-            GRAPH_TABLES[L.EDGE]: edges.sortWithinPartitions("label"),
-            GRAPH_TABLES[L.VERTEX]: self.vertices().sortWithinPartitions("label"),
-            "graph_catalog": self.catalog_table(),
-            "load_metrics": self.metrics(),
+            GRAPH_TABLES[L.EDGE]: (edges, label_folder(L.EDGE)),
+            GRAPH_TABLES[L.VERTEX]: (self.vertices(), label_folder(L.VERTEX)),
+            "graph_catalog": (self.catalog_table(), None),
+            "load_metrics": (self.metrics(), None),
         }
-        for_each_at_once(
-            self.spark, lambda name: tables[name].write.parquet(table_path(data_dir, name)), tables
-        )
+
+        def write(name: str) -> None:
+            rows, folder = tables[name]
+            replace_table(rows, table_path(data_dir, name), folder)
+
+        for_each_at_once(self.spark, write, tables)
 
     def compact(self) -> None:
-        """Fold each table into a single part without outdated versions. No read changes."""
+        """Fold each table into a single write without outdated versions. No read changes."""
         for_each_at_once(self.spark, lambda pair: ChangeLog.compact(*pair), self._folds())
 
     def tidy(self) -> None:
-        """Fold only where many small parts have gathered; see `ChangeLog.tidy`."""
-        for_each_at_once(self.spark, lambda pair: ChangeLog.tidy(*pair), self._folds())
+        """Fold only where many small streamed writes have gathered; see `ChangeLog.tidy`."""
+        for log, fold in self._folds():
+            log.tidy(fold)
 
     def superseded_folders(self) -> list[str]:
         """The folders that compactions have replaced. Their owner may expire them."""

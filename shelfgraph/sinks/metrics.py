@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import time
 from collections import Counter
+from collections.abc import Iterable, Mapping
 from contextlib import suppress
 from typing import NamedTuple, TextIO
 
@@ -13,32 +14,32 @@ from pyspark.sql import functions as F
 
 from shelfgraph import files
 from shelfgraph import labels as L
-from shelfgraph.frames import union_all
-from shelfgraph.functions.versions import WRITTEN_AT
-from shelfgraph.sinks.change_log import Staged
+from shelfgraph.sinks.change_log import Part
 from shelfgraph.sinks.graph import Graph
 
 START = "Start"
 PARSE = "parse"
 FINAL = "Final"
 
-# A long run writes its rows whenever this many steps have gathered: at most every nine hours.
-MAX_PENDING_STEPS = 100_000
 
+class StepRecord(NamedTuple):
+    """A step of a batch: what it read, when its rows count as written, and how long it took."""
 
-class _Step(NamedTuple):
     phase: str
-    kind: str | None
-    write_id: int
     seconds: float
+    kind: str | None = None
+    written_at: int | None = None
+    step_no: int | None = None
+    record_count: int | None = None
+    partition_count: int | None = None
 
 
 class RunMetrics:
-    """A context that notes the steps of a load, and appends them to the graph's metrics table.
+    """A context that appends the steps of a load to the graph's metrics table as they happen.
 
-    The graph is not counted before or after each step. An element was added by the first write
-    that holds it, so one aggregation over the keys, when the run ends, settles Start, every step
-    and Final at once. A run that ends in an error has no Final row.
+    Start is written on entry and each batch's steps with that batch, so a run that is killed keeps
+    them; it only lacks its Final row. No batch counts the graph: what its steps added is filled in
+    from `Graph.growth` when the rows are read.
     """
 
     def __init__(
@@ -54,72 +55,36 @@ class RunMetrics:
         self._ingestion_rate = ingestion_rate
         self._report = report
         self._times_parsing = times_parsing
-        self._pending: list[_Step] = []
-        self._pending_since = self.run_id
         self._seconds: Counter = Counter()
         self._row_count = 0
 
     def __enter__(self) -> RunMetrics:
+        self._append(f"start-{self.run_id}", [self._row(START, self._graph.size(), {})])
         return self
 
     def __exit__(self, error_type, error, traceback) -> None:
-        if error is None:
-            self._settle(is_final=True)
-        elif isinstance(error, Exception):
-            # Whatever broke the load may break this too, and must not be hidden by it.
-            with suppress(Exception):
-                self._settle(is_final=False)
-
-    def note_parsing(self, receipts: Staged) -> None:
-        """Note the write that parsed a batch. It adds no elements."""
-        if self._times_parsing:
-            self.note(PARSE, None, receipts)
-
-    def note(self, phase: str, kind: str | None, write: Staged) -> None:
-        """Note a write of vertices or edges."""
-        self._pending.append(_Step(phase, kind, write.write_id, write.seconds))
-        self._seconds[kind] += write.seconds
-
-    def end_batch(self) -> None:
-        """Say that all writes so far are noted and committed."""
-        if len(self._pending) >= MAX_PENDING_STEPS:
-            self._settle(is_final=False)
+        if error is not None:
+            return
+        self._append(f"final-{self.run_id}", [self._row(FINAL, self._graph.size(), self._seconds)])
+        if self._report is not None:
+            for row in self.rows().orderBy("row_no").drop("run_id", "row_no").toLocalIterator():
+                print(*row, sep="\t", file=self._report)
+
+    def note_batch(self, part: Part, steps: Iterable[StepRecord]) -> None:
+        """Write a batch's steps, unless an earlier attempt at that batch has."""
+        steps = [step for step in steps if self._times_parsing or step.phase != PARSE]
+        batch = {"batch_id": time.time_ns()}
+        rows = [s._asdict() | batch | self._row(s.phase, {}, {s.kind: s.seconds}) for s in steps]
+        with suppress(FileExistsError):
+            self._append("-".join(map(str, (part.source, *part.position))), rows)
+            for step in steps:
+                self._seconds[step.kind] += step.seconds
 
     def rows(self) -> DataFrame:
         """This run's rows of the metrics table."""
         return self._graph.metrics().where(F.col("run_id") == self.run_id)
 
-    def _settle(self, is_final: bool) -> None:
-        added = self._count_by_first_write()
-        rows = []
-        if not self._row_count:
-            rows.append(self._row(START, {kind: added[kind, None] for kind in L.KINDS}, {}))
-        for phase, kind, write_id, seconds in self._pending:
-            rows.append(self._row(phase, {kind: added[kind, write_id]}, {kind: seconds}))
-        if is_final:
-            sizes: Counter = Counter()
-            for (kind, _), count in added.items():
-                sizes[kind] += count
-            rows.append(self._row(FINAL, sizes, self._seconds))
-        self._pending, self._pending_since = [], time.time_ns()
-        self._publish(rows)
-
-    def _count_by_first_write(self) -> Counter:
-        """Elements by kind and by the recent write that brought them; None for all older ones."""
-        first = f"min({WRITTEN_AT})"
-        recent = F.expr(f"if({first} >= {self._pending_since}, {first}, NULL) AS write_id")
-        elements = union_all(
-            self._graph.versions(kind)
-            .groupBy(*L.KEYS[kind])
-            .agg(recent)
-            .selectExpr(f"'{kind}' AS kind", "write_id")
-            for kind in L.KINDS
-        )
-        # One row for each write since the last settling, however large the graph is.
-        counts = elements.groupBy("kind", "write_id").count().collect()
-        return Counter({(kind, write_id): count for kind, write_id, count in counts})
-
-    def _row(self, phase: str, counts: dict, seconds: dict) -> dict[str, object]:
+    def _row(self, phase: str, counts: Mapping, seconds: Mapping) -> dict[str, object]:
         return {
             "phase": phase,
             "ingestion_rate": self._ingestion_rate,
@@ -130,14 +95,11 @@ class RunMetrics:
             "total_seconds": float(sum(seconds.values())),
         }
 
-    def _publish(self, rows: list[dict[str, object]]) -> None:
+    def _append(self, name: str, rows: list[dict[str, object]]) -> None:
         lines = (
             json.dumps({"run_id": self.run_id, "row_no": row_no, **row}) + "\n"
             for row_no, row in enumerate(rows, start=self._row_count)
         )
-        path = f"{self._graph.metrics_folder}/run-{self.run_id}-{self._row_count}.json"
+        path = f"{self._graph.metrics_folder}/{name}.json"
         files.write_text(self._graph.spark, path, "".join(lines))
         self._row_count += len(rows)
-        if self._report is not None:
-            for row in rows:
-                print(*row.values(), sep="\t", file=self._report)

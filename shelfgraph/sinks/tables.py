@@ -1,20 +1,24 @@
-"""Write Parquet tables and read them back. A table that exists is never overwritten."""
+"""Write Parquet tables and read them back. No file that exists is ever overwritten."""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfgraph import files
+from shelfgraph.sources.tables import manifest_of
+
 # The partition column of a table that is split by the values of another column.
 FOLDER = "folder"
 
 # A plain word has a folder of its own. Values that might not survive as a name share one.
 _PLAIN_WORD = "[A-Za-z][A-Za-z0-9_]{0,99}"
-_SHARED_FOLDER = "other"
+SHARED_FOLDER = "other"
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -23,14 +27,17 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def folder_of(value: Column) -> Column:
+    """The name of the folder for a value."""
+    return F.when(value.rlike(rf"\A{_PLAIN_WORD}\z"), value).otherwise(SHARED_FOLDER)
+
+
 def split_writer(rows: DataFrame, column: str) -> DataFrameWriter:
     """A writer that makes a folder for each value of ``column``.
 
     The column itself stays in the files, because folder names cannot tell null from empty text.
     """
-    value = F.col(column)
-    folder = F.when(value.rlike(rf"\A{_PLAIN_WORD}\z"), value).otherwise(_SHARED_FOLDER)
-    return rows.withColumn(FOLDER, folder).write.partitionBy(FOLDER)
+    return rows.withColumn(FOLDER, folder_of(F.col(column))).write.partitionBy(FOLDER)
 
 
 def write_split_table(rows: DataFrame, path: str, column: str) -> DataFrame:
@@ -40,7 +47,33 @@ def write_split_table(rows: DataFrame, path: str, column: str) -> DataFrame:
     return rows.sparkSession.read.schema(schema).parquet(path)
 
 
+def stage_folders(rows: DataFrame, path: str, folder: Column) -> dict[str, str]:
+    """Write rows into new folders of the table at ``path``, named by ``folder``; list them by name.
+
+    Readers of the table see them only after `publish_folders`. A plain table there is an error.
+    """
+    spark = rows.sparkSession
+    if any(not name.startswith(("_", "version=")) for name in files.names_in(spark, path)):
+        raise FileExistsError(f"{path} holds a table without a manifest, which cannot be replaced")
+    version = f"{path}/version={uuid.uuid4().hex}"
+    rows.withColumn(FOLDER, folder).write.partitionBy(FOLDER).parquet(version)
+    names = files.names_in(spark, version, f"{FOLDER}=")
+    return {name: f"{version}/{FOLDER}={name}" for name in names}
+
+
+def publish_folders(spark: SparkSession, path: str, folders: Iterable[str]) -> None:
+    """Make the table at ``path`` consist of these folders, in place of whatever it held."""
+    listed = [f".{f[len(path) :]}" if f.startswith(f"{path}/") else f for f in folders]
+    manifest_of(spark, path).update(lambda _: listed)
+
+
+def replace_table(rows: DataFrame, path: str, folder: Column | None = None) -> None:
+    """Write a table in place of any that this function or `publish_folders` made before."""
+    staged = stage_folders(rows, path, F.lit(SHARED_FOLDER) if folder is None else folder)
+    publish_folders(rows.sparkSession, path, staged.values())
+
+
 def having(table: DataFrame, column: str, values: Sequence[str]) -> DataFrame:
     """The rows of a split table with one of the ``values``. Only their folders are read."""
-    folders = [value if re.fullmatch(_PLAIN_WORD, value) else _SHARED_FOLDER for value in values]
+    folders = [value if re.fullmatch(_PLAIN_WORD, value) else SHARED_FOLDER for value in values]
     return table.where(F.col(FOLDER).isin(folders) & F.col(column).isin(*values))

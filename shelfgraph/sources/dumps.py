@@ -11,6 +11,9 @@ LINE_ORDER = ("file_name", "partition_id", "record_offset")
 # The endings of files that a single task has to unpack from start to end.
 _UNSPLITTABLE = r"\.(gz|deflate|lz4|snappy|zst)$"
 
+# In epoch microseconds, a time before that of any record.
+_FIRST_DUMP_TIME = -(2**62)
+
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.option("recursiveFileLookup", "true").text(folder)
@@ -30,12 +33,23 @@ def read_dump(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of every file below ``folder`` as a record, with its ``file_name``.
 
     A plain file is read in splits: ``partition_id`` is the byte at which the split starts, and
-    ``record_offset`` rises within the split. Lines have no ``record_time``; a streamed record
-    therefore outranks them, and a backfill never overwrites fresher values.
+    ``record_offset`` rises within the split. Lines have no ``record_time``; see `numbered_dump`.
     """
     return _as_records(_lines(spark, folder))
 
 
+def table_dump(dump_lines: DataFrame, feed: str) -> DataFrame:
+    """One feed of a table of dump lines as records without a partition, in ``line_id`` order."""
+    return dump_lines.where(F.col("feed") == feed).selectExpr(
+        "file_name", "bigint(NULL) AS partition_id", "line_id AS record_offset", "line_text AS payload"
+    )
+
+
+def numbered_dump(lines: DataFrame, number: int) -> DataFrame:
+    """Date lines after those of dumps with smaller numbers, and before every streamed record."""
+    return lines.withColumn("record_time", F.timestamp_micros(F.lit(_FIRST_DUMP_TIME + number)))
+
+
 def read_dump_in_parallel(spark: SparkSession, folder: str) -> DataFrame:
     """`read_dump` for work that costs much more than unpacking, such as parsing.
 

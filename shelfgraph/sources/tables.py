@@ -1,11 +1,20 @@
-"""The input tables of a data folder. Each is ``<name>.parquet``, a file or a folder of files."""
+"""The input tables of a data folder. Each is ``<name>.parquet``, a file or a folder of files.
+
+A table that this library writes also has a manifest, which names the folders that count. That lets
+it be replaced, in part or whole, at once and without deleting anything; see `sinks.tables`.
+"""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from shelfgraph import files
 from shelfgraph import labels as L
+from shelfgraph.frames import empty_table
 
 # The table that holds each kind of element of the stored graph.
 GRAPH_TABLES = {L.VERTEX: "graph_vertices", L.EDGE: "graph_edges"}
@@ -52,9 +61,34 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def manifest_of(spark: SparkSession, path: str) -> files.Manifest:
+    """The list of a table's folders, those within it by relative paths; null for a plain table."""
+    return files.Manifest(spark, f"{path}/_manifest")
+
+
+def live_folders(spark: SparkSession, path: str) -> list[str]:
+    """The paths that hold a table's rows: those of its manifest, or else its own."""
+    listed = manifest_of(spark, path).read()
+    if listed is None:
+        return [path]
+    return [path + folder[1:] if folder.startswith("./") else folder for folder in listed]
+
+
+def read_folders(spark: SparkSession, folders: list[str], schema: T.StructType | str) -> DataFrame:
+    """The rows of some Parquet folders, which may be none."""
+    return spark.read.schema(schema).parquet(*folders) if folders else empty_table(spark, schema)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The named table, under its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return read_folders(spark, live_folders(spark, table_path(data_dir, name)), SCHEMAS[name])
+
+
+def stream_files(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """A Parquet file or folder as a stream, in which each file appears once, however old it is."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    # A file stream takes a folder or a pattern, so a lone file goes in as a pattern for itself.
+    return reader.parquet(re.sub(r"([^/]+)$", r"{\1}", path) if files.is_file(spark, path) else path)
 
 
 def read_vertices(spark: SparkSession, data_dir: str) -> DataFrame:

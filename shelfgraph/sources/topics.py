@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping
-from dataclasses import dataclass, field, replace
-from typing import NamedTuple, Protocol
+from dataclasses import dataclass, field
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfgraph import files
-from shelfgraph.sources.tables import RECORD_SCHEMA, table_path
+from shelfgraph.sources.tables import RECORD_SCHEMA, stream_files, table_path
 
 METADATA = "metadata"
 REVIEWS = "reviews"
@@ -23,17 +21,14 @@ TOPIC_TABLES = {METADATA: "metadata_topic", REVIEWS: "review_topic"}
 # Records per partition and one-second batch.
 DEFAULT_MAX_RATE = 10_000
 
-# Without a rate limit, a backlog is still worked off in batches of bounded size.
-MAX_BATCH_BYTES = 256 * 2**30
-
 RECORD_KEY = ("topic", "partition_id", "record_offset")
 
 
 class Topic(Protocol):
     """A source of records: ``partition_id``, ``record_offset``, ``record_time``, ``payload``."""
 
-    def stream(self, spark: SparkSession, max_rate: int | None = None) -> DataFrame:
-        """All records from the earliest on, at most ``max_rate`` x partitions in one batch."""
+    def stream(self, spark: SparkSession) -> DataFrame:
+        """All records from the earliest on. A micro-batch takes all that are waiting."""
 
 
 @dataclass(frozen=True)
@@ -42,10 +37,9 @@ class KafkaTopic:
 
     servers: str
     name: str
-    partitions: int = 1
     client_settings: Mapping[str, str] = field(default_factory=dict)
 
-    def source_options(self, tasks: int, max_rate: int | None = None) -> dict[str, str]:
+    def source_options(self, tasks: int) -> dict[str, str]:
         """The consumer's settings. Offsets are saved by the job and never sent to the broker.
 
         A batch is cut into about ``tasks`` offset ranges, so one busy partition is read by many.
@@ -53,13 +47,11 @@ class KafkaTopic:
         client = {"bootstrap.servers": self.servers, **self.client_settings}
         options = {f"kafka.{name}": value for name, value in client.items()}
         options.update(subscribe=self.name, startingOffsets="earliest", minPartitions=str(tasks))
-        if max_rate is not None:
-            options["maxOffsetsPerTrigger"] = str(max_rate * self.partitions)
         return options
 
-    def stream(self, spark: SparkSession, max_rate: int | None = None) -> DataFrame:
+    def stream(self, spark: SparkSession) -> DataFrame:
         """See `Topic.stream`."""
-        options = self.source_options(spark.sparkContext.defaultParallelism, max_rate)
+        options = self.source_options(spark.sparkContext.defaultParallelism)
         return records_from_kafka(spark.readStream.format("kafka").options(**options).load())
 
 
@@ -73,68 +65,19 @@ def records_from_kafka(rows: DataFrame) -> DataFrame:
     )
 
 
-class Layout(NamedTuple):
-    """How many partitions and rows a topic in files has, and how many rows its largest file."""
-
-    partitions: int
-    rows: int
-    largest_file: int
-
-    def batch_rows(self, max_rate: int) -> int:
-        """The most rows that one batch may take."""
-        return max_rate * max(self.partitions, 1)
-
-
 @dataclass(frozen=True)
 class FileTopic:
     """A topic in Parquet: one file, or a folder to which producers add files."""
 
     path: str
-    # Measured when it is needed, unless it is given.
-    layout: Layout | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All records so far, as a batch."""
         return spark.read.schema(RECORD_SCHEMA).parquet(self.path)
 
-    def stream(self, spark: SparkSession, max_rate: int | None = None) -> DataFrame:
-        """See `Topic.stream`. A batch takes whole files and at least one; see `cut_for`."""
-        reader = spark.readStream.schema(RECORD_SCHEMA).option("maxFileAge", "36500d")
-        if max_rate is None:
-            reader = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
-        else:
-            layout = self.measured(spark).layout
-            fitting = layout.batch_rows(max_rate) // (layout.largest_file or DEFAULT_MAX_RATE)
-            reader = reader.option("maxFilesPerTrigger", max(fitting, 1))
-        # A file stream takes a folder or a pattern, so a lone file goes in as a pattern for itself.
-        is_file = files.is_file(spark, self.path)
-        return reader.parquet(re.sub(r"([^/]+)$", r"{\1}", self.path) if is_file else self.path)
-
-    def measured(self, spark: SparkSession) -> FileTopic:
-        """The same topic with its ``layout``. Finding it reads only the partition column."""
-        if self.layout:
-            return self
-        places = self.read(spark).selectExpr("_metadata.file_path AS file", "partition_id")
-        sizes = places.groupingSets([["file"], ["partition_id"]], "file", "partition_id").count()
-        file_rows = "if(file IS NULL, 0, count)"
-        totals = sizes.selectExpr("count(partition_id)", f"sum({file_rows})", f"max({file_rows})")
-        return replace(self, layout=Layout(*(total or 0 for total in totals.first())))
-
-    def cut_for(self, spark: SparkSession, max_rate: int, path: str) -> FileTopic:
-        """The records so far, in files small enough for the rate limit to hold.
-
-        That is this topic itself if none of its files is larger than a batch. Otherwise a copy is
-        written to ``path``, once and without a shuffle, with about a file per core in each batch.
-        """
-        topic = self.measured(spark)
-        if topic.layout.largest_file <= topic.layout.batch_rows(max_rate):
-            return topic
-        if files.exists(spark, f"{path}/_SUCCESS"):
-            return FileTopic(path)
-        cores = spark.sparkContext.defaultParallelism
-        file_rows = max_rate * max(topic.layout.partitions // cores, 1)
-        self.read(spark).write.mode("append").option("maxRecordsPerFile", file_rows).parquet(path)
-        return FileTopic(path, topic.layout._replace(largest_file=file_rows))
+    def stream(self, spark: SparkSession) -> DataFrame:
+        """See `Topic.stream`."""
+        return stream_files(spark, self.path, RECORD_SCHEMA)
 
     def append(self, records: DataFrame, file_rows: int = DEFAULT_MAX_RATE) -> None:
         """Add records, in files of at most ``file_rows`` neighbouring offsets.

@@ -1,19 +1,20 @@
-"""Run a stream batch by batch, with saved progress: to its end, until idle, or for one batch."""
+"""Run a stream batch by batch, with saved progress: to its end, until idle, or until stopped."""
 
 from __future__ import annotations
 
 import time
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from typing import NamedTuple
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfgraph import files
 from shelfgraph.session import default_settings
-from shelfgraph.sinks import change_log
+from shelfgraph.sinks.change_log import Part
 from shelfgraph.workspace import cached
 
 WINDOW_SECONDS = 1
@@ -35,13 +36,7 @@ class Batch(NamedTuple):
     """One micro-batch. ``part`` names it among those of all streams, also when it is redone."""
 
     rows: DataFrame
-    number: int
-    part: str
-
-    @property
-    def is_time_to_tidy(self) -> bool:
-        """Whether enough batches have passed for a change log to have parts to fold."""
-        return (self.number + 1) % change_log.PARTS_PER_COMPACTION == 0
+    part: Part
 
 
 class IdleWatch:
@@ -78,7 +73,7 @@ class StreamJob:
         progress_dir: str,
         prefetch: bool = True,
     ):
-        """Each batch is cached, and with ``prefetch`` it is read in full before it is handled.
+        """With ``prefetch``, each batch is read in full, into the cache, before it is handled.
 
         A stream with state needs that, as Spark saves state only for a batch that was read.
         """
@@ -87,21 +82,22 @@ class StreamJob:
         self._progress_dir = progress_dir
         self._prefetch = prefetch
         self.batches_done = 0
-        # Called with each batch that is done, and the seconds that it took.
-        self.on_batch_done: Callable[[Batch, float], None] = lambda batch, seconds: None
+        self._is_stopping = self._has_left = False
 
     def drain(self) -> None:
         """Work off what the sources hold now, without pauses, and stop."""
         with self._running(availableNow=True) as query:
             query.awaitTermination()
 
-    def step(self) -> None:
-        """Run a single batch and stop, whatever is still unread."""
-        # The first trigger fires at once; the query is stopped while it waits for the second.
-        with self._running(processingTime="36500 days") as query:
-            while not query.awaitTermination(_POLL_SECONDS):
-                if _status_between_triggers(query):
-                    break
+    def stop_soon(self) -> None:
+        """Ask a running job to end at its next `leave_if_stopping`, whatever is still unread."""
+        self._is_stopping = True
+
+    def leave_if_stopping(self) -> None:
+        """For a handler: end the run here if asked to. The batch is handed over again next time."""
+        if self._is_stopping:
+            self._has_left = True
+            raise InterruptedError("the job was asked to stop")
 
     def run_until_idle(
         self, idle_windows: int = DEFAULT_IDLE_WINDOWS, wait_for_data: bool = False
@@ -127,14 +123,13 @@ class StreamJob:
         stream_id = self._stream_id()
 
         def on_batch(rows: DataFrame, number: int) -> None:
-            batch, started = Batch(rows, number, f"{stream_id}-{number:010d}"), time.perf_counter()
-            with cached(rows):
+            with cached(rows) if self._prefetch else nullcontext():
                 if self._prefetch:
                     rows.write.format("noop").mode("append").save()
-                self._handle(batch)
+                self._handle(Batch(rows, Part(stream_id, (number,))))
             self.batches_done += 1
-            self.on_batch_done(batch, time.perf_counter() - started)
 
+        self._is_stopping = self._has_left = False
         writer = (
             self._stream.writeStream.foreachBatch(on_batch)
             .outputMode("update")
@@ -145,6 +140,9 @@ class StreamJob:
             query = writer.start()
         try:
             yield query
+        except StreamingQueryException:
+            if not self._has_left:
+                raise
         finally:
             query.stop()
 

@@ -2,49 +2,81 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from typing import TextIO
+import time
+from collections.abc import Callable, Mapping
+from typing import NamedTuple, TextIO
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfgraph.frames import literal_table
+from shelfgraph.frames import literal_table, union_all
 from shelfgraph.loading import Loader, LoadOptions
-from shelfgraph.operators import ordered
-from shelfgraph.operators.ordered import OrderedGroups
-from shelfgraph.sinks.change_log import WRITE_ID
+from shelfgraph.sinks.change_log import WRITE_ID, ChangeLog, Part
 from shelfgraph.sinks.graph import Graph
 from shelfgraph.sinks.metrics import RunMetrics
 from shelfgraph.sources.topics import DEFAULT_MAX_RATE, Topic
-from shelfgraph.streaming.job import DEFAULT_IDLE_WINDOWS, Batch, StreamJob
+from shelfgraph.streaming.job import DEFAULT_IDLE_WINDOWS, WINDOW_SECONDS, Batch, StreamJob
+from shelfgraph.streaming.pacing import Fetch
+from shelfgraph.workspace import cached
 
 DEFAULT_CONSUMER = "loader"
 
 
-def loading_job(
-    loader: Loader,
-    topics: Mapping[str, Topic],
-    max_rate: int | None = None,
-    consumer: str = DEFAULT_CONSUMER,
-) -> StreamJob:
-    """The job that streams the named ``topics`` through a loader.
+class LoadedBatch(NamedTuple):
+    """A batch that has reached the graph, the fetch that it was cut from, and its duration."""
+
+    part: Part
+    records: DataFrame
+    fetch: Fetch
+    seconds: float
+
+
+class LoadingJob(StreamJob):
+    """Streams the named ``topics`` through a loader, at most one batch a second if it has a rate.
 
     One query reads all topics, so they share their batches and their saved progress, and the query
-    is idle only when all of them are.
+    is idle only when all of them are. A batch takes the next ``max_rate`` records of each partition.
 
-    Progress is kept with the graph under the name of the ``consumer``. A new name starts from the
-    earliest record again.
+    Progress is kept with the graph under the name of the ``consumer``: Spark saves which records
+    were fetched, and the receipts how far into them the batches have come. The rate may differ from
+    run to run. A new name starts from the earliest record again.
     """
-    graph = loader.graph
 
-    def load(batch: Batch) -> None:
-        loader.load_parsed(batch.rows, batch.part)
-        if batch.is_time_to_tidy:
+    def __init__(
+        self,
+        loader: Loader,
+        topics: Mapping[str, Topic],
+        max_rate: int | None = None,
+        consumer: str = DEFAULT_CONSUMER,
+    ):
+        if max_rate is not None and max_rate < 1:
+            raise ValueError("max_rate must be at least 1")
+        records = union_all(
+            topic.stream(loader.graph.spark).withColumn("topic", F.lit(name))
+            for name, topic in sorted(topics.items())
+        )
+        progress_dir = f"{loader.graph.folder}/progress/{consumer}"
+        super().__init__(records, self._work_off, progress_dir, prefetch=False)
+        self._loader = loader
+        self._max_rate = max_rate
+        self.batches_loaded = 0
+        self.on_batch_loaded: Callable[[LoadedBatch], None] = lambda batch: None
+
+    def _work_off(self, fetched: Batch) -> None:
+        graph, source, (number,) = self._loader.graph, *fetched.part
+        last_fetch, last_end = graph.receipt_log.position(source) or (None, 0)
+        fetch, due = Fetch(fetched.rows), 0.0
+        for cut in fetch.cuts(self._max_rate, last_end if last_fetch == number else 0):
+            self.leave_if_stopping()
+            time.sleep(max(due - time.monotonic(), 0))
+            started, part = time.monotonic(), Part(source, (number, cut.end))
+            records = {t: cut.records.where(F.col("topic") == t).drop("topic") for t in cut.sizes}
+            with cached(self._loader.parse(records)) as parsed:
+                self._loader.load_parsed(parsed, part, cut.sizes)
             graph.tidy()
-
-    records = {name: topic.stream(graph.spark, max_rate) for name, topic in sorted(topics.items())}
-    progress_dir = f"{graph.folder}/progress/{consumer}"
-    return StreamJob(loader.parse(records), load, progress_dir, prefetch=False)
+            self.batches_loaded += 1
+            self.on_batch_loaded(LoadedBatch(part, cut.records, fetch, time.monotonic() - started))
+            due = started + WINDOW_SECONDS
 
 
 def load_until_idle(
@@ -64,53 +96,45 @@ def load_until_idle(
     ``report``. After a stop or a crash, the same call goes on where the last one ended.
     """
     with RunMetrics(graph, max_rate, report) as metrics:
-        job = loading_job(Loader(graph, options, metrics), topics, max_rate, consumer)
+        job = LoadingJob(Loader(graph, options, metrics), topics, max_rate, consumer)
         job.run_until_idle(idle_windows, wait_for_data)
     return metrics.rows()
 
 
 class BatchReport:
-    """Notes the batches of a `loading_job` while it runs, and tells afterwards what each read."""
-
-    def __init__(self, graph: Graph, job: StreamJob):
-        self._receipts = graph.receipt_log
-        self._batches: dict[str, dict[str, object]] = {}
-        job.on_batch_done = self._note
-
-    def _note(self, batch: Batch, seconds: float) -> None:
-        self._batches[batch.part] = {
-            WRITE_ID: self._receipts.commit_of(batch.part).write_id,
-            "batch_no": batch.number,
-            "batch_seconds": seconds,
-        }
+    """A table, kept with the graph, to which each batch of a job adds a row for each partition.
 
-    def result(self) -> DataFrame:
-        """For each batch and topic partition: its offsets, its rows, its lag and its duration.
-
-        The lag is known in hindsight: the rows of that partition which later batches had to read.
-        """
-        schema = f"{WRITE_ID} bigint, batch_no bigint, batch_seconds double"
-        batches = literal_table(self._receipts.spark, self._batches.values(), schema)
-        read = (
-            self._receipts.read(list(self._batches))
-            .groupBy(WRITE_ID, "topic", "partition_id")
-            .agg(
-                F.min("record_offset").alias("first_offset"),
-                F.max("record_offset").alias("last_offset"),
-                F.count("*").alias("row_count"),
-                F.count("reason").alias("quarantined_rows"),
-            )
-            .join(batches, WRITE_ID)
+    ``lag`` is how far the batch's last offset was behind the ``end_offset`` that the partition had
+    when it was last fetched. It can be watched while the job runs.
+    """
+
+    _PARTITION = "topic string, partition_id bigint"
+
+    def __init__(self, graph: Graph, job: LoadingJob):
+        self._log = ChangeLog(
+            graph.spark,
+            f"{graph.folder}/batches",
+            f"loaded_at timestamp, {self._PARTITION}, first_offset bigint, last_offset bigint, "
+            "record_count bigint, end_offset bigint, lag bigint, batch_seconds double",
         )
-        in_turn = OrderedGroups.by_number(read, ["topic", "partition_id"], "batch_no")
-        return in_turn.after(lag_rows=ordered.total("row_count")).rows.select(
-            "batch_no",
-            "topic",
-            "partition_id",
-            "first_offset",
-            "last_offset",
-            "row_count",
-            "quarantined_rows",
-            "lag_rows",
-            "batch_seconds",
+        job.on_batch_loaded = self._note
+
+    def _note(self, batch: LoadedBatch) -> None:
+        known = (partition.asDict() for partition in batch.fetch.partitions)
+        ends = literal_table(self._log.spark, known, f"{self._PARTITION}, end_offset bigint")
+        read = batch.records.groupBy("topic", "partition_id").agg(
+            F.min("record_offset").alias("first_offset"),
+            F.max("record_offset").alias("last_offset"),
+            F.count_distinct("record_offset").alias("record_count"),
         )
+        facts = {
+            "loaded_at": F.timestamp_micros(F.lit(time.time_ns() // 1000)),
+            "lag": F.col("end_offset") - F.col("last_offset"),
+            "batch_seconds": F.lit(batch.seconds),
+        }
+        self._log.write(read.join(ends, ["topic", "partition_id"]).withColumns(facts), batch.part)
+        self._log.tidy(lambda rows: rows)
+
+    def result(self) -> DataFrame:
+        """The rows of all batches so far."""
+        return self._log.read().drop(WRITE_ID)

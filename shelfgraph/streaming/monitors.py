@@ -2,6 +2,9 @@
 
 Each keeps its tables and its progress in one folder. Run its ``job``, and call ``result()`` at any
 time. None sets a watermark: a record counts however late it comes.
+
+What a batch must know about a key is in Spark's keyed state, which reads only the keys it is asked
+for. The stored graph gets there as one more stream, once, when a monitor first starts.
 """
 
 from __future__ import annotations
@@ -20,10 +23,12 @@ from shelfgraph.operators import documents, elements
 from shelfgraph.operators.categories import memberships
 from shelfgraph.operators.skew import salted_join
 from shelfgraph.operators.traffic import window_second
+from shelfgraph.sinks.change_log import ChangeLog, Part
+from shelfgraph.sources.tables import stream_files
 from shelfgraph.sources.topics import METADATA, RECORD_KEY, REVIEWS, Topic
 from shelfgraph.streaming.job import Batch, StreamJob
 from shelfgraph.streaming.running_table import RunningTable
-from shelfgraph.workspace import cached, materialize
+from shelfgraph.workspace import cached
 
 _RATING_SUMS = "rated_count bigint, star_sum decimal(38,16)"
 
@@ -49,24 +54,16 @@ def _valid(spark: SparkSession, name: str, topic: Topic) -> DataFrame:
     return documents.valid(_parsed(spark, name, topic))
 
 
-def _first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the batch that first has it.
-
-    This is an aggregation because ``dropDuplicates`` would send all copies of a row to one task.
-    A batch has one ``current_timestamp``, so a row is new when its first sighting is also its last.
-    """
-    return (
-        stream.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
+def _streamed_once(stored: DataFrame, folder: str) -> DataFrame:
+    """A stream that brings all of ``stored``, as it was at the first start, in the first batch."""
+    copy, part = ChangeLog(stored.sparkSession, f"{folder}/stored", stored.schema), Part("stored")
+    copy.write(stored, part)
+    return stream_files(stored.sparkSession, copy.folder(copy.last_write(part.source)), copy.schema)
 
 
-def _absent_from(few: DataFrame, many: DataFrame, key: str) -> DataFrame:
-    """An anti join in two steps, so that ``many`` is not shuffled where ``few`` proves small."""
-    return few.join(many.join(few.select(key), key, "left_semi"), key, "left_anti")
+def _batch_time() -> Column:
+    """In a stream, the time of the batch in microseconds. It stays the same if that is redone."""
+    return F.unix_micros(F.current_timestamp())
 
 
 class Monitor(ABC):
@@ -99,7 +96,7 @@ class RowCounts(Monitor):
         records = union_all(
             self._fan_out(_parsed(spark, name, topic), name) for name, topic in topics.items()
         )
-        distinct = _first_sightings(records)
+        distinct = records.dropDuplicates(list(RECORD_KEY))
         self.job = StreamJob(distinct, self._update, f"{folder}/progress")
 
     @staticmethod
@@ -134,7 +131,6 @@ class FirstSeenVertices(Monitor):
 
     def __init__(self, topics: Mapping[str, Topic], stored_vertices: DataFrame, folder: str):
         spark = stored_vertices.sparkSession
-        self._stored = stored_vertices.select("vertex_id")
         self._announced = RunningTable(
             spark,
             f"{folder}/new_vertices",
@@ -146,12 +142,20 @@ class FirstSeenVertices(Monitor):
             elements.element_keys(_valid(spark, name, topic), name)
             for name, topic in topics.items()
         )
-        vertices = named.where(F.col("kind") == L.VERTEX).selectExpr("src AS vertex_id", "label")
-        first_seen = _first_sightings(vertices)
+        vertices = named.where(F.col("kind") == L.VERTEX).selectExpr("src AS vertex_id")
+        stored = _streamed_once(stored_vertices.select("vertex_id"), folder)
+        first_seen = (
+            vertices.withColumn("seen_at", _batch_time())
+            .union(stored.withColumn("seen_at", F.lit(0)))
+            .groupBy("vertex_id")
+            .agg(F.min("seen_at").alias("seen_at"))
+            .where(F.col("seen_at") == _batch_time())
+        )
         self.job = StreamJob(first_seen, self._announce, f"{folder}/progress")
 
     def _announce(self, batch: Batch) -> None:
-        self._announced.upsert(batch, _absent_from(batch.rows, self._stored, "vertex_id"))
+        label = F.substring_index("vertex_id", ":", 1)
+        self._announced.upsert(batch, batch.rows.withColumn("label", label))
 
     def result(self) -> DataFrame:
         """Everything announced so far."""
@@ -163,7 +167,6 @@ class EarlyReviews(Monitor):
 
     def __init__(self, topics: Mapping[str, Topic], stored_vertices: DataFrame, folder: str):
         spark = stored_vertices.sparkSession
-        self._stored = stored_vertices.select(F.col("vertex_id").alias("item_id"))
         self._items = RunningTable(
             spark,
             f"{folder}/unstored_items",
@@ -182,17 +185,27 @@ class EarlyReviews(Monitor):
             _valid(spark, name, topic).select(*RECORD_KEY, "record_time", _item_id())
             for name, topic in topics.items()
         )
-        self.job = StreamJob(records, self._update, f"{folder}/progress")
-
-    def _update(self, batch: Batch) -> None:
         is_product = F.col("topic") == METADATA
-        named = batch.rows.groupBy("item_id").agg(
-            F.min(F.when(is_product, F.col("record_time"))).alias("described_at")
+        stored = _streamed_once(stored_vertices.select(F.col("vertex_id").alias("item_id")), folder)
+        unstored_items = (
+            union_all([records, stored])
+            .groupBy("item_id")
+            .agg(
+                F.min(F.when(is_product, F.col("record_time"))).alias("described_at"),
+                F.bool_or(F.col("topic").isNull()).alias("is_stored"),
+            )
+            .where("NOT is_stored")
         )
-        self._items.upsert(batch, _absent_from(named, self._stored, "item_id"))
+        # A batch has its reviews, and a row without a topic for each unstored product it names.
+        both = union_all([records.where(~is_product), unstored_items])
+        self.job = StreamJob(both, self._update, f"{folder}/progress")
+
+    def _update(self, batch: Batch) -> None:
+        items, reviews = batch.rows.where("topic IS NULL"), batch.rows.where("topic IS NOT NULL")
+        items = items.select("item_id", "described_at")
+        self._items.upsert(batch, items)
         # A description time can only move earlier, so a review that is not early now never will be.
-        early = self._early(batch.rows.where(~is_product), self._items.lookup(named))
-        self._waiting.upsert(batch, early)
+        self._waiting.upsert(batch, self._early(reviews.drop("described_at"), items))
 
     @staticmethod
     def _early(reviews: DataFrame, items: DataFrame) -> DataFrame:
@@ -210,8 +223,9 @@ class EarlyReviews(Monitor):
 class RatingTotals(Monitor):
     """Keeps each product's number of customers and their mean rating; an edit replaces a rating.
 
-    A batch looks up only the (product, customer) pairs that it touches and adds the differences to
-    the totals. A popular product's other ratings are not summed again.
+    The state has the current rating of each (product, customer), and tells which are new or changed.
+    A batch adds the differences to the totals. Only for an edit is the rating that it replaces
+    looked up, among those written since the pair was first seen.
     """
 
     _PAIR = ["item_id", "customer_key"]
@@ -237,22 +251,29 @@ class RatingTotals(Monitor):
         ratings = _valid(spark, REVIEWS, reviews).select(
             _item_id(), F.col("reviewerID").alias("customer_key"), rating.alias("rating")
         )
-        self.job = StreamJob(ratings, self._update, f"{folder}/progress")
+        # Of equal ratings the first to come is the greatest, so a redelivery changes nothing.
+        current = F.max(F.struct("rating", (-F.col("seen_at")).alias("age"))).alias("current")
+        changed = (
+            ratings.withColumn("seen_at", _batch_time())
+            .groupBy(*self._PAIR)
+            .agg(current, F.min("seen_at").alias("first_seen"))
+            .where(-F.col("current.age") == _batch_time())
+            .select(*self._PAIR, "current.rating", F.nullif("first_seen", _batch_time()).alias("since"))
+        )
+        self.job = StreamJob(changed, self._update, f"{folder}/progress")
 
     def _update(self, batch: Batch) -> None:
-        incoming = batch.rows.groupBy(*self._PAIR).agg(F.max("rating").alias("incoming"))
-        known = self._ratings.lookup(incoming).select(
-            *self._PAIR, F.col("rating").alias("old"), F.lit(True).alias("is_known")
-        )
-        changes = (
-            incoming.join(known, self._PAIR, "left")
-            .withColumn("rating", F.greatest("incoming", "old"))
-            .where(F.col("is_known").isNull() | ~F.col("rating").eqNullSafe(F.col("old")))
-        )
+        edits = batch.rows.where("since IS NOT NULL")
+        since = edits.agg(F.min("since")).first()[0]
+        if since is None:
+            changes = batch.rows.withColumn("old", F.when(F.lit(False), F.col("rating")))
+        else:
+            replaced = self._ratings.lookup(edits, 1000 * since).withColumnRenamed("rating", "old")
+            changes = batch.rows.join(replaced, self._PAIR, "left")
         new, old = "rating.overall", "old.overall"
         with cached(changes):
             increments = changes.groupBy("item_id").agg(
-                F.count_if(F.col("is_known").isNull()).alias("reviewer_count"),
+                F.count_if(F.col("since").isNull()).alias("reviewer_count"),
                 (F.count(stars(new)) - F.count(stars(old))).alias("rated_count"),
                 (_star_sum(new) - _star_sum(old)).alias("star_sum"),
             )
@@ -270,7 +291,7 @@ class CategoryActivity(Monitor):
     """Follows the review traffic of each stored category in sliding windows.
 
     A batch is summed per product and window before the categories are joined, so a popular product
-    enters that join as a few rows. The memberships are those of the graph when the monitor is made.
+    enters that join as a few rows. The state supplies the categories of just these products.
     """
 
     def __init__(
@@ -282,7 +303,6 @@ class CategoryActivity(Monitor):
         slide: str = "5 minutes",
     ):
         spark = stored_edges.sparkSession
-        self._memberships = materialize(memberships(stored_edges))
         self._window = F.window("record_time", window, slide)
         self._totals = RunningTable(
             spark,
@@ -295,18 +315,27 @@ class CategoryActivity(Monitor):
         records = _valid(spark, REVIEWS, reviews).select(
             *RECORD_KEY, "record_time", _item_id(), "overall"
         )
-        distinct = _first_sightings(records)
-        self.job = StreamJob(distinct, self._update, f"{folder}/progress")
+        stored = _streamed_once(memberships(stored_edges), folder)
+        categories = (
+            union_all([records.select("item_id", _batch_time().alias("reviewed_at")), stored])
+            .groupBy("item_id")
+            .agg(F.collect_set("category_id").alias("categories"), F.max("reviewed_at").alias("last"))
+            .where(F.col("last") == _batch_time())
+        )
+        both = union_all([records.dropDuplicates(list(RECORD_KEY)), categories])
+        self.job = StreamJob(both, self._update, f"{folder}/progress")
 
     def _update(self, batch: Batch) -> None:
-        per_item = batch.rows.groupBy("item_id", self._window).agg(
+        members = batch.rows.select("item_id", F.explode("categories").alias("category_id"))
+        reviews = batch.rows.where("topic IS NOT NULL")
+        per_item = reviews.groupBy("item_id", self._window).agg(
             F.count("*").alias("review_count"),
             F.count_if(F.col("overall").between(1, 2)).alias("low_count"),
             F.count(stars("overall")).alias("rated_count"),
             _star_sum("overall").alias("star_sum"),
         )
         increments = (
-            per_item.join(self._memberships, "item_id")
+            per_item.join(members, "item_id")
             .groupBy(F.col("window.start").alias("window_start"), "category_id")
             .agg(*(F.sum(name).alias(name) for name in self._totals.values))
         )

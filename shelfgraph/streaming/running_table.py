@@ -32,17 +32,21 @@ class RunningTable:
 
     def upsert(self, batch: Batch, changes: DataFrame) -> None:
         """Merge ``changes`` into the rows of their keys, unless this batch has done so before."""
-        self.log.write(batch.part, changes)
-        if batch.is_time_to_tidy:
-            self.log.tidy(self._merged)
+        self.log.write(changes, batch.part)
+        self.log.tidy(self._merged)
 
     def read(self) -> DataFrame:
         """The current row of each key."""
         return self._merged(self.log.read())
 
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows of those keys that ``wanted``, which has one row per key, names."""
-        return self._merged(self.log.read().join(wanted, self.keys, "left_semi"))
+    def lookup(self, wanted: DataFrame, since: int) -> DataFrame:
+        """The current rows of those keys that ``wanted``, which has one row per key, names.
+
+        None of them may have been written before ``since``, in epoch nanoseconds. Older writes are
+        not read.
+        """
+        changes = self.log.read([write for write in self.log.writes() if write >= since])
+        return self._merged(changes.join(wanted, self.keys, "left_semi"))
 
     def _merged(self, changes: DataFrame) -> DataFrame:
         merged = (self._merge(name).alias(name) for name in self.values)

@@ -48,6 +48,17 @@ def new_folder(spark: SparkSession, purpose: str = "output") -> str:
     return f"{shared_folder(spark)}/{application}/{purpose}/{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder in the shared one, which is removed again with all that was written to it."""
+    path = new_folder(spark, "scratch")
+    try:
+        yield path
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def output_folder(spark: SparkSession, chosen: str | None) -> str:
     """The folder that the caller chose for a job's tables, else a new one."""
     return chosen.rstrip("/") if chosen else new_folder(spark)

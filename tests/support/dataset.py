@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from pathlib import Path
 
 import duckdb
@@ -46,7 +47,12 @@ class Dataset:
 
     def rows(self, table: str) -> list[dict]:
         path = self.folder / f"{table}.parquet"
-        return plain_rows(pq.read_table(path, coerce_int96_timestamp_unit="us"))
+        if not (manifests := sorted(path.glob("_manifest/*.json"))):
+            return plain_rows(pq.read_table(path, coerce_int96_timestamp_unit="us"))
+        names = [column.split()[0] for column in SCHEMAS[table].split(", ")]
+        folders = (path / name.removeprefix("file:") for name in json.loads(manifests[-1].read_text()))
+        parts = (pq.read_table(f, columns=names, coerce_int96_timestamp_unit="us") for f in folders)
+        return [row for part in parts for row in plain_rows(part)]
 
     def sql(self, statement: str) -> pa.Table:
         with duckdb.connect() as connection:

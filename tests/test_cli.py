@@ -5,6 +5,7 @@ import gzip
 import pytest
 
 from shelfgraph.cli import build_parser, main
+from shelfgraph.loading import backfill
 from shelfgraph.sinks.graph import Graph
 from shelfgraph.sources.topics import FileTopic
 from tests.support.compare import assert_same_rows, tuples
@@ -98,6 +99,20 @@ def test_a_backfill_follows_file_order_and_a_second_one_changes_nothing(spark, s
         )
 
 
+def test_a_later_dump_wins_and_an_unchanged_one_is_not_loaded_again(spark, tmp_path):
+    def load(folder: str, *lines: str) -> tuple:
+        (tmp_path / folder).mkdir(exist_ok=True)
+        if lines:
+            (tmp_path / folder / "items.json").write_text("\n".join(lines))
+        graph = backfill(spark, f"{tmp_path}/graph", {"metadata": f"{tmp_path}/{folder}"})
+        return _tea(graph)[0][1], len(graph.logs["vertex"].writes())
+
+    assert load("v9", "{'asin': 'tea', 'price': 1}") == (1, 1)
+    assert load("v10", "{'asin': 'pot'}", "{'asin': 'tea', 'price': 2}") == (2, 2)
+    assert load("v10", "{'asin': 'tea', 'price': 3}") == (3, 3)
+    assert load("v9") == load("v10") == (3, 3)
+
+
 def test_a_missing_graph_is_reported_in_one_line(shell):
     with pytest.raises(SystemExit, match="there is no graph at"):
         shell("describe @nothing")

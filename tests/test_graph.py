@@ -4,12 +4,13 @@ import pytest
 
 from shelfgraph import labels as L
 from shelfgraph.catalog import Catalog, CatalogViolation, declare_edge, declare_vertex
+from shelfgraph.files import Manifest
 from shelfgraph.functions.versions import numbered_version
 from shelfgraph.loading import Loader, LoadOptions
 from shelfgraph.plans import maintenance
 from shelfgraph.plans.inputs import records_by_topic
 from shelfgraph.sinks import change_log
-from shelfgraph.sinks.change_log import ChangeLog
+from shelfgraph.sinks.change_log import ChangeLog, Part
 from shelfgraph.sinks.graph import Graph
 from shelfgraph.sinks.metrics import RunMetrics
 from tests.support import model
@@ -81,23 +82,29 @@ def test_a_part_counts_once_and_only_when_committed(spark, tmp_path):
     log = ChangeLog(spark, str(tmp_path / "with space, comma"), "id bigint")
     abandoned, kept = log.stage(spark.range(2)), log.stage(spark.range(3))
     assert log.read().isEmpty()
-    kept.commit("batch")
-    abandoned.commit("batch")
-    log.write("batch", spark.range(4))
+    assert kept.commit(Part("batch")) == abandoned.commit(Part("batch")) == kept.write_id
+    log.write(spark.range(4), Part("batch"))
     assert_same_rows(log.read().select("id"), [(0,), (1,), (2,)])
 
 
+def test_two_writers_of_a_manifest_lose_no_change(spark, tmp_path):
+    writers = [Manifest(spark, str(tmp_path), []) for _ in range(2)]
+    for number in range(21):
+        writers[number % 3 == 0].update(lambda old: [*old, len(old)])
+        assert Manifest(spark, str(tmp_path)).read() == list(range(number + 1))
+
+
 def test_tidying_keeps_few_parts_and_all_rows(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(change_log, "PARTS_PER_COMPACTION", 2)
     log, part_counts = ChangeLog(spark, str(tmp_path), "id bigint"), []
     for number in range(7):
-        log.write(f"batch-{number}", spark.range(number, number + 1, 1, 1))
+        log.write(spark.range(number, number + 1, 1, 1), Part("stream", (number,)))
         log.tidy(lambda rows: rows)
-        part_counts.append(len(log.parts()))
+        part_counts.append(len(log.writes()))
     assert part_counts == [1, 1, 2, 1, 2, 2, 3]
 
     reopened = ChangeLog(spark, str(tmp_path), "id bigint")
-    reopened.write("batch-0", spark.range(1))
+    reopened.write(spark.range(1), Part("stream", (0,)))
     assert_same_rows(reopened.read().select("id"), [(number,) for number in range(7)])
     still_read = reopened.read().inputFiles()
     assert len(reopened.superseded_folders()) == 8
@@ -120,7 +127,7 @@ def test_reloading_and_compacting_change_no_read_and_no_count(spark, graph, odd_
 
     size = len(before[0]), len(before[1])
     counts = metrics.rows().orderBy("row_no").select("vertices_loaded", "edges_loaded").collect()
-    assert counts == [size, (0, 0), (0, 0), (0, 0), size]
+    assert counts == [size, *[(0, 0)] * 16, size]
 
 
 def test_a_snapshot_feeds_the_jobs(spark, graph, odd_data, tmp_path):

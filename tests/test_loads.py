@@ -4,10 +4,11 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from shelfgraph.plans import loads
+from shelfgraph.plans import loads, reads
 from shelfgraph.sinks.graph import Graph
 from tests.support import model
 from tests.support.compare import assert_same_rows, plain_rows
+from tests.support.dataset import write_rows
 
 
 def _graph(spark, folder) -> Graph:
@@ -99,39 +100,112 @@ def test_a_replay_changes_no_count_and_no_property(spark, data, tmp_path):
     _assert_merged_reviews(_graph(spark, tmp_path), data)
 
 
-def test_batch_report_covers_all_deliveries(spark, data):
-    report = plain_rows(loads.live_broker_load(spark, data.dir).orderBy("batch_no"))
-    backlog = Counter(
-        (topic, row["partition_id"])
-        for topic, table in model.TOPIC_TABLES.items()
-        for row in data.rows(table)
-    )
-    for row in report:
-        backlog[row["topic"], row["partition_id"]] -= row["row_count"]
-        assert row["lag_rows"] == backlog[row["topic"], row["partition_id"]]
-        assert row["first_offset"] <= row["last_offset"] and row["batch_seconds"] > 0
-    assert not any(backlog.values())
-
-
-def test_each_step_reports_what_the_graph_lacked(spark, data):
-    products = [record.doc for record in model.valid(data, "metadata")]
-    reviews = {("reviewed", *model.review_ends(r.doc)) for r in model.valid(data, "reviews")}
-    steps = [("Item vertex loading", {f"Item:{doc['asin']}" for doc in products})]
+def _steps_of(records):
+    """Each loading step's number, phase, topic and elements."""
+    products = [r.doc for r in records if r.doc and r.topic == "metadata"]
+    reviews = {model.review_ends(r.doc) for r in records if r.doc and r.topic == "reviews"}
+    steps = [("Item vertex loading", "metadata", {f"Item:{doc['asin']}" for doc in products})]
     for label in model.CORE_LABELS:
         edges = {edge for doc in products for edge in model.product_edges(doc, [label])}
         name = "Category" if label == "belongs_in_category" else label
-        steps.append((f"{name} vertex loading", {dst for _, _, dst in edges}))
-        steps.append((f"{label} edge loading", edges))
-    steps.append(("Customer vertex loading", {src for _, src, _ in reviews}))
-    steps.append(("reviewed edge loading", reviews))
+        steps.append((f"{name} vertex loading", "metadata", {dst for _, _, dst in edges}))
+        steps.append((f"{label} edge loading", "metadata", edges))
+    steps.append(("Customer vertex loading", "reviews", {src for src, _ in reviews}))
+    steps.append(("reviewed edge loading", "reviews", {("reviewed", *ends) for ends in reviews}))
+    return [(number, *step) for number, step in enumerate(steps, start=1)]
+
 
+def test_batch_report_covers_all_records(spark, data):
+    offsets = defaultdict(list)
+    for record in model.records(data):
+        offsets[record.topic, record.partition].append(record.offset)
+    expected = [(*key, min(own), max(own), len(own), max(own), 0) for key, own in offsets.items()]
+    report = loads.live_broker_load(spark, data.dir).where("batch_seconds > 0")
+    assert_same_rows(report.drop("loaded_at", "batch_seconds"), expected)
+
+
+def test_a_drained_backlog_reports_each_batch_and_step(spark, data):
+    records, ranks, batches = model.records(data), Counter(), defaultdict(list)
+    rate = max(Counter((r.topic, r.partition) for r in records).values()) * 2 // 5
+    for record in sorted(records, key=lambda record: record.offset):
+        batches[ranks[record.topic, record.partition] // rate].append(record)
+        ranks[record.topic, record.partition] += 1
+    expected, graph = [], set()
+    for batch_no, batch in sorted(batches.items()):
+        for number, phase, topic, elements in _steps_of(batch):
+            if own := [record.partition for record in batch if record.topic == topic]:
+                added = (len(elements - graph), 0) if "vertex" in phase else (0, len(elements - graph))
+                expected.append((batch_no, number, phase, rate, len(own), len(set(own)), *added))
+                graph |= elements
+    result = loads.stream_backlog_drain(spark, data.dir, max_rate=rate).where("total_seconds > 0")
+    assert_same_rows(result.drop("total_seconds"), expected)
+
+
+def _with_properties(rows, keys, *merged):
+    """Each key with its values for the columns of ``rows``, from mappings by id or by ends."""
+    values = {key: found for mapping in merged for key, found in mapping.items()}
+    for key in keys:
+        own = values.get(key[2] if key[0] == "vertex" else key[1:], {})
+        yield *key, *map(own.get, rows.columns[4:])
+
+
+def test_a_stream_takes_over_from_the_dumps(spark, data, tmp_path):
+    lines = defaultdict(list)
+    for line in data.rows("dump_lines"):
+        place = {"partition_id": -1, "record_offset": line["line_id"], "record_time": -(2**55)}
+        lines[model.TOPIC_TABLES.get(line["feed"])].append(place | {"payload": line["line_text"]})
+    dumps = data.replacing(tmp_path / "dumps", **{t: lines[t] for t in model.TOPIC_TABLES.values()})
+    both = data.replacing(
+        tmp_path / "both", **{t: lines[t] + data.rows(t) for t in model.TOPIC_TABLES.values()}, graph_edges=[]
+    )
+    result = loads.backfill_then_stream(spark, data.dir, str(tmp_path)).cache()
+    vertices = model.apply_in_order(model.item_versions(both) + model.customer_versions(both))
+    reviews = {("reviewed", *ends): values for ends, values in model.merged_reviews(both).items()}
+    keys, described = model.loaded_keys(both), result.drop("is_new")
+    assert_same_rows(described, _with_properties(described, keys, vertices, reviews))
+    assert_same_rows(result.where("is_new").select(result.columns[:4]), keys - model.loaded_keys(dumps))
+    result.unpersist()
+
+    writes = _graph(spark, tmp_path).logs["edge"].writes()
+    loads.backfill_then_stream(spark, data.dir, str(tmp_path))
+    assert _graph(spark, tmp_path).logs["edge"].writes() == writes
+
+
+def test_a_snapshot_has_every_element_with_its_properties(spark, data):
+    result = loads.graph_snapshot_tables(spark, data.dir)
+    stored = [(vertex["vertex_id"], vertex) for vertex in data.rows("graph_vertices")]
+    vertices = model.apply_in_order(stored + model.item_versions(data) + model.customer_versions(data))
+    in_order = sorted(
+        data.rows("graph_edges"), key=lambda e: (model.null_first(e["reviewed_at"]), e["edge_id"])
+    )
+    edges = model.apply_in_order(((e["label"], e["src"], e["dst"]), e) for e in in_order)
+    for ends, values in model.merged_reviews(data).items():
+        edges.setdefault(("reviewed", *ends), {}).update(values)
+    keys = model.stored_keys(data) | _with_stored_labels(data, model.loaded_keys(data))
+    assert_same_rows(result, _with_properties(result, keys, vertices, edges))
+
+
+def test_reads_run_on_a_snapshot_and_a_later_one_replaces_it(spark, tmp_path):
+    for table in ("graph_vertices", "graph_edges", "review_topic"):
+        write_rows(tmp_path / f"{table}.parquet", table, [])
+    for price in (12, 15):
+        # A made-up product whose price changes.
+        payload = f'{{"asin": "tea", "price": {price}}}'
+        record = {"partition_id": 0, "record_offset": price, "record_time": 0, "payload": payload}
+        write_rows(tmp_path / "metadata_topic.parquet" / f"{price}.parquet", "metadata_topic", [record])
+        loads.graph_snapshot_tables(spark, str(tmp_path), str(tmp_path / "out"))
+        found = reads.items_by_price(spark, str(tmp_path / "out"))
+        assert_same_rows(found.select("vertex_id", "price"), [("Item:tea", float(price))])
+
+
+def test_each_step_reports_what_the_graph_lacked(spark, data):
     def size(elements):
         vertices = sum(isinstance(element, str) for element in elements)
         return vertices, len(elements) - vertices
 
     graph = {key[2] if key[0] == "vertex" else key[1:] for key in model.stored_keys(data)}
     expected = [("Start", *size(graph))]
-    for phase, elements in steps:
+    for _, phase, _, elements in _steps_of(model.records(data)):
         expected.append((phase, *size(elements - graph)))
         graph |= elements
     expected.append(("Final", *size(graph)))
@@ -167,6 +241,9 @@ def test_a_full_load_writes_every_label_and_property(spark, data, tmp_path):
         graph.quarantine().where("topic = 'questions'").select("record_offset"),
         [(delivery,) for delivery, key in deliveries.items() if not model.filled(key)],
     )
+    writes = [log.writes() for log in graph.logs.values()]
+    loads.full_catalog_load(spark, data.dir, str(tmp_path))
+    assert [log.writes() for log in graph.logs.values()] == writes
 
 
 def test_a_closed_load_takes_every_label_repairs_literals_and_stubs_reviewed_items(spark, data):

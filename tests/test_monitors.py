@@ -1,11 +1,13 @@
 """The streaming monitors give the answer of a batch job, however the records arrive."""
 
+import json
 from collections import Counter, defaultdict
 
 import pytest
 
 from shelfgraph.plans import monitors
 from shelfgraph.sinks import change_log
+from shelfgraph.streaming.monitors import Monitor
 from tests.support import model
 from tests.support.compare import assert_same_rows
 from tests.support.dataset import write_rows
@@ -101,3 +103,22 @@ def test_monitor_survives_restarts_crashes_and_compaction(
                 job(spark, str(source), output)
         result = job(spark, str(source), output)
     assert_same_rows(result, expected(odd_data))
+
+
+@pytest.mark.parametrize("job", [job for job, _ in each_monitor.args[1]])
+def test_a_small_batch_reads_no_table(spark, odd_data, tmp_path, monkeypatch, job):
+    """Before the second batch, every table is corrupted on purpose, so reading it would fail."""
+    monkeypatch.setattr(Monitor, "catch_up", lambda monitor: monitor.job.drain())
+    source, output = tmp_path / "source", tmp_path / "output"
+    for table in ("graph_vertices", "graph_edges", *model.TOPIC_TABLES.values()):
+        write_rows(source / f"{table}.parquet" / "0.parquet", table, odd_data.rows(table))
+    job(spark, str(source), str(output))
+    for file in [*source.glob("graph_*/*.parquet"), *output.rglob("part-*.parquet")]:
+        file.write_bytes(b"unreadable")
+
+    # A made-up review of a known product by a new customer.
+    payload = json.dumps({"reviewerID": "new", "asin": model.valid(odd_data)[0].doc["asin"]})
+    record = {"partition_id": 99, "record_offset": 0, "record_time": 0, "payload": payload}
+    write_rows(source / "review_topic.parquet" / "1.parquet", "review_topic", [record])
+    job(spark, str(source), str(output))
+    assert (output / "progress" / "commits" / "1").exists()

@@ -1,19 +1,21 @@
 """The streaming load under crashes, rate limits and silences, and its two kinds of topic."""
 
 import json
-from collections import Counter
 from datetime import datetime, timezone
 
 import pytest
 
 from shelfgraph.loading import Loader
-from shelfgraph.sinks import change_log, metrics
+from shelfgraph.plans import loads, operations
+from shelfgraph.sinks import change_log
 from shelfgraph.sinks.graph import Graph
+from shelfgraph.sinks.metrics import RunMetrics
+from shelfgraph.sources.tables import read_edges, read_vertices
 from shelfgraph.sources.topics import FileTopic, KafkaTopic, recorded_topics, records_from_kafka
 from shelfgraph.streaming.job import IdleWatch
-from shelfgraph.streaming.loader import BatchReport, load_until_idle, loading_job
+from shelfgraph.streaming.loader import BatchReport, LoadingJob, load_until_idle
 from tests.support import model
-from tests.support.compare import assert_same_rows, plain_rows, tuples
+from tests.support.compare import assert_same_rows, plain_rows
 from tests.support.dataset import write_rows
 from tests.support.faults import fails_after
 
@@ -23,14 +25,14 @@ def graph(spark, tmp_path) -> Graph:
     return Graph.open_or_create(spark, str(tmp_path / "graph"))
 
 
-def _write_reviews(path, offsets, partitions: int = 1) -> None:
+def _write_reviews(path, offsets, partition: int = 0) -> None:
     """Made-up reviews of one product, each by another customer."""
     rows = [
         {
-            "partition_id": offset % partitions,
+            "partition_id": partition,
             "record_offset": offset,
             "record_time": offset,
-            "payload": json.dumps({"reviewerID": f"c{offset}", "asin": "tea"}),
+            "payload": json.dumps({"reviewerID": f"c{1000 * partition + offset}", "asin": "tea"}),
         }
         for offset in offsets
     ]
@@ -41,7 +43,7 @@ def test_a_batch_that_keeps_crashing_is_loaded_exactly_once(graph, odd_data):
     """It dies before its first commit, and then after each of the three."""
 
     def load() -> int:
-        job = loading_job(Loader(graph), recorded_topics(odd_data.dir))
+        job = LoadingJob(Loader(graph), recorded_topics(odd_data.dir))
         job.drain()
         return job.batches_done
 
@@ -57,53 +59,82 @@ def test_a_batch_that_keeps_crashing_is_loaded_exactly_once(graph, odd_data):
 
     assert (load(), load()) == (1, 0)
     assert_same_rows(graph.elements(), expected)
-    assert [len(log.parts()) for log in (*graph.logs.values(), graph.receipt_log)] == [1, 1, 1]
+    assert [len(log.writes()) for log in (*graph.logs.values(), graph.receipt_log)] == [1, 1, 1]
     deliveries = sum(len(odd_data.rows(table)) for table in model.TOPIC_TABLES.values())
     assert graph.receipt_log.read().count() == deliveries
 
 
-def test_no_batch_exceeds_the_rate_limit(spark, graph, tmp_path):
-    _write_reviews(tmp_path / "recording.parquet", range(25), partitions=2)
-    recording = FileTopic(str(tmp_path / "recording.parquet"))
-    assert recording.cut_for(spark, 13, str(tmp_path / "unused")).path == recording.path
-
-    topic = recording.cut_for(spark, 5, str(tmp_path / "cut"))
-    job = loading_job(Loader(graph), {"reviews": topic}, max_rate=5)
-    report = BatchReport(graph, job)
-    job.run_until_idle()
-    sizes = Counter()
-    for row in plain_rows(report.result()):
-        sizes[row["batch_no"]] += row["row_count"]
-    assert sorted(sizes.values()) == [5, 10, 10]
+def _batches(report: BatchReport) -> list[tuple]:
+    rows = report.result().orderBy("loaded_at", "partition_id")
+    return list(map(tuple, rows.select("partition_id", "first_offset", "record_count", "lag").collect()))
 
 
-def test_records_that_arrive_before_the_idle_limit_keep_the_load_going(graph, tmp_path):
-    _write_reviews(tmp_path / "reviews" / "0.parquet", [0])
+def test_no_partition_exceeds_the_rate_even_in_a_large_file_that_comes_late(graph, tmp_path):
+    _write_reviews(tmp_path / "reviews" / "0.parquet", [9, 8, 7, 4, 4, 3, 2, 0, 9])
+    _write_reviews(tmp_path / "reviews" / "1.parquet", [5], partition=1)
     (tmp_path / "metadata").mkdir()
     topics = {name: FileTopic(str(tmp_path / name)) for name in ("metadata", "reviews")}
-    job = loading_job(Loader(graph), topics, max_rate=100)
+    job = LoadingJob(Loader(graph), topics, max_rate=5)
+    report = BatchReport(graph, job)
+    note = job.on_batch_loaded
 
-    def produce(batch, seconds):
-        if batch.number == 0:
-            _write_reviews(tmp_path / "reviews" / "1.parquet", [1])
+    def note_and_produce(batch):
+        note(batch)
+        if job.batches_loaded == 1:
+            _write_reviews(tmp_path / "reviews" / "2.parquet", range(8), partition=2)
 
-    job.on_batch_done = produce
+    job.on_batch_loaded = note_and_produce
     job.run_until_idle(idle_windows=2)
-    assert job.batches_done == 2
-    assert tuples(graph.vertices().select("vertex_id")) == [("Customer:c0",), ("Customer:c1",)]
+    assert _batches(report) == [(0, 0, 5, 2), (1, 5, 1, 0), (0, 8, 2, 0), (2, 0, 5, 3), (2, 5, 3, 0)]
+    assert graph.size() == {"vertex": 16, "edge": 16}
 
 
-def test_a_long_run_compacts_its_logs_and_its_metrics_still_add_up(graph, tmp_path, monkeypatch):
+@pytest.mark.parametrize("first, max_rate", [(12, 20), (12, 10), (5, 10)])
+def test_a_resumed_load_takes_what_the_topic_has_gained(spark, tmp_path, first, max_rate):
+    write_rows(tmp_path / "metadata_topic.parquet", "metadata_topic", [])
+    for name, offsets in (("a", range(first)), ("b", range(first, 17))):
+        _write_reviews(tmp_path / "review_topic.parquet" / f"{name}.parquet", offsets)
+        elements = loads.stream_graph_load(spark, str(tmp_path), str(tmp_path / "out"), max_rate)
+    assert elements.where("label = 'reviewed'").count() == 17
+
+
+def test_a_long_run_folds_its_own_writes_but_not_the_base(spark, graph, odd_data, tmp_path, monkeypatch):
     monkeypatch.setattr(change_log, "PARTS_PER_COMPACTION", 2)
-    monkeypatch.setattr(metrics, "MAX_PENDING_STEPS", 7)
-    for number in range(4):
-        _write_reviews(tmp_path / "reviews" / f"{number}.parquet", [number, 99])
+    graph.adopt(read_vertices(spark, odd_data.dir), read_edges(spark, odd_data.dir))
+    base = [log.writes() for log in graph.logs.values()]
+    _write_reviews(tmp_path / "reviews" / "0.parquet", range(7))
+    # The same customer as at offset 0, in the last batch.
+    _write_reviews(tmp_path / "reviews" / "1.parquet", range(-1006, -999), partition=1)
     noted = load_until_idle(graph, {"reviews": FileTopic(str(tmp_path / "reviews"))}, max_rate=2)
 
-    rows = noted.orderBy("row_no").collect()
-    assert [row.row_no for row in rows] == list(range(14))
-    assert [row.edges_loaded for row in rows] == [0, 0, 0, 2, *[0, 0, 1] * 3, 5]
-    assert [len(log.parts()) for log in graph.logs.values()] == [1, 1]
+    start, *steps, final = noted.orderBy("row_no").collect()
+    assert [row.row_no for row in (start, *steps, final)] == list(range(14))
+    assert [row.edges_loaded for row in steps] == [*[0, 0, 4] * 3, 0, 0, 1]
+    assert final.edges_loaded == start.edges_loaded + 13 == graph.edges().count()
+    assert [log.writes()[:-1] for log in graph.logs.values()] == base
+
+
+def test_an_interrupted_run_keeps_its_metrics(spark, graph, tmp_path):
+    _write_reviews(tmp_path / "reviews" / "0.parquet", range(5))
+    topics = {"reviews": FileTopic(str(tmp_path / "reviews"))}
+    with pytest.raises(KeyboardInterrupt), RunMetrics(graph, 2) as metrics:
+        job = LoadingJob(Loader(graph, metrics=metrics), topics, max_rate=2)
+        job.on_batch_loaded = lambda batch: job.stop_soon()
+        job.drain()
+        raise KeyboardInterrupt
+
+    def counts(rows):
+        return list(map(tuple, rows.orderBy("row_no").select("phase", "edges_loaded").collect()))
+
+    steps = [("parse", 0), ("Customer vertex loading", 0)]
+    assert counts(metrics.rows()) == [("Start", 0), *steps, ("reviewed edge loading", 2)]
+    graph.write_snapshot(str(tmp_path / "tables"))
+    (run,) = plain_rows(operations.metrics_run_reconciliation(spark, str(tmp_path / "tables")))
+    assert (run["finished"], run["step_count"], run["step_edges"]) == (False, 3, 2)
+
+    rest = [("Start", 2), *steps, ("reviewed edge loading", 3), ("Final", 5)]
+    assert counts(load_until_idle(graph, topics, max_rate=100)) == rest
+    assert not any("/edges/" in file or "/vertices/" in file for file in graph.metrics().inputFiles())
 
 
 def test_idle_windows_are_counted_from_the_last_record():
@@ -120,17 +151,15 @@ def test_waiting_for_data_ignores_the_first_silence():
     assert [watch.idle_windows(*look) for look in looks] == [0, 0, 1]
 
 
-def test_a_broker_topic_is_read_from_the_start_at_the_rate_of_all_its_partitions():
-    topic = KafkaTopic("broker.invalid:9092", "reviews", 3, {"client.id": "loader"})
-    assert topic.source_options(tasks=16, max_rate=100) == {
+def test_a_broker_topic_is_read_from_the_start():
+    topic = KafkaTopic("broker.invalid:9092", "reviews", {"client.id": "loader"})
+    assert topic.source_options(tasks=16) == {
         "kafka.bootstrap.servers": "broker.invalid:9092",
         "kafka.client.id": "loader",
         "subscribe": "reviews",
         "startingOffsets": "earliest",
         "minPartitions": "16",
-        "maxOffsetsPerTrigger": "300",
     }
-    assert "maxOffsetsPerTrigger" not in topic.source_options(tasks=16)
 
 
 def test_broker_rows_become_the_same_records_as_recorded_ones(spark, odd_data):

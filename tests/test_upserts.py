@@ -1,10 +1,12 @@
 """Merges into the stored tables, against versions applied one after the other."""
 
+import shutil
 from collections import Counter, defaultdict
 
 import pytest
 
 from shelfgraph.plans import maintenance, upserts
+from shelfgraph.sources.tables import read_edges
 from tests.support import model
 from tests.support.compare import assert_same_rows
 from tests.support.dataset import Dataset
@@ -137,6 +139,46 @@ def test_written_table_keeps_other_labels_and_is_stable(
     assert_same_rows(Dataset(tmp_path / "second").rows(table), written)
 
 
+def test_a_merge_leaves_the_files_of_other_labels_alone_and_can_be_retried(spark, odd_data, tmp_path):
+    folder = str(tmp_path)
+    upserts.upsert_category_edges(spark, odd_data.dir, folder)
+    shutil.copy(odd_data.folder / "metadata_topic.parquet", folder)
+    edges = {"split": read_edges(spark, folder)}
+    for step in ("merge", "retry"):
+        upserts.upsert_sales_rank_edges(spark, folder, folder)
+        edges[step] = read_edges(spark, folder)
+    assert_same_rows(edges["retry"], edges["merge"])
+    rewritten = set(edges["retry"].inputFiles()) ^ set(edges["split"].inputFiles())
+    assert {file.split("/")[-2] for file in rewritten} - {"folder=other"} == {"folder=has_salesRank"}
+
+
+def test_a_plain_table_is_never_replaced(spark, odd_data):
+    with pytest.raises(FileExistsError):
+        upserts.upsert_item_vertices(spark, odd_data.dir, odd_data.dir)
+
+
+def test_edges_that_the_newest_lists_do_not_name_are_retired(spark, data, tmp_path):
+    lists = {}
+    for record in model.valid(data, "metadata"):
+        doc, related = record.doc, record.doc["related"] or {}
+        given = {label: related.get(name) for label, name in model.LISTS.items()}
+        given |= {"belongs_in_category": doc["categories"], "has_salesRank": doc["salesRank"]}
+        for label in (label for label, entries in given.items() if entries is not None):
+            lists[label, f"Item:{doc['asin']}"] = record.time, set(model.product_edges(doc, [label]))
+    stale, kept = [], []
+    for edge in data.rows("graph_edges"):
+        key = edge["label"], edge["src"], edge["dst"]
+        listed_at, named = lists.get(key[:2], (None, {key}))
+        if key in named:
+            kept.append(edge)
+        else:
+            stale.append((edge["edge_id"], *key, listed_at))
+    assert_same_rows(upserts.retire_stale_edges(spark, data.dir, str(tmp_path)), stale)
+    assert_same_rows(Dataset(tmp_path).rows("graph_edges"), kept)
+    shutil.copy(data.folder / "metadata_topic.parquet", tmp_path)
+    assert stale and upserts.retire_stale_edges(spark, str(tmp_path)).isEmpty()
+
+
 def test_compacting_twice_changes_no_edge(spark, odd_data, tmp_path):
     once = maintenance.compact_parallel_edges(spark, odd_data.dir, str(tmp_path))
     twice = maintenance.compact_parallel_edges(spark, str(tmp_path))
