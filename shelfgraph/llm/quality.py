@@ -1,7 +1,7 @@
 """Quality rules whose cutoffs come with a guarantee on the good documents that they reject.
 
 Each rule measures one symptom of junk, as a *level* on a fixed scale. Labelled documents are split
-by a hash of their id. The first fold proposes a cutoff for each rule. On the holdout, each stratum
+by a hash of their id. The first fold proposes rules and their cutoffs. On the holdout, each stratum
 then gets the least *slack*, added to all cutoffs, that an exact binomial test certifies. Slacks are
 tested from loose to strict, which needs no correction; across strata the Bonferroni one is used.
 
@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from shelfgraph.llm.expressions import once, or_empty
@@ -48,12 +48,11 @@ class Risk:
     """With this ``confidence``, no stratum loses over ``max_false_rejection`` of its good documents.
 
     That is meant of good documents that pass the base rules, and assumes that the labelled ones are
-    an independent sample of them. In proposing cutoffs, a good one weighs ``good_weight`` bad ones.
+    an independent sample of them.
     """
 
     max_false_rejection: float = 0.05
     confidence: float = 0.95
-    good_weight: float = 5.0
 
 
 def measure(documents: DataFrame, stratum: str = "lang") -> DataFrame:
@@ -148,7 +147,7 @@ class Thresholds:
         verdicts = labels.groupBy("doc_id").agg(F.bool_or(F.col("quality") != 0).alias("is_good"))
         labelled = materialize(measured.where("NOT base_failed").join(verdicts.dropna(), "doc_id"))
         proposes = F.pmod(F.xxhash64("doc_id"), F.lit(_FOLDS)) == 0
-        cutoffs = _propose(labelled.where(proposes), risk)
+        cutoffs = _propose(labelled.where(proposes))
         return cls(cutoffs, _certify(labelled.where(~proposes & F.col("is_good")), cutoffs, risk))
 
     def apply(self, measured: DataFrame, row_count: int | None = None) -> DataFrame:
@@ -180,22 +179,34 @@ def judge_quality(
     return Thresholds.calibrate(measured, labels, risk).apply(measured, row_count)
 
 
-def _propose(labelled: DataFrame, risk: Risk) -> dict[str, int]:
-    """For each rule that is of use, a cutoff in the middle of the most gainful gap between levels."""
+def _propose(labelled: DataFrame) -> dict[str, int]:
+    """Add the most gainful rule, again and again, until none helps with the documents still kept."""
+    cutoffs: dict[str, int] = {}
+    while best := _best_cut(labelled.where(_worst_rule(cutoffs).excess == 0), list(cutoffs)):
+        cutoffs[best.rule] = best.cutoff
+    return cutoffs
+
+
+def _best_cut(labelled: DataFrame, used: list[str]) -> Row | None:
+    """The ``rule`` and ``cutoff``, midway between two levels, that reject most bad less good rows.
+
+    That gain must exceed twice the spread of a coin toss over the rejected rows.
+    """
     levels = F.create_map(*(part for rule in RULES for part in (F.lit(rule), _level(rule))))
     histogram = (
         labelled.select("is_good", F.explode(levels).alias("rule", "level"))
+        .where(~F.col("rule").isin(used))
         .groupBy("rule", "level")
-        .agg(F.sum(F.when(F.col("is_good"), -risk.good_weight).otherwise(1)).alias("gain"))
+        .agg(F.expr("sum(if(is_good, -1, 1)) AS gain"), F.count("*").alias("rejected"))
     )
     from_top = Window.partitionBy("rule").orderBy(F.desc("level"))
     options = histogram.select(
         "rule",
-        F.sum("gain").over(from_top).alias("gain"),
+        *(F.sum(name).over(from_top).alias(name) for name in ("gain", "rejected")),
         F.floor((F.col("level") + F.lead("level").over(from_top)) / 2).alias("cutoff"),
     )
-    useful = options.where("gain > 0 AND cutoff IS NOT NULL")
-    return dict(sorted(useful.groupBy("rule").agg(F.max(F.struct("gain", "cutoff")).cutoff).collect()))
+    useful = options.where("gain > 2 * sqrt(rejected) AND cutoff IS NOT NULL")
+    return useful.orderBy(F.desc("gain"), "rejected", "rule").first()
 
 
 def _certify(good: DataFrame, cutoffs: dict[str, int], risk: Risk) -> DataFrame:
