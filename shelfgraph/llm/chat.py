@@ -49,7 +49,7 @@ def format_windows(
     """Turn rows (``conv_id``, ``turn``, ``role``, ``text``) into windows in the `chat_template`.
 
     A window has its ``conv_id``, the place ``first_turn`` of its first new turn, the formatted
-    ``text``, ``n_tokens``, and the number ``n_repeated`` of leading turns that an earlier window has
+    ``text``, ``n_tokens``, and the number ``n_repeated`` of leading turns that earlier ones have
     already. ``loss_spans`` are the (``start``, ``length``) in code points of the new assistant
     texts, so each is a target exactly once. A system turn that opens a conversation opens all its
     windows. Turns are never cut: if one cannot fit beside the system turn, it stands alone there,
@@ -95,7 +95,7 @@ def read_windows(windows: DataFrame) -> DataFrame:
 def conversation_digests(windows: DataFrame) -> DataFrame:
     """Checksums of what the windows of each conversation hold, to compare with its source.
 
-    ``turns_sha256`` covers role and text of each turn, each followed by a line feed. ``loss_sha256``
+    ``turns_sha256`` covers role and text of each turn, each with a line feed. ``loss_sha256``
     covers the targets. SHA-256 cannot be taken in parts, so this audit, unlike the formatting,
     needs each conversation to fit in one row.
     """
@@ -143,7 +143,7 @@ def _with_prefix_sums(
 
 
 def _spans(turns: DataFrame, system: DataFrame, budget: Budget, hot: HotKeys) -> DataFrame:
-    """Each window's ``first_turn`` and ``last_turn``, and the prefix sum where history may start."""
+    """Each window's ``first_turn`` and ``last_turn``, and the prefix sum that bounds history."""
     sizes = turns.select("conversation", "place", "before", "tokens", "is_system")
     system_sizes = system.select("conversation", F.col("system.tokens").alias("system_tokens"))
     fixed = F.coalesce("system_tokens", F.lit(0))
@@ -209,7 +209,8 @@ def _loss_spans(parts: Column) -> Column:
     def step(so_far: Column, part: Column) -> Column:
         size = F.length(part.formatted)
         start, length = so_far.at + part.lead, size - part.lead - part.trail
-        longer = F.array_append(so_far.spans, F.struct(start.alias("start"), length.alias("length")))
+        span = F.struct(start.alias("start"), length.alias("length"))
+        longer = F.array_append(so_far.spans, span)
         spans = F.when(part.is_reply & part.is_new, longer).otherwise(so_far.spans)
         return state(so_far.at + size, spans)
 

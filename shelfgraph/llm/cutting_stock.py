@@ -71,7 +71,7 @@ def solve_relaxation(
 
 
 class _Basis:
-    """As many ``patterns`` as lengths, the ``uses`` that meet the demand, and the dual ``prices``."""
+    """As many ``patterns`` as lengths, ``uses`` that meet the demand, and the dual ``prices``."""
 
     def __init__(self, lengths: np.ndarray, demand: np.ndarray, capacity: int):
         """Start from greedy patterns, each used until it has exhausted one length."""

@@ -28,7 +28,7 @@ from shelfgraph.llm.words import ALPHANUMERIC, Words
 _BATCH_ITEMS = 2048
 
 _MATCH = pa.schema(
-    {"item_id": pa.string(), "length": pa.int64(), "doc_start": pa.int64(), "item_start": pa.int64()}
+    {"item_id": pa.string(), **dict.fromkeys(("length", "doc_start", "item_start"), pa.int64())}
 )
 _FINDINGS = (
     "n_words bigint, n_hit bigint, contaminated boolean, "

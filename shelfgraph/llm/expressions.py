@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with the value computed once even where a lambda reads it for each element."""
+    """``use(value)``, with the value computed once even if a lambda reads it for each element."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 

@@ -1,4 +1,4 @@
-"""Ready-made jobs: each applies one operator to whole tables of a data folder, and reports on it."""
+"""Ready-made jobs: each applies one operator to whole tables of a data folder."""
 
 from __future__ import annotations
 
@@ -78,7 +78,9 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Pack all documents into sequences of 2048 tokens; each piece, its checksum and its place."""
     packing = pack_with_tokenizer(read_table(spark, data_dir, "documents"), tokenizer_dir)
     pieces = packing.pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")

@@ -50,7 +50,8 @@ class LanguageIdentifier:
         labelled = documents.where(F.col("lang").isNotNull()).select("lang", "text")
         count = partial(_count_ngrams, max_order, bucket_bits)
         partial_counts = fold_blocks(labelled, count, "lang string, bucket bigint, count bigint")
-        table = ScratchTable(partial_counts.groupBy("lang", "bucket").agg(F.sum("count").alias("n")))
+        totals = partial_counts.groupBy("lang", "bucket").agg(F.sum("count").alias("n"))
+        table = ScratchTable(totals)
         most = MAX_WEIGHTS >> bucket_bits
         languages = sorted(row.lang for row in table.rows.select("lang").distinct().take(most + 1))
         if len(languages) > most:
@@ -66,7 +67,7 @@ class LanguageIdentifier:
         return cls((*languages,), np.log(priors), np.log(likelihoods), max_order, bucket_bits)
 
     def predict(self, documents: DataFrame) -> DataFrame:
-        """Add ``lang_pred`` and its posterior probability ``score``, from each whole ``text`` alone.
+        """Add ``lang_pred`` and its posterior probability ``score``, from the whole ``text`` alone.
 
         A null text, one without a letter, and any text if nothing was learned, is ``und`` with
         score 0. Of equally likely languages the first by name is taken. Every row is kept, and so
@@ -95,7 +96,8 @@ class LanguageIdentifier:
         choice, score = np.full(len(texts), -1), np.zeros(len(texts))
         if is_known.any():
             joint = np.repeat(self.log_priors[:, None], is_known.sum(), axis=1)
-            for buckets, starts in _ngrams(texts.filter(is_known), self.max_order, self.bucket_bits):
+            known = texts.filter(is_known)
+            for buckets, starts in _ngrams(known, self.max_order, self.bucket_bits):
                 for total, weights in zip(joint, self.log_likelihoods):
                     total += np.add.reduceat(weights.take(buckets), starts)
             choice[is_known] = joint.argmax(axis=0)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from shelfgraph import files
 from shelfgraph.llm import ngram_trie, shared_files
-from shelfgraph.llm.arrays import Groups, hash_rows, offsets_of, owners_of, sort_order, starts_run
+from shelfgraph.llm.arrays import Groups, hash_rows, offsets_of, sort_order, starts_run
 from shelfgraph.llm.parcels import (
     PARCELS,
     Inbox,
@@ -39,7 +39,7 @@ from shelfgraph.llm.words import Words
 # A shard is made for this much training text, and a task scores as much text against a shard.
 SHARD_TEXT_BYTES = 5 << 20
 
-# The boundary stands before and after every text; its id is also its hash. Unseen words share an id.
+# The boundary stands before and after every text; its id is its hash too. Unseen words share an id.
 _BOUNDARY, _UNSEEN, _FIRST_ID = range(3)
 
 # Log probabilities travel as whole numbers of these units, whose sums do not depend on their order.
@@ -79,7 +79,8 @@ class LanguageModel:
         blocks.release()
         model = model._with_totals(words.rows.union(counts.rows))
         asked = open_each(of_kind(counts.rows, "trigrams"), model._send_contexts)
-        sums = ScratchTable(deliver([of_kind(words.rows, "vocabulary"), asked], model._sum_contexts))
+        vocabulary = of_kind(words.rows, "vocabulary")
+        sums = ScratchTable(deliver([vocabulary, asked], model._sum_contexts))
         words.release()
         store = partial(model._store, shared_files.qualified(spark, f"{model.folder}/tries"))
         write_table(deliver([counts.rows, sums.rows], store), f"{model.folder}/shards")
@@ -164,7 +165,7 @@ class LanguageModel:
         yield inbox.send("trigrams", shards, *trigrams.keys, trigrams.sizes)
 
     def _with_totals(self, kept: DataFrame) -> LanguageModel:
-        """Sum the shards' totals, and estimate each discount from the n-grams seen once or twice."""
+        """Sum the shards' totals, and estimate discounts from the n-grams seen once or twice."""
         sums = (F.coalesce(F.sum(F.col("plain")[n]), F.lit(0)) for n in range(6))
         n_tokens, n_distinct, *seen = of_kind(kept, "totals").agg(*sums).first()
         bigram, trigram = ((n1 + 1) / (n1 + 2 * n2 + 2) for n1, n2 in (seen[:2], seen[2:]))
@@ -202,7 +203,8 @@ class LanguageModel:
         shard = _Counts(*inbox.records("trigrams", 4))
         bigram, bigram_weights = self._smooth_bigrams(shard, inbox)
         pairs = shard.pair_contexts()
-        mass, repeats = map(pairs.spread, inbox.answers("pair uses", self._shard_of(*pairs.keys), 2))
+        answers = inbox.answers("pair uses", self._shard_of(*pairs.keys), 2)
+        mass, repeats = map(pairs.spread, answers)
         backed_off = self.trigram_discount * (mass - repeats) * bigram[shard.bigram_of]
         trigram_weights = np.log10(1 + (shard.trigram_counts - self.trigram_discount) / backed_off)
         is_first = starts_run(shard.previous)

@@ -45,7 +45,7 @@ _FOLDS = 4
 
 @dataclass(frozen=True)
 class Risk:
-    """With this ``confidence``, no stratum loses over ``max_false_rejection`` of its good documents.
+    """With this ``confidence``, no stratum loses over ``max_false_rejection`` of what is good.
 
     That is meant of good documents that pass the base rules, and assumes that the labelled ones are
     an independent sample of them.
@@ -80,13 +80,14 @@ def measure(documents: DataFrame, stratum: str = "lang") -> DataFrame:
         "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
         "n_non_letters": F.regexp_count(text, F.lit(r"[^\p{L}\s\p{M}]")),
     }
-    counted = split.select("doc_id", "stratum", *(c.cast("long").alias(n) for n, c in counts.items()))
+    longs = (count.cast("long").alias(name) for name, count in counts.items())
+    counted = split.select("doc_id", "stratum", *longs)
     is_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     return counted.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | is_repetitive)
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sort a text's windows to find the equal ones, unless their hashes show that there are none."""
+    """Sort a text's windows to find the equal ones, unless their hashes show there are none."""
     n_windows = F.size(words) - (REPEAT_WINDOW - 1)
     starts = F.sequence(F.lit(1), n_windows)
 
@@ -151,7 +152,7 @@ class Thresholds:
         return cls(cutoffs, _certify(labelled.where(~proposes & F.col("is_good")), cutoffs, risk))
 
     def apply(self, measured: DataFrame, row_count: int | None = None) -> DataFrame:
-        """Add to rows of `measure` whether they are ``kept``, and the calibrated ``failed_rule``."""
+        """Add to rows of `measure` whether they are ``kept``, and any ``failed_rule``."""
         # Structs are equal even if their fields are null, so the null stratum joins like any other.
         keyed = measured.withColumn("key", F.struct("stratum"))
         slacks = self.strata.select(F.struct("stratum").alias("key"), "slack")
@@ -180,7 +181,7 @@ def judge_quality(
 
 
 def _propose(labelled: DataFrame) -> dict[str, int]:
-    """Add the most gainful rule, again and again, until none helps with the documents still kept."""
+    """Add the most gainful rule, again and again, until none helps with what is still kept."""
     cutoffs: dict[str, int] = {}
     while best := _best_cut(labelled.where(_worst_rule(cutoffs).excess == 0), list(cutoffs)):
         cutoffs[best.rule] = best.cutoff

@@ -29,7 +29,9 @@ def _share_import_path(spark: SparkSession) -> None:
     environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, paths)))
 
 
-def map_partitions(rows: DataFrame, work: Callable[[Batches], Batches], schema: Schema) -> DataFrame:
+def map_partitions(
+    rows: DataFrame, work: Callable[[Batches], Batches], schema: Schema
+) -> DataFrame:
     """Turn the batches of each partition into other batches."""
     _share_import_path(rows.sparkSession)
     # Spark would read a dot in a column's name as a path, so columns travel under plain names.
@@ -84,11 +86,15 @@ def with_columns(block: pa.RecordBatch, schema: T.StructType, **added) -> pa.Rec
 
 def annotate(rows: DataFrame, work: Callable[[pa.Array], dict], added: str) -> DataFrame:
     """Add the columns that ``work`` computes from the texts of each block."""
-    schema = widened(rows.schema, added)
-    return map_blocks(rows, lambda block: with_columns(block, schema, **work(block["text"])), schema)
+    return _with_findings(rows, work, widened(rows.schema, added))
 
 
 def replace_text(rows: DataFrame, work: Callable[[pa.Array], dict], added: str) -> DataFrame:
     """Like `annotate`, but the texts are not sent back."""
-    schema = widened(rows.drop("text").schema, added)
-    return map_blocks(rows, lambda block: with_columns(block, schema, **work(block["text"])), schema)
+    return _with_findings(rows, work, widened(rows.drop("text").schema, added))
+
+
+def _with_findings(
+    rows: DataFrame, work: Callable[[pa.Array], dict], schema: T.StructType
+) -> DataFrame:
+    return map_blocks(rows, lambda some: with_columns(some, schema, **work(some["text"])), schema)

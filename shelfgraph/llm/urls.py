@@ -63,7 +63,7 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
 
 
 def labelled_by_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Each ``url`` that a rule fits and whether it is ``blocked``, for a model to extend the rules."""
+    """Each ``url`` that a rule fits and whether it is ``blocked``, for a model to learn from."""
     rule = fitting_rule(host_of("url"), path_of("url"), rules)
     return pages.select("url", (rule["verdict"] == BLOCK).alias("blocked")).dropna()
 
@@ -111,7 +111,7 @@ class UrlClassifier:
         return once(self._features(host, path), self._probability)
 
     def _features(self, host: Column, path: Column) -> Column:
-        """The distinct buckets of both parts' n-grams. Each part has ends and buckets of its own."""
+        """The distinct buckets of both parts' n-grams. Each part has its own ends and buckets."""
 
         def buckets(part: Column, mark: str, order: int) -> Column:
             framed = F.concat(F.lit(f"{mark}^"), part, F.lit("$"))
@@ -124,7 +124,8 @@ class UrlClassifier:
 
     def _probability(self, features: Column) -> Column:
         """The logistic function of the weighted features, which are scaled to unit length."""
-        weights = F.from_json(F.lit(json.dumps([round(w, 4) for w in self.weights])), "array<double>")
+        rounded = json.dumps([round(weight, 4) for weight in self.weights])
+        weights = F.from_json(F.lit(rounded), "array<double>")
         total = F.aggregate(features, F.lit(0.0), lambda so_far, bucket: so_far + weights[bucket])
         return 1 / (1 + F.exp(-total / F.sqrt(F.size(features)) - self.weights[-1]))
 

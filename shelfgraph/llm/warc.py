@@ -152,7 +152,8 @@ def _captures(pages: DataFrame) -> DataFrame:
 def _originals(captures: DataFrame) -> ScratchTable:
     """For each ``content`` that several rows have, the ``original`` among them."""
     first = F.min(F.struct(F.col("page_id").isNull().alias("is_last"), "page_id", "record_id"))
-    contents = captures.groupBy("content").agg(first.alias("original"), F.count("*").alias("copies"))
+    copies = F.count("*").alias("copies")
+    contents = captures.groupBy("content").agg(first.alias("original"), copies)
     return ScratchTable(contents.where("copies > 1"), most_copies=F.max("copies"))
 
 

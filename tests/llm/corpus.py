@@ -35,7 +35,7 @@ def awkward_documents(seed: int = 0) -> list[tuple]:
     passage, original = prose(rng, 55), prose(rng, 200)
     texts += [f"{prose(rng, n)} {passage} {prose(rng, 30 - n)}" for n in range(0, 30, 2)]
     texts += [original] * 20 + [edited(rng, original, n % 9) for n in range(30)]
-    texts += [None, None, "", " \t\r\n", "one", "ONE", "one two", "a " * 400, "a " * 70, "\x00" * 90]
+    texts += [None, None, "", " \t\r\n", "one", "ONE", "one two", "a " * 400, "a " * 70, "\0" * 90]
     texts += ["12 34 ?!", "É é\xa0e\x0bf\x0cg 😀", "x" * 3000, prose(rng, 9000)]
     ids = rng.sample(range(-50, 10_000), len(texts))
     rows = list(zip(ids, texts))

@@ -20,7 +20,8 @@ def sha256(text):
 
 def awkward_turns():
     rng = random.Random(0)
-    parts = [*chat_template.CONTROL_STRINGS, *"<[&\\$\n 😀a", "&amp;", "&lt;", "#91;", "/s>", "INST]"]
+    near_misses = ["&amp;", "&lt;", "#91;", "/s>", "INST]"]
+    parts = [*chat_template.CONTROL_STRINGS, *"<[&\\$\n 😀a", *near_misses]
     roles = ["user", "assistant"] * 4 + ["system", None, "tool", "[/ROLE]&lt;"]
     rows = [(conv_id, -1, "system", "be brief") for conv_id in range(0, 30, 2)]
     for conv_id in [None, *range(1, 30)]:
@@ -32,7 +33,7 @@ def awkward_turns():
 
 
 def test_a_conversation_worked_by_hand(spark):
-    said = [("system", "S"), ("user", "aaaa"), ("assistant", "bb"), ("user", "c"), ("assistant", "</s>")]
+    said = zip(["system", *["user", "assistant"] * 2], ["S", "aaaa", "bb", "c", "</s>"])
     rows = [(1, turn, *each) for turn, each in enumerate(said)]
     windows = format_windows(table(spark, rows, TURNS), Budget(17, 2, 4), F.length)
     first = "<s>[SYS]S[/SYS][INST]aaaa[/INST][REPLY]bb</s>[INST]c[/INST]"

@@ -61,7 +61,8 @@ def test_findings_equal_a_plain_search(spark, many_blocks):
     benchmark = with_clashes(table(spark, items, BENCHMARK), "doc_id")
     expected = [(doc_id, *plain_findings(text, items)) for doc_id, text in rows]
     found = find_contamination(documents, benchmark)
-    assert_same_rows(found.select("doc_id", "n_words", "n_hit", "contaminated", "matches"), expected)
+    columns = ["doc_id", "n_words", "n_hit", "contaminated", "matches"]
+    assert_same_rows(found.select(columns), expected)
 
     clean = [(*row, *["clash"] * 3) for row, verdict in zip(rows, expected) if not verdict[3]]
     assert 20 < len(rows) - len(clean) < sum(verdict[2] > 0 for verdict in expected)
@@ -70,7 +71,8 @@ def test_findings_equal_a_plain_search(spark, many_blocks):
 
 def test_the_longest_match_of_an_item_is_located(spark):
     rows = [(3, "x b c d e"), (2, "x y b c d e"), (1, "a b c")]
-    findings = find_contamination(table(spark, rows), table(spark, [(7, "a b c d e")], BENCHMARK), 3)
+    benchmark = table(spark, [(7, "a b c d e")], BENCHMARK)
+    findings = find_contamination(table(spark, rows), benchmark, window=3)
     assert_same_rows(longest_matches(findings), [("7", 3, 4, 2, 2, 1)])
 
 

@@ -40,7 +40,8 @@ def test_the_tree_finds_exactly_the_similar_sets(threshold):
     base = rng.random(200) < 0.5
     sets = [np.flatnonzero(base ^ (rng.random(200) < n / 400))[: 200 - n] for n in range(120)]
     sets += [sets[0], sets[0][:-1], sets[0][:1], np.array([999])]
-    found = {(a, b) for a, similar in PrefixTree(sets).similar(sets[::2], threshold) for b in similar}
+    answers = PrefixTree(sets).similar(sets[::2], threshold)
+    found = {(a, b) for a, similar in answers for b in similar}
     plain = [set(each) for each in sets]
     assert found == {
         (a, b)

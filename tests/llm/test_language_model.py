@@ -98,7 +98,8 @@ def test_the_plain_model_is_a_distribution():
 def test_scores_equal_the_plain_model_up_to_quantisation(spark, many_blocks, tmp_path):
     training = awkward_documents()
     rows = training + awkward_documents(1) + awkward_documents(2)
-    trained = LanguageModel.train(with_clashes(table(spark, training), "kind"), tmp_path / "a model")
+    documents = with_clashes(table(spark, training), "kind")
+    trained = LanguageModel.train(documents, tmp_path / "a model")
     model, plain = LanguageModel.load(spark, trained.folder), PlainModel(t for _, t in training)
     assert model == trained and model.n_shards > 5
     assert (model.n_tokens, model.n_distinct) == (plain.words.total(), len(plain.words))
@@ -115,7 +116,8 @@ def test_word_order_is_learned_for_unseen_texts(spark, tmp_path):
     walks = [np.cumsum(rng.choices([1, 2], k=40)) % 30 for _ in range(220)]
     rows = [(n, " ".join(map(str, walk))) for n, walk in enumerate(walks)]
     model = LanguageModel.train(table(spark, rows[:200]), tmp_path / "model")
-    assert all(row.score > row.base_score / 2 for row in model.score(table(spark, rows[200:])).collect())
+    unseen = model.score(table(spark, rows[200:])).collect()
+    assert all(row.score > row.base_score / 2 for row in unseen)
 
 
 def test_no_rows(spark, tmp_path):

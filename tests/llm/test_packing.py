@@ -26,7 +26,8 @@ def tokenizer_file(name="word_bpe_49k.json"):
 def test_the_encoder_gives_the_tokenizers_own_ids(name, monkeypatch):
     monkeypatch.setattr(tokens, "_MEMO_BYTES", 5_000)
     rng = random.Random(0)
-    parts = [*"aB'sΣİ9.e\u0301 \t\n\x0b\x1c\x85\xa0\u2003\x00語😀", "<|endoftext|>", "'LL", "  "]
+    parts = [*"aB'sΣİ9.,\aé \t\n\x0b\x1c\x85\xa0 \x00語😀"]
+    parts += ["<|endoftext|>", "'LL", " The "]
     tokenizer = Tokenizer.from_file(str(tokenizer_file(name)))
     encoder = tokens.TokenEncoder(tokenizer.to_str())
     for _ in range(6):

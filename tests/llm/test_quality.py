@@ -57,9 +57,11 @@ def test_the_binomial_tail_is_exact(spark):
 def test_each_stratum_keeps_its_good_documents(spark, strained):
     # Made up: junk is full of symbols, but so are some good documents of the stratum "code".
     rng, rows, good = random.Random(0), [], {}
-    for doc_id, lang in enumerate(["prose"] * 3000 + [None] * 3000 + ["code"] * 400 + ["rare"] * 30):
+    langs = ["prose"] * 3000 + [None] * 3000 + ["code"] * 400 + ["rare"] * 30
+    for doc_id, lang in enumerate(langs):
         good[doc_id] = rng.random() < 0.7
-        symbols = rng.randint(0, 25 if lang == "code" else 1) if good[doc_id] else rng.randint(8, 90)
+        most = 25 if lang == "code" else 1
+        symbols = rng.randint(0, most) if good[doc_id] else rng.randint(8, 90)
         rows.append((doc_id, lang, prose(rng, 30) + "#" * symbols))
     labels = [(doc_id, int(is_good)) for doc_id, is_good in good.items() if doc_id % 3]
     measured = measure(table(spark, rows, "doc_id bigint, lang string, text string"))

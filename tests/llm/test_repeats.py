@@ -27,7 +27,8 @@ def plain_repeats(rows, length):
 
 
 def found_repeats(documents, length):
-    return find_repeats(documents, length).select("doc_id", "n_bytes", "n_removed", "removed", "kept")
+    found = find_repeats(documents, length)
+    return found.select("doc_id", "n_bytes", "n_removed", "removed", "kept")
 
 
 def test_awkward_rows_in_one_block(spark):

@@ -22,7 +22,8 @@ def made_up_pages():
     rng = random.Random(0)
     rows = [(n, f"https://example.com/{n}", f"<p>{prose(rng, 200)}</p>") for n in range(60)]
     rows += [(n, f"https://example.org/{n}", rows[5][2]) for n in range(-3, -40, -1)]
-    rows += [(100, None, None), (101, "", ""), (102, "a b\r\n\r\nWARC-Type: x", "é"), (103, "é", "é")]
+    rows += [(100, None, None), (101, "", ""), (102, "a b\r\n\r\nWARC-Type: x", "é")]
+    rows.append((103, "é", "é"))
     rows += [(104, "x", "\r\n\r\nWARC/1.1\r\n\r\n"), (105, "x", prose(rng, 50_000))]
     return [*rows, rows[1], (None, "x", rows[2][2]), (None, "x", "alone")]
 
