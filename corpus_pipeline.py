@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes (spark, docs, sf_dir), where ``sf_dir`` is the folder of the input tables. Its
-result is written as Parquet and read again as the next stage's ``docs``. All but the last return the
-columns that they were given. The operators' docstrings say what becomes of odd rows.
+result is written as Parquet and read again as the next stage's ``docs``. All but the last return
+the columns that they were given. The operators' docstrings say what becomes of odd rows.
 """
 
 from __future__ import annotations
