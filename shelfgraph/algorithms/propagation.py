@@ -78,7 +78,8 @@ def hops_from(origins: DataFrame, links: DataFrame) -> DataFrame:
         phases.append(materialize(union_all(levels)))
         reached, levels = phases[-1].select(F.col("id").alias("dst")), []
         hubs = HotKeys.of(links, "dst", row_count=link_count)
-        links, link_count = materialize_counted(salted_join(links, reached, "dst", "left_anti", hubs))
+        onward = salted_join(links, reached, "dst", "left_anti", hubs)
+        links, link_count = materialize_counted(onward)
 
 
 def communities(neighbours: DataFrame, iterations: int) -> DataFrame:

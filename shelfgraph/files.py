@@ -93,7 +93,7 @@ class Manifest:
         return self._newest()[1]
 
     def update(self, change: Callable[[Any], Any]) -> None:
-        """Replace the value by ``change`` of it; if another writer comes first, by that of theirs."""
+        """Apply ``change`` to the value; if another writer comes first, to theirs."""
         with self._updating:
             while True:
                 number, old = self._newest()

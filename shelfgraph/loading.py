@@ -145,7 +145,7 @@ class Loader:
     def load_dumps(self, folders: Mapping[str, str]) -> None:
         """`load_dump_lines` for a folder of line-delimited files for each named topic."""
         spark = self.graph.spark
-        origin = [(topic, files.fingerprint(spark, path)) for topic, path in sorted(folders.items())]
+        origin = sorted((topic, files.fingerprint(spark, path)) for topic, path in folders.items())
         lines = {topic: read_dump_in_parallel(spark, path) for topic, path in folders.items()}
         self.load_dump_lines(lines, repr(origin))
 

@@ -140,7 +140,7 @@ def receipt_totals(graph: Graph) -> DataFrame:
 
 
 def batch_steps(graph: Graph) -> DataFrame:
-    """The loading steps of all measured runs, with their batches numbered from 0 across the runs."""
+    """The loading steps of all measured runs, with batches numbered from 0 across the runs."""
     steps = graph.steps().where(F.col("step_no").isNotNull())
     batches = OrderedGroups.by_range(steps.select("batch_id").distinct(), [], ["batch_id"])
     return steps.join(batches.numbered("batch_no", start=0).rows, "batch_id").select(

@@ -89,7 +89,7 @@ def hub_vertices(edges: DataFrame, min_share: float) -> DataFrame:
         edges.withColumn("group", F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE))
         .groupBy("group")
         .agg(sketch, F.count("*").alias("rows"))
-        .agg(F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.sum("rows").alias("rows"))
+        .selectExpr(f"approx_top_k_combine(sketch, {counters}) AS sketch", "sum(rows) AS rows")
         .select("rows", F.expr(f"inline(approx_top_k_estimate(sketch, {candidates}))"))
         .where(F.col("count") >= 0.75 * min_share * F.col("rows"))
         .select(F.col("item").alias("vertex_id"), F.col("count").alias("estimated_edges"))

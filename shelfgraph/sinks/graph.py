@@ -92,7 +92,7 @@ class Graph:
         self.folder = folder
         self.catalog = catalog
         self.logs = {
-            kind: ChangeLog(spark, f"{folder}/{table}", _log_schema(catalog, kind), split_by="label")
+            kind: ChangeLog(spark, f"{folder}/{table}", _log_schema(catalog, kind), "label")
             for kind, table in ((L.VERTEX, "vertices"), (L.EDGE, "edges"))
         }
         self.receipt_log = ChangeLog(spark, f"{folder}/receipts", RECEIPT_SCHEMA, split_by="status")

@@ -1,4 +1,4 @@
-"""Plain vertex and edge tables with a folder for each label, so that a change rewrites only its own."""
+"""Vertex and edge tables with a folder for each label, so that a change rewrites only its own."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ from shelfgraph.sources.tables import GRAPH_TABLES, SCHEMAS, live_folders, read_
 
 
 def label_folder(kind: str) -> Column:
-    """An element's folder. A vertex whose id names another label than it has goes to the shared one."""
+    """An element's folder. A vertex whose id belies its label goes to the shared one."""
     label = F.col("label")
     if kind == L.VERTEX:
         label = F.when(label == F.substring_index("vertex_id", ":", 1), label)
@@ -49,4 +49,5 @@ class LabelRewrite:
         """
         staged = stage_folders(rows, self._path, label_folder(self._kind))
         publish_folders(self._spark, self._path, [*self._kept, *staged.values()])
-        return read_folders(self._spark, [staged[n] for n in self._names if n in staged], rows.schema)
+        own = [staged[name] for name in self._names if name in staged]
+        return read_folders(self._spark, own, rows.schema)

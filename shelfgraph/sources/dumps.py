@@ -41,7 +41,10 @@ def read_dump(spark: SparkSession, folder: str) -> DataFrame:
 def table_dump(dump_lines: DataFrame, feed: str) -> DataFrame:
     """One feed of a table of dump lines as records without a partition, in ``line_id`` order."""
     return dump_lines.where(F.col("feed") == feed).selectExpr(
-        "file_name", "bigint(NULL) AS partition_id", "line_id AS record_offset", "line_text AS payload"
+        "file_name",
+        "bigint(NULL) AS partition_id",
+        "line_id AS record_offset",
+        "line_text AS payload",
     )
 
 

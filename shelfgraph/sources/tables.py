@@ -88,7 +88,8 @@ def stream_files(spark: SparkSession, path: str, schema: T.StructType | str) ->
     """A Parquet file or folder as a stream, in which each file appears once, however old it is."""
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     # A file stream takes a folder or a pattern, so a lone file goes in as a pattern for itself.
-    return reader.parquet(re.sub(r"([^/]+)$", r"{\1}", path) if files.is_file(spark, path) else path)
+    is_file = files.is_file(spark, path)
+    return reader.parquet(re.sub(r"([^/]+)$", r"{\1}", path) if is_file else path)
 
 
 def read_vertices(spark: SparkSession, data_dir: str) -> DataFrame:

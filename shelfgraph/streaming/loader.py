@@ -35,7 +35,7 @@ class LoadingJob(StreamJob):
     """Streams the named ``topics`` through a loader, at most one batch a second if it has a rate.
 
     One query reads all topics, so they share their batches and their saved progress, and the query
-    is idle only when all of them are. A batch takes the next ``max_rate`` records of each partition.
+    is idle only when all are. A batch takes the next ``max_rate`` records of each partition.
 
     Progress is kept with the graph under the name of the ``consumer``: Spark saves which records
     were fetched, and the receipts how far into them the batches have come. The rate may differ from

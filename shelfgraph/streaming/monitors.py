@@ -223,7 +223,7 @@ class EarlyReviews(Monitor):
 class RatingTotals(Monitor):
     """Keeps each product's number of customers and their mean rating; an edit replaces a rating.
 
-    The state has the current rating of each (product, customer), and tells which are new or changed.
+    The state has the rating of each (product, customer), and tells which are new or changed.
     A batch adds the differences to the totals. Only for an edit is the rating that it replaces
     looked up, among those written since the pair was first seen.
     """
@@ -258,7 +258,8 @@ class RatingTotals(Monitor):
             .groupBy(*self._PAIR)
             .agg(current, F.min("seen_at").alias("first_seen"))
             .where(-F.col("current.age") == _batch_time())
-            .select(*self._PAIR, "current.rating", F.nullif("first_seen", _batch_time()).alias("since"))
+            .withColumn("since", F.nullif("first_seen", _batch_time()))
+            .select(*self._PAIR, "current.rating", "since")
         )
         self.job = StreamJob(changed, self._update, f"{folder}/progress")
 
@@ -319,7 +320,7 @@ class CategoryActivity(Monitor):
         categories = (
             union_all([records.select("item_id", _batch_time().alias("reviewed_at")), stored])
             .groupBy("item_id")
-            .agg(F.collect_set("category_id").alias("categories"), F.max("reviewed_at").alias("last"))
+            .agg(F.expr("collect_set(category_id) AS categories"), F.expr("max(reviewed_at) last"))
             .where(F.col("last") == _batch_time())
         )
         both = union_all([records.dropDuplicates(list(RECORD_KEY)), categories])

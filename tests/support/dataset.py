@@ -50,7 +50,8 @@ class Dataset:
         if not (manifests := sorted(path.glob("_manifest/*.json"))):
             return plain_rows(pq.read_table(path, coerce_int96_timestamp_unit="us"))
         names = [column.split()[0] for column in SCHEMAS[table].split(", ")]
-        folders = (path / name.removeprefix("file:") for name in json.loads(manifests[-1].read_text()))
+        listed = json.loads(manifests[-1].read_text())
+        folders = (path / name.removeprefix("file:") for name in listed)
         parts = (pq.read_table(f, columns=names, coerce_int96_timestamp_unit="us") for f in folders)
         return [row for part in parts for row in plain_rows(part)]
 

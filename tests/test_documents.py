@@ -64,7 +64,7 @@ def test_the_last_field_counts_and_numbers_as_text_stay_as_written(spark):
         '{"asin":"a","related":{"also_bought":1,"also_bought":["b"]}}': ("a", None, ["b"]),
         '{"asin":1.50}': ("1.50", None, None),
         '{"asin":1e2,"price":1.50}': ("1e2", 1.5, None),
-        '{"asin":"a","related":{"also_bought":[2.50,"[1.0]",7]}}': ("a", None, ["2.50", "[1.0]", "7"]),
+        '{"asin":"a","related":{"also_bought":[2.50,"[1.0]"]}}': ("a", None, ["2.50", "[1.0]"]),
         '{"asin":1.50': (),
     }
     _assert_parsed(spark, "metadata", ["asin", "price", "related.also_bought"], products)

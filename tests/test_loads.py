@@ -134,7 +134,8 @@ def test_a_drained_backlog_reports_each_batch_and_step(spark, data):
     for batch_no, batch in sorted(batches.items()):
         for number, phase, topic, elements in _steps_of(batch):
             if own := [record.partition for record in batch if record.topic == topic]:
-                added = (len(elements - graph), 0) if "vertex" in phase else (0, len(elements - graph))
+                new = len(elements - graph)
+                added = (new, 0) if "vertex" in phase else (0, new)
                 expected.append((batch_no, number, phase, rate, len(own), len(set(own)), *added))
                 graph |= elements
     result = loads.stream_backlog_drain(spark, data.dir, max_rate=rate).where("total_seconds > 0")
@@ -155,15 +156,15 @@ def test_a_stream_takes_over_from_the_dumps(spark, data, tmp_path):
         place = {"partition_id": -1, "record_offset": line["line_id"], "record_time": -(2**55)}
         lines[model.TOPIC_TABLES.get(line["feed"])].append(place | {"payload": line["line_text"]})
     dumps = data.replacing(tmp_path / "dumps", **{t: lines[t] for t in model.TOPIC_TABLES.values()})
-    both = data.replacing(
-        tmp_path / "both", **{t: lines[t] + data.rows(t) for t in model.TOPIC_TABLES.values()}, graph_edges=[]
-    )
+    in_one_order = {t: lines[t] + data.rows(t) for t in model.TOPIC_TABLES.values()}
+    both = data.replacing(tmp_path / "both", **in_one_order, graph_edges=[])
     result = loads.backfill_then_stream(spark, data.dir, str(tmp_path)).cache()
     vertices = model.apply_in_order(model.item_versions(both) + model.customer_versions(both))
     reviews = {("reviewed", *ends): values for ends, values in model.merged_reviews(both).items()}
     keys, described = model.loaded_keys(both), result.drop("is_new")
     assert_same_rows(described, _with_properties(described, keys, vertices, reviews))
-    assert_same_rows(result.where("is_new").select(result.columns[:4]), keys - model.loaded_keys(dumps))
+    new = result.where("is_new").select(result.columns[:4])
+    assert_same_rows(new, keys - model.loaded_keys(dumps))
     result.unpersist()
 
     writes = _graph(spark, tmp_path).logs["edge"].writes()
@@ -174,7 +175,8 @@ def test_a_stream_takes_over_from_the_dumps(spark, data, tmp_path):
 def test_a_snapshot_has_every_element_with_its_properties(spark, data):
     result = loads.graph_snapshot_tables(spark, data.dir)
     stored = [(vertex["vertex_id"], vertex) for vertex in data.rows("graph_vertices")]
-    vertices = model.apply_in_order(stored + model.item_versions(data) + model.customer_versions(data))
+    streamed = model.item_versions(data) + model.customer_versions(data)
+    vertices = model.apply_in_order(stored + streamed)
     in_order = sorted(
         data.rows("graph_edges"), key=lambda e: (model.null_first(e["reviewed_at"]), e["edge_id"])
     )
@@ -192,7 +194,8 @@ def test_reads_run_on_a_snapshot_and_a_later_one_replaces_it(spark, tmp_path):
         # A made-up product whose price changes.
         payload = f'{{"asin": "tea", "price": {price}}}'
         record = {"partition_id": 0, "record_offset": price, "record_time": 0, "payload": payload}
-        write_rows(tmp_path / "metadata_topic.parquet" / f"{price}.parquet", "metadata_topic", [record])
+        file = tmp_path / "metadata_topic.parquet" / f"{price}.parquet"
+        write_rows(file, "metadata_topic", [record])
         loads.graph_snapshot_tables(spark, str(tmp_path), str(tmp_path / "out"))
         found = reads.items_by_price(spark, str(tmp_path / "out"))
         assert_same_rows(found.select("vertex_id", "price"), [("Item:tea", float(price))])

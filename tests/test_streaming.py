@@ -66,7 +66,7 @@ def test_a_batch_that_keeps_crashing_is_loaded_exactly_once(graph, odd_data):
 
 def _batches(report: BatchReport) -> list[tuple]:
     rows = report.result().orderBy("loaded_at", "partition_id")
-    return list(map(tuple, rows.select("partition_id", "first_offset", "record_count", "lag").collect()))
+    return rows.select("partition_id", "first_offset", "record_count", "lag").collect()
 
 
 def test_no_partition_exceeds_the_rate_even_in_a_large_file_that_comes_late(graph, tmp_path):
@@ -85,7 +85,8 @@ def test_no_partition_exceeds_the_rate_even_in_a_large_file_that_comes_late(grap
 
     job.on_batch_loaded = note_and_produce
     job.run_until_idle(idle_windows=2)
-    assert _batches(report) == [(0, 0, 5, 2), (1, 5, 1, 0), (0, 8, 2, 0), (2, 0, 5, 3), (2, 5, 3, 0)]
+    first_fetch, second = [(0, 0, 5, 2), (1, 5, 1, 0), (0, 8, 2, 0)], [(2, 0, 5, 3), (2, 5, 3, 0)]
+    assert _batches(report) == first_fetch + second
     assert graph.size() == {"vertex": 16, "edge": 16}
 
 
@@ -98,7 +99,9 @@ def test_a_resumed_load_takes_what_the_topic_has_gained(spark, tmp_path, first,
     assert elements.where("label = 'reviewed'").count() == 17
 
 
-def test_a_long_run_folds_its_own_writes_but_not_the_base(spark, graph, odd_data, tmp_path, monkeypatch):
+def test_a_long_run_folds_its_own_writes_but_not_the_base(
+    spark, graph, odd_data, tmp_path, monkeypatch
+):
     monkeypatch.setattr(change_log, "PARTS_PER_COMPACTION", 2)
     graph.adopt(read_vertices(spark, odd_data.dir), read_edges(spark, odd_data.dir))
     base = [log.writes() for log in graph.logs.values()]
@@ -134,7 +137,7 @@ def test_an_interrupted_run_keeps_its_metrics(spark, graph, tmp_path):
 
     rest = [("Start", 2), *steps, ("reviewed edge loading", 3), ("Final", 5)]
     assert counts(load_until_idle(graph, topics, max_rate=100)) == rest
-    assert not any("/edges/" in file or "/vertices/" in file for file in graph.metrics().inputFiles())
+    assert not [f for f in graph.metrics().inputFiles() if "/edges/" in f or "/vertices/" in f]
 
 
 def test_idle_windows_are_counted_from_the_last_record():

@@ -139,7 +139,7 @@ def test_written_table_keeps_other_labels_and_is_stable(
     assert_same_rows(Dataset(tmp_path / "second").rows(table), written)
 
 
-def test_a_merge_leaves_the_files_of_other_labels_alone_and_can_be_retried(spark, odd_data, tmp_path):
+def test_a_merge_leaves_other_labels_files_alone_and_can_be_retried(spark, odd_data, tmp_path):
     folder = str(tmp_path)
     upserts.upsert_category_edges(spark, odd_data.dir, folder)
     shutil.copy(odd_data.folder / "metadata_topic.parquet", folder)
@@ -149,7 +149,8 @@ def test_a_merge_leaves_the_files_of_other_labels_alone_and_can_be_retried(spark
         edges[step] = read_edges(spark, folder)
     assert_same_rows(edges["retry"], edges["merge"])
     rewritten = set(edges["retry"].inputFiles()) ^ set(edges["split"].inputFiles())
-    assert {file.split("/")[-2] for file in rewritten} - {"folder=other"} == {"folder=has_salesRank"}
+    folders = {file.split("/")[-2] for file in rewritten}
+    assert folders - {"folder=other"} == {"folder=has_salesRank"}
 
 
 def test_a_plain_table_is_never_replaced(spark, odd_data):
@@ -164,7 +165,8 @@ def test_edges_that_the_newest_lists_do_not_name_are_retired(spark, data, tmp_pa
         given = {label: related.get(name) for label, name in model.LISTS.items()}
         given |= {"belongs_in_category": doc["categories"], "has_salesRank": doc["salesRank"]}
         for label in (label for label, entries in given.items() if entries is not None):
-            lists[label, f"Item:{doc['asin']}"] = record.time, set(model.product_edges(doc, [label]))
+            named = set(model.product_edges(doc, [label]))
+            lists[label, f"Item:{doc['asin']}"] = record.time, named
     stale, kept = [], []
     for edge in data.rows("graph_edges"):
         key = edge["label"], edge["src"], edge["dst"]
