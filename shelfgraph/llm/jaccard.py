@@ -1,9 +1,9 @@
 """An exact Jaccard self-join of documents' word n-grams, in prefix trees.
 
 1. Each text becomes a globally ordered set, and equal sets are joined once, with a weight.
-2. Similar sets must share a shingle among their first few, their *prefixes*. A set's *home* is the
-   shingle of its prefix that most prefixes have. It also *visits* the greater homes of all sets
-   with which it shares one, so two similar sets meet in the greater of their two homes.
+2. Similar sets must share several shingles among their first ones, their *prefixes*. A set's *home*
+   is the shingle of its prefix that most prefixes have. If a set shares enough with the sets of any
+   home, it *visits* the greater of that home and its own. There it meets all that are similar.
 3. A home's sets are dealt into parts of a bounded size, and each two parts make a *tile*. In a
    tile, one part is stored in a `PrefixTree` and the other searches it.
 4. A tile reports one row for each set, not for each link: how many links it found, and the first
@@ -34,6 +34,11 @@ from shelfgraph.operators.skew import HotKeys, salted_join
 PART_SETS = 1024
 PART_SHINGLES = 1 << 19
 
+# A prefix has all the shingles that a similar set may lack, and then 2 and a quarter as many more.
+# Similar sets share at least that many in their prefixes, which a common passage seldom gives.
+_MIN_EXTENSION = 2
+_EXTENSION_SHARE = 4
+
 _NODE = "struct<doc_id: bigint, set_id: bigint>"
 
 
@@ -115,7 +120,7 @@ def _describe(shingler: Shingler, threshold: Fraction, texts: pa.Array) -> dict:
     shingles, offsets = shingler.sets(texts)
     sizes = np.diff(offsets)
     may_miss = sizes * (threshold.denominator - threshold.numerator) // threshold.denominator
-    lengths = np.minimum(may_miss + 1, sizes)
+    lengths = np.minimum(may_miss + _MIN_EXTENSION + may_miss // _EXTENSION_SHARE, sizes)
     prefixes = shingles[ranges(offsets[:-1], lengths)]
     return {
         "n_shingles": sizes,
@@ -143,13 +148,19 @@ def _visits(sets: ScratchTable, threshold: Fraction) -> DataFrame:
     housed = salted_join(held, popular.rows, "shingle", hot=hot).withColumn("home", home)
     shared = ScratchTable(housed.drop("holders")).rows
     hosts = shared.groupBy("shingle", F.col("home").alias("host")).agg(
-        F.min("n_shingles").alias("smallest"), F.max("n_shingles").alias("largest")
+        F.min("n_shingles").alias("smallest"),
+        F.max("n_shingles").alias("largest"),
+        F.count("*").alias("residents"),
     )
     size, (above, below) = F.col("n_shingles"), threshold.as_integer_ratio()
     fits = (size * below >= F.col("smallest") * above) & (size * above <= F.col("largest") * below)
     visits = ScratchTable(
         salted_join(shared, hosts, "shingle", hot=hot)
-        .where((F.col("host") >= F.col("home")) & fits)
+        .where(fits & F.expr("host <> home OR residents > 1"))
+        .groupBy("set_id", "n_shingles", "home", "host")
+        .count()
+        .where(F.col("count") >= _least_shared(size, threshold))
+        .withColumn("host", F.greatest("host", "home"))
         .select("set_id", F.col("host.shingle").alias("host"), F.expr("host = home AS is_home"))
         .distinct()
         .join(sets.rows.drop("prefix", "fingerprint"), "set_id")
@@ -162,6 +173,14 @@ def _visits(sets: ScratchTable, threshold: Fraction) -> DataFrame:
     return salted_join(visits, parts.where("guests > 1").drop("guests"), "host", hot=crowded)
 
 
+def _least_shared(size: Column, threshold: Fraction) -> Column:
+    """How many shingles a set's prefix shares with that of even its smallest similar set."""
+    above, below = threshold.as_integer_ratio()
+    smallest = F.floor(size * above / below)
+    extension = _MIN_EXTENSION + F.floor(smallest * (below - above) / (below * _EXTENSION_SHARE))
+    return F.least(extension, smallest)
+
+
 def _tiles(visits: DataFrame, shingler: Shingler) -> DataFrame:
     """Each visiting set, whole, in every tile (``low``, ``high``) that its ``part`` belongs to."""
     whole = replace_text(
