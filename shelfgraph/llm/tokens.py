@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from shelfgraph.llm.arrays import offsets_of, ranges
 from shelfgraph.llm.words import Words
@@ -15,39 +19,48 @@ _MEMO_BYTES = 48 << 20
 
 _WORDS_PER_CALL = 512
 
-# Tells a tokenizer that drops white space from one that encodes it or merges across it.
-_SPACING_PROBE = " It's  a\ttest,\r\n\n42 of\x0bthem \x0c. "
+# A full stop or comma after a letter is a word of its own, which leaves fewer distinct words.
+_STOP_AFTER_LETTER = "([A-Za-z])([.,])", r"\1 \2"
+
+# These tell a tokenizer that encodes such words one by one, and one that merely lowers plain ones.
+_PROBE = " It's  a\ttest,\r\n\n42 of\x0bthem etc.,e.g. \x0c. "
+_PLAIN_PROBE = "A the WORDS camelCase zqxjkvw"
 
 
 class TokenEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated.
 
-    If the tokenizer drops white space, a text's ids are those of its words. Each distinct word is
-    then encoded once and remembered, which saves most of the tokenizer's work.
+    If the tokenizer drops white space and parts letters from punctuation, a text's ids are those of
+    its words. Each distinct word is then encoded once and remembered, which saves most of the work.
+    *Plain* words, of ASCII letters alone, go straight to its model if it would only lower them.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        by_word = [id_ for word in _SPACING_PROBE.split() for id_ in self._ids_of(word)]
-        self._drops_spacing = by_word == self._ids_of(_SPACING_PROBE)
+        self._model = Tokenizer(self._tokenizer.model)
+        self._model.pre_tokenizer = WhitespaceSplit()
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probe = " ".join([_PROBE, *added])
+        words = re.sub(*_STOP_AFTER_LETTER, probe).split()
+        by_word = [id_ for word in words for id_ in _ids_of(self._tokenizer, word)]
+        self._goes_by_word = by_word == _ids_of(self._tokenizer, probe)
+        plain = " ".join([_PLAIN_PROBE, *filter(str.isalpha, added)])
+        self._only_lowers = _ids_of(self._model, plain.lower()) == _ids_of(self._tokenizer, plain)
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and their offsets. A null text is empty."""
-        if not self._drops_spacing:
-            each = [np.array(self._ids_of(text or ""), np.uint32) for text in texts.to_pylist()]
+        if not self._goes_by_word:
+            each = [np.uint32(_ids_of(self._tokenizer, text or "")) for text in texts.to_pylist()]
             return np.concatenate(each), offsets_of([len(ids) for ids in each])
-        words = Words.of(texts, fold_case=False)
+        words = Words.of(pc.replace_substring_regex(texts, *_STOP_AFTER_LETTER), fold_case=False)
         entries = self._entries(words.distinct)
         starts = self._offsets[entries]
         lengths = (self._offsets[entries + 1] - starts)[words.codes]
         return self._ids[ranges(starts[words.codes], lengths)], offsets_of(lengths)[words.offsets]
 
-    def _ids_of(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
-
     def _forget(self) -> None:
         self._words = pa.array([], pa.binary())
         self._ids, self._offsets = np.empty(0, np.uint32), np.zeros(1, np.int64)
@@ -59,18 +72,41 @@ class TokenEncoder:
         places = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         entries = np.full(len(words), -1)
         entries[places[places >= 0]] = np.flatnonzero(places >= 0)
-        new = words.filter(entries < 0)
-        entries[entries < 0] = len(self._words) + np.arange(len(new))
-        self._remember(new)
+        texts = words.cast(pa.string())
+        is_plain = pc.ascii_is_alpha(texts).to_numpy(zero_copy_only=False) & self._only_lowers
+        for is_new, forms, tokenizer, divider in (
+            ((entries < 0) & is_plain, pc.ascii_lower(texts), self._model, "0"),
+            ((entries < 0) & ~is_plain, texts, self._tokenizer, "\a"),
+        ):
+            entries[is_new] = len(self._words) + np.arange(is_new.sum())
+            new = forms.filter(is_new).to_numpy(zero_copy_only=False).tolist()
+            ids, lengths = zip(*_encode_words(tokenizer, divider, new))
+            self._words = pa.concat_arrays([self._words, words.filter(is_new)])
+            self._ids = np.concatenate([self._ids, *ids])
+            self._offsets = offsets_of(np.concatenate([np.diff(self._offsets), *lengths]))
         return entries
 
-    def _remember(self, words: pa.Array) -> None:
-        texts = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-        ids, lengths = [self._ids], [np.diff(self._offsets)]
-        for start in range(0, len(texts), _WORDS_PER_CALL):
-            some = texts[start : start + _WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, np.uint32))
-            lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-        self._words = pa.concat_arrays([self._words, words])
-        self._ids, self._offsets = np.concatenate(ids), offsets_of(np.concatenate(lengths))
+
+def _ids_of(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+def _encode_words(
+    tokenizer: Tokenizer, divider: str, words: list[str]
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Ids, and how many each word has, from calls on many words with a divider between them.
+
+    The words are halved until they are few and none of them has the divider's id too.
+    """
+    if len(words) < 2:
+        ids = np.array(_ids_of(tokenizer, "".join(words)), np.uint32)
+        yield ids, np.full(len(words), len(ids))
+        return
+    if len(words) <= _WORDS_PER_CALL and len(divider_ids := _ids_of(tokenizer, divider)) == 1:
+        ids = np.array(_ids_of(tokenizer, f" {divider} ".join(words)), np.uint32)
+        dividers = np.flatnonzero(ids == divider_ids[0])
+        if len(dividers) == len(words) - 1:
+            yield np.delete(ids, dividers), np.diff(dividers, prepend=-1, append=len(ids)) - 1
+            return
+    yield from _encode_words(tokenizer, divider, words[: len(words) // 2])
+    yield from _encode_words(tokenizer, divider, words[len(words) // 2 :])
