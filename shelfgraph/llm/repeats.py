@@ -85,7 +85,7 @@ def _blocks_and_repeats(documents: DataFrame, window: int) -> list[DataFrame]:
     offered = open_each(blocks.rows, partial(_offer_segments, window, n_ranges))
     verdicts = deliver([offered], _compare_segments)
     doubling = _Doubling(window, min(_FIRST_WIDTH, window), _SAMPLES_PER_RANGE / RANGE_RECORDS)
-    state = _written(deliver([blocks.rows, verdicts], doubling.start))
+    state = _written(deliver([blocks.rows, verdicts], partial(doubling.start, n_ranges)))
     while state.totals["positions"]:
         bounds = _range_bounds(state)
         ranked = deliver([open_each(state.rows, partial(doubling.offer, bounds))], doubling.sort)
@@ -116,17 +116,36 @@ def _comparable(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return np.stack([first, second], axis=1).astype(">i8").view("S16").ravel()
 
 
-def _doc_ids(rows: pa.RecordBatch) -> np.ndarray:
-    return rows["doc_id"].cast(pa.int64()).fill_null(_NO_ID).to_numpy()
+class _Block:
+    """A block's text and segments, and the range that each distinct segment is compared in.
+
+    That is the range of its anchor. But two differing segments are enough to tell it that the
+    anchor is not alone, so any further ones, of which a common anchor has many, go by content.
+    """
+
+    def __init__(self, inbox: Inbox, window: int, n_ranges: int):
+        rows = inbox.rows()
+        self.data, self.offsets = text_bytes(rows["text"])
+        self.doc_ids = rows["doc_id"].cast(pa.int64()).fill_null(_NO_ID).to_numpy()
+        self.segments = Segments.of(self.data, self.offsets, window)
+        self.distinct = Groups(self.segments.anchors, self.segments.contents)
+        self.first_docs = self.distinct.reduce(np.minimum, self.doc_ids[self.segments.texts])
+        anchors, contents = self.distinct.keys
+        self._is_further = np.zeros(len(anchors), bool)
+        self._is_further[2:] = anchors[2:] == anchors[:-2]
+        range_width = (1 << HASH_BITS) // n_ranges + 1
+        self.targets = np.where(self._is_further, contents, anchors) // range_width
+
+    def verdicts(self, answers: np.ndarray) -> np.ndarray:
+        """The verdict on each segment, from the answer for each distinct one."""
+        answers[self._is_further & (answers == _UNIQUE)] = _UNDECIDED
+        is_later = self.doc_ids[self.segments.texts] > self.distinct.spread(self.first_docs)
+        return np.where(is_later, _COPY, self.distinct.spread(answers))
 
 
 def _offer_segments(window: int, n_ranges: int, inbox: Inbox) -> Batches:
-    rows = inbox.rows()
-    segments = Segments.of(*text_bytes(rows["text"]), window)
-    distinct = Groups(segments.anchors, segments.contents)
-    first_doc = distinct.reduce(np.minimum, _doc_ids(rows)[segments.texts])
-    targets = distinct.keys[0] // ((1 << HASH_BITS) // n_ranges + 1)
-    yield inbox.send("segments", targets, *distinct.keys, first_doc)
+    block = _Block(inbox, window, n_ranges)
+    yield inbox.send("segments", block.targets, *block.distinct.keys, block.first_docs)
 
 
 def _compare_segments(inbox: Inbox) -> Batches:
@@ -170,22 +189,19 @@ class _Doubling:
     def is_last(self) -> bool:
         return self.following.width == self.window
 
-    def start(self, inbox: Inbox) -> Batches:
+    def start(self, n_ranges: int, inbox: Inbox) -> Batches:
         """Note the copied segments as repeats, and rank the undecided ones by their first bytes."""
-        rows = inbox.rows()
-        data, offsets = text_bytes(rows["text"])
-        segments = Segments.of(data, offsets, self.window)
-        distinct, docs = Groups(segments.anchors, segments.contents), _doc_ids(rows)[segments.texts]
-        (verdicts,) = map(distinct.spread, inbox.records("answer to segments", 1))
-        verdicts[docs > distinct.over(np.minimum, docs)] = _COPY
+        block = _Block(inbox, self.window, n_ranges)
+        segments = block.segments
+        verdicts = block.verdicts(*inbox.answers("segments", block.targets, 1))
         copied, undecided = verdicts == _COPY, verdicts == _UNDECIDED
         yield self._repeats(inbox, segments.starts[copied], segments.ends[copied])
         reach = self.window - self.width
         starts, ends = merge_spans(segments.starts[undecided], segments.ends[undecided] + reach)
         positions = ranges(starts, ends - starts)
-        texts = np.searchsorted(offsets, positions, "right") - 1
-        ranks = leading_bytes(data, self.width, positions).view(np.int64)
-        yield from self._keep(inbox, _Suffixes(positions, texts, _doc_ids(rows)[texts], ranks))
+        texts = np.searchsorted(block.offsets, positions, "right") - 1
+        ranks = leading_bytes(block.data, self.width, positions).view(np.int64)
+        yield from self._keep(inbox, _Suffixes(positions, texts, block.doc_ids[texts], ranks))
 
     def offer(self, bounds: Broadcast, inbox: Inbox) -> Batches:
         """Send each distinct pair to its range, with its first document or whether it repeats."""

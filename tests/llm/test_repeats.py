@@ -6,7 +6,7 @@ import re
 import pytest
 
 from shelfgraph.llm.repeats import find_repeats, remove_repeats
-from tests.llm.corpus import awkward_documents, table, with_clashes
+from tests.llm.corpus import awkward_documents, prose, table, with_clashes
 from tests.support.compare import assert_same_rows
 
 
@@ -49,6 +49,12 @@ def test_texts_of_two_letters_repeat_by_chance(spark, many_blocks, length):
     assert_same_rows(found_repeats(table(spark, rows), length), plain_repeats(rows, length))
 
 
+def test_a_line_that_most_documents_have_in_different_surroundings(spark, many_blocks):
+    rng, line = random.Random(0), "the same made-up notice, all rights reserved"
+    rows = [(n, f"{prose(rng, 5)} {line} {prose(rng, 5)}") for n in range(600)]
+    assert_same_rows(found_repeats(table(spark, rows), 50), plain_repeats(rows, 50))
+
+
 def test_removal_leaves_whole_characters_and_drops_emptied_documents(spark):
     shared = "0123456789" * 5
     rows = [(1, f"é{shared}é"), (2, f"aũ{shared}èb"), (3, f" {shared}\n"), (4, None), (5, " ")]
