@@ -1,4 +1,4 @@
-"""Reports on categories. The largest category holds most products, so it is never a join key."""
+"""Reports on categories. The largest category holds most products, so joins on it are salted."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfgraph import labels as L
+from shelfgraph.algorithms.adjacency import number_nodes
 from shelfgraph.functions.values import is_blank, is_finite, or_zero, stars
 from shelfgraph.functions.versions import last_non_null
 from shelfgraph.operators.edges import labelled, latest_reviews, links, pairs
@@ -35,7 +36,7 @@ def hierarchy(products: DataFrame) -> DataFrame:
 def scorecard(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """For each category: its products, their mean price, and the latest reviews that they got.
 
-    Reviews are summed for each product first. Only customer ids fan out to its categories.
+    Reviews are summed for each product before they fan out to its categories.
     """
     hubs = HotKeys.hubs(labelled(edges, L.BELONGS_IN_CATEGORY, L.REVIEWED))
     members = memberships(edges)
@@ -58,11 +59,7 @@ def scorecard(vertices: DataFrame, edges: DataFrame) -> DataFrame:
             F.try_divide(F.sum("stars"), F.sum("ratings")).alias("mean_rating"),
         )
     )
-    customers = (
-        salted_join(pairs(edges, L.REVIEWED).toDF("src", "item_id"), members, "item_id", hot=hubs)
-        .groupBy("category_id")
-        .agg(F.count_distinct("src").alias("customer_count"))
-    )
+    customers = _customer_counts(pairs(edges, L.REVIEWED).toDF("src", "item_id"), members, hubs)
     return (
         totals.join(customers, "category_id", "left")
         .fillna(0, "customer_count")
@@ -70,6 +67,34 @@ def scorecard(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
+def _customer_counts(reviewers: DataFrame, members: DataFrame, hubs: HotKeys) -> DataFrame:
+    """The exact number of distinct customers (``src``) of each category's products.
+
+    A product's categories are bits of 64-bit words, so a review fans out to its product's words
+    and not to each category. Customers with equal words are counted before the bits are unpacked.
+    """
+    numbered = number_nodes(members.select("category_id").distinct())
+    bits = numbered.selectExpr("*", "number div 64 AS word", "1L << int(number % 64) AS bit")
+    words = (
+        salted_join(members, bits, "category_id", hot=hubs)
+        .groupBy("item_id", "word")
+        .agg(F.bit_or("bit").alias("bits"))
+    )
+    return (
+        salted_join(reviewers, words, "item_id", hot=hubs)
+        .groupBy("src", "word")
+        .agg(F.bit_or("bits").alias("bits"))
+        .groupBy("word", "bits")
+        .count()
+        .withColumn("bit", F.expr("explode(transform(sequence(0, 63), n -> 1L << n))"))
+        .where("bits & bit <> 0")
+        .groupBy("word", "bit")
+        .agg(F.sum("count").alias("customer_count"))
+        .join(bits, ["word", "bit"])
+        .select("category_id", "customer_count")
+    )
+
+
 def best_sellers(vertices: DataFrame, edges: DataFrame, limit: int) -> DataFrame:
     """The best-ranked products of each category. Only the winners are looked up."""
     ranks = (
