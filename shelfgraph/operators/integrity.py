@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from shelfgraph import labels as L
 from shelfgraph.catalog import Catalog
 from shelfgraph.frames import literal_table
-from shelfgraph.operators import elements
-from shelfgraph.operators.edges import labelled
-from shelfgraph.operators.skew import salted_join
+from shelfgraph.operators import elements, skew
+from shelfgraph.operators.edges import ends, labelled
+from shelfgraph.operators.skew import HotKeys, salted_join
+from shelfgraph.workspace import materialize_measured
 
 # The labels that an ordinary load of both topics writes.
 LOADED_LABELS = {
@@ -45,13 +46,23 @@ def list_violations(violating: DataFrame, kind: str) -> DataFrame:
 
 
 def dangling_edges(vertices: DataFrame, edges: DataFrame) -> DataFrame:
-    """The edges that have an end which is no vertex. One anti join looks up both ends."""
-    edge = ("edge_id", "label", "src", "dst")
-    edge_ends = edges.select(*edge, F.explode(F.array("src", "dst")).alias("vertex_id"))
-    missing = salted_join(edge_ends, vertices.select("vertex_id"), "vertex_id", "left_anti")
-    return missing.groupBy(*edge).agg(
-        *(F.bool_or(F.col("vertex_id") == F.col(end)).alias(f"{end}_missing") for end in L.ENDS)
-    )
+    """The edges that have an end which is no vertex.
+
+    The missing ends are found among the distinct ones and written down, so that Spark knows their
+    size. Where they are few, the edges are only scanned for them.
+    """
+    uses = ends(edges).groupBy(F.col("id").alias("vertex_id")).count()
+    known = vertices.select("vertex_id", F.lit(True).alias("is_known"))
+    is_hub = F.col("count") > skew.HOT_ROWS
+    notable = uses.join(known, "vertex_id", "left").where(F.col("is_known").isNull() | is_hub)
+    notable, most_uses = materialize_measured(notable, F.max("count"))
+    missing = notable.where("is_known IS NULL")
+    edge, hubs = ("edge_id", "label", "src", "dst"), HotKeys.hubs(edges, most_uses or 0)
+    flagged = edges.select(*edge)
+    for end in L.ENDS:
+        flags = missing.select(F.col("vertex_id").alias(end), F.lit(True).alias(f"{end}_missing"))
+        flagged = salted_join(flagged, flags, end, "left", hubs).fillna(False, f"{end}_missing")
+    return flagged.where("src_missing OR dst_missing").select(*edge, "src_missing", "dst_missing")
 
 
 def _declared_end(catalog: Catalog, end: str) -> Column:
