@@ -85,11 +85,14 @@ def hub_vertices(edges: DataFrame, min_share: float) -> DataFrame:
     counters = math.ceil(20 / min_share)
     candidates = math.ceil(2 / min_share)
     sketch = F.expr(f"approx_top_k_accumulate(dst, {counters}) AS sketch")
+    combined = F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch")
     return (
         edges.withColumn("group", F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE))
         .groupBy("group")
         .agg(sketch, F.count("*").alias("rows"))
-        .selectExpr(f"approx_top_k_combine(sketch, {counters}) AS sketch", "sum(rows) AS rows")
+        # One group rather than none, because there is no sketch of no sketches.
+        .groupBy(F.lit("all"))
+        .agg(combined, F.sum("rows").alias("rows"))
         .select("rows", F.expr(f"inline(approx_top_k_estimate(sketch, {candidates}))"))
         .where(F.col("count") >= 0.75 * min_share * F.col("rows"))
         .select(F.col("item").alias("vertex_id"), F.col("count").alias("estimated_edges"))
