@@ -43,8 +43,12 @@ def test_no_cross_join_forced_broadcast_or_python(spark, odd_data, strained, pla
     assert not re.search("CartesianProduct|Broadcast|EvalPython|InPandas|InArrow", plan)
 
 
-def test_a_document_is_parsed_once(spark, odd_data, plan_of):
-    assert plan_of(documents.category_hierarchy(spark, odd_data.dir)).count("from_json(") == 1
+def test_a_document_is_parsed_once_unless_it_needs_mending(spark, odd_data, plan_of):
+    plan = plan_of(documents.category_hierarchy(spark, odd_data.dir))
+    first, second = (line for line in plan.splitlines() if "from_json(" in line)
+    assert first.count("from_json(") == 1
+    guard = second.partition("from_json(")[0]
+    assert re.search(r"CASE WHEN \(isnotnull\(document#\d+\._unparsed", guard)
 
 
 def test_a_top_list_filters_the_scan_and_is_cut_before_the_shuffle(spark, odd_data, plan_of):
