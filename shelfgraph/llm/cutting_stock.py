@@ -79,25 +79,33 @@ class _Basis:
         left = demand + np.random.default_rng(0).uniform(1e-5, 1e-4, len(demand))
         available = demand.copy()
         self.patterns, self.uses = np.diag(demand), np.zeros(len(demand))
-        for row in range(len(demand)):
-            self.patterns[row] = pattern = _longest_first(lengths, available, capacity)
-            kind, self.uses[row] = _first_exhausted(left, pattern)
-            left = np.maximum(left - self.uses[row] * pattern, 0)
-            available[kind] = 0
-        self._inverse = np.linalg.inv(self.patterns.T)
-        self.prices = self._inverse.sum(axis=0)
+        # The inverse is built by pivots, as threaded LAPACK can hang in a process that has forked.
+        self._inverse, self.prices = np.eye(len(demand)), np.ones(len(demand))
+        while available.any():
+            pattern = _longest_first(lengths, available, capacity)
+            kind, uses = _first_exhausted(left, pattern)
+            self._pivot(kind, pattern, self._in_terms_of_basis(pattern))
+            left = np.maximum(left - uses * pattern, 0)
+            self.uses[kind], available[kind] = uses, 0
 
     def enter(self, pattern: np.ndarray) -> None:
         """Use a new pattern as often as possible, in place of the first that this drives out."""
-        kinds = np.flatnonzero(pattern)
-        direction = self._inverse[:, kinds] @ pattern[kinds]
+        direction = self._in_terms_of_basis(pattern)
         row, step = _first_exhausted(self.uses, direction)
+        self._pivot(row, pattern, direction)
+        self.uses = np.maximum(self.uses - step * direction, 0)
+        self.uses[row] = step
+
+    def _in_terms_of_basis(self, pattern: np.ndarray) -> np.ndarray:
+        kinds = np.flatnonzero(pattern)
+        return (self._inverse[:, kinds] * pattern[kinds]).sum(axis=1)
+
+    def _pivot(self, row: int, pattern: np.ndarray, direction: np.ndarray) -> None:
         pivot_row = self._inverse[row] / direction[row]
         self.prices -= (direction.sum() - 1) * pivot_row
-        self.uses = np.maximum(self.uses - step * direction, 0)
         changed = np.flatnonzero(np.abs(direction) > _EPSILON)
         self._inverse[changed] -= np.outer(direction[changed], pivot_row)
-        self.patterns[row], self.uses[row], self._inverse[row] = pattern, step, pivot_row
+        self.patterns[row], self._inverse[row] = pattern, pivot_row
 
 
 def _first_exhausted(stock: np.ndarray, rate: np.ndarray) -> tuple[int, float]:
