@@ -39,6 +39,9 @@ PART_SHINGLES = 1 << 19
 _MIN_EXTENSION = 2
 _EXTENSION_SHARE = 4
 
+# The filter of the visiting rows has at most this many words of 64 bits, so it can be broadcast.
+_FILTER_WORDS = 1 << 20
+
 _NODE = "struct<doc_id: bigint, set_id: bigint>"
 
 
@@ -91,7 +94,7 @@ def _classes(documents: DataFrame, shingle_words: int, similarity: float) -> Dat
     rows = ScratchTable(described.withColumn("set_id", F.monotonically_increasing_id())).rows
     can_link = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
     sets = _distinct_sets(rows.where(can_link))
-    tiles = _tiles(_visits(sets, threshold).join(texts.drop("doc_id"), "row_key"), shingler)
+    tiles = _tiles(_with_texts(_visits(sets, threshold), texts), shingler)
     joined = map_groups(
         tiles,
         ["host", "low", "high"],
@@ -181,6 +184,18 @@ def _least_shared(size: Column, threshold: Fraction) -> Column:
     return F.least(extension, smallest)
 
 
+def _with_texts(visits: DataFrame, texts: DataFrame) -> DataFrame:
+    """Join the visits' texts. A Bloom filter keeps nearly all other texts out of the shuffle."""
+    hashed = F.xxhash64("row_key")
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(_FILTER_WORDS)).alias("word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, F.lit(64)).cast("int"))
+    marks = visits.groupBy(word).agg(F.bit_or(bit).alias("bits"))
+    marked = texts.select("row_key", "text", word).join(F.broadcast(marks), "word")
+    likely = marked.where(bit.bitwiseAND(F.col("bits")) != 0).select("row_key", "text")
+    # Both sides grow with the corpus, so neither is ever broadcast.
+    return visits.join(likely.hint("merge"), "row_key")
+
+
 def _tiles(visits: DataFrame, shingler: Shingler) -> DataFrame:
     """Each visiting set, whole, in every tile (``low``, ``high``) that its ``part`` belongs to."""
     whole = replace_text(
