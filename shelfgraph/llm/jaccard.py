@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from shelfgraph.algorithms.components import connected_components
 from shelfgraph.llm.arrays import offsets_of, ranges
 from shelfgraph.llm.prefix_tree import PrefixTree
-from shelfgraph.llm.scratch import ScratchTable
+from shelfgraph.llm.scratch import ScratchTable, WriteScratch, scratch_tables
 from shelfgraph.llm.shingles import Shingler
 from shelfgraph.llm.tasks import map_groups, replace_text
 from shelfgraph.llm.words import binary_column
@@ -86,22 +86,29 @@ def _classes(documents: DataFrame, shingle_words: int, similarity: float) -> Dat
     threshold = Fraction(similarity).limit_denominator(1_000_000)
     texts = documents.select(F.col("doc_id").cast("bigint"), _row_key().alias("row_key"), "text")
     shingler = Shingler.fit(documents, shingle_words)
+    with scratch_tables() as write:
+        return ScratchTable(_join(texts, shingler, threshold, write)).rows
+
+
+def _join(
+    texts: DataFrame, shingler: Shingler, threshold: Fraction, write: WriteScratch
+) -> DataFrame:
     described = replace_text(
         texts,
         partial(_describe, shingler, threshold),
         "n_shingles bigint, fingerprint binary, prefix array<bigint>",
     )
-    rows = ScratchTable(described.withColumn("set_id", F.monotonically_increasing_id())).rows
+    rows = write(described.withColumn("set_id", F.monotonically_increasing_id())).rows
     can_link = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
-    sets = _distinct_sets(rows.where(can_link))
-    tiles = _tiles(_with_texts(_visits(sets, threshold), texts), shingler)
+    sets = _distinct_sets(rows.where(can_link), write)
+    tiles = _tiles(_with_texts(_visits(sets, threshold, write), texts), shingler)
     joined = map_groups(
         tiles,
         ["host", "low", "high"],
         partial(_join_tile, threshold),
         f"src {_NODE}, dst {_NODE}, links bigint",
     )
-    found = ScratchTable(joined).rows
+    found = write(joined).rows
     components = connected_components(found).withColumnRenamed("id", "node")
     links = found.groupBy(F.col("src").alias("node")).agg(F.sum("links").alias("links"))
     verdicts = sets.rows.join(components.join(links, "node"), "node", "left").select(
@@ -116,6 +123,7 @@ def _classes(documents: DataFrame, shingle_words: int, similarity: float) -> Dat
         .unionByName(rows.where(~can_link).drop("prefix").withColumns(alone))
         .withColumn("component_id", F.col("first.doc_id"))
         .withColumn("is_first", F.col("first.set_id") == F.col("set_id"))
+        .drop("fingerprint", "set_id", "first")
     )
 
 
@@ -132,24 +140,24 @@ def _describe(shingler: Shingler, threshold: Fraction, texts: pa.Array) -> dict:
     }
 
 
-def _distinct_sets(rows: DataFrame) -> ScratchTable:
+def _distinct_sets(rows: DataFrame, write: WriteScratch) -> ScratchTable:
     """Each set once, as its first row's ``node``, with the number of ``copies``."""
     node = F.struct("doc_id", "set_id").alias("node")
     first = F.min(F.struct(node, "set_id", "row_key", "n_shingles", "prefix")).alias("first")
     sets = rows.groupBy("fingerprint").agg(first, F.count("*").alias("copies"))
     sets = sets.select("fingerprint", "copies", "first.*")
-    return ScratchTable(sets, sets=F.count("*"), most_copies=F.max("copies"))
+    return write(sets, sets=F.count("*"), most_copies=F.max("copies"))
 
 
-def _visits(sets: ScratchTable, threshold: Fraction) -> DataFrame:
+def _visits(sets: ScratchTable, threshold: Fraction, write: WriteScratch) -> DataFrame:
     """Each set with every ``host`` home in which it meets others, and that home's ``parts``."""
     held = sets.rows.select("set_id", "n_shingles", F.explode("prefix").alias("shingle"))
     counted = held.groupBy("shingle").agg(F.count("*").alias("holders"))
-    popular = ScratchTable(counted.where("holders > 1"), most=F.max("holders"))
+    popular = write(counted.where("holders > 1"), most=F.max("holders"))
     hot = HotKeys.of(held, "shingle", row_count=popular.totals["most"])
     home = F.max(F.struct("holders", "shingle")).over(Window.partitionBy("set_id"))
     housed = salted_join(held, popular.rows, "shingle", hot=hot).withColumn("home", home)
-    shared = ScratchTable(housed.drop("holders")).rows
+    shared = write(housed.drop("holders")).rows
     hosts = shared.groupBy("shingle", F.col("home").alias("host")).agg(
         F.min("n_shingles").alias("smallest"),
         F.max("n_shingles").alias("largest"),
@@ -157,7 +165,7 @@ def _visits(sets: ScratchTable, threshold: Fraction) -> DataFrame:
     )
     size, (above, below) = F.col("n_shingles"), threshold.as_integer_ratio()
     fits = (size * below >= F.col("smallest") * above) & (size * above <= F.col("largest") * below)
-    visits = ScratchTable(
+    visits = write(
         salted_join(shared, hosts, "shingle", hot=hot)
         .where(fits & F.expr("host <> home OR residents > 1"))
         .groupBy("set_id", "n_shingles", "home", "host")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+
 from pyspark.sql import Column, DataFrame, Observation
 
 from shelfgraph.session import default_settings
@@ -58,3 +61,19 @@ class ScratchTable:
         spark = self.rows.sparkSession
         folder = spark._jvm.org.apache.hadoop.fs.Path(own_path)
         folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+WriteScratch = Callable[..., ScratchTable]
+
+
+@contextmanager
+def scratch_tables() -> Iterator[WriteScratch]:
+    """A function that makes a `ScratchTable`. All that it has made are released at the end."""
+    with ExitStack() as releases:
+
+        def write(rows: DataFrame, **measures: Column) -> ScratchTable:
+            table = ScratchTable(rows, **measures)
+            releases.callback(table.release)
+            return table
+
+        yield write
