@@ -52,11 +52,12 @@ class EliasFano:
         wanted = values & ((1 << self._width) - 1)
         searching = np.flatnonzero(low < high)
         while len(searching):
-            middle = (low[searching] + high[searching]) >> 1
+            first, stop = low[searching], high[searching]
+            middle = (first + stop) >> 1
             is_below = self._low(middle) < wanted[searching]
-            low[searching[is_below]] = middle[is_below] + 1
-            high[searching[~is_below]] = middle[~is_below]
-            searching = searching[low[searching] < high[searching]]
+            low[searching] = first = first + is_below * (middle + 1 - first)
+            high[searching] = stop = middle + is_below * (stop - middle)
+            searching = searching[np.flatnonzero(first < stop)]
         return low
 
     def _low(self, places: np.ndarray) -> np.ndarray:

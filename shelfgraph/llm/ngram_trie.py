@@ -14,11 +14,14 @@ import numpy as np
 import pyarrow as pa
 
 from shelfgraph.llm import elias_fano, shared_files
-from shelfgraph.llm.arrays import offsets_of
+from shelfgraph.llm.arrays import offsets_of, sort_order, starts_run
 from shelfgraph.llm.elias_fano import EliasFano
 
 _CODES = 256
 
+# So many paths and their intermediate results fit the processor's cache.
+_PATHS_PER_WALK = 1 << 15
+
 
 def write_arrays(uri: str, arrays: dict[str, np.ndarray]) -> None:
     """Store arrays in an uncompressed Arrow file."""
@@ -58,17 +61,40 @@ def build_levels(*levels: tuple[np.ndarray, np.ndarray, np.ndarray]) -> dict[str
 
 
 def path_weights(arrays: dict[str, np.ndarray], paths: Sequence[np.ndarray]) -> np.ndarray:
-    """For each path, a word on every level, the sum of the weights as far as the trie has it."""
-    totals = np.zeros(len(paths[0]))
-    alive = np.arange(len(totals))
-    nodes = np.zeros_like(alive)
-    for depth, wanted in enumerate(paths):
-        pointers, words = EliasFano(arrays[f"pointers{depth}"]), EliasFano(arrays[f"words{depth}"])
-        # Node n is value n + 1 of its level, so the value before a range is the range's base.
-        before, last = pointers[nodes], pointers[nodes + 1]
-        values = words[before] + wanted[alive]
-        places = words.successor(values, before + 1, last + 1)
-        found = np.flatnonzero((places <= last) & (words[np.minimum(places, last)] == values))
-        alive, nodes = alive[found], places[found] - 1
-        totals[alive] += arrays[f"codebook{depth}"][arrays[f"codes{depth}"][nodes]]
+    """For each path, a word on every level, the sum of the weights as far as the trie has it.
+
+    Paths are walked in sorted order, so a common beginning is searched once and the file is read
+    from front to back.
+    """
+    levels = [_Level(arrays, depth) for depth in range(len(paths))]
+    order, totals = sort_order(*paths), np.zeros(len(paths[0]))
+    for start in range(0, len(order), _PATHS_PER_WALK):
+        alive = order[start : start + _PATHS_PER_WALK]
+        nodes = np.zeros_like(alive)
+        for level, words in zip(levels, paths):
+            wanted = words[alive]
+            is_new = starts_run(nodes, wanted)
+            nodes = level.children(nodes[is_new], wanted[is_new])[np.cumsum(is_new) - 1]
+            found = np.flatnonzero(nodes >= 0)
+            alive, nodes = alive[found], nodes[found]
+            totals[alive] += level.weights(nodes)
     return totals
+
+
+class _Level:
+    def __init__(self, arrays: dict[str, np.ndarray], depth: int):
+        self._pointers = EliasFano(arrays[f"pointers{depth}"])
+        self._words = EliasFano(arrays[f"words{depth}"])
+        self._codes, self._codebook = arrays[f"codes{depth}"], arrays[f"codebook{depth}"]
+
+    def children(self, parents: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """The node that each parent has for the word, or -1."""
+        # Node n is value n + 1 of its level, so the value before a range is the range's base.
+        before, last = self._pointers[parents], self._pointers[parents + 1]
+        values = self._words[before] + words
+        places = self._words.successor(values, before + 1, last + 1)
+        is_found = (places <= last) & (self._words[np.minimum(places, last)] == values)
+        return places * is_found - 1
+
+    def weights(self, nodes: np.ndarray) -> np.ndarray:
+        return self._codebook[self._codes[nodes]]
