@@ -12,6 +12,7 @@ advance. A text's score is then the plain sum of the weights of all n-grams that
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 
@@ -39,6 +40,9 @@ from shelfgraph.llm.words import Words
 # A shard is made for this much training text, and a task scores as much text against a shard.
 SHARD_TEXT_BYTES = 5 << 20
 
+# Shards beyond the busiest ones get the usual number of readers. That steers tasks, never scores.
+_MAX_BUSY_SHARDS = 10_000
+
 # The boundary stands before and after every text; its id is its hash too. Unseen words share an id.
 _BOUNDARY, _UNSEEN, _FIRST_ID = range(3)
 
@@ -59,6 +63,8 @@ class LanguageModel:
     n_distinct: int = 0
     bigram_discount: float = 0.0
     trigram_discount: float = 0.0
+    # The shards with far more than their share of the tokens, in order, each with its share.
+    busy_shards: Sequence[Sequence[float]] = ()
 
     @classmethod
     def train(cls, documents: DataFrame, folder: str) -> LanguageModel:
@@ -116,10 +122,8 @@ class LanguageModel:
         encoded = ScratchTable(deliver(with_ids, self._encode), "kind").rows
         blocks.release()
         found.release()
-        # More text than the model was made for is spread over several readers of each shard.
-        lanes = 1 + blocks.totals["bytes"] // (2 * SHARD_TEXT_BYTES * self.n_shards)
-        addresses = F.sequence("target", F.lit(lanes * self.n_shards - 1), F.lit(self.n_shards))
-        readers = shards.withColumn("target", F.explode(addresses))
+        lanes = _Lanes(self.n_shards, self.busy_shards, blocks.totals["bytes"] / SHARD_TEXT_BYTES)
+        readers = open_each(shards, lanes.copy_to_readers)
         queries = open_each(of_kind(encoded, "tokens"), partial(self._send_queries, lanes))
         weights = deliver([readers, queries], partial(_look_up_ngrams, tries))
         return deliver([of_kind(encoded, "rows"), weights], _add_up, _SCORES)
@@ -156,7 +160,7 @@ class LanguageModel:
         ids[words.keys[0] == _BOUNDARY] = _BOUNDARY
         yield inbox.answer("words", words.spread(ids))
         yield inbox.keep("vocabulary", words.keys[0], ids, counts)
-        yield _totals(inbox, counts.sum(), len(counts), 0, 0, 0, 0)
+        yield _totals(inbox, counts.sum(), len(counts), 0, 0, 0, 0, 0)
 
     def _send_trigrams(self, inbox: Inbox) -> Batches:
         (ids,), (codes,) = inbox.records("answer to words", 1), inbox.records("codes", 1)
@@ -167,10 +171,14 @@ class LanguageModel:
     def _with_totals(self, kept: DataFrame) -> LanguageModel:
         """Sum the shards' totals, and estimate discounts from the n-grams seen once or twice."""
         sums = (F.coalesce(F.sum(F.col("plain")[n]), F.lit(0)) for n in range(6))
-        n_tokens, n_distinct, *seen = of_kind(kept, "totals").agg(*sums).first()
+        totals = of_kind(kept, "totals")
+        n_tokens, n_distinct, *seen = totals.agg(*sums).first()
         bigram, trigram = ((n1 + 1) / (n1 + 2 * n2 + 2) for n1, n2 in (seen[:2], seen[2:]))
         sized = replace(self, n_tokens=n_tokens, n_distinct=n_distinct)
-        return replace(sized, bigram_discount=bigram, trigram_discount=trigram)
+        share = (F.col("plain")[6] / max(n_tokens, 1)).alias("share")
+        busy = totals.select("target", share).where(F.col("share") > 2 / self.n_shards)
+        listed = sorted(map(list, busy.orderBy(F.desc("share")).take(_MAX_BUSY_SHARDS)))
+        return replace(sized, bigram_discount=bigram, trigram_discount=trigram, busy_shards=listed)
 
     def _send_contexts(self, inbox: Inbox) -> Batches:
         """Tell each context's own shard how many n-grams follow it here, and their summed count."""
@@ -253,17 +261,41 @@ class LanguageModel:
         yield inbox.keep_rows(pa.record_batch(scores))
         yield inbox.keep("tokens", ids[codes])
 
-    def _send_queries(self, lanes: int, inbox: Inbox) -> Batches:
+    def _send_queries(self, lanes: _Lanes, inbox: Inbox) -> Batches:
         """Send each distinct trigram of each text to its shard, with how often the text has it."""
         previous, last, earliest = _paths(*inbox.records("tokens", 1))
         texts = np.cumsum(previous == _BOUNDARY) - 1
         seen = np.flatnonzero((previous != _UNSEEN) & (last != _UNSEEN))
         queries = Groups(texts[seen], previous[seen], last[seen], earliest[seen])
-        lane = hash_rows(np.array([inbox.address]))[0] % lanes
-        readers = self._shard_of(*queries.keys[1:3]) + lane * self.n_shards
+        readers = lanes.readers_for(inbox.address, self._shard_of(*queries.keys[1:3]))
         yield inbox.send("queries", readers, *queries.keys, queries.sizes)
 
 
+@dataclass(frozen=True)
+class _Lanes:
+    """Spreads the queries of a shard over as many readers of its file as keep each task small.
+
+    That takes several for a common pair of words, or for more text than the model was made for.
+    """
+
+    n_shards: int
+    busy_shards: Sequence[Sequence[float]]
+    shards_of_text: float
+
+    def copy_to_readers(self, inbox: Inbox) -> Batches:
+        for lane in range(self._counts(np.array([inbox.address]))[0]):
+            yield inbox.send_rows(inbox.address + lane * self.n_shards, inbox.rows())
+
+    def readers_for(self, block: int, shards: np.ndarray) -> np.ndarray:
+        return shards + hash_rows(np.array([block])) % self._counts(shards) * self.n_shards
+
+    def _counts(self, shards: np.ndarray) -> np.ndarray:
+        busy, shares = np.array([*self.busy_shards, (self.n_shards, 0)]).T
+        places = np.searchsorted(busy, shards)
+        share = np.where(busy[places] == shards, shares[places], 1 / self.n_shards)
+        return 1 + (share * self.shards_of_text / 2).astype(np.int64)
+
+
 def _paths(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each token's path in a trie: the word before it, itself, and the word before those."""
     previous = np.roll(tokens, 1)
@@ -301,7 +333,10 @@ def _in_units(log_probabilities: np.ndarray) -> np.ndarray:
 
 
 def _totals(inbox: Inbox, *numbers: int) -> pa.RecordBatch:
-    """One record, so a plain parcel: tokens, words, then bigrams and trigrams seen once, twice."""
+    """Tokens, words, bigrams and trigrams seen once and twice, and the n-grams' summed count.
+
+    As a single record this is a plain parcel, which Spark can sum.
+    """
     return inbox.keep("totals", *np.array(numbers)[:, None])
 
 
@@ -312,7 +347,8 @@ def _merge(inbox: Inbox) -> Batches:
     yield inbox.keep("trigrams", *trigrams.keys, counts)
     shard = _Counts(*trigrams.keys, counts)
     orders = shard.bigram_counts, shard.trigram_counts
-    yield _totals(inbox, 0, 0, *((order == times).sum() for order in orders for times in (1, 2)))
+    seen = ((order == times).sum() for order in orders for times in (1, 2))
+    yield _totals(inbox, 0, 0, *seen, counts.sum())
 
 
 def _shard_arrays(tries: str, inbox: Inbox) -> dict[str, np.ndarray] | None:

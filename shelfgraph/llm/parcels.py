@@ -122,7 +122,7 @@ class Inbox:
         return len(self._of_kind(_ROWS)) > 0
 
     def rows(self) -> pa.RecordBatch:
-        """The rows that `write_blocks` or `keep_rows` put under this address."""
+        """The rows that `write_blocks` or `send_rows` put under this address."""
         return pa.ipc.open_stream(self._of_kind(_ROWS)["packed"][0].as_py()).read_next_batch()
 
     def records(self, kind: str, width: int) -> np.ndarray:
@@ -151,9 +151,13 @@ class Inbox:
         """A parcel of records for the next step at this address."""
         return self.send(kind, np.full(len(columns[0]), self.address), *columns)
 
+    def send_rows(self, target: int, rows: pa.RecordBatch) -> pa.RecordBatch:
+        """A parcel of rows of any types."""
+        return _rows_parcel(target, rows, len(rows))
+
     def keep_rows(self, rows: pa.RecordBatch) -> pa.RecordBatch:
-        """A parcel of rows, of any types, for the next step at this address."""
-        return _rows_parcel(self.address, rows, len(rows))
+        """A parcel of rows for the next step at this address."""
+        return self.send_rows(self.address, rows)
 
     def answer(self, kind: str, *columns: np.ndarray) -> pa.RecordBatch:
         """Parcels that take one record back for each of the `records` of a kind."""

@@ -96,12 +96,12 @@ def test_the_plain_model_is_a_distribution():
 
 
 def test_scores_equal_the_plain_model_up_to_quantisation(spark, many_blocks, tmp_path):
-    training = awkward_documents()
+    training = [*awkward_documents(), (77, "of " * 12_000)]
     rows = training + awkward_documents(1) + awkward_documents(2)
     documents = with_clashes(table(spark, training), "kind")
     trained = LanguageModel.train(documents, tmp_path / "a model")
     model, plain = LanguageModel.load(spark, trained.folder), PlainModel(t for _, t in training)
-    assert model == trained and model.n_shards > 5
+    assert model == trained and model.n_shards > 5 and model.busy_shards
     assert (model.n_tokens, model.n_distinct) == (plain.words.total(), len(plain.words))
 
     scores = tuples(model.score(with_clashes(table(spark, rows), "score", "target")))
