@@ -123,7 +123,7 @@ class _Shard:
         item_at = owners_of(words.lengths + 1)
         least = np.minimum(words.lengths, window)[item_at]
         for length, in_test, in_text in self._suffixes.matches(own_code[codes], least):
-            self._match_ends[in_text] = in_text + length
+            np.maximum.at(self._match_ends, in_text, in_text + length)
             document, item = np.searchsorted(self._offsets, in_text, "right") - 1, item_at[in_test]
             first = _first_of_each(document, item, in_text, in_test)
             columns = [

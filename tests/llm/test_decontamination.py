@@ -5,7 +5,11 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 
+from shelfgraph.llm import decontamination
 from shelfgraph.llm.decontamination import find_contamination, longest_matches, remove_contaminated
 from shelfgraph.llm.suffix_array import SuffixArray
 from tests.llm.corpus import awkward_documents, edited, prose, table, with_clashes
@@ -69,6 +73,40 @@ def test_findings_equal_a_plain_search(spark, many_blocks):
     assert_same_rows(remove_contaminated(documents, benchmark), clean)
 
 
+def numbered_words(count):
+    return " ".join(f"w{n}" for n in range(count))
+
+
+@pytest.mark.parametrize("sizes_by_file", [[[12, 5]], [[12], [5]], [[40, 13, 20]], [[5, 12]]])
+def test_items_that_share_an_opening_are_found_across_batches(sizes_by_file, tmp_path, monkeypatch):
+    # Spark's workers would not see this setting, so the search runs in this process.
+    monkeypatch.setattr(decontamination, "_BATCH_ITEMS", 1)
+    items, item_files = [], []
+    for number, sizes in enumerate(sizes_by_file):
+        ids, texts = [*map(str, sizes)], [*map(numbered_words, sizes)]
+        path = tmp_path / f"{number}.parquet"
+        pq.write_table(pa.table({"item_id": ids, "text": texts}), path)
+        items += zip(ids, texts)
+        item_files.append(path.as_uri())
+    text = numbered_words(200)
+    (found,) = pa.table(decontamination._search(item_files, 13, 5, pa.array([text]))).to_pylist()
+    matches = [tuple(match.values()) for match in found.pop("matches")]
+    assert (*found.values(), matches) == plain_findings(text, items)
+    assert found["contaminated"]
+
+
+def test_a_benchmark_of_several_batches_removes_what_a_small_one_does(spark):
+    unrelated = [f"other{n}" for n in range(2 * decontamination._BATCH_ITEMS)]
+    # Among so many openings, some are searched after their whole item in any order of the items.
+    wholes = [numbered_words(12).replace("w", f"d{n}w") for n in range(40)]
+    openings = [" ".join(whole.split()[:5]) for whole in wholes]
+    benchmark = table(spark, list(enumerate([*wholes, *unrelated, *openings])), BENCHMARK)
+    documents = table(spark, [(n, whole + " filler" * 188) for n, whole in enumerate(wholes)])
+    found = find_contamination(documents, benchmark).select("n_words", "n_hit", "contaminated")
+    assert_same_rows(found, [(200, 12, True)] * len(wholes))
+    assert remove_contaminated(documents, benchmark).isEmpty()
+
+
 def test_the_longest_match_of_an_item_is_located(spark):
     rows = [(3, "x b c d e"), (2, "x y b c d e"), (1, "a b c")]
     benchmark = table(spark, [(7, "a b c d e")], BENCHMARK)
