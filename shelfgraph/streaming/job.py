@@ -89,6 +89,11 @@ class StreamJob:
         with self._running(availableNow=True) as query:
             query.awaitTermination()
 
+    def drain_paced(self) -> None:
+        """Run a batch every second until the sources hold no more, and stop."""
+        with self._running(processingTime=f"{WINDOW_SECONDS} seconds") as query:
+            query.processAllAvailable()
+
     def stop_soon(self) -> None:
         """Ask a running job to end at its next `leave_if_stopping`, whatever is still unread."""
         self._is_stopping = True

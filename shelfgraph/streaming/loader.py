@@ -15,8 +15,8 @@ from shelfgraph.sinks.change_log import WRITE_ID, ChangeLog, Part
 from shelfgraph.sinks.graph import Graph
 from shelfgraph.sinks.metrics import RunMetrics
 from shelfgraph.sources.topics import DEFAULT_MAX_RATE, Topic
-from shelfgraph.streaming.job import DEFAULT_IDLE_WINDOWS, WINDOW_SECONDS, Batch, StreamJob
-from shelfgraph.streaming.pacing import Fetch
+from shelfgraph.streaming.job import DEFAULT_IDLE_WINDOWS, Batch, StreamJob
+from shelfgraph.streaming.pacing import Cut, Fetch
 from shelfgraph.workspace import cached
 
 DEFAULT_CONSUMER = "loader"
@@ -65,10 +65,10 @@ class LoadingJob(StreamJob):
     def _work_off(self, fetched: Batch) -> None:
         graph, source, (number,) = self._loader.graph, *fetched.part
         last_fetch, last_end = graph.receipt_log.position(source) or (None, 0)
-        fetch, due = Fetch(fetched.rows), 0.0
-        for cut in fetch.cuts(self._max_rate, last_end if last_fetch == number else 0):
+        fetch = Fetch(fetched.rows)
+
+        def load(cut: Cut) -> None:
             self.leave_if_stopping()
-            time.sleep(max(due - time.monotonic(), 0))
             started, part = time.monotonic(), Part(source, (number, cut.end))
             records = {t: cut.records.where(F.col("topic") == t).drop("topic") for t in cut.sizes}
             with cached(self._loader.parse(records)) as parsed:
@@ -76,7 +76,8 @@ class LoadingJob(StreamJob):
             graph.tidy()
             self.batches_loaded += 1
             self.on_batch_loaded(LoadedBatch(part, cut.records, fetch, time.monotonic() - started))
-            due = started + WINDOW_SECONDS
+
+        fetch.feed(graph.spark, load, self._max_rate, last_end if last_fetch == number else 0)
 
 
 def load_until_idle(

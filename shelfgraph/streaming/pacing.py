@@ -2,20 +2,23 @@
 
 Spark can limit only a whole micro-batch, and a file source only by whole files. So a micro-batch, a
 *fetch*, takes all records that are waiting, and is cut here by their rank within their partition.
+The cuts of a backlog are the micro-batches of a second query, whose trigger sets their pace.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from shelfgraph import files
 from shelfgraph.operators.ordered import OrderedGroups
 from shelfgraph.sources.topics import RECORD_KEY
+from shelfgraph.streaming.job import Batch, StreamJob
 from shelfgraph.workspace import scratch_folder
 
 _PARTITION = RECORD_KEY[:2]
@@ -50,30 +53,37 @@ class Fetch:
             .collect()
         )
 
-    def cuts(self, max_rate: int | None, start: int = 0) -> Iterator[Cut]:
-        """From rank ``start`` on, at most ``max_rate`` records of each partition at a time.
+    def feed(
+        self, spark: SparkSession, load: Callable[[Cut], None], max_rate: int | None, start: int = 0
+    ) -> None:
+        """From rank ``start`` on, load at most ``max_rate`` records of each partition at a time.
 
         The same fetch is always cut in the same places. A backlog is first sorted into a scratch
-        folder for each cut, so that each reads only its own rows.
+        folder for each cut, so that each reads only its own rows, and a query of ``spark`` then
+        loads one cut for each trigger.
         """
         longest = max((partition.records for partition in self.partitions), default=0)
         rate = max_rate or _ALL
         if start >= longest:
             return
         if start == 0 and longest <= rate:
-            yield Cut(self._records, _ALL, self._sizes(0, rate))
+            load(Cut(self._records, _ALL, self._sizes(0, rate)))
             return
-        spark = self._records.sparkSession
         distinct = self._records.dropDuplicates(list(RECORD_KEY))
         ranked = OrderedGroups.by_number(distinct, _PARTITION, "record_offset").numbered("rank", 0)
         number = F.expr(f"(rank - {start}) div {rate}")
         waiting = ranked.rows.where(F.col("rank") >= start).withColumn("cut", number).drop("rank")
+        firsts = range(start, longest, rate)
         with scratch_folder(spark) as folder:
             waiting.write.partitionBy("cut").parquet(folder)
-            for number, first in enumerate(range(start, longest, rate)):
-                records = spark.read.schema(self._records.schema).parquet(f"{folder}/cut={number}")
+
+            def load_cut(number: int) -> None:
+                first, reader = firsts[number], self._records.sparkSession.read
+                records = reader.schema(self._records.schema).parquet(f"{folder}/cut={number}")
                 end = first + rate if first + rate < longest else _ALL
-                yield Cut(records, end, self._sizes(first, rate))
+                load(Cut(records, end, self._sizes(first, rate)))
+
+            _stream_cuts(spark, folder, len(firsts), load_cut)
 
     def _sizes(self, first: int, rate: int) -> dict[str, list[int]]:
         sizes: dict[str, list[int]] = {}
@@ -81,3 +91,20 @@ class Fetch:
             if partition.records > first:
                 sizes.setdefault(partition.topic, []).append(min(partition.records - first, rate))
         return sizes
+
+
+def _stream_cuts(spark: SparkSession, folder: str, count: int, load: Callable[[int], None]) -> None:
+    """Run a micro-batch for each cut, by streaming as many marker files one at a time.
+
+    Spark takes files in the order of their times, which can tie, so a batch's number names its cut.
+    """
+    for number in range(count):
+        files.write_text(spark, f"{folder}/ready/{number}", str(number))
+    markers = spark.readStream.option("maxFilesPerTrigger", 1).text(f"{folder}/ready")
+    job = StreamJob(
+        markers, lambda batch: load(*batch.part.position), f"{folder}/progress", prefetch=False
+    )
+    job.drain_paced()
+    # A query that is stopped from outside ends quietly, but its fetch must not count as done.
+    if job.batches_done < count:
+        raise InterruptedError("the backlog's query was stopped before its last cut")

@@ -4,6 +4,7 @@ import json
 from datetime import datetime, timezone
 
 import pytest
+from pyspark.sql.streaming import StreamingQuery
 
 from shelfgraph.loading import Loader
 from shelfgraph.plans import loads, operations
@@ -90,6 +91,36 @@ def test_no_partition_exceeds_the_rate_even_in_a_large_file_that_comes_late(grap
     assert graph.size() == {"vertex": 16, "edge": 16}
 
 
+def _micro_batch(spark) -> tuple[str, str]:
+    """The query and the number of the micro-batch that this thread is working on."""
+    names = "sql.streaming.queryId", "streaming.sql.batchId"
+    return tuple(map(spark.sparkContext.getLocalProperty, names))
+
+
+def test_each_cut_of_a_backlog_is_a_micro_batch(spark, graph, tmp_path):
+    _write_reviews(tmp_path / "reviews" / "0.parquet", range(5))
+    job = LoadingJob(Loader(graph), {"reviews": FileTopic(str(tmp_path / "reviews"))}, max_rate=2)
+    offsets = {}
+
+    def note(batch):
+        offsets[_micro_batch(spark)] = sorted(row.record_offset for row in batch.records.collect())
+
+    job.on_batch_loaded = note
+    job.drain()
+    assert list(offsets.values()) == [[0, 1], [2, 3], [4]]
+    assert not spark.streams.active
+
+
+def test_a_backlog_whose_query_is_stopped_from_outside_is_not_lost(graph, tmp_path, monkeypatch):
+    _write_reviews(tmp_path / "reviews" / "0.parquet", range(5))
+    topics = {"reviews": FileTopic(str(tmp_path / "reviews"))}
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="before its last cut"):
+        patch.setattr(StreamingQuery, "processAllAvailable", StreamingQuery.stop)
+        LoadingJob(Loader(graph), topics, max_rate=2).drain()
+    LoadingJob(Loader(graph), topics).drain()
+    assert graph.receipts().count() == 5
+
+
 @pytest.mark.parametrize("first, max_rate", [(12, 20), (12, 10), (5, 10)])
 def test_a_resumed_load_takes_what_the_topic_has_gained(spark, tmp_path, first, max_rate):
     write_rows(tmp_path / "metadata_topic.parquet", "metadata_topic", [])
