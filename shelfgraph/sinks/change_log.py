@@ -9,16 +9,21 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from shelfgraph.files import Manifest
+from shelfgraph import files
 from shelfgraph.frames import conform, empty_table
 from shelfgraph.sinks.tables import FOLDER, split_writer
 
 # The folder column that tells which write a row came from: its start, in epoch nanoseconds.
 WRITE_ID = "write_id"
 
-# `ChangeLog.tidy` folds this many streamed writes of about the same size into one.
+# `ChangeLog.tidy` folds this many streamed writes into one.
 PARTS_PER_COMPACTION = 64
 
+# A fold under this size joins the next. Else a stream would rewrite its whole history every time.
+SMALL_FOLD_BYTES = 64 << 20
+
+_STREAMED = "streamed"
+
 Fold = Callable[[DataFrame], DataFrame]
 
 
@@ -48,7 +53,7 @@ class ChangeLog:
 
     A write costs as much as its batch, however large the table has grown. What a failed or repeated
     attempt leaves behind is never read, and nothing is ever overwritten or deleted. The manifest
-    holds the live writes and the last position of each source, so it does not grow with a stream.
+    holds the live writes and the last position of each source, not an entry for each past batch.
     """
 
     def __init__(
@@ -63,8 +68,8 @@ class ChangeLog:
         self.path = path
         self.schema = T.DataType.fromDDL(schema) if isinstance(schema, str) else schema
         self.split_by = split_by
-        # A write is listed with how often `tidy` has folded its rows; with null if it never may.
-        self._manifest = Manifest(spark, f"{path}/_commits", {"writes": [], "sources": {}})
+        # A write is listed with a mark if `tidy` may fold its rows; with null if it never may.
+        self._manifest = files.Manifest(spark, f"{path}/_commits", {"writes": [], "sources": {}})
 
     def create(self) -> None:
         """Write the table without rows, so that other tools can see its columns and types."""
@@ -80,11 +85,11 @@ class ChangeLog:
 
     def commit(self, write_id: int, part: Part | None) -> None:
         """Make a staged write count."""
-        level = 0 if part and part.position else None
+        mark = _STREAMED if part and part.position else None
         source = {part.source: [list(part.position), write_id]} if part else {}
         self._manifest.update(
             lambda old: {
-                "writes": [*old["writes"], [write_id, level]],
+                "writes": [*old["writes"], [write_id, mark]],
                 "sources": old["sources"] | source,
             }
         )
@@ -142,28 +147,27 @@ class ChangeLog:
         Writers and readers can go on meanwhile, because the replaced folders stay where they are.
         """
         if writes := self.writes():
-            self._replace(writes, fold, None)
+            self._replace(writes, self._stage_fold(writes, fold), None)
 
     def tidy(self, fold: Fold) -> None:
-        """Compact the small writes of streams, where many of one level have gathered.
+        """Fold the writes of streams into one new folder, in one job, once many have gathered.
 
-        A stream that calls this keeps few folders, and rewrites each of its rows a number of times
-        that grows with the logarithm of its batches. Bulk loads and compactions are never touched.
+        Bulk loads, compactions and folds that have reached `SMALL_FOLD_BYTES` are never touched, so
+        the number of folders follows the table's size, not the number of its batches.
         """
-        level = 0
-        while len(writes := self._writes_of(level)) >= PARTS_PER_COMPACTION:
-            level += 1
-            self._replace(writes, fold, level)
-
-    def _writes_of(self, level: int) -> list[int]:
-        return [write_id for write_id, its in self._manifest.read()["writes"] if its == level]
+        writes = [write for write, mark in self._manifest.read()["writes"] if mark is not None]
+        if len(writes) >= PARTS_PER_COMPACTION:
+            write_id = self._stage_fold(writes, fold)
+            is_small = files.size(self.spark, self.folder(write_id)) < SMALL_FOLD_BYTES
+            self._replace(writes, write_id, _STREAMED if is_small else None)
 
-    def _replace(self, writes: Sequence[int], fold: Fold, level: int | None) -> None:
-        folded = [self.stage(fold(self.read(writes).drop(FOLDER))).write_id, level]
+    def _stage_fold(self, writes: Sequence[int], fold: Fold) -> int:
+        return self.stage(fold(self.read(writes).drop(FOLDER))).write_id
 
+    def _replace(self, writes: Sequence[int], write_id: int, mark: str | None) -> None:
         def replace(old: dict) -> dict:
             others = [write for write in old["writes"] if write[0] not in writes]
             was_overtaken = len(old["writes"]) - len(others) < len(writes)
-            return old if was_overtaken else old | {"writes": [*others, folded]}
+            return old if was_overtaken else old | {"writes": [*others, [write_id, mark]]}
 
         self._manifest.update(replace)

@@ -101,16 +101,32 @@ def test_tidying_keeps_few_parts_and_all_rows(spark, tmp_path, monkeypatch):
         log.write(spark.range(number, number + 1, 1, 1), Part("stream", (number,)))
         log.tidy(lambda rows: rows)
         part_counts.append(len(log.writes()))
-    assert part_counts == [1, 1, 2, 1, 2, 2, 3]
+    assert part_counts == [1] * 7
 
     reopened = ChangeLog(spark, str(tmp_path), "id bigint")
     reopened.write(spark.range(1), Part("stream", (0,)))
     assert_same_rows(reopened.read().select("id"), [(number,) for number in range(7)])
     still_read = reopened.read().inputFiles()
-    assert len(reopened.superseded_folders()) == 8
+    assert len(reopened.superseded_folders()) == 12
     assert not any(old in file for old in reopened.superseded_folders() for file in still_read)
 
 
+def test_tidying_is_one_job_and_leaves_a_large_fold_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(change_log, "PARTS_PER_COMPACTION", 2)
+    log = ChangeLog(spark, str(tmp_path), "id bigint")
+
+    def rows_folded(number: int) -> list[int]:
+        counts = []
+        log.write(spark.range(number, number + 1, 1, 1), Part("stream", (number,)))
+        log.tidy(lambda rows: counts.append(rows.count()) or rows)
+        return counts
+
+    assert [rows_folded(number) for number in range(4)] == [[], [2], [3], [4]]
+    monkeypatch.setattr(change_log, "SMALL_FOLD_BYTES", 1)
+    assert [rows_folded(number) for number in range(4, 7)] == [[5], [], [2]]
+    assert_same_rows(log.read().select("id"), [(number,) for number in range(7)])
+
+
 def test_reloading_and_compacting_change_no_read_and_no_count(spark, graph, odd_data):
     options = LoadOptions(L.ALL_PRODUCT_LABELS)
     Loader(graph, options).load_records(records_by_topic(spark, odd_data.dir))
