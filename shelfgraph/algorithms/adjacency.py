@@ -38,10 +38,20 @@ class Adjacency:
 
     def send(self, messages: DataFrame) -> DataFrame:
         """Pass each row from its node ``id`` to every node that it links to, the new ``id``."""
-        delivered = self._hubs.join(self._links, messages.withColumnRenamed("id", "src"), ["src"])
+        outgoing = never_broadcast(messages.withColumnRenamed("id", "src"))
+        delivered = self._hubs.join(self._links, outgoing, ["src"])
         return delivered.drop("src").withColumnRenamed("dst", "id")
 
 
+def never_broadcast(nodes: DataFrame) -> DataFrame:
+    """Have the next join with ``nodes`` shuffle, however small either side looks.
+
+    Millions of node numbers compress to less than Spark's broadcast threshold. Every iteration
+    would then collect them in one process, and build a hash table of them there.
+    """
+    return nodes.hint("merge")
+
+
 def number_nodes(nodes: DataFrame) -> DataFrame:
     """Add a ``number`` that rises in the order of the rows. It is written down, so it stays.
 
@@ -53,7 +63,8 @@ def number_nodes(nodes: DataFrame) -> DataFrame:
 def map_ends(links: DataFrame, mapping: DataFrame, hubs: HotKeys) -> DataFrame:
     """Links with ``src_value`` and ``dst_value`` from a table of two columns: node and value."""
     for end in ("src", "dst"):
-        links = salted_join(links, mapping.toDF(end, f"{end}_value"), end, hot=hubs)
+        values = never_broadcast(mapping.toDF(end, f"{end}_value"))
+        links = salted_join(links, values, end, hot=hubs)
     return links
 
 

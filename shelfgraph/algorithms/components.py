@@ -9,7 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfgraph.algorithms.adjacency import Adjacency, map_ends, number_nodes, rename_ends
+from shelfgraph.algorithms.adjacency import (
+    Adjacency,
+    map_ends,
+    never_broadcast,
+    number_nodes,
+    rename_ends,
+)
 from shelfgraph.operators.edges import both_ways, ends, undirected
 from shelfgraph.operators.skew import HotKeys, salted_join
 from shelfgraph.workspace import materialize, materialize_counted, materialize_measured
@@ -27,7 +33,7 @@ def _numbered_links(distinct_links: DataFrame, nodes: DataFrame) -> tuple[DataFr
 def _name_components(nodes: DataFrame, leaders: DataFrame) -> DataFrame:
     """Each ``id`` with its component's smallest id and size. Without a leader it is alone."""
     members, node_count = materialize_counted(
-        nodes.join(leaders.toDF("number", "leader"), "number", "left").select(
+        nodes.join(never_broadcast(leaders.toDF("number", "leader")), "number", "left").select(
             "id", F.coalesce("leader", "number").alias("leader")
         )
     )
@@ -35,7 +41,8 @@ def _name_components(nodes: DataFrame, leaders: DataFrame) -> DataFrame:
         F.min("id").alias("component"), F.count("*").alias("size")
     )
     giants = HotKeys.of(members, "leader", row_count=node_count)
-    return salted_join(members, named, "leader", hot=giants).select("id", "component", "size")
+    found = salted_join(members, never_broadcast(named), "leader", hot=giants)
+    return found.select("id", "component", "size")
 
 
 def connected_components(edges: DataFrame, more_ids: DataFrame | None = None) -> DataFrame:
@@ -59,7 +66,8 @@ def connected_components(edges: DataFrame, more_ids: DataFrame | None = None) ->
     leaders = links.toDF("node", "leader")
     for moves, node_count in reversed(history):
         popular = HotKeys.of(moves, "leader", row_count=node_count)
-        onward = salted_join(moves, leaders.toDF("leader", "last"), "leader", "left", popular)
+        later = never_broadcast(leaders.toDF("leader", "last"))
+        onward = salted_join(moves, later, "leader", "left", popular)
         leaders = onward.select("node", F.coalesce("last", "leader").alias("leader"))
     return _name_components(nodes, leaders)
 
@@ -93,8 +101,8 @@ def strong_components(edges: DataFrame) -> DataFrame:
 def _without_dead_ends(links: DataFrame, link_count: int) -> tuple[DataFrame, int]:
     """Drop the links at nodes that nothing enters or nothing leaves; they lie on no cycle."""
     hubs = HotKeys.hubs(links, link_count)
-    entered = links.select(F.col("dst").alias("src")).distinct()
-    left = links.select(F.col("src").alias("dst")).distinct()
+    entered = never_broadcast(links.select(F.col("dst").alias("src")).distinct())
+    left = never_broadcast(links.select(F.col("src").alias("dst")).distinct())
     kept = salted_join(links, entered, "src", "left_semi", hubs)
     return materialize_counted(salted_join(kept, left, "dst", "left_semi", hubs))
 
@@ -139,7 +147,7 @@ def _lowest_ancestors(links: DataFrame, link_count: int) -> DataFrame:
             news = state.where("is_changed").select("id", "lowest")
             current = state.select("id", F.col("lowest").alias("old"))
             popular = HotKeys.of(current, "old", row_count=node_count)
-            further = state.select(F.col("id").alias("old"), "lowest")
+            further = never_broadcast(state.select(F.col("id").alias("old"), "lowest"))
             jumped = salted_join(current, further, "old", hot=popular)
             offers = jumped.unionByName(graph.send(news), allowMissingColumns=True)
             state, (_, changed) = materialize_measured(offers.groupBy("id").agg(*merged), progress)

@@ -6,6 +6,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from shelfgraph.algorithms import similarity
 from shelfgraph.operators import ordered, recommendations, skew
@@ -69,6 +70,20 @@ def strained(spark, monkeypatch):
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def written_plans(monkeypatch, capsys) -> list[str]:
+    """The plan of each Parquet table that is written during the test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def explain_and_write(writer, *args, **kwargs):
+        writer._df.explain("formatted")
+        plans.append(capsys.readouterr().out)
+        write(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    return plans
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

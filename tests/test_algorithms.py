@@ -2,7 +2,9 @@
 
 from collections import Counter, defaultdict
 
+from shelfgraph.algorithms import components
 from shelfgraph.plans import structure
+from shelfgraph.workspace import materialize
 from tests.support import model
 from tests.support.compare import assert_same_rows
 
@@ -69,6 +71,15 @@ def test_strong_components(spark, data):
     assert_same_rows(structure.also_bought_strong_components(spark, data.dir), expected)
 
 
+def test_components_broadcast_no_table_of_nodes_or_links(spark, written_plans):
+    cycle_with_tail = "stack(3, 'a', 'b', 'b', 'a', 'b', 'c') AS (src, dst)"
+    edges = spark.range(1).selectExpr(cycle_with_tail)
+    strong, connected = components.strong_components(edges), components.connected_components(edges)
+    assert_same_rows(materialize(strong), [("a", "a", 2), ("b", "a", 2), ("c", "c", 1)])
+    assert_same_rows(materialize(connected), [(node, "a", 3) for node in "abc"])
+    assert sum("BroadcastExchange" in plan for plan in written_plans) == 0
+
+
 def test_hops_from_origins(spark, data):
     graph = _successors(data, *model.LISTS)
     origins = {r["vertex_id"] for r in data.rows("read_requests") if r["kind"] == "origin"} - {None}
