@@ -21,7 +21,7 @@ from shelfgraph.sinks.graph import STEP, Graph
 from shelfgraph.sinks.metrics import PARSE, RunMetrics, StepRecord
 from shelfgraph.sources.dumps import numbered_dump, read_dump_in_parallel
 from shelfgraph.sources.topics import METADATA, REVIEWS
-from shelfgraph.workspace import cached
+from shelfgraph.workspace import cached, small_tasks
 
 # For each topic of a batch, the number of records in each partition that has any.
 Sizes = Mapping[str, Sequence[int]]
@@ -122,7 +122,7 @@ class Loader:
 
     def load_records(self, records: Mapping[str, DataFrame], origin: str | None = None) -> None:
         """Load the records of the named topics as one batch."""
-        with cached(self.parse(records)) as parsed:
+        with small_tasks(*records.values()), cached(self.parse(records)) as parsed:
             self.load_parsed(parsed, self._part_for(origin))
 
     def load_parsed(self, parsed: DataFrame, part: Part, sizes: Sizes | None = None) -> None:
@@ -153,7 +153,8 @@ class Loader:
         """Upsert question deliveries, and quarantine those without a key."""
         rows = elements.question_vertices(deliveries).withColumn(STEP, F.lit(1))
         write = Write([Step(1, L.QUESTION, L.VERTEX, "questions")], rows)
-        self._load(elements.keyless_questions(deliveries), [write], self._part_for(origin), {})
+        with small_tasks(deliveries):
+            self._load(elements.keyless_questions(deliveries), [write], self._part_for(origin), {})
 
     def _part_for(self, origin: str | None) -> Part:
         identity = repr((origin or uuid.uuid4(), self.options))

@@ -16,6 +16,7 @@ from shelfgraph.operators.elements import graph_keys
 from shelfgraph.operators.ordered import OrderedGroups
 from shelfgraph.operators.upsert import fold_versions
 from shelfgraph.sinks.graph import ADOPTED_AT, Graph
+from shelfgraph.workspace import materialize, small_tasks
 
 
 def element_counts(vertices: DataFrame, edges: DataFrame) -> DataFrame:
@@ -93,9 +94,10 @@ def changes_since_adoption(graph: Graph) -> DataFrame:
         F.expr(f"bool_or({WRITTEN_AT} = {ADOPTED_AT}) AS is_stored"),
         F.expr(f"bool_or({WRITTEN_AT} > {ADOPTED_AT}) AS is_loaded"),
     )
-    vertices, edges = (fold_versions(graph.versions(kind), kind, *flags) for kind in L.KINDS)
+    versions = {kind: graph.versions(kind) for kind in L.KINDS}
+    vertices, edges = (fold_versions(rows, kind, *flags) for kind, rows in versions.items())
     is_stored, is_loaded = F.col("is_stored"), F.col("is_loaded")
-    return (
+    changes = (
         graph_keys(vertices, edges, "is_stored", "is_loaded")
         .groupBy("kind", "label")
         .agg(
@@ -104,6 +106,8 @@ def changes_since_adoption(graph: Graph) -> DataFrame:
             F.count_if(~is_loaded).alias("untouched_count"),
         )
     )
+    with small_tasks(*versions.values()):
+        return materialize(changes)
 
 
 def describe(graph: Graph) -> DataFrame:

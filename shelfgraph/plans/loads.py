@@ -23,6 +23,7 @@ from shelfgraph.sinks.metrics import RunMetrics
 from shelfgraph.sinks.publish import publish_lines
 from shelfgraph.sources.dumps import table_dump
 from shelfgraph.sources.tables import (
+    GRAPH_TABLES,
     RECORD_SCHEMA,
     read_edges,
     read_table,
@@ -42,7 +43,7 @@ from shelfgraph.sources.topics import (
 from shelfgraph.streaming.job import DEFAULT_IDLE_WINDOWS
 from shelfgraph.streaming.loader import BatchReport, LoadingJob, load_until_idle
 from shelfgraph.streaming.pacing import Fetch
-from shelfgraph.workspace import output_folder
+from shelfgraph.workspace import output_folder, small_tasks
 
 _PRODUCT_FIELDS = ("title", "description", "im_url", "price", "brand")
 
@@ -266,13 +267,16 @@ def full_catalog_load(
     """
     graph = _graph_in(spark, output_dir)
     loader = Loader(graph, LoadOptions(L.ALL_PRODUCT_LABELS))
+    questions = read_table(spark, data_dir, "question_docs")
 
     def load() -> None:
-        questions = read_table(spark, data_dir, "question_docs")
         loader.load_questions(questions, _origin(spark, data_dir, "question_docs"))
         _load_topics_once(loader, data_dir)
 
-    at_once(spark, load, lambda: _adopt_stored_graph(graph, data_dir))
+    # One block around both, or the first to finish would take the task sizes from the other.
+    tables = (*TOPIC_TABLES.values(), *GRAPH_TABLES.values())
+    with small_tasks(questions, *(read_table(spark, data_dir, table) for table in tables)):
+        at_once(spark, load, lambda: _adopt_stored_graph(graph, data_dir))
     return census.changes_since_adoption(graph)
 
 

@@ -22,7 +22,7 @@ from shelfgraph.sinks.change_log import WRITE_ID, ChangeLog, Fold, Part, Staged
 from shelfgraph.sinks.graph_tables import label_folder
 from shelfgraph.sinks.tables import FOLDER, having, replace_table
 from shelfgraph.sources.tables import GRAPH_TABLES, SCHEMAS, table_path
-from shelfgraph.workspace import materialize
+from shelfgraph.workspace import materialize, small_tasks
 
 # The ``written_at`` of the tables that a graph started from.
 ADOPTED_AT = 0
@@ -145,8 +145,9 @@ class Graph:
             bookkeeping = version, F.lit(ADOPTED_AT).alias(WRITTEN_AT)
             return self.logs[kind].stage(tables[kind].select("*", *bookkeeping))
 
-        for staged in for_each_at_once(self.spark, copy, tables):
-            staged.commit(_ADOPTED)
+        with small_tasks(vertices, edges):
+            for staged in for_each_at_once(self.spark, copy, tables):
+                staged.commit(_ADOPTED)
 
     def upsert(self, kind: str, rows: DataFrame) -> None:
         """Insert or update vertices or edges, all of them or none; see `stage`."""

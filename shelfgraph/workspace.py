@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from shelfgraph.session import default_settings
+from shelfgraph.session import default_settings, shuffle_partitions
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -26,6 +26,10 @@ _CACHE_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
+# What a task of `small_tasks` takes from files and from a shuffle, in compressed bytes.
+TASK_FILE_BYTES = 16 << 20
+TASK_SHUFFLE_BYTES = 8 << 20
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -88,6 +92,33 @@ def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
     return materialize_measured(frame, F.count("*"))
 
 
+@contextmanager
+def small_tasks(*inputs: DataFrame) -> Iterator[None]:
+    """Let the jobs that run meanwhile take more tasks, not larger ones, as ``inputs`` grow.
+
+    Spark sizes tasks by compressed bytes, but graph keys take some twenty times as much room once
+    they are sorted or grouped. What the session or an enclosing block has chosen stays as it is.
+    """
+    spark = inputs[0].sparkSession
+    # Spark merges shuffle partitions that are too small, but never splits those of a grouping.
+    partitions = max(shuffle_partitions(spark), 2 * _file_bytes(inputs) // TASK_SHUFFLE_BYTES)
+    settings = {
+        "spark.sql.files.maxPartitionBytes": str(TASK_FILE_BYTES),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(TASK_SHUFFLE_BYTES),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+    }
+    with default_settings(spark, settings):
+        yield
+
+
+def _file_bytes(tables: Sequence[DataFrame]) -> int:
+    spark = tables[0].sparkSession
+    as_path, as_uri = spark._jvm.org.apache.hadoop.fs.Path, spark._jvm.java.net.URI
+    configuration = spark._jsc.hadoopConfiguration()
+    paths = (as_path(as_uri(name)) for table in tables for name in table.inputFiles())
+    return sum(path.getFileSystem(configuration).getFileStatus(path).getLen() for path in paths)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that several writes need. What a lost executor held is computed again."""
