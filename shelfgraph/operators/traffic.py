@@ -15,7 +15,7 @@ from shelfgraph import labels as L
 from shelfgraph.operators import ordered
 from shelfgraph.operators.ordered import OrderedGroups
 from shelfgraph.sources.topics import RECORD_KEY
-from shelfgraph.workspace import materialize
+from shelfgraph.workspace import materialize, small_tasks
 
 _PARTITION = ("topic", "partition_id")
 
@@ -128,7 +128,9 @@ def graph_growth(deliveries: DataFrame, element_keys: DataFrame) -> DataFrame:
             F.count_if(kind == L.EDGE).alias("new_edges"),
         )
     )
-    grown = OrderedGroups.by_number(materialize(windows), [], "second").before(
+    with small_tasks(element_keys):
+        windows = materialize(windows)
+    grown = OrderedGroups.by_number(windows, [], "second").before(
         old_vertices=ordered.total("new_vertices"), old_edges=ordered.total("new_edges")
     )
     return grown.rows.select(

@@ -6,7 +6,7 @@ import pytest
 
 from shelfgraph import workspace
 from shelfgraph.frames import conform, empty_table
-from shelfgraph.operators import census
+from shelfgraph.operators import census, traffic
 from shelfgraph.sinks.graph import Graph
 from shelfgraph.sources.tables import SCHEMAS
 from tests.support.compare import tuples
@@ -48,6 +48,25 @@ def test_the_changes_of_a_larger_graph_are_counted_by_more_tasks(spark, tmp_path
     assert tasks_for(12_000) > 2 * tasks_for(3_000)
 
 
+def test_the_growth_from_more_traffic_is_counted_by_more_tasks(spark):
+    def tasks_for(count):
+        keys = _edges(spark, count).selectExpr(
+            "*", "'edge' AS kind", "timestamp_seconds(edge_id % 2) AS record_time"
+        )
+        deliveries = spark.range(0, 2, 1, 1).selectExpr(
+            "'metadata' AS topic",
+            "0 AS partition_id",
+            "id AS record_offset",
+            "timestamp_seconds(id) AS record_time",
+        )
+        rows, tasks = _rows_and_most_tasks(spark, lambda: traffic.graph_growth(deliveries, keys))
+        half = count // 2
+        assert [row[1:] for row in sorted(rows)] == [(1, 0, half, 0, half), (1, 0, half, 0, count)]
+        return tasks
+
+    assert tasks_for(12_000) > 2 * tasks_for(3_000)
+
+
 def test_task_sizes_yield_to_the_session_and_do_not_outlast_their_block(spark, tmp_path):
     path = str(tmp_path / "name with spaces")
     spark.range(3).write.parquet(path)
