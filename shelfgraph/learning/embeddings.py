@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfgraph import labels as L
 from shelfgraph.algorithms.adjacency import Adjacency
 from shelfgraph.operators.edges import both_ways, ends, labelled, undirected
+from shelfgraph.operators.skew import HotKeys
 from shelfgraph.workspace import materialize, materialize_counted
 
 # Each dimension starts from one bit of a node's hash, so there can be 64 at most.
 DIMENSIONS = 32
 
-# Until the end the axes are columns of their own, which Spark adds up in compiled code.
+# Within a task the axes are columns of their own, which Spark adds up in compiled code.
 _AXES = [f"x{axis}" for axis in range(DIMENSIONS)]
+_VECTOR = f"array({', '.join(_AXES)})"
+
+_FACTS = ("degree", "items")
+
+# The vectors that one task adds up.
+_TASK_MESSAGES = 4_000_000
 
 
 def _scaled_to(nodes: DataFrame, length: str) -> DataFrame:
@@ -25,6 +32,30 @@ def _scaled_to(nodes: DataFrame, length: str) -> DataFrame:
     return with_scale.selectExpr(*others, *(f"float({axis} * scale) AS {axis}" for axis in _AXES))
 
 
+def _as_signs(nodes: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Starting vectors as their signs and the one size of all axes, and SQL for each axis."""
+    packed = nodes.selectExpr("id", *_FACTS, "xxhash64(id) AS signs", f"abs({_AXES[0]}) AS size")
+    return packed, [f"(2 * getbit(signs, {bit}) - 1) * size" for bit in range(DIMENSIONS)]
+
+
+def _as_arrays(nodes: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Vectors as arrays, in which a float is shuffled in half the bytes, and SQL for each axis."""
+    packed = nodes.selectExpr("id", *_FACTS, f"{_VECTOR} AS vector")
+    return packed, [f"vector[{place}]" for place in range(DIMENSIONS)]
+
+
+def _add_up(messages: DataFrame, sums: list[Column], hubs: HotKeys, tasks: int) -> DataFrame:
+    """The ``sums`` of the messages for each ``id``.
+
+    Most nodes hear too little from any one task for partial sums, which are doubles, to pay. Their
+    messages travel as they are, and the copies of a vector that go to one task compress to almost
+    nothing. Only those for hubs are added up before the shuffle, so no task gets them all.
+    """
+    is_hub = hubs.is_hot("id")
+    ordinary = messages.where(~is_hub).repartition(tasks, "id").groupBy("id").agg(*sums)
+    return ordinary.union(messages.where(is_hub).groupBy("id").agg(*sums))
+
+
 def item_embeddings(vertices: DataFrame, edges: DataFrame, steps: int = 3) -> DataFrame:
     """A unit vector for each Item; the dot product of two is their similarity.
 
@@ -39,17 +70,21 @@ def item_embeddings(vertices: DataFrame, edges: DataFrame, steps: int = 3) -> Da
     neighbours, pair_count = materialize_counted(undirected(edges))
     items = labelled(vertices, L.ITEM).selectExpr("vertex_id AS id", "0 AS degree", "1 AS items")
     signs = (f"getbit(xxhash64(id), {bit}) - 0.5D AS {axis}" for bit, axis in enumerate(_AXES))
-    facts = F.sum("degree").alias("degree"), F.sum("items").alias("items")
+    facts = [F.sum(name).alias(name) for name in _FACTS]
     mentions = items.union(ends(neighbours).selectExpr("id", "1", "0"))
     nodes = materialize(mentions.groupBy("id").agg(*facts)).selectExpr("*", *signs)
 
-    sums = [F.expr(f"sum({axis}) AS {axis}") for axis in _AXES]
+    hubs = HotKeys.hubs(neighbours, pair_count)
+    cores = edges.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, 1 + 2 * pair_count // _TASK_MESSAGES)
     with Adjacency(both_ways(neighbours), 2 * pair_count) as graph:
-        for _ in range(steps):
-            own = _scaled_to(nodes, "1 / sqrt(degree + 1)")
-            heard = graph.send(own.select("id", *_AXES))
-            together = own.unionByName(heard, allowMissingColumns=True)
-            nodes = materialize(together.groupBy("id").agg(*facts, *sums))
-    return _scaled_to(nodes.where("items > 0"), "1").selectExpr(
-        "id AS item_id", "degree AS neighbor_count", f"array({', '.join(_AXES)}) AS embedding"
+        for step in range(steps):
+            weighted = _scaled_to(nodes, "1 / sqrt(degree + 1)")
+            own, values = _as_arrays(materialize(weighted)) if step else _as_signs(weighted)
+            together = own.unionByName(graph.send(own.drop(*_FACTS)), allowMissingColumns=True)
+            sums = [F.expr(f"sum({value}) AS {axis}") for value, axis in zip(values, _AXES)]
+            nodes = _add_up(together, facts + sums, hubs, tasks)
+        products = materialize(_scaled_to(nodes.where("items > 0"), "1"))
+    return products.selectExpr(
+        "id AS item_id", "degree AS neighbor_count", f"{_VECTOR} AS embedding"
     )

@@ -11,7 +11,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfgraph.session import shuffle_partitions
@@ -81,6 +81,10 @@ class HotKeys:
         ends = edges.selectExpr("explode(array(src, dst)) AS vertex")
         return cls.of(ends, "vertex", row_count=edge_count)
 
+    def is_hot(self, *on: str) -> Column:
+        """Whether a row has one of these keys. It is never null."""
+        return F.expr(f"{self._lanes_of(on)} > 1") if self else F.lit(False)
+
     def join_columns(self, *on: str) -> list[str]:
         """The columns on which the results of `spread` and `replicate` are joined."""
         return [*on, _LANE] if self else list(on)
