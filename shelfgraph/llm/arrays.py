@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import cached_property
 
 import numpy as np
 
@@ -38,11 +39,11 @@ def sort_order(*columns: np.ndarray) -> np.ndarray:
     places = np.arange(size, dtype=np.uint64)
     order = None
     for digit in _digits(columns, 64 - place_bits):
-        keys = (digit if order is None else digit[order]) << place_bits
+        keys = (digit if order is None else digit.take(order)) << place_bits
         keys |= places
         keys.sort()
         keys &= (1 << place_bits) - 1
-        order = keys.view(np.int64) if order is None else order[keys.view(np.int64)]
+        order = keys.view(np.int64) if order is None else order.take(keys.view(np.int64))
     return places.view(np.int64) if order is None else order
 
 
@@ -76,17 +77,26 @@ class Groups:
 
     def __init__(self, *columns: np.ndarray):
         self._order = sort_order(*columns)
-        self._starts = np.flatnonzero(starts_run(*(column[self._order] for column in columns)))
-        self.first_rows = self._order[self._starts]
-        self.keys = [column[self.first_rows] for column in columns]
-        self.sizes = np.diff(self._starts, append=len(self._order))
+        in_order = [column.take(self._order) for column in columns]
+        self._starts = np.flatnonzero(starts_run(*in_order))
+        self.keys = [column.take(self._starts) for column in in_order]
 
     def __len__(self) -> int:
         return len(self._starts)
 
+    @cached_property
+    def first_rows(self) -> np.ndarray:
+        """The earliest row of each group."""
+        return self._order.take(self._starts)
+
+    @cached_property
+    def sizes(self) -> np.ndarray:
+        """The number of rows in each group."""
+        return np.diff(self._starts, append=len(self._order))
+
     def reduce(self, operation: np.ufunc, values: np.ndarray) -> np.ndarray:
         """One value for each group, from a value for each row."""
-        return operation.reduceat(values[self._order], self._starts)
+        return operation.reduceat(values.take(self._order), self._starts)
 
     def spread(self, values: np.ndarray) -> np.ndarray:
         """One value for each row, from a value for each group."""
@@ -99,6 +109,25 @@ class Groups:
         return self.spread(self.reduce(operation, values))
 
 
+def count_rows(*columns: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """The ``keys`` and ``sizes`` of `Groups`. Rows that fit one word are sorted as that word."""
+    widths = [int(column.max(initial=0)).bit_length() for column in columns]
+    if sum(widths) > 63:
+        groups = Groups(*columns)
+        return groups.keys, groups.sizes
+    words = np.zeros(len(columns[0]), np.int64)
+    for column, width in zip(columns, widths):
+        words <<= width
+        words |= column
+    words.sort()
+    starts = np.flatnonzero(starts_run(words))
+    distinct, keys = words.take(starts), []
+    for width in reversed(widths):
+        keys.append(distinct & ((1 << width) - 1))
+        distinct >>= width
+    return keys[::-1], np.diff(starts, append=len(words))
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of some adjoining stretches starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from shelfgraph import files
 from shelfgraph.llm import ngram_trie, shared_files
-from shelfgraph.llm.arrays import Groups, hash_rows, offsets_of, sort_order, starts_run
+from shelfgraph.llm.arrays import Groups, count_rows, hash_rows, offsets_of, sort_order, starts_run
 from shelfgraph.llm.parcels import (
     PARCELS,
     Inbox,
@@ -129,7 +129,9 @@ class LanguageModel:
         return deliver([of_kind(encoded, "rows"), weights], _add_up, _SCORES)
 
     def _shard_of(self, previous: np.ndarray, last: np.ndarray) -> np.ndarray:
-        return hash_rows(previous, last) % self.n_shards
+        hashes = hash_rows(previous, last)
+        # NumPy divides by one number several times faster than it takes the remainder.
+        return hashes - hashes // self.n_shards * self.n_shards
 
     def _shard_of_word(self, ids: np.ndarray) -> np.ndarray:
         return np.maximum(ids - _FIRST_ID, 0) % self.n_shards
@@ -163,10 +165,12 @@ class LanguageModel:
         yield _totals(inbox, counts.sum(), len(counts), 0, 0, 0, 0, 0)
 
     def _send_trigrams(self, inbox: Inbox) -> Batches:
+        """Count by the words' ranks in the block, which stay short however large the corpus."""
         (ids,), (codes,) = inbox.records("answer to words", 1), inbox.records("codes", 1)
-        trigrams = Groups(*_paths(ids[codes]))
-        shards = self._shard_of(*trigrams.keys[:2])
-        yield inbox.send("trigrams", shards, *trigrams.keys, trigrams.sizes)
+        words = Groups(ids)
+        ranks, counts = count_rows(*_paths(words.spread(np.arange(len(words))).take(codes)))
+        paths = [words.keys[0].take(rank) for rank in ranks]
+        yield inbox.send("trigrams", self._shard_of(*paths[:2]), *paths, counts)
 
     def _with_totals(self, kept: DataFrame) -> LanguageModel:
         """Sum the shards' totals, and estimate discounts from the n-grams seen once or twice."""
@@ -287,7 +291,9 @@ class _Lanes:
             yield inbox.send_rows(inbox.address + lane * self.n_shards, inbox.rows())
 
     def readers_for(self, block: int, shards: np.ndarray) -> np.ndarray:
-        return shards + hash_rows(np.array([block])) % self._counts(shards) * self.n_shards
+        every = np.arange(self.n_shards)
+        lanes = hash_rows(np.array([block])) % self._counts(every)
+        return (every + lanes * self.n_shards).take(shards)
 
     def _counts(self, shards: np.ndarray) -> np.ndarray:
         busy, shares = np.array([*self.busy_shards, (self.n_shards, 0)]).T
@@ -313,9 +319,10 @@ class _Counts:
         self, previous: np.ndarray, last: np.ndarray, earliest: np.ndarray, counts: np.ndarray
     ):
         is_first, is_trigram = starts_run(previous, last), previous != _BOUNDARY
-        self.previous, self.last = previous[is_first], last[is_first]
+        firsts = np.flatnonzero(is_first)
+        self.previous, self.last = previous.take(firsts), last.take(firsts)
         running = offsets_of(np.where(is_trigram, 1, counts))
-        self.bigram_counts = np.diff(running[np.append(is_first, True)])
+        self.bigram_counts = np.diff(running.take(firsts), append=running[-1])
         self.bigram_of = (np.cumsum(is_first) - 1)[is_trigram]
         self.earliest, self.trigram_counts = earliest[is_trigram], counts[is_trigram]
 

@@ -34,7 +34,7 @@ _PACKED_FROM = 128
 _ROWS = "rows"
 
 
-def _pack(records: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
+def _pack(records: Iterable[np.ndarray], compressor: zstandard.ZstdCompressor) -> bytes:
     """Compress each byte of each column by itself, and a rising column by its steps."""
     stream, head, body = compressor.compressobj(), [], []
     for column in records:
@@ -42,11 +42,12 @@ def _pack(records: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
         base = column.min()
         values = column - base
         if is_rising:
-            values[1:] = column[1:] - column[:-1]
+            np.subtract(column[1:], column[:-1], out=values[1:])
         n_bytes = (int(values.view(np.uint64).max()).bit_length() + 7) // 8
         head.append(struct.pack("<q?B", base, is_rising, n_bytes))
         for plane in values.view(np.uint8).reshape(-1, 8).T[:n_bytes]:
-            body.append(stream.compress(plane.tobytes()))
+            # NumPy copies strided bytes several times faster than it turns them into `bytes`.
+            body.append(stream.compress(plane.copy()))
             body.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
     return b"".join([*head, *body, stream.flush()])
 
@@ -92,17 +93,18 @@ def parcels(
     """Address each record to its target. Within a parcel, records keep their order."""
     is_sorted = (targets[1:] >= targets[:-1]).all()
     order = np.arange(len(targets)) if is_sorted else sort_order(targets)
-    starts = np.flatnonzero(starts_run(targets[order]))
+    starts = np.flatnonzero(starts_run(targets if is_sorted else targets.take(order)))
     sizes = np.diff(starts, append=len(order))
     is_plain = sizes < _PACKED_FROM
 
-    def records(rows: np.ndarray) -> np.ndarray:
-        return np.array([column[rows] for column in columns], np.int64)
+    def records(rows: np.ndarray | slice) -> list[np.ndarray]:
+        return [column[rows].astype(np.int64, copy=False) for column in columns]
 
     packed, compressor = np.full(len(starts), None), zstandard.ZstdCompressor(level=1)
     for n in np.flatnonzero(~is_plain):
-        packed[n] = _pack(records(order[starts[n] : starts[n] + sizes[n]]), compressor)
-    loose = records(order[ranges(starts[is_plain], sizes[is_plain])]).T.ravel()
+        run = slice(starts[n], starts[n] + sizes[n])
+        packed[n] = _pack(records(run if is_sorted else order[run]), compressor)
+    loose = np.column_stack(records(order[ranges(starts[is_plain], sizes[is_plain])])).ravel()
     plain = pa.ListArray.from_arrays(offsets_of(sizes * is_plain * len(columns)), loose)
     return _batch(kind, source, targets[order[starts]], sizes, packed, plain)
 

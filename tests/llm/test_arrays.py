@@ -1,13 +1,14 @@
 """The array helpers, words and parcels, against plain Python."""
 
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfgraph.llm.arrays import Groups, merge_spans, sort_order
+from shelfgraph.llm.arrays import Groups, count_rows, merge_spans, sort_order
 from shelfgraph.llm.parcels import Inbox, parcels
 from shelfgraph.llm.tasks import text_blocks
 from shelfgraph.llm.words import ALPHANUMERIC, NON_SPACE, Words
@@ -27,6 +28,20 @@ def test_rows_are_sorted_stably_and_grouped(rows):
     assert groups.over(np.add, np.ones(len(rows))).tolist() == [rows.count(row) for row in rows]
 
 
+@quickly
+@given(st.lists(st.tuples(numbers, numbers, numbers)))
+def test_distinct_rows_are_counted_in_order(rows):
+    keys, counts = count_rows(*np.array(rows, np.int64).reshape(-1, 3).T)
+    assert list(zip(zip(*keys), counts)) == sorted(Counter(rows).items())
+
+
+def test_rows_that_fit_one_word_are_counted_without_an_indirect_sort(monkeypatch):
+    monkeypatch.delattr("shelfgraph.llm.arrays.sort_order")
+    top = 2**21 - 1
+    keys, counts = count_rows(*np.array([(top, top, top), (0, top, 1), (top, top, top)]).T)
+    assert list(zip(*keys, counts)) == [(0, top, 1, 1), (top, top, top, 2)]
+
+
 @quickly
 @given(st.lists(st.tuples(st.integers(0, 40), st.integers(1, 9))))
 def test_merged_spans_cover_the_same_and_do_not_touch(spans):
